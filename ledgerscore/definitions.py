@@ -1,15 +1,14 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
 They lie in ``sql`` folders beside the jobs and favour the obvious formulation over a scalable one, so that
-they can serve as documentation and as an independent check. A statement reads the input tables by name,
-and other statements by the names on its ``-- uses:`` line.
+they serve as documentation and as an independent check. A statement reads the input tables by name, and
+``{{name}}`` stands for another statement as a subquery.
 """
 
 from __future__ import annotations
 
 import re
 from functools import cache
-from graphlib import TopologicalSorter
 from pathlib import Path
 
 
@@ -24,11 +23,5 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained query, with the statements that it uses as common table expressions."""
-    graph, pending = {}, [name]
-    while pending:
-        current = pending.pop()
-        graph[current] = " ".join(re.findall(r"^-- uses: (.*)$", _sources()[current], re.MULTILINE)).split()
-        pending += graph[current]
-    steps = (f"{step} AS (\n{_sources()[step]})" for step in TopologicalSorter(graph).static_order())
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    """A statement with all those it refers to filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", _sources()[name])

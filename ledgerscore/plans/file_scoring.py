@@ -57,7 +57,7 @@ def score_json(
     if model.normalized_amounts and assets is None:
         raise ModelError(f"the model in {model_dir} expects normalized amounts, so it needs an asset table")
     folder = f"{output_name}.d"
-    events = read_json_lines(spark, input_path) if json_lines else _accepted(read_json_files(spark, input_path), folder)
+    events = json_events(spark, input_path, folder, json_lines)
     if model.normalized_amounts:
         events = in_common_unit(events, assets)
     export = ScoreExport(spark, f"{folder}/scores")
@@ -96,6 +96,11 @@ def score_each_file(
     return scores
 
 
+def json_events(spark: SparkSession, path: str, report_folder: str, json_lines: bool = False) -> DataFrame:
+    """The events of the JSON at ``path`` as one log. Rejected files are listed below ``report_folder``."""
+    return read_json_lines(spark, path) if json_lines else _accepted(read_json_files(spark, path), report_folder)
+
+
 def _accepted(files: DataFrame, folder: str) -> DataFrame:
     """The events of the acceptable files. All others are listed in the table ``rejected`` below ``folder``."""
     rows = materialize(unpack_files(files, ["file_id", "file_name", "status", "missing_fields"], with_rejected=True))
