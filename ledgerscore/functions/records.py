@@ -13,7 +13,7 @@ WALLET_KEYS = ("walletaddress", "userWallet", "from")
 REQUIRED_FIELDS = ("action", "actionData", "timestamp")
 
 # Variants keep a stated null apart from an absent key, and a value of the wrong type spoils no other.
-RECORD_SCHEMA = "STRUCT<" + ", ".join(f"`{key}`: VARIANT" for key in (*WALLET_KEYS, *REQUIRED_FIELDS)) + ">"
+RECORD_SCHEMA = ", ".join(f"`{key}` VARIANT" for key in (*WALLET_KEYS, *REQUIRED_FIELDS))
 
 # Spark's JSON reader accepts these departures from JSON unless told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

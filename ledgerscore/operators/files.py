@@ -51,7 +51,7 @@ def _with_records(files: DataFrame) -> DataFrame:
     """
     seal = "xxhash64(json_text)"
     envelope = f"""concat('{{"body":[', json_text, ',[{{"timestamp":', string({seal}), '}}]]}}')"""
-    schema = f"body ARRAY<ARRAY<{RECORD_SCHEMA}>>, error STRING"
+    schema = f"body ARRAY<ARRAY<STRUCT<{RECORD_SCHEMA}>>>, error STRING"
     options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
     intact = f"""parsed.error IS NULL
         AND try_cast(get(get(parsed.body, 1), 0).timestamp AS BIGINT) = {seal}

@@ -3,9 +3,11 @@
 import json
 import math
 import shutil
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -16,6 +18,7 @@ from ledgerscore import definitions
 from ledgerscore.functions.times import epoch_ms
 from ledgerscore.operators.cleaning import clean_events
 from ledgerscore.sources.tables import SCHEMAS, local_frame
+from ledgerscore.sources.versioned import VersionedFolder
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -51,19 +54,49 @@ def events_frame(spark, rows):
 
 
 def write_tables(folder, like, **tables):
-    """A copy of the data folder ``like`` in which the given tables hold the given rows instead."""
+    """A copy of the data folder ``like`` in which the given tables hold other rows, or with None are absent."""
     Path(folder).mkdir(exist_ok=True)
     for name in SCHEMAS:
         source, target = Path(like, f"{name}.parquet"), Path(folder, f"{name}.parquet")
-        if name in tables:
+        if name not in tables:
+            shutil.copyfile(source, target)
+        elif tables[name] is not None:
             schema = pq.read_schema(source)
             rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in tables[name]]
             pq.write_table(pa.Table.from_pylist(rows, schema), target)
-        else:
-            shutil.copyfile(source, target)
     return str(folder)
 
 
+def files_below(folder):
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def setting(spark, key, value):
+    """Change a session setting that is otherwise at its default."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+class Outage(Exception):
+    """A failure that a test injects."""
+
+
+def outage_at_commit(number):
+    """Make the given commit from now on fail, after its data files were written."""
+    commit, calls = VersionedFolder.commit, count(1)
+
+    def failing(folder, version, **details):
+        if next(calls) == number:
+            raise Outage(version.path)
+        commit(folder, version, **details)
+
+    return patch.object(VersionedFolder, "commit", failing)
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a folder of tables, as an Arrow table."""
     with duckdb.connect() as connection:
