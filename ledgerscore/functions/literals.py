@@ -20,7 +20,7 @@ def doubles(values: Iterable[float]) -> str:
 
 
 def quoted(name: str) -> str:
-    """A reference to the column of exactly that name."""
+    """The column of exactly that name."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -62,6 +62,10 @@ class ScoringModel:
         bands = [self.score_bands.get(cluster_id) for cluster_id in range(len(self.centroids))]
         return [band.midpoint if band else NEUTRAL_SCORE for band in bands]
 
+    def shares_features_with(self, other: ScoringModel) -> bool:
+        """True if both models can be applied to the same feature table."""
+        return (self.normalized_amounts, self.extra_features) == (other.normalized_amounts, other.extra_features)
+
     def defect(self) -> str | None:
         """Why the model is unusable, or None if its pieces fit together."""
         width, depth = len(self.feature_names), len(self.pca_components)

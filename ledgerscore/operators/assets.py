@@ -22,6 +22,9 @@ _VALUE_COLUMNS = {
     "liquidationcall": "liquidation_value",
 }
 
+# Spark adds a filter for nulls below a join on the token, and that filter would read each payload a second time.
+_NEVER_NULL_TOKEN = "coalesce(token, '')"
+
 
 def with_asset_details(events: DataFrame, assets: DataFrame) -> DataFrame:
     """Add ``is_listed``, ``units_per_token`` and ``reference_rate``. Symbols have to match exactly."""
@@ -69,7 +72,8 @@ def value_at_market(events: DataFrame, assets: DataFrame, prices: DataFrame) ->
     found once per distinct token and instant, and joined back on that pair.
     """
     quotes = usable_quotes(prices).groupBy("token", *named(event_time="quoted_at")).agg(*named(quote="max(quote)"))
-    in_force = state_as_of(quotes, events, ["token"], "event_time", lambda window: {"quote": f"max(quote) {window}"})
+    probes = events.selectExpr(f"{_NEVER_NULL_TOKEN} AS token", "event_time")
+    in_force = state_as_of(quotes, probes, ["token"], "event_time", lambda window: {"quote": f"max(quote) {window}"})
     priced = with_asset_details(events.join(in_force, ["token", "event_time"], "left"), assets)
     return priced.selectExpr(
         *events.columns,
@@ -118,8 +122,8 @@ def daily_protocol_value(events: DataFrame, assets: DataFrame, prices: DataFrame
     )
     flows = (
         events.where("event_time IS NOT NULL")
-        .selectExpr("*", f"IF({is_finite('amount')}, amount, 0D) AS finite_amount")
-        .groupBy("token", *named(value_date="event_date"))
+        .selectExpr("*", f"IF(token IS NOT NULL AND {is_finite('amount')}, amount, 0D) AS finite_amount")
+        .groupBy(*named(token=_NEVER_NULL_TOKEN, value_date="event_date"))
         .agg(
             *named(
                 supply=f"sum({signed_amount(SUPPLY, 'finite_amount')})",

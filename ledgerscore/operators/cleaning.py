@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from ledgerscore.errors import InputError
 from ledgerscore.functions import payload
-from ledgerscore.functions.literals import aliased
+from ledgerscore.functions.literals import aliased, quoted
 from ledgerscore.functions.times import utc_date
 
 # What a log must have, and the column names that are accepted for it, in order of preference.
@@ -40,44 +42,38 @@ def resolve_log_columns(log: DataFrame) -> dict[str, str]:
     return {role: names[0] for role, names in found.items()}
 
 
-def clean_events(log: DataFrame) -> DataFrame:
+def clean_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed event per log row, in batch or on a stream. No row is dropped and no text is changed.
 
-    Besides ``EVENT_COLUMNS`` there is ``has_amount``, which is false where the amount is 0 only because
-    none could be read. ``tx_id`` and ``ingested_at`` are null if the log lacks them. Only payloads
-    outside the usual layout go through the JSON parser, which would otherwise dominate every scan.
+    Besides ``EVENT_COLUMNS`` and the log's columns in ``keep`` there is ``has_amount``, which is false where
+    the amount is 0 only because none could be read. ``tx_id`` and ``ingested_at`` are null if the log lacks
+    them. Only payloads outside the usual layout go through the JSON parser, which would dominate every scan.
     """
     source = resolve_log_columns(log)
     is_text = isinstance(log.schema[source["payload"]].dataType, StringType)
     renamed = {
         "tx_id": "tx_id" if "tx_id" in log.columns else "bigint(NULL)",
-        "walletaddress": f"`{source['wallet']}`",
-        "event_time": f"timestamp_millis(`{source['time']}`)",
+        "walletaddress": quoted(source["wallet"]),
+        "event_time": f"timestamp_millis({quoted(source['time'])})",
         "action_name": source["action"],
         "payload_text": source["payload"] if is_text else f"to_json({source['payload']})",
         "ingested_at": "ingested_at" if "ingested_at" in log.columns else "timestamp(NULL)",
     }
+    # Each of these may use those above it.
+    derived = {
+        "event_date": utc_date("event_time"),
+        "is_plain": payload.has_plain_layout("payload_text"),
+        "sealed": f"IF(is_plain, NULL, {payload.parse_sealed('payload_text')})",
+        "parsed": payload.unseal("sealed", "payload_text"),
+        "stated_amount": f"IF(is_plain, {payload.plain_amount('payload_text')}, {payload.amount_of('parsed')})",
+        "token": f"IF(is_plain, {payload.plain_token('payload_text')}, {payload.token_of('parsed')})",
+        "amount": "coalesce(stated_amount, 0D)",
+        "has_amount": "stated_amount IS NOT NULL",
+    }
     return (
-        log.selectExpr(*aliased(renamed))
-        .selectExpr("*", f"{payload.has_plain_layout('payload_text')} AS is_plain")
-        .selectExpr("*", f"IF(is_plain, NULL, {payload.parse_sealed('payload_text')}) AS sealed")
-        .selectExpr("*", f"{payload.unseal('sealed', 'payload_text')} AS parsed")
-        .selectExpr(
-            "*",
-            f"IF(is_plain, {payload.plain_amount('payload_text')}, {payload.amount_of('parsed')}) AS stated",
-            f"IF(is_plain, {payload.plain_token('payload_text')}, {payload.token_of('parsed')}) AS token",
-        )
-        .selectExpr(
-            "tx_id",
-            "walletaddress",
-            "event_time",
-            f"{utc_date('event_time')} AS event_date",
-            "action_name",
-            "coalesce(stated, 0D) AS amount",
-            "token",
-            "ingested_at",
-            "stated IS NOT NULL AS has_amount",
-        )
+        log.selectExpr(*aliased(renamed), *keep)
+        .selectExpr("*", *aliased(derived))
+        .selectExpr(*EVENT_COLUMNS, "has_amount", *keep)
     )
 
 

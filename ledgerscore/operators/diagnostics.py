@@ -31,6 +31,7 @@ def bundle_report(bundles: DataFrame) -> DataFrame:
         OR (components > 0 AND exists(centroids, centroid -> size(centroid) <> components))"""
     status = f"""CASE WHEN {mismatched} THEN 'unusable'
         WHEN components = 0 OR clusters = 0 THEN 'neutral' ELSE 'ready' END"""
+    cluster_ids = "transform(centroids, (centroid, id) -> id)"
     return bundles.selectExpr(
         "*", "size(feature_names) AS features", "size(pca_components) AS components", "size(centroids) AS clusters"
     ).selectExpr(
@@ -41,7 +42,7 @@ def bundle_report(bundles: DataFrame) -> DataFrame:
         "clusters",
         f"size(array_except(feature_names, {strings(FEATURES)})) AS unknown_features",
         f"size(array_except({strings(FEATURES)}, feature_names)) AS unused_features",
-        "size(array_except(transform(centroids, (centroid, id) -> id), score_bands.cluster_id)) AS clusters_without_band",
+        f"size(array_except({cluster_ids}, score_bands.cluster_id)) AS clusters_without_band",
     )
 
 
@@ -126,8 +127,8 @@ def worst_described_wallets(features: DataFrame, model: ScoringModel, percent: f
     An approximate quantile, lowered by more than its error, discards the bulk before the parallel sort.
     """
     errors = materialize(reconstruction_errors(features, model))
-    safe_share = max(0.0, 1 - percent / 100 - 0.01)
-    wallets, floor = errors.selectExpr("count(*)", f"percentile_approx(residual_error, {double(safe_share)}, 1000)").first()
+    safe_share = double(max(0.0, 1 - percent / 100 - 0.01))
+    wallets, floor = errors.selectExpr("count(*)", f"percentile_approx(residual_error, {safe_share}, 1000)").first()
     candidates = errors.where(F.col("residual_error") >= F.lit(floor))
     ranked = number_sorted_rows(candidates.orderBy(F.desc("residual_error"), WALLET), "outlier_rank")
     return ranked.where(f"outlier_rank <= {math.ceil(wallets * percent / 100)}L").selectExpr(

@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerscore.functions.flows import DEBT, SUPPLY, is_action, signed_amount
-from ledgerscore.functions.literals import named
+from ledgerscore.functions.literals import double, named
 from ledgerscore.functions.numbers import divide
 from ledgerscore.functions.windows import EARLIER_ROWS, over
 from ledgerscore.vocabulary import WALLET
 
+_NORMAL_QUANTILE_95 = 1.96
+
 
 def with_liquidation_outcome(wallets: DataFrame, later_events: DataFrame) -> DataFrame:
     """Add ``liquidated``: whether the wallet has a liquidation among ``later_events``."""
@@ -31,6 +33,34 @@ def liquidation_rates(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_per_score(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each score's known default rate with its 95% Wilson interval, and its mean analyst rating.
+
+    The interval shows how little a cluster of a few wallets says about its band.
+    """
+    z_squared = double(_NORMAL_QUANTILE_95**2)
+    centre = f"(defaults + {z_squared} / 2)"
+    margin = f"sqrt({z_squared} * (defaults * (1 - default_rate) + {z_squared} / 4))"
+    return (
+        scores.join(labels, WALLET, "left")
+        .groupBy("credit_score")
+        .agg(
+            *named(
+                wallets="count(*)",
+                mean_analyst_rating="avg(analyst_rating)",
+                decided_wallets="count(defaulted)",
+                defaults="count_if(defaulted)",
+                default_rate="avg(double(defaulted))",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"({centre} - {margin}) / (decided_wallets + {z_squared}) AS default_rate_low",
+            f"({centre} + {margin}) / (decided_wallets + {z_squared}) AS default_rate_high",
+        )
+    )
+
+
 def default_separation(labelled_scores: DataFrame) -> DataFrame:
     """Per model, the exact ROC AUC and Kolmogorov-Smirnov distance between good and defaulted wallets.
 
@@ -61,7 +91,7 @@ def probability_auc(rows: DataFrame, probability: str, outcome: str, ranges: int
     different ranges are counted from the ranges' totals.
     """
     negatives_below = f"coalesce(sum(negatives) {over(['part'], probability, EARLIER_ROWS)}, 0L)"
-    negatives_in_lower_parts = f"coalesce(sum(negatives) OVER (ORDER BY part {EARLIER_ROWS}), 0L)"
+    in_lower_parts = f"coalesce(sum(negatives) OVER (ORDER BY part {EARLIER_ROWS}), 0L)"
     return (
         rows.groupBy(probability)
         .agg(*named(positives=f"count_if({outcome})", negatives=f"count_if(NOT {outcome})"))
@@ -69,7 +99,7 @@ def probability_auc(rows: DataFrame, probability: str, outcome: str, ranges: int
         .selectExpr("*", f"positives * ({negatives_below} + negatives / 2D) AS pairs_won")
         .groupBy("part")
         .agg(*named(positives="sum(positives)", negatives="sum(negatives)", pairs_won="sum(pairs_won)"))
-        .selectExpr("positives", "negatives", f"pairs_won + double(positives) * {negatives_in_lower_parts} AS pairs_won")
+        .selectExpr("positives", "negatives", f"pairs_won + double(positives) * {in_lower_parts} AS pairs_won")
         .selectExpr(
             "coalesce(sum(positives), 0L) AS positives",
             "coalesce(sum(negatives), 0L) AS negatives",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.literals import aliased, array, double, named, string
 from ledgerscore.functions.numbers import divide, finite_or_zero, parse_number
 from ledgerscore.functions.times import DAY_MS, HOUR_MS, epoch_ms, period_number
+from ledgerscore.operators.joins import narrow_to_wallets
 from ledgerscore.operators.ranking import top_per_group
 from ledgerscore.operators.summaries import SPREAD_ACTIONS, event_facts, summarize_facts
 from ledgerscore.vocabulary import ACTIONS, FEATURES, RATIO_EPSILON, WALLET
@@ -21,13 +22,22 @@ def latest_event_ms(events: DataFrame) -> Column:
     return events.selectExpr("max(unix_millis(event_time))").scalar()
 
 
-def wallet_features(events: DataFrame, columns: Sequence[str] = FEATURES, as_of: datetime | None = None) -> DataFrame:
+def wallet_features(
+    events: DataFrame,
+    columns: Sequence[str] = FEATURES,
+    as_of: datetime | None = None,
+    wallets: DataFrame | None = None,
+) -> DataFrame:
     """One row of features per wallet. Repeated events count every time, and all values are finite.
 
     ``columns`` may name any of ``FEATURES`` and ``EXTRA_FEATURES``, and the counters ``row_count`` and
-    ``unvalued_rows``. Recency runs to ``as_of``, or else to the latest of all events.
+    ``unvalued_rows``. Recency runs to ``as_of``, or else to the latest of all events, even if only the
+    wallets of the stored frame ``wallets`` are wanted.
     """
-    summaries = summarize_facts(event_facts(events.where(f"{WALLET} IS NOT NULL")))
+    wanted = events.where(f"{WALLET} IS NOT NULL") if wallets is None else narrow_to_wallets(events, wallets)
+    summaries = summarize_facts(event_facts(wanted))
+    if wallets is not None:
+        summaries = summaries.join(wallets, WALLET, "left_semi")
     as_of_ms = latest_event_ms(events) if as_of is None else F.lit(epoch_ms(as_of))
     return derive_features(summaries.withColumn("as_of_ms", as_of_ms), [WALLET], columns)
 

@@ -33,8 +33,11 @@ def monthly_features(events: DataFrame, columns: Sequence[str] = FEATURES) -> Da
         .selectExpr(month, "unix_millis(event_time) AS event_ms")
         .groupBy(*named(snapshot_month="month"))
         .agg(*named(as_of_ms="max(event_ms)"))
-        .selectExpr("collect_list(struct(snapshot_month, as_of_ms))")
+        .selectExpr("sort_array(collect_list(struct(snapshot_month, as_of_ms)))")
     )
+    # A summary holds from its own month until the wallet is next active.
+    first = "array_position(snapshots.snapshot_month, month)"
+    end = "coalesce(array_position(snapshots.snapshot_month, next_active_month), size(snapshots) + 1)"
     summaries = (
         summary_increments(timed_wallet_events(events).selectExpr("*", month), "month")
         .selectExpr(
@@ -44,8 +47,7 @@ def monthly_features(events: DataFrame, columns: Sequence[str] = FEATURES) -> Da
             *aliased(merged_summary(over([WALLET], "month", ROWS_SO_FAR))),
         )
         .withColumn("snapshots", snapshots.scalar())
-        .selectExpr("* EXCEPT (snapshots)", "inline(snapshots)")
-        .where("snapshot_month >= month AND (snapshot_month < next_active_month OR next_active_month IS NULL)")
+        .selectExpr("* EXCEPT (snapshots)", f"inline(slice(snapshots, {first}, {end} - {first}))")
     )
     return derive_features(summaries, ["snapshot_month", WALLET], columns)
 
@@ -73,6 +75,42 @@ def score_migration(history: DataFrame) -> DataFrame:
     )
 
 
+def stability_index(history: DataFrame) -> DataFrame:
+    """How far each snapshot's distribution of scores is from that of the one before.
+
+    The population stability index is the sum over scores of (p - q) * ln(p / q), where p and q are the two
+    shares. Half a wallet is added to each count, so a score that only one of the two has stays finite.
+    Every window runs over counts per month and score.
+    """
+    counts = (
+        history.groupBy("snapshot_month", "credit_score")
+        .agg(*named(wallets="count(*)"))
+        .selectExpr("*", "dense_rank() OVER (ORDER BY snapshot_month) AS snapshot")
+    )
+    both_roles = """stack(2,
+        snapshot, snapshot_month, wallets, 0L,
+        snapshot + 1, NULL, 0L, wallets
+    ) AS (snapshot, snapshot_month, now, before)"""
+    shares = {side: f"({side} + 0.5D) / sum({side} + 0.5D) {over(['snapshot'])}" for side in ("now", "before")}
+    return (
+        counts.selectExpr("credit_score", both_roles)
+        .groupBy("snapshot", "credit_score")
+        .agg(*named(snapshot_month="max(snapshot_month)", now="sum(now)", before="sum(before)"))
+        .selectExpr("*", f"{shares['now']} AS p", f"{shares['before']} AS q")
+        .groupBy("snapshot")
+        .agg(
+            *named(
+                snapshot_month="max(snapshot_month)",
+                wallets="sum(now)",
+                previous_wallets="sum(before)",
+                stability_index="sum((p - q) * ln(p / q))",
+            )
+        )
+        .where("wallets > 0 AND previous_wallets > 0")
+        .drop("snapshot")
+    )
+
+
 def recent_scores(events: DataFrame, model: ScoringModel, hours: int = 720) -> DataFrame:
     """Each wallet's lifetime score beside its score on the log's last ``hours`` alone."""
     latest_ms = events.selectExpr("max(unix_millis(event_time))").first()[0] or 0

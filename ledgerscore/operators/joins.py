@@ -27,5 +27,5 @@ def narrow_to_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
     With a longer list all rows stay, since joining raw rows by wallet would send a busy wallet's rows
     to one task. Callers reduce the rows per wallet first and join with the list afterwards.
     """
-    wanted = wallets.select(WALLET)
+    wanted = wallets.select(WALLET).distinct()
     return rows.join(F.broadcast(wanted), WALLET, "left_semi") if is_small(wanted) else rows

@@ -81,7 +81,9 @@ def tally_clusters(points: DataFrame, clusterings: Sequence[Clustering]) -> list
     ]
 
 
-def refine_clusterings(points: DataFrame, starts: Sequence[Clustering], max_passes: int = 20) -> list[tuple[Tally, int]]:
+def refine_clusterings(
+    points: DataFrame, starts: Sequence[Clustering], max_passes: int = 20
+) -> list[tuple[Tally, int]]:
     """Run Lloyd's algorithm from each start until no membership changes, keeping cluster ids.
 
     Gives each start's last tally, whose ``means`` are the refined centroids, and the passes it took.

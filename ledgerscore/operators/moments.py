@@ -109,7 +109,9 @@ def correlation_matrix(features: DataFrame, scaler: Scaler) -> np.ndarray:
     return np.clip(covariance / np.outer(deviations, deviations), -1, 1)
 
 
-def fit_ridge(rows: DataFrame, columns: Sequence[str], target: str, penalty: float) -> tuple[Scaler, list, float] | None:
+def fit_ridge(
+    rows: DataFrame, columns: Sequence[str], target: str, penalty: float
+) -> tuple[Scaler, list, float] | None:
     """Scaler, weights and intercept that minimise mean squared error plus ``penalty`` times squared weights.
 
     The weights apply to scaled features and come from the normal equations. None without rows.

@@ -19,7 +19,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int,
     """The first ``limit`` rows of each group in an ORDER BY ``order``, numbered from 1 in ``rank``.
 
     Spark applies a small limit in every map task, before the shuffle, so a huge group sends only a few
-    rows from each. Above the size where it stops doing so, a first round within each map task's rows
+    rows from each. Above the size where it stops doing so, a first cut within each map task's rows
     has the same effect.
     """
 

@@ -36,12 +36,12 @@ class Digest:
             return self
         return self._grouped(*self._seeds(size, rng, candidates=1))
 
-    def best_centroids(self, count: int, rng: np.random.Generator, starts: int = 8, rounds: int = 20) -> np.ndarray:
+    def best_centroids(self, count: int, rng: np.random.Generator, starts: int = 8, steps: int = 20) -> np.ndarray:
         """The cheapest of several k-means runs; fewer than ``count`` if there are fewer distinct points."""
         runs = []
         for _ in range(starts):
             centroids, labels = self._seeds(count, rng, candidates=2 + int(math.log(count)))
-            for _ in range(rounds):
+            for _ in range(steps):
                 centroids = self._grouped(centroids, labels).points
                 before, labels = labels, squared_distances(self.points, centroids).argmin(axis=1)
                 if np.array_equal(before, labels):

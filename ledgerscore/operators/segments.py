@@ -1,7 +1,7 @@
 """Describing clusters, and turning their goodness into score bands.
 
-``cluster_profile`` is the only step that reads wallets. It leaves one row per cluster and model feature,
-so everything after it is as small as the model, and windows over all clusters are safe.
+Wallets are reduced to one row per cluster and model feature before any window runs, so a window over all
+clusters is as small as the model.
 """
 
 from __future__ import annotations
@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerscore.functions.literals import array, double, named, string
+from ledgerscore.functions import vectors
+from ledgerscore.functions.literals import array, double, doubles, named, string
 from ledgerscore.functions.windows import over
 from ledgerscore.model import ScoreBand, ScoringModel
 from ledgerscore.operators.scoring import apply_model, scaled_columns, score_of_cluster, value_columns
 from ledgerscore.sources.tables import SCHEMAS, local_frame
-from ledgerscore.vocabulary import MAX_SCORE
+from ledgerscore.vocabulary import MAX_SCORE, NEUTRAL_SCORE, WALLET
 
 # What makes a cluster good unless a weight table says otherwise: capital and steady use count for it,
 # liquidations, absence and frantic withdrawal against it.
@@ -120,6 +123,26 @@ def bands_of(ranked: Iterable[Row]) -> dict[int, ScoreBand]:
     return {row.cluster_id: ScoreBand(row.min_score, row.max_score, row.goodness) for row in ranked}
 
 
+def spread_over_bands(features: DataFrame, model: ScoringModel, weights: DataFrame) -> DataFrame:
+    """Each wallet's own ``goodness``, and a ``continuous_score`` that places it within its cluster's band.
+
+    A wallet at its centroid gets the band's midpoint, and one with more or less goodness moves towards the
+    band's ends by the hyperbolic tangent of the difference. No other wallet affects the result.
+    """
+    model.require_clusters()
+    given = dict(weights.select("feature", "weight").where(F.col("feature").isin(*model.feature_names)).collect())
+    in_order = np.array([given.get(name, 0.0) for name in model.feature_names])
+    at_centroids = (np.array(model.centroids) @ np.array(model.pca_components) + model.pca_means) @ in_order
+    position = f"(1 + tanh(goodness - {doubles(at_centroids)}[cluster_id])) / 2"
+    in_band = f"band.min_score + (band.max_score - band.min_score) * {position}"
+    goodness = vectors.dot(scaled_columns(model), in_order)
+    return (
+        apply_model(features, model)
+        .selectExpr(WALLET, "cluster_id", "credit_score", f"{goodness} AS goodness", f"{saved_band(model)} AS band")
+        .selectExpr("* EXCEPT (band)", f"coalesce({in_band}, {NEUTRAL_SCORE}D) AS continuous_score")
+    )
+
+
 def cluster_report(features: DataFrame, model: ScoringModel, weights: DataFrame, top_features: int = 5) -> DataFrame:
     """Each occupied cluster's most distinctive features, with its size, goodness, band and score."""
     ranked = (

@@ -51,7 +51,8 @@ def fit_probability(training: DataFrame, columns: Sequence[str], outcome: str, p
     if rate in (0, 1) or not wallets:
         return LinearModel.constant(rate, columns)
     examples = training.selectExpr(f"double({outcome}) AS label", f"{array(_signed_logs(columns))} AS inputs")
-    fitted = LogisticRegression(regParam=penalty, tol=1e-5).fit(examples.withColumn("features", array_to_vector("inputs")))
+    estimator = LogisticRegression(regParam=penalty, tol=1e-5)
+    fitted = estimator.fit(examples.withColumn("features", array_to_vector("inputs")))
     return LinearModel(fitted.intercept, list(columns), fitted.coefficients.toArray().tolist(), is_logistic=True)
 
 

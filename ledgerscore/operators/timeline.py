@@ -24,7 +24,8 @@ def state_as_of(changes: DataFrame, probes: DataFrame, keys: Sequence[str], time
     each hour opens with, and another within each hour. The first is no longer than the calendar and the
     second holds at most one change and one probe per instant, however many rows the key has.
     """
-    instants = probes.selectExpr(*keys, time, "true AS _is_probe").distinct().dropna()
+    is_placed = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, time))
+    instants = probes.where(is_placed).selectExpr(*keys, time, "true AS _is_probe").distinct()
     rows = changes.unionByName(instants, allowMissingColumns=True).selectExpr(
         "*", f"{period_number(f'unix_millis({time})', HOUR_MS)} AS _hour"
     )

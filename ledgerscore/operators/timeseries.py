@@ -96,6 +96,7 @@ def decayed_activity(events: DataFrame, half_life_hours: float = 720) -> DataFra
     """Counts and amounts per wallet in which an event's weight halves with every half-life of age."""
     half_lives = f"(latest_ms - unix_millis(event_time)) / {float(half_life_hours * HOUR_MS)}D"
     amounts = {"deposits": "deposit", "borrows": "borrow", "repays": "repay", "redeems": "redeemunderlying"}
+    sums = {f"decayed_{name}": f"sum(weight * {amount_if(action, 'amount')})" for name, action in amounts.items()}
     return (
         timed_wallet_events(events)
         .withColumn("latest_ms", latest_event_ms(events))
@@ -105,7 +106,7 @@ def decayed_activity(events: DataFrame, half_life_hours: float = 720) -> DataFra
             *named(
                 decayed_transactions="sum(IF(action_name IS NULL, 0D, weight))",
                 decayed_liquidations=f"sum({amount_if('liquidationcall', 'weight')})",
-                **{f"decayed_{name}": f"sum(weight * {amount_if(action, 'amount')})" for name, action in amounts.items()},
+                **sums,
             )
         )
     )
@@ -184,7 +185,9 @@ def peak_bursts(events: DataFrame, minutes: int = 60) -> DataFrame:
         .where("periods_back = 0")
         .groupBy(WALLET)
         .agg(*named(peak="max(struct(burst, -event_ms AS earliness))", all_events="sum(events)"))
-        .selectExpr(WALLET, "peak.burst AS peak_events", "timestamp_millis(-peak.earliness) AS peak_start", "all_events")
+        .selectExpr(
+            WALLET, "peak.burst AS peak_events", "timestamp_millis(-peak.earliness) AS peak_start", "all_events"
+        )
     )
 
 

@@ -16,7 +16,7 @@ from ledgerscore.operators import diagnostics, evaluation, moments, segments, sk
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.scoring import apply_model, point_columns, project
 from ledgerscore.plans.inputs import CURRENT_MODEL, PREVIOUS_MODEL, Inputs
-from ledgerscore.sources.model_store import load_model, save_model
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import publish
 from ledgerscore.sources.workspace import materialize, output_folder
@@ -31,8 +31,8 @@ def check_model_bundles(spark: SparkSession, data_dir: str, output_dir: str | No
     root = output_folder(spark, output_dir, "check_model_bundles")
     for name, model in inputs.usable_models().items():
         folder = f"{root}/model-{quote(name, safe='')}"
-        save_model(spark, model, folder)
-        if load_model(spark, folder) != model:
+        ModelFolder(spark, folder).save(model)
+        if ModelFolder(spark, folder).load() != model:
             raise ModelError(f"model {name} came back changed from {folder}")
     return diagnostics.bundle_report(inputs.table("model_bundles"))
 
@@ -106,7 +106,7 @@ def compare_model_scores(
     """How scores would move if one model replaced another."""
     new, old = Inputs(spark, data_dir, model), Inputs(spark, data_dir, previous_model)
     scored_before = apply_model(old.model_features, old.model)
-    if (old.model.normalized_amounts, old.model.extra_features) == (new.model.normalized_amounts, new.model.extra_features):
+    if old.model.shares_features_with(new.model):
         features = scored_before.selectExpr(*old.model_features.columns, "credit_score AS previous_score")
     else:
         features = new.model_features.join(scored_before.selectExpr(WALLET, "credit_score AS previous_score"), WALLET)
@@ -141,4 +141,5 @@ def cluster_stability(spark: SparkSession, data_dir: str, model: str = CURRENT_M
     schema = "fold INT, cluster_id INT, full_wallets BIGINT, fold_wallets BIGINT, shared_wallets BIGINT"
     inputs = Inputs(spark, data_dir, model)
     overlaps = local_frame(spark, validation.fold_overlaps(inputs.model_features, inputs.model, folds), schema)
-    return overlaps.selectExpr("*", f"{divide('shared_wallets', 'full_wallets + fold_wallets - shared_wallets')} AS jaccard")
+    jaccard = divide("shared_wallets", "full_wallets + fold_wallets - shared_wallets")
+    return overlaps.selectExpr("*", f"{jaccard} AS jaccard")

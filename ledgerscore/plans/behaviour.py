@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.functions.flows import is_action
 from ledgerscore.operators import protocols, timeseries
+from ledgerscore.operators.scoring import score_features
 from ledgerscore.plans.ingest import unified_events
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
+from ledgerscore.sources.workspace import materialize
 from ledgerscore.vocabulary import WALLET
 
 
@@ -42,10 +44,10 @@ def rapid_redeemers(
     """Bot-like wallets, which redeemed at least ``min_redeems`` times within ``minutes``, and their scores."""
     inputs = Inputs(spark, data_dir, model)
     bursts = timeseries.peak_bursts(inputs.events.where(is_action(["redeemunderlying"])), minutes)
-    return (
-        bursts.where(f"peak_events >= {min_redeems}")
-        .join(inputs.scores, WALLET)
-        .selectExpr(WALLET, "peak_events AS peak_redeems", "peak_start", "all_events AS timed_redeems", "credit_score")
+    flagged = materialize(bursts.where(f"peak_events >= {min_redeems}"))
+    scores = score_features(inputs.features_of(inputs.events, flagged), inputs.model)
+    return flagged.join(scores, WALLET).selectExpr(
+        WALLET, "peak_events AS peak_redeems", "peak_start", "all_events AS timed_redeems", "credit_score"
     )
 
 

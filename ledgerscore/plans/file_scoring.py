@@ -14,7 +14,7 @@ from ledgerscore.operators.files import unpack_files
 from ledgerscore.operators.scoring import apply_model, score_features
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
 from ledgerscore.sources.json_input import read_json_files, read_json_lines
-from ledgerscore.sources.model_store import load_model, save_model
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.score_json import MAX_ENTRIES_PER_FILE, ScoreExport
 from ledgerscore.sources.tables import table_path
 from ledgerscore.sources.versioned import Table
@@ -53,7 +53,7 @@ def score_json(
     Up to ``max_entries`` wallets it is a single file, which is copied to ``output_name``. A larger one
     stays there as ordered pieces. ``assets`` is needed only by a model that expects normalized amounts.
     """
-    model = load_model(spark, model_dir)
+    model = ModelFolder(spark, model_dir).load()
     if model.normalized_amounts and assets is None:
         raise ModelError(f"the model in {model_dir} expects normalized amounts, so it needs an asset table")
     folder = f"{output_name}.d"
@@ -74,7 +74,7 @@ def score_json_folder(
     """Score all files that were handed in as one log, into one JSON file of wallet to score."""
     folder = output_folder(spark, output_dir, "score_json_folder")
     model_dir = f"{folder}/{DEFAULT_MODEL_DIR}"
-    save_model(spark, Inputs(spark, data_dir, model).model, model_dir)
+    ModelFolder(spark, model_dir).save(Inputs(spark, data_dir, model).model)
     archive = table_path(data_dir, "transaction_files")
     return score_json(spark, archive, model_dir, f"{folder}/{DEFAULT_OUTPUT_NAME}").scores
 

@@ -15,7 +15,7 @@ from ledgerscore.operators.assets import in_common_unit
 from ledgerscore.operators.cleaning import clean_events, resolve_log_columns
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.scoring import score_features
-from ledgerscore.sources.model_store import bundled_model, bundled_models, load_model
+from ledgerscore.sources.model_store import ModelFolder, bundled_model, bundled_models
 from ledgerscore.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class Inputs:
     def model(self) -> ScoringModel:
         """The chosen model, checked: from a model folder if its name has a slash, else from the bundle table."""
         if "/" in self.model_name:
-            return load_model(self.spark, self.model_name)
+            return ModelFolder(self.spark, self.model_name).load()
         return bundled_model(self.table("model_bundles"), self.model_name)
 
     @cached_property
@@ -67,9 +67,9 @@ class Inputs:
         """Events with the kind of amounts that the model was trained on."""
         return in_common_unit(events, self.table("assets")) if self.model.normalized_amounts else events
 
-    def features_of(self, events: DataFrame) -> DataFrame:
-        """The features of some events, as the model expects them."""
-        return wallet_features(self.in_model_unit(events), self.model.feature_columns)
+    def features_of(self, events: DataFrame, wallets: DataFrame | None = None) -> DataFrame:
+        """The features of some events as the model expects them, for all their wallets or the given ones."""
+        return wallet_features(self.in_model_unit(events), self.model.feature_columns, wallets=wallets)
 
     def events_around(self, cut_off: datetime) -> tuple[DataFrame, DataFrame]:
         """The events before a time, and those from it on. Both filters reach the Parquet scan."""
@@ -89,7 +89,7 @@ class Inputs:
     def usable_models(self) -> dict[str, ScoringModel]:
         """The usable models of the bundle table by name. Each of the others is reported in the log."""
         usable = {}
-        for name, model in bundled_models(self.table("model_bundles")):
+        for name, model in bundled_models(self.table("model_bundles")).items():
             if defect := model.defect():
                 logger.warning("skipping model %s as unusable: %s", name, defect)
             else:

@@ -13,7 +13,7 @@ from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.moments import fit_ridge
 from ledgerscore.operators.scoring import score_features, score_with_models
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
-from ledgerscore.sources.model_store import save_pieces
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import Table
 from ledgerscore.sources.workspace import materialize, output_folder
@@ -34,6 +34,12 @@ def liquidation_backtest(
     return evaluation.liquidation_rates(evaluation.with_liquidation_outcome(scores, after))
 
 
+def score_calibration(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
+    """Whether higher scores really default less: each score's known default rate and mean analyst rating."""
+    inputs = Inputs(spark, data_dir, model)
+    return evaluation.outcomes_per_score(inputs.scores, inputs.table("wallet_labels"))
+
+
 def score_default_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each usable saved model separates wallets with known defaults from the rest."""
     inputs = Inputs(spark, data_dir)
@@ -106,4 +112,4 @@ def _with_labels(inputs: Inputs, wallets: DataFrame) -> DataFrame:
 def _save_with_holdout(model: supervised.LinearModel, measures: DataFrame, folder: str) -> None:
     holdout = measures.first().asDict()
     logger.info("holdout results of the model in %s: %s", folder, holdout)
-    save_pieces(measures.sparkSession, {"model": asdict(model), "holdout": holdout}, folder)
+    ModelFolder(measures.sparkSession, folder).save_pieces({"model": asdict(model), "holdout": holdout})

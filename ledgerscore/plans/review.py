@@ -55,7 +55,9 @@ def sample_wallets_per_score(
     return review.sample_per_score(Inputs(spark, data_dir, model).scores, wallets, draw)
 
 
-def approx_similar_wallets(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 5) -> DataFrame:
+def approx_similar_wallets(
+    spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 5
+) -> DataFrame:
     """For every wallet under review, the wallets that behave most like it, within a tenth in distance."""
     inputs = Inputs(spark, data_dir, model)
     inputs.model.require_clusters()

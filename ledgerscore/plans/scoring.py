@@ -6,10 +6,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscore.functions.literals import named
 from ledgerscore.functions.times import timestamp
-from ledgerscore.operators import history, protocols
-from ledgerscore.operators.features import wallet_features
-from ledgerscore.operators.scoring import score_features, score_with_models
+from ledgerscore.operators import history, protocols, segments
+from ledgerscore.operators.cleaning import clean_events
+from ledgerscore.operators.features import features_per_log, wallet_features
+from ledgerscore.operators.scoring import apply_model, score_features, score_with_models
 from ledgerscore.plans.ingest import unified_events
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
 from ledgerscore.sources.score_json import ScoreExport
@@ -33,6 +35,30 @@ def score_wallets(
     return publish(scores, output_folder(spark, output_dir, "score_wallets"))
 
 
+def continuous_wallet_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
+    """Tell the wallets of one cluster apart, by spreading them over its band according to their own goodness."""
+    inputs = Inputs(spark, data_dir, model)
+    return segments.spread_over_bands(inputs.model_features, inputs.model, inputs.table("goodness_weights"))
+
+
+def sender_fallback_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
+    """Each address's score as a sender beside its score as a wallet; null in a role it never has.
+
+    An export without a wallet column is scored by sender, who may be a relayer. This shows what that distorts.
+    """
+    inputs = Inputs(spark, data_dir, model)
+    both_roles = f"stack(2, 'wallet', user_wallet, 'sender', from_address) AS (role, {WALLET})"
+    events = clean_events(inputs.log, keep=["from_address"]).withColumnRenamed(WALLET, "user_wallet")
+    by_role = inputs.in_model_unit(events).selectExpr("*", both_roles)
+    features = features_per_log(by_role, "role", inputs.model.feature_columns)
+    return (
+        apply_model(features, inputs.model, ["role", WALLET])
+        .groupBy(WALLET)
+        .pivot("role", ["wallet", "sender"])
+        .agg(*named(transactions="max(total_transactions)", score="max(credit_score)"))
+    )
+
+
 def score_with_every_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's score under each usable model of the bundle table. Unusable ones are logged and skipped."""
     inputs = Inputs(spark, data_dir)
@@ -40,7 +66,11 @@ def score_with_every_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_score_shards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL, prefix_length: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = CURRENT_MODEL,
+    prefix_length: int = 4,
 ) -> DataFrame:
     """Write all scores as one sorted JSON object per address prefix, and return them as read back.
 
@@ -78,7 +108,9 @@ def multi_protocol_scores(spark: SparkSession, data_dir: str, model: str = CURRE
     return protocols.cross_protocol_scores(inputs.in_model_unit(unified_events(inputs)), inputs.model)
 
 
-def recent_activity_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, hours: int = 720) -> DataFrame:
+def recent_activity_scores(
+    spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, hours: int = 720
+) -> DataFrame:
     """Each wallet's score on the log's last 30 days, or other ``hours``, beside its lifetime score."""
     inputs = Inputs(spark, data_dir, model)
     return history.recent_scores(inputs.in_model_unit(inputs.events), inputs.model, hours)
@@ -87,7 +119,8 @@ def recent_activity_scores(spark: SparkSession, data_dir: str, model: str = CURR
 def point_in_time_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
     """For each review request, the wallet's score from the transactions that had arrived by then."""
     inputs = Inputs(spark, data_dir, model)
-    return history.point_in_time_scores(inputs.in_model_unit(inputs.events), inputs.table("review_requests"), inputs.model)
+    events = inputs.in_model_unit(inputs.events)
+    return history.point_in_time_scores(events, inputs.table("review_requests"), inputs.model)
 
 
 def monthly_score_history(
@@ -115,5 +148,10 @@ def score_migration(spark: SparkSession, data_dir: str, model: str = CURRENT_MOD
     return history.score_migration(_monthly_scores(Inputs(spark, data_dir, model)))
 
 
+def score_stability_index(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
+    """The population stability index of the scores from each month's end to the next. Above 0.25 is a large shift."""
+    return history.stability_index(_monthly_scores(Inputs(spark, data_dir, model)))
+
+
 def _monthly_scores(inputs: Inputs) -> DataFrame:
     return history.monthly_scores(inputs.in_model_unit(inputs.events), inputs.model)

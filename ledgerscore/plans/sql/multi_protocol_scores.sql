@@ -6,5 +6,6 @@ logs AS (
 SELECT walletaddress, protocols, total_transactions, cluster_id, credit_score, main_only_score
 FROM scores
 JOIN (SELECT walletaddress, count(DISTINCT protocol) AS protocols FROM unified GROUP BY ALL) USING (walletaddress)
-LEFT JOIN (SELECT walletaddress, credit_score AS main_only_score FROM scores WHERE log_id = 'main') USING (walletaddress)
+LEFT JOIN (SELECT walletaddress, credit_score AS main_only_score FROM scores WHERE log_id = 'main')
+    USING (walletaddress)
 WHERE log_id = 'all'

@@ -16,9 +16,9 @@ from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.scoring import apply_model
 from ledgerscore.operators.silhouette import squared_silhouettes
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
-from ledgerscore.sources.model_store import load_model, model_pieces, save_model, save_pieces
+from ledgerscore.sources.model_store import ModelFolder, model_pieces
 from ledgerscore.sources.tables import local_frame
-from ledgerscore.sources.versioned import Table, publish
+from ledgerscore.sources.versioned import publish
 from ledgerscore.sources.workspace import materialize, output_folder
 from ledgerscore.vocabulary import EXTRA_FEATURES, FEATURES, WALLET
 
@@ -46,8 +46,8 @@ def train_and_save(
     model = training.train_model(features, weights, columns, clusters, variance_share, seed)
     if model is None:
         return local_frame(spark, [], _BANDED_SCORES)
-    save_model(spark, replace(model, normalized_amounts=assets is not None), model_dir)
-    return training.banded_scores(features, load_model(spark, model_dir))
+    ModelFolder(spark, model_dir).save(replace(model, normalized_amounts=assets is not None))
+    return training.banded_scores(features, ModelFolder(spark, model_dir).load())
 
 
 def train_score_model(
@@ -77,12 +77,14 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
     if scaler is None:
         return local_frame(spark, [], schema)
     pieces = model_pieces(scaler.as_model(), "features", "scaler")
-    save_pieces(spark, pieces, output_folder(spark, output_dir, "fit_scaler"))
+    ModelFolder(spark, output_folder(spark, output_dir, "fit_scaler")).save_pieces(pieces)
     rows = [(name, at, scaler.means[at], scaler.scales[at], scaler.wallets) for at, name in enumerate(FEATURES)]
     return local_frame(spark, rows, schema)
 
 
-def fit_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None, variance_share: float = 0.95) -> DataFrame:
+def fit_pca(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variance_share: float = 0.95
+) -> DataFrame:
     """Find and save the fewest principal components that keep ``variance_share`` of the scaled variance."""
     schema = "component INT, feature STRING, loading DOUBLE, explained_ratio DOUBLE, cumulative_ratio DOUBLE"
     features = materialize(wallet_features(Inputs(spark, data_dir).events))
@@ -92,7 +94,7 @@ def fit_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None, v
     found = moments.fit_components(features, scaler, variance_share)
     model = replace(scaler.as_model(), pca_means=found.means, pca_components=found.loadings)
     pieces = model_pieces(model, "features", "scaler", "components")
-    save_pieces(spark, pieces, output_folder(spark, output_dir, "fit_pca"))
+    ModelFolder(spark, output_folder(spark, output_dir, "fit_pca")).save_pieces(pieces)
     cumulative = list(accumulate(found.explained_ratios))
     rows = [
         (component, feature, loading, found.explained_ratios[component], cumulative[component])
@@ -106,12 +108,13 @@ def fit_kmeans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL, clusters: int = 5
 ) -> DataFrame:
     """Segment the wallets afresh in a saved model's reduced space, and save the centroids."""
+    schema = f"{WALLET} STRING, cluster_id INT, centroid ARRAY<DOUBLE>, squared_distance DOUBLE"
     inputs = Inputs(spark, data_dir, model)
     features = materialize(inputs.model_features)
     fitted = training.with_fresh_centroids(features, inputs.model, clusters)
     if fitted.is_neutral:
-        return local_frame(spark, [], f"{WALLET} STRING, cluster_id INT, centroid ARRAY<DOUBLE>, squared_distance DOUBLE")
-    save_model(spark, fitted, output_folder(spark, output_dir, "fit_kmeans"))
+        return local_frame(spark, [], schema)
+    ModelFolder(spark, output_folder(spark, output_dir, "fit_kmeans")).save(fitted)
     return apply_model(features, fitted).selectExpr(
         WALLET,
         "cluster_id",
@@ -137,7 +140,7 @@ def select_cluster_count(
         for fit, silhouette in zip(fits, squared_silhouettes(points, fits)):
             curve.append((len(fit.sizes), fit.costs.sum(), silhouette))
             centroids += [(len(fit.sizes), *numbered) for numbered in enumerate(fit.clustering.centroids.tolist())]
-    Table(spark, f"{folder}/centroids").replace(local_frame(spark, centroids, "k INT, cluster_id INT, centroid ARRAY<DOUBLE>"))
+    publish(local_frame(spark, centroids, "k INT, cluster_id INT, centroid ARRAY<DOUBLE>"), f"{folder}/centroids")
     marked = training.mark_cluster_counts(local_frame(spark, curve, "k INT, wcss DOUBLE, silhouette DOUBLE"), chosen)
     return publish(marked, f"{folder}/curve")
 
@@ -152,7 +155,7 @@ def refine_centroids(
     points = training.stored_points(inputs.model_features, inputs.model)
     [(tally, passes)] = kmeans.refine_clusterings(points, [kmeans.Clustering(np.array(inputs.model.centroids))])
     refined = replace(inputs.model, centroids=tally.means.tolist())
-    save_model(spark, refined, output_folder(spark, output_dir, "refine_centroids"))
+    ModelFolder(spark, output_folder(spark, output_dir, "refine_centroids")).save(refined)
     rows = [(*place, coordinate, tally.sizes[place[0]], passes) for place, coordinate in np.ndenumerate(tally.means)]
     return local_frame(spark, rows, schema)
 
@@ -164,7 +167,7 @@ def rank_clusters_into_bands(
     inputs = Inputs(spark, data_dir, model)
     ranked = materialize(segments.rank_clusters(inputs.model_features, inputs.model, inputs.table("goodness_weights")))
     rebanded = replace(inputs.model, score_bands=segments.bands_of(ranked.collect()))
-    save_model(spark, rebanded, output_folder(spark, output_dir, "rank_clusters_into_bands"))
+    ModelFolder(spark, output_folder(spark, output_dir, "rank_clusters_into_bands")).save(rebanded)
     return ranked.selectExpr("*", f"{segments.saved_band(inputs.model)} AS saved").selectExpr(
         *ranked.columns, "NOT (saved.min_score <=> min_score AND saved.max_score <=> max_score) AS band_changed"
     )
@@ -183,7 +186,7 @@ def split_largest_cluster(
     members = assigned.where(f"cluster_id = {largest}").drop("cluster_id")
     finer = training.subdivide_cluster(members, inputs.model, largest, inputs.table("goodness_weights"), parts)
     if sizes:
-        save_model(spark, finer, output_folder(spark, output_dir, "split_largest_cluster"))
+        ModelFolder(spark, output_folder(spark, output_dir, "split_largest_cluster")).save(finer)
     return training.banded_scores(members, finer).selectExpr(
         WALLET,
         f"{largest} AS cluster_id",

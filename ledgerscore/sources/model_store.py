@@ -7,10 +7,10 @@ never sees the pieces of two different models.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerscore.errors import ModelError
 from ledgerscore.functions.literals import string
@@ -26,6 +26,8 @@ PIECES = {
     "bands": ("score_bands",),
 }
 
+_MAX_MODELS = 1000
+
 
 def bundled_model(bundles: DataFrame, name: str) -> ScoringModel:
     """The usable model of that name in the bundle table."""
@@ -35,10 +37,12 @@ def bundled_model(bundles: DataFrame, name: str) -> ScoringModel:
     return _from_fields(rows[0].asDict(recursive=True)).checked(name)
 
 
-def bundled_models(bundles: DataFrame) -> Iterator[tuple[str, ScoringModel]]:
-    """Every model of the bundle table with its name, usable or not, fetched one partition at a time."""
-    for row in bundles.toLocalIterator():
-        yield row.model_name, _from_fields(row.asDict(recursive=True))
+def bundled_models(bundles: DataFrame) -> dict[str, ScoringModel]:
+    """Every model of the bundle table by name, usable or not."""
+    rows = bundles.head(_MAX_MODELS + 1)
+    if len(rows) > _MAX_MODELS:
+        raise ModelError(f"the bundle table has over {_MAX_MODELS} models, which is more than one job can hold")
+    return {row.model_name: _from_fields(row.asDict(recursive=True)) for row in rows}
 
 
 def model_pieces(model: ScoringModel, *pieces: str) -> dict[str, dict]:
@@ -49,44 +53,41 @@ def model_pieces(model: ScoringModel, *pieces: str) -> dict[str, dict]:
     return {piece: {name: fields[name] for name in PIECES[piece]} for piece in pieces}
 
 
-def save_pieces(spark: SparkSession, pieces: Mapping[str, Mapping], folder: str, batch: str | None = None) -> None:
-    """Publish ``<piece>.json`` for each piece as the new content of a folder."""
-    store = VersionedFolder(spark, folder)
-    version = store.reserve(batch=batch)
-    for piece, content in pieces.items():
-        store.storage.write_text(f"{version.path}/{piece}.json", json.dumps(content, indent=2, allow_nan=False))
-    store.commit(version)
-
-
-def load_pieces(spark: SparkSession, folder: str, *pieces: str) -> dict:
-    """The fields of the named pieces, from a folder's newest version or else from the folder itself."""
-    store = VersionedFolder(spark, folder)
-    versions = store.versions()
-    path = versions[-1].path if versions else store.path
-    present = store.storage.names(path)
-    missing = [piece for piece in pieces if f"{piece}.json" not in present]
-    if missing:
-        raise ModelError(f"the model in {folder} is missing its {', '.join(missing)}")
-    fields = {}
-    for piece in pieces:
-        try:
-            fields.update(json.loads(store.storage.read_text(f"{path}/{piece}.json")))
-        except (TypeError, ValueError) as error:
-            raise ModelError(f"the model in {folder} has an unreadable {piece} piece: {error}") from error
-    return fields
-
+class ModelFolder(VersionedFolder):
+    """A folder with the successive versions of one model, or of some of its pieces."""
 
-def save_model(spark: SparkSession, model: ScoringModel, folder: str, batch: str | None = None) -> None:
-    """Save a usable model where ``load_model`` finds it."""
-    save_pieces(spark, model_pieces(model.checked(f"for {folder}"), *PIECES), folder, batch)
+    def save(self, model: ScoringModel, batch: str | None = None) -> None:
+        """Add a usable model as the newest version."""
+        self.save_pieces(model_pieces(model.checked(f"for {self.path}"), *PIECES), batch)
 
-
-def load_model(spark: SparkSession, folder: str) -> ScoringModel:
-    """Load and check a saved model. A ``ModelError`` names whatever is missing or mismatched."""
-    try:
-        return _from_fields(load_pieces(spark, folder, *PIECES)).checked(f"in {folder}")
-    except KeyError as error:
-        raise ModelError(f"the model in {folder} is missing the field {error}") from error
+    def load(self) -> ScoringModel:
+        """The newest model, checked. A ``ModelError`` names whatever is missing or mismatched."""
+        try:
+            return _from_fields(self.load_pieces(*PIECES)).checked(f"in {self.path}")
+        except KeyError as error:
+            raise ModelError(f"the model in {self.path} is missing the field {error}") from error
+
+    def save_pieces(self, pieces: Mapping[str, Mapping], batch: str | None = None) -> None:
+        """Add a version with one file ``<piece>.json`` for each piece."""
+        version = self.reserve(batch=batch)
+        for piece, content in pieces.items():
+            self.storage.write_text(f"{version.path}/{piece}.json", json.dumps(content, indent=2, allow_nan=False))
+        self.commit(version)
+
+    def load_pieces(self, *pieces: str) -> dict:
+        """The fields of the named pieces, from the newest version or else from the folder itself."""
+        path = self.versions[-1].path if self.versions else self.path
+        present = self.storage.names(path)
+        missing = [piece for piece in pieces if f"{piece}.json" not in present]
+        if missing:
+            raise ModelError(f"the model in {self.path} is missing its {', '.join(missing)}")
+        fields = {}
+        for piece in pieces:
+            try:
+                fields.update(json.loads(self.storage.read_text(f"{path}/{piece}.json")))
+            except (TypeError, ValueError) as error:
+                raise ModelError(f"the model in {self.path} has an unreadable {piece} piece: {error}") from error
+        return fields
 
 
 def _from_fields(fields: Mapping) -> ScoringModel:

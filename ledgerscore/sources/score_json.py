@@ -60,11 +60,10 @@ class ScoreExport(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The entries of the newest export, each with its place among its object's keys, from 1."""
-        versions = self.versions()
-        counts = self.details(versions[-1]) if versions else {}
+        counts = self.details(self.versions[-1]) if self.versions else {}
         if not any(counts.values()):
             return local_frame(self.spark, [], ENTRY_SCHEMA)
-        return read_score_objects(self.spark, versions[-1].path, in_pieces=counts["pieces"] > 0)
+        return read_score_objects(self.spark, self.versions[-1].path, in_pieces=counts["pieces"] > 0)
 
 
 def _ordered_lines(entries: DataFrame, max_entries: int) -> DataFrame:

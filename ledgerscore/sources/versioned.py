@@ -39,36 +39,35 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """A folder whose content is published in numbered versions."""
+    """A folder whose content is published in numbered versions.
+
+    A handle sees the versions that were committed when it was made, and those it commits itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.storage = Storage(spark, self.path)
-
-    def versions(self) -> list[Version]:
-        """All committed versions, oldest first."""
-        matches = map(_VERSION_NAME.fullmatch, self.storage.names(f"{self.path}/_commits"))
-        return [Version(match[0], f"{self.path}/{match[0]}", *match.groups()) for match in matches if match]
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self.storage.names(f"{self.path}/_commits")))
+        self.versions = [Version(match[0], f"{self.path}/{match[0]}", *match.groups()) for match in matches]
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the present content."""
-        versions = self.versions()
-        start = max((index for index, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        start = max((index for index, version in enumerate(self.versions) if version.kind == FULL), default=0)
+        return self.versions[start:]
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return bool(self.versions)
 
     def finished_batches(self) -> set[str]:
         """The labels of all batches that were applied."""
-        return {version.batch for version in self.versions() if version.batch}
+        return {version.batch for version in self.versions if version.batch}
 
     def reserve(self, kind: str = FULL, batch: str | None = None) -> Version:
         """The next version. Its path is unused, even by earlier attempts that failed."""
         if batch is not None and not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        name = "-".join(filter(None, [f"{len(self.versions()) + 1:08d}", kind, batch, uuid4().hex[:8]]))
+        name = "-".join(filter(None, [f"{len(self.versions) + 1:08d}", kind, batch, uuid4().hex[:8]]))
         return Version(name, f"{self.path}/{name}", kind, batch)
 
     def commit(self, version: Version, **details: object) -> None:
@@ -76,6 +75,7 @@ class VersionedFolder:
         draft = f"{self.path}/_commits/draft-{version.name}"
         self.storage.write_text(draft, json.dumps(details))
         self.storage.rename(draft, f"{self.path}/_commits/{version.name}")
+        self.versions.append(version)
 
     def details(self, version: Version) -> dict:
         """What was recorded with a version's commit."""
@@ -153,7 +153,7 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        rewrite_below_bytes: int = 32 << 20,
+        rewrite_below_bytes: int = 4 << 20,
         max_deltas: int = 16,
     ) -> None:
         super().__init__(spark, path)

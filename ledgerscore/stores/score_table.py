@@ -36,7 +36,7 @@ class ScoreTable:
     def read(self) -> DataFrame:
         """Each wallet's score, its score before the latest run, and what that run did to it."""
         stored = self.scores.read()
-        is_changed = f"changed_in_run = {self.scores.versions()[-1].batch}"
+        is_changed = f"changed_in_run = {self.scores.versions[-1].batch}"
         return stored.selectExpr(
             WALLET,
             "credit_score",

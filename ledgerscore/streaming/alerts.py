@@ -41,15 +41,16 @@ class LiquidationAlerts(StreamJob):
         return self.alerts.read()
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        def periods_around(offsets: str) -> DataFrame:
-            return events.selectExpr(WALLET, f"explode(array({offsets})) AS period").distinct()
-
         self.events.upsert(events, batch)
-        with cached(self.events.read(matching=periods_around("period - 1, period, period + 1"))) as nearby:
-            affected = nearby.where(is_action(["liquidationcall"])).join(
-                periods_around("period, period + 1"), [WALLET, "period"], "left_semi"
-            )
-            self.alerts.upsert(borrowing_before(affected, nearby, self.look_back_ms), batch)
+        affected = self.events.read(matching=_periods_of(events, "period + 1")).where(is_action(["liquidationcall"]))
+        with cached(affected):
+            earlier = self.events.read(matching=_periods_of(affected, "period - 1"))
+            self.alerts.upsert(borrowing_before(affected, earlier, self.look_back_ms), batch)
+
+
+def _periods_of(events: DataFrame, neighbour: str) -> DataFrame:
+    """The distinct wallets and periods of some events, each with one neighbouring period."""
+    return events.selectExpr(WALLET, f"explode(array(period, {neighbour})) AS period").distinct()
 
 
 def borrowing_before(liquidations: DataFrame, events: DataFrame, look_back_ms: int) -> DataFrame:

@@ -60,7 +60,9 @@ class StreamJob(ABC):
         return self.result()
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append"
+) -> DataStreamWriter:
     """A write that calls ``apply`` with each micro-batch and a label that sorts in batch order."""
     return stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: apply(rows, f"batch{number:010d}"))
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.sources.filesystem import Storage
 from ledgerscore.sources.tables import SCHEMAS, table_path
-from ledgerscore.sources.versioned import Table
+from ledgerscore.sources.versioned import VersionedFolder
+
+_FILES_PER_BATCH = 4
 
 
 def table_feed(spark: SparkSession, data_dir: str, table: str, job_folder: str, batches: int = 3) -> DataFrame:
@@ -20,11 +22,14 @@ def table_feed(spark: SparkSession, data_dir: str, table: str, job_folder: str,
     path = table_path(data_dir, table)
     reader = spark.read.schema(SCHEMAS[table])
     if not Storage(spark, path).is_folder(path):
-        split = Table(spark, f"{job_folder}/feed")
+        split = VersionedFolder(spark, f"{job_folder}/feed")
         if not split.exists():
             rows = reader.parquet(path)
-            split.replace(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
-        path = split.versions()[-1].path
+            version = split.reserve()
+            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(version.path)
+            split.commit(version)
+        path = split.versions[-1].path
     backlog = len(reader.parquet(path).inputFiles())
     limits = {"maxFilesPerTrigger": math.ceil(backlog / batches)} if backlog else {}
     return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(path)

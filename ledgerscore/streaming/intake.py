@@ -37,10 +37,11 @@ class FileIntake(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per landed text: its first file, its number of copies and a summary of its records."""
-        copies = self.arrivals.read().groupBy("text_digest").agg(*named(first_file_id="min(file_id)", copies="count(*)"))
+        copies = named(first_file_id="min(file_id)", copies="count(*)")
         contents = named(landed_records="count(*)", wallets=f"count(DISTINCT {WALLET})", latest_time="max(event_time)")
+        sent = self.arrivals.read().groupBy("text_digest").agg(*copies)
         landed = self.zone.records.read().groupBy("text_digest").agg(*contents)
-        return copies.join(landed, "text_digest").drop("text_digest")
+        return sent.join(landed, "text_digest").drop("text_digest")
 
 
 class RedeliveryFilter(StreamJob):

@@ -20,7 +20,11 @@ from ledgerscore.streaming.volume import HourlyVolume
 
 
 def stream_wallet_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = CURRENT_MODEL,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep every wallet's credit score current as transactions stream in."""
     inputs, folder = Inputs(spark, data_dir, model), output_folder(spark, output_dir, "stream_wallet_scores")
@@ -66,7 +70,11 @@ def stream_hourly_action_volume(
 
 
 def stream_wallet_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_minutes: int = 30, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_minutes: int = 30,
+    interval: str | None = None,
 ) -> DataFrame:
     """Group each wallet's transactions into sessions, to tell occasional visits from automated runs."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_wallet_sessions")

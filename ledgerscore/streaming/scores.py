@@ -14,8 +14,8 @@ from ledgerscore.operators.kmeans import Clustering, tally_clusters
 from ledgerscore.operators.scoring import apply_model, point_array, project
 from ledgerscore.operators.segments import with_fresh_bands
 from ledgerscore.operators.training import banded_scores
-from ledgerscore.sources.model_store import load_model, save_model
-from ledgerscore.sources.versioned import KeyedTable, VersionedFolder
+from ledgerscore.sources.model_store import ModelFolder
+from ledgerscore.sources.versioned import KeyedTable
 from ledgerscore.stores.feature_store import FeatureStore
 from ledgerscore.streaming.base import StreamJob, cached, for_each_batch
 from ledgerscore.vocabulary import WALLET
@@ -35,7 +35,8 @@ class LiveScores(StreamJob):
         self.scores = KeyedTable(spark, f"{folder}/scores", [WALLET])
 
     def writers(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
-        return {"scores": for_each_batch(feed.selectExpr(WALLET, "event_time", "action_name", "amount", "token"), self.apply)}
+        events = feed.selectExpr(WALLET, "event_time", "action_name", "amount", "token")
+        return {"scores": for_each_batch(events, self.apply)}
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -67,15 +68,15 @@ class AdaptiveScores(LiveScores):
         super().__init__(spark, folder, model)
         self.weights = weights
         self.learning_rate = learning_rate
-        self.models = VersionedFolder(spark, f"{folder}/models")
+        self.models = ModelFolder(spark, f"{folder}/models")
 
     def latest_model(self) -> ScoringModel:
-        return load_model(self.spark, self.models.path) if self.models.exists() else self.model
+        return self.models.load() if self.models.exists() else self.model
 
     def rescore(self, features: DataFrame, batch: str) -> None:
         with cached(features):
             if batch not in self.models.finished_batches():
-                save_model(self.spark, self._adapted(features, self.latest_model()), self.models.path, batch)
+                self.models.save(self._adapted(features, self.latest_model()), batch)
             self.scores.upsert(banded_scores(features, self.latest_model()), batch, mostly_unchanged=True)
 
     def _adapted(self, features: DataFrame, model: ScoringModel) -> ScoringModel:

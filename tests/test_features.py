@@ -141,7 +141,9 @@ def test_top_rows_beyond_the_limit_that_spark_applies_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=5).selectExpr("id", "id % 2 AS parity")
 
     with setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", 1):
-        assert sorted(top_per_group(rows, ["parity"], "id DESC", 2).collect()) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
+        highest = top_per_group(rows, ["parity"], "id DESC", 2).collect()
+
+    assert sorted(highest) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
 
 
 def test_sorted_rows_are_numbered_across_partitions(spark):

@@ -11,7 +11,7 @@ from ledgerscore.operators.files import validate_files
 from ledgerscore.plans import file_scoring, ingest, scoring
 from ledgerscore.plans.inputs import Inputs
 from ledgerscore.sources.json_input import read_json_files, read_json_lines
-from ledgerscore.sources.model_store import load_model, save_model
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.score_json import ScoreExport
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import Table
@@ -53,7 +53,7 @@ def score_frame(spark, scores):
 
 @pytest.fixture
 def model_dir(spark, sample_dir, tmp_path):
-    save_model(spark, Inputs(spark, sample_dir).model, tmp_path / "models")
+    ModelFolder(spark, tmp_path / "models").save(Inputs(spark, sample_dir).model)
     return str(tmp_path / "models")
 
 
@@ -87,7 +87,8 @@ def test_score_command_pools_good_files_and_reports_bad_ones(spark, model_dir, t
     assert list(scores) == ["B", "a", "b"]
     assert output.read_text() == json.dumps(scores, indent=4)
     rejected = Table(spark, f"{output}.d/rejected").read().collect()
-    assert {Path(row.file_name).name: row.status for row in rejected} == {"cut.json": "unreadable", "blank.json": "unreadable"}
+    reasons = {Path(row.file_name).name: row.status for row in rejected}
+    assert reasons == {"cut.json": "unreadable", "blank.json": "unreadable"}
 
     assert main(["score", str(inbox / "two.json"), str(output), "--model-dir", model_dir]) == 0
     assert list(json.loads(output.read_text())) == ["B", "a"]
@@ -120,14 +121,16 @@ def test_train_then_score_on_json_lines(spark, tmp_path):
     assert main(["train", str(log), "--clusters", "2", *shared]) == 0
     assert main(["score", str(log), str(tmp_path / "out.json"), *shared]) == 0
 
-    assert len(load_model(spark, tmp_path / "models").centroids) == 2
+    assert len(ModelFolder(spark, tmp_path / "models").load().centroids) == 2
     assert set(json.loads((tmp_path / "out.json").read_text()).values()) == {250, 750}
 
 
 def test_run_command_passes_options_to_the_job(spark, awkward_dir, tmp_path):
-    assert main(["run", "wallet_drilldown", awkward_dir, "--transactions", "2", "--result", str(tmp_path / "rows")]) == 0
+    result = str(tmp_path / "rows")
 
-    assert {row.tx_rank for row in spark.read.parquet(str(tmp_path / "rows")).collect()} == {1, 2}
+    assert main(["run", "wallet_drilldown", awkward_dir, "--transactions", "2", "--result", result]) == 0
+
+    assert {row.tx_rank for row in spark.read.parquet(result).collect()} == {1, 2}
 
 
 def test_json_lines_need_a_wallet_key(spark, tmp_path):

@@ -9,7 +9,7 @@ from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.supervised import LinearModel, fit_probability, fit_rating
 from ledgerscore.plans import outcomes
 from ledgerscore.plans.inputs import Inputs
-from ledgerscore.sources.model_store import load_pieces
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import Table
 from ledgerscore.vocabulary import FEATURES
@@ -33,7 +33,7 @@ def test_liquidation_model_beats_the_borrow_count_and_ignores_holdout_outcomes(s
     assert auc > brute_force.roc_auc(borrows[held_out], liquidated[held_out])
     assert chance[~held_out].mean() == approx(liquidated[~held_out].mean(), abs=0.002)
     assert list(column(rows, "credit_score")) == [round(1000 * (1 - each)) for each in chance]
-    saved = load_pieces(spark, tmp_path / "model", "model", "holdout")
+    saved = ModelFolder(spark, tmp_path / "model").load_pieces("model", "holdout")
     assert saved["roc_auc"] == approx(auc) and saved["feature_names"] == list(FEATURES)
 
     without_holdout_outcomes = """FROM wallet_transactions ANTI JOIN wallet_labels
@@ -51,12 +51,12 @@ def test_rating_model_beats_the_mean_and_ignores_holdout_ratings(spark, sample_d
     error = np.sqrt(np.mean(np.square(score - rating)[held_out]))
     baseline = np.sqrt(np.mean(np.square(rating[~held_out].mean() - rating[held_out])))
     assert error <= 0.75 * baseline
-    assert load_pieces(spark, tmp_path / "model", "holdout") == approx(
+    assert ModelFolder(spark, tmp_path / "model").load_pieces("holdout") == approx(
         {"rated_wallets": held_out.sum(), "rmse": error, "baseline_rmse": baseline}
     )
 
     scores = predicted.select("walletaddress", "predicted_score")
-    reloaded = LinearModel(**load_pieces(spark, tmp_path / "model", "model"))
+    reloaded = LinearModel(**ModelFolder(spark, tmp_path / "model").load_pieces("model"))
     features = Inputs(spark, sample_dir).model_features
     assert_same_rows(features.selectExpr("walletaddress", f"{reloaded.score()} AS predicted_score"), scores)
     labels = records(run_sql(sample_dir, "FROM wallet_labels WHERE NOT is_holdout"))
@@ -101,4 +101,6 @@ def test_auc_counts_ties_half_within_and_across_ranges(spark):
     results = rng.random(300) < chances
     rows = local_frame(spark, zip(chances.tolist(), results.tolist()), "chance DOUBLE, result BOOLEAN")
 
-    assert probability_auc(rows, "chance", "result", ranges=4).first().roc_auc == approx(brute_force.roc_auc(chances, results))
+    measured = probability_auc(rows, "chance", "result", ranges=4).first()
+
+    assert measured.roc_auc == approx(brute_force.roc_auc(chances, results))

@@ -13,7 +13,7 @@ from ledgerscore.operators.diagnostics import explain_scores
 from ledgerscore.operators.scoring import apply_model, point_array, score_features
 from ledgerscore.plans import analysis, scoring
 from ledgerscore.plans.inputs import Inputs
-from ledgerscore.sources.model_store import PIECES, load_model, save_model
+from ledgerscore.sources.model_store import PIECES, ModelFolder
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import Table
 from ledgerscore.stores.score_table import ScoreTable
@@ -80,7 +80,7 @@ def test_a_single_centroid_has_no_runner_up(features):
 )
 def test_an_inconsistent_model_is_not_saved(spark, tmp_path, changes):
     with pytest.raises(ModelError, match="unusable"):
-        save_model(spark, replace(MODEL, **changes), tmp_path)
+        ModelFolder(spark, tmp_path).save(replace(MODEL, **changes))
 
     assert not files_below(tmp_path)
 
@@ -88,20 +88,20 @@ def test_an_inconsistent_model_is_not_saved(spark, tmp_path, changes):
 def test_the_newest_saved_model_comes_back_unchanged(spark, tmp_path):
     newer = replace(MODEL, scaler_means=[1 / 3, 1e-300, 3.0959e30], normalized_amounts=True)
 
-    save_model(spark, MODEL, tmp_path)
-    save_model(spark, newer, tmp_path)
+    ModelFolder(spark, tmp_path).save(MODEL)
+    ModelFolder(spark, tmp_path).save(newer)
 
-    assert load_model(spark, tmp_path) == newer
+    assert ModelFolder(spark, tmp_path).load() == newer
 
 
 @pytest.mark.parametrize("piece", PIECES)
 def test_loading_names_a_missing_piece(spark, tmp_path, piece):
-    save_model(spark, MODEL, tmp_path / "whole")
+    ModelFolder(spark, tmp_path / "whole").save(MODEL)
     [version] = (tmp_path / "whole").glob("0*")
     shutil.copytree(version, tmp_path / "partial", ignore=shutil.ignore_patterns(f"{piece}.json"))
 
     with pytest.raises(ModelError, match=f"missing its {piece}$"):
-        load_model(spark, tmp_path / "partial")
+        ModelFolder(spark, tmp_path / "partial").load()
 
 
 def test_only_usable_bundles_are_saved_and_the_others_are_reported(spark, sample_dir, tmp_path, caplog):
@@ -110,7 +110,7 @@ def test_only_usable_bundles_are_saved_and_the_others_are_reported(spark, sample
     usable = {row.model_name for row in report if row.status != "unusable"}
     assert {folder.name for folder in tmp_path.iterdir()} == {f"model-{name}" for name in usable}
     assert all(row.model_name in caplog.text for row in report if row.model_name not in usable)
-    assert load_model(spark, tmp_path / "model-current") == Inputs(spark, sample_dir).model
+    assert ModelFolder(spark, tmp_path / "model-current").load() == Inputs(spark, sample_dir).model
 
 
 def test_features_that_a_model_drops_are_reported(spark, sample_dir, caplog):

@@ -34,11 +34,12 @@ def pairs(spark, **values):
 def test_a_failed_write_leaves_the_last_table_and_can_be_retried(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(pairs(spark, a=1), "first")
+    failing = spark.range(9).selectExpr("'b' AS name", "IF(id < 8, 2, raise_error('broken row')) AS value")
 
     with pytest.raises(Exception, match="broken row"):
-        table.replace(spark.range(9).selectExpr("'b' AS name", "IF(id < 8, 2, raise_error('broken row')) AS value"), "second")
+        table.replace(failing, "second")
 
-    assert dict(table.read().collect()) == {"a": 1}
+    assert dict(Table(spark, tmp_path).read().collect()) == {"a": 1}
     table.replace(pairs(spark, b=2), "second")
     assert dict(table.read().collect()) == {"b": 2}
 
@@ -79,7 +80,7 @@ def test_upserts_give_the_same_table_whether_rewritten_or_layered(spark, tmp_pat
         table.upsert(rows)
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert dict(table.read(matching=pairs(spark, a=0, z=0).select("name")).collect()) == {"a": expected["a"]}
-    assert [version.kind for version in table.versions()] == kinds
+    assert [version.kind for version in table.versions] == kinds
 
 
 def test_unchanged_rows_stay_out_of_a_delta(spark, tmp_path):
@@ -88,7 +89,7 @@ def test_unchanged_rows_stay_out_of_a_delta(spark, tmp_path):
 
     table.upsert(pairs(spark, a=1, b=None, c=2), mostly_unchanged=True)
 
-    assert spark.read.parquet(table.versions()[-1].path).collect() == [("c", 2)]
+    assert spark.read.parquet(table.versions[-1].path).collect() == [("c", 2)]
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[1::2])
@@ -131,7 +132,7 @@ def test_monthly_jobs_resume_with_the_first_unfinished_batch(spark, sample_dir,
     assert Table(spark, output).finished_batches() == {"2024-03-01"}
 
     assert_same_rows(job(spark, folder, output), defined(folder, job.__name__))
-    assert len(Table(spark, output).versions()) == 3
+    assert len(Table(spark, output).versions) == 3
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -9,7 +9,7 @@ from pytest import approx
 
 from ledgerscore.plans import scoring
 from ledgerscore.sources import versioned
-from ledgerscore.sources.model_store import load_model
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.streaming import jobs
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, by_key, defined, log_row, outage_at_commit, records, write_tables
@@ -118,7 +118,8 @@ def test_centroids_move_once_per_batch_even_if_it_is_repeated(spark, sample_dir,
     feed.run(spark, jobs.stream_adapt_segments)
 
     means = brute_force.lloyd(wallets.points, wallets.centroids, max_passes=1)[0]
-    assert np.array(load_model(spark, feed.output_dir / "models").centroids) == approx((wallets.centroids + means) / 2)
+    adapted = ModelFolder(spark, feed.output_dir / "models").load()
+    assert np.array(adapted.centroids) == approx((wallets.centroids + means) / 2)
 
 
 def test_adapted_scores_agree_with_the_saved_model_and_follow_goodness(spark, awkward_dir, tmp_path):
@@ -127,7 +128,8 @@ def test_adapted_scores_agree_with_the_saved_model_and_follow_goodness(spark, aw
     adapted = jobs.stream_adapt_segments(spark, awkward_dir, tmp_path)
 
     shared = ["walletaddress", "cluster_id", "credit_score"]
-    assert_same_rows(adapted.select(shared), scoring.score_wallets(spark, awkward_dir, model=tmp_path / "models").select(shared))
+    in_batch = scoring.score_wallets(spark, awkward_dir, model=tmp_path / "models")
+    assert_same_rows(adapted.select(shared), in_batch.select(shared))
     found = by_key(adapted)
     labels = np.array([found[wallet]["cluster_id"] for wallet in wallets.wallets])
     segments = sorted({(row["credit_score"], row["goodness"], row["cluster_id"]) for row in found.values()})

@@ -11,7 +11,7 @@ from ledgerscore.operators.segments import assign_bands
 from ledgerscore.operators.training import mark_cluster_counts
 from ledgerscore.plans import analysis, scoring, training
 from ledgerscore.plans.inputs import Inputs
-from ledgerscore.sources.model_store import load_model, load_pieces
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import Table
 from ledgerscore.vocabulary import EXTRA_FEATURES, FEATURES
@@ -39,7 +39,7 @@ def test_components_match_a_singular_value_decomposition(spark, data_dir, tmp_pa
 
     rows = records(training.fit_pca(spark, data_dir, tmp_path))
 
-    saved = np.array(load_pieces(spark, tmp_path, "components")["pca_components"])
+    saved = np.array(ModelFolder(spark, tmp_path).load_pieces("components")["pca_components"])
     assert np.abs(saved @ axes.T) == approx(np.eye(len(axes)), abs=1e-8)
     assert len(rows) == saved.size
     for row in rows:
@@ -55,7 +55,7 @@ def test_fresh_centroids_are_nearest_settled_and_cheap(spark, data_dir, tmp_path
 
     rows = [found[wallet] for wallet in wallets.wallets]
     labels = np.array([row["cluster_id"] for row in rows])
-    centroids = np.array(load_model(spark, tmp_path).centroids)
+    centroids = np.array(ModelFolder(spark, tmp_path).load().centroids)
     nearest = pairwise_distances(wallets.points, centroids).min(axis=1) ** 2
     assert [row["centroid"] for row in rows] == centroids[labels].tolist()
     assert [row["squared_distance"] for row in rows] == approx(nearest)
@@ -69,7 +69,8 @@ def test_trained_model_scores_the_same_after_saving(spark, data_dir, tmp_path):
     trained = training.train_score_model(spark, data_dir, tmp_path)
 
     found = by_key(trained)
-    assert_trained_well([found[name] for name in wallets.wallets], wallets.features, brute_force.goodness_weights(data_dir))
+    rows = [found[wallet] for wallet in wallets.wallets]
+    assert_trained_well(rows, wallets.features, brute_force.goodness_weights(data_dir))
     shared = ["walletaddress", "cluster_id", "credit_score"]
     assert_same_rows(scoring.score_wallets(spark, data_dir, model=tmp_path).select(shared), trained.select(shared))
 
@@ -84,7 +85,7 @@ def test_model_trained_on_normalized_amounts_is_given_them_when_scoring(spark, s
     found = by_key(trained)
     rows = [found[row["walletaddress"]] for row in features]
     assert_trained_well(rows, brute_force.matrix(features, columns), brute_force.goodness_weights(sample_dir, columns))
-    model = load_model(spark, tmp_path)
+    model = ModelFolder(spark, tmp_path).load()
     assert model.normalized_amounts and model.feature_names == list(columns)
     shared = ["walletaddress", "cluster_id", "credit_score"]
     assert_same_rows(scoring.score_wallets(spark, sample_dir, model=tmp_path).select(shared), trained.select(shared))
@@ -94,7 +95,12 @@ def test_model_trained_on_normalized_amounts_is_given_them_when_scoring(spark, s
 
 @pytest.mark.parametrize(
     ("amounts", "scores"),
-    [([], []), (["5", "5"], [500, 500]), (["5", "5", "9"], [250, 250, 750]), (["1", "5", "9", "9"], [166, 499, 833, 833])],
+    [
+        ([], []),
+        (["5", "5"], [500, 500]),
+        (["5", "5", "9"], [250, 250, 750]),
+        (["1", "5", "9", "9"], [166, 499, 833, 833]),
+    ],
 )
 def test_training_makes_no_more_clusters_than_there_are_distinct_wallets(spark, sample_dir, tmp_path, amounts, scores):
     log = [log_row(f"wallet{number}", amount=amount) for number, amount in enumerate(amounts)]
@@ -105,7 +111,7 @@ def test_training_makes_no_more_clusters_than_there_are_distinct_wallets(spark,
     assert [row.credit_score for row in rows] == scores
     assert (tmp_path / "model").exists() == bool(amounts)
     if len(set(amounts)) == 1:
-        assert load_model(spark, tmp_path / "model").centroids == []
+        assert ModelFolder(spark, tmp_path / "model").load().centroids == []
         assert rows[0][1:5] == (None, None, None, None)
 
 
@@ -156,7 +162,7 @@ def test_refined_centroids_follow_lloyds_algorithm(spark, data_dir, tmp_path):
 
     assert [row.coordinate for row in rows] == approx(centroids.ravel(), abs=1e-9)
     assert all(row[3:] == (np.sum(labels == row.cluster_id), passes) for row in rows)
-    saved = load_model(spark, tmp_path)
+    saved = ModelFolder(spark, tmp_path).load()
     assert np.array(saved.centroids) == approx(centroids, abs=1e-9)
     assert saved.score_bands == Inputs(spark, data_dir).model.score_bands
 
@@ -173,9 +179,9 @@ def test_stability_compares_each_folds_fit_with_the_full_one(spark, data_dir):
     for fold in range(4):
         partial = labels_after_fit_on(folds != fold)
         for cluster in range(len(wallets.centroids)):
-            both, either = np.sum((full == cluster) & (partial == cluster)), np.sum((full == cluster) | (partial == cluster))
-            sizes = (np.sum(full == cluster), np.sum(partial == cluster), both)
-            expected.append((fold, cluster, *sizes, both / either if either else None))
+            in_full, in_fold = full == cluster, partial == cluster
+            both, either = np.sum(in_full & in_fold), np.sum(in_full | in_fold)
+            expected.append((fold, cluster, in_full.sum(), in_fold.sum(), both, both / either if either else None))
 
     assert sorted(analysis.cluster_stability(spark, data_dir).collect()) == expected
 
@@ -210,9 +216,10 @@ def test_largest_cluster_is_split_within_its_band(spark, data_dir, tmp_path):
     assert_good_clustering(wallets.points[members], labels, 4)
     weights = brute_force.goodness_weights(data_dir)
     goodness = [wallets.scaled[members[labels == label]].mean(axis=0) @ weights for label in range(4)]
-    scores = [round(band.min_score + (band.max_score - band.min_score) * eighths / 8) if band else 500 for eighths in (1, 3, 5, 7)]
+    low, high = (band.min_score, band.max_score) if band else (500, 500)
+    scores = [round(low + (high - low) * eighths / 8) for eighths in (1, 3, 5, 7)]
     assert goodness == sorted(goodness)
-    assert load_model(spark, tmp_path).cluster_scores == scores
+    assert ModelFolder(spark, tmp_path).load().cluster_scores == scores
     for row, label in zip(rows, labels):
         assert (row["cluster_id"], row["credit_score"]) == (largest, wallets.scores[members[0]])
         assert (row["goodness"], row["refined_score"]) == (approx(goodness[label]), scores[label])
