@@ -9,7 +9,7 @@ from ledgerscore.functions.literals import named
 from ledgerscore.functions.numbers import is_finite, is_positive
 from ledgerscore.functions.times import utc_date
 from ledgerscore.functions.windows import over
-from ledgerscore.operators.joins import broadcast_if_small
+from ledgerscore.operators.joins import broadcast_if_small, salted_join
 from ledgerscore.operators.timeline import state_as_of
 from ledgerscore.vocabulary import WALLET
 
@@ -74,8 +74,8 @@ def value_at_market(events: DataFrame, assets: DataFrame, prices: DataFrame) ->
     quotes = usable_quotes(prices).groupBy("token", *named(event_time="quoted_at")).agg(*named(quote="max(quote)"))
     probes = events.selectExpr(f"{_NEVER_NULL_TOKEN} AS token", "event_time")
     in_force = state_as_of(quotes, probes, ["token"], "event_time", lambda window: {"quote": f"max(quote) {window}"})
-    priced = with_asset_details(events.join(in_force, ["token", "event_time"], "left"), assets)
-    return priced.selectExpr(
+    priced = salted_join(events, in_force, ["token", "event_time"], skewed_by=["event_time"])
+    return with_asset_details(priced, assets).selectExpr(
         *events.columns,
         "quote.quoted_at",
         "quote.price",

@@ -13,7 +13,7 @@ from ledgerscore.functions.windows import ROWS_SO_FAR, over
 from ledgerscore.model import ScoringModel
 from ledgerscore.operators.cleaning import timed_wallet_events
 from ledgerscore.operators.features import derive_features, features_per_scope
-from ledgerscore.operators.joins import is_small
+from ledgerscore.operators.joins import is_small, salted_join
 from ledgerscore.operators.scoring import apply_model
 from ledgerscore.operators.summaries import merged_summary, summary_increments
 from ledgerscore.operators.timeline import state_as_of
@@ -146,28 +146,22 @@ def point_in_time_scores(events: DataFrame, requests: DataFrame, model: ScoringM
     keys = [WALLET, "requested_at"]
     features = derive_features(summaries, keys, [*model.feature_columns, "row_count"])
     scores = apply_model(features, model, [*keys, "row_count"])
-    return requests.join(scores, keys, "left").selectExpr(
-        "request_id",
-        WALLET,
-        "coalesce(row_count, 0L) AS known_rows",
-        "active_days",
-        "last_transaction_recency_days",
-        "cluster_id",
-        "credit_score",
+    shown = ("active_days", "last_transaction_recency_days", "cluster_id", "credit_score")
+    return salted_join(requests, scores.selectExpr(*keys, "row_count", *shown), keys).selectExpr(
+        "request_id", WALLET, "coalesce(row_count, 0L) AS known_rows", *shown
     )
 
 
 def _with_known_at(events: DataFrame, moments: DataFrame) -> DataFrame:
-    """Add the time from which each event is known.
+    """The events that some request can see, with the time from which each is known.
 
-    If the wallets under review fit a broadcast, events that no request can see are dropped, and all
-    those before a wallet's first request share one time. Both only save work.
+    All events that arrived before a wallet's first request share its time, so that they merge early.
     """
     spans = moments.groupBy(WALLET).agg(*named(first_request="min(known_at)", last_request="max(known_at)"))
-    if not is_small(spans):
-        return events.where(f"{WALLET} IS NOT NULL").selectExpr("*", "ingested_at AS known_at")
-    return (
-        events.join(F.broadcast(spans), WALLET)
-        .where("ingested_at <= last_request")
-        .selectExpr("*", "greatest(ingested_at, first_request) AS known_at")
+    if is_small(moments):
+        under_review = events.join(F.broadcast(spans), WALLET)
+    else:
+        under_review = salted_join(events, spans, [WALLET], "inner")
+    return under_review.where("ingested_at <= last_request").selectExpr(
+        "*", "greatest(ingested_at, first_request) AS known_at"
     )

@@ -1,7 +1,9 @@
-"""Broadcasts behind a check of size."""
+"""Joins that hold up under skew: broadcasts behind a check of size, and salting for hot keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from ledgerscore.vocabulary import WALLET
 
 BROADCAST_LIMIT_BYTES = 16 << 20
 
+# A key is hot if it has at least one in this many rows, so there can be no more hot keys than this.
+_HOT_KEY_RARITY = 200
+
 
 def is_small(frame: DataFrame) -> bool:
     """True if the files or local rows behind a frame are known to be small enough to broadcast."""
@@ -21,6 +26,28 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", skewed_by: Sequence[str] = ()
+) -> DataFrame:
+    """A left or inner join that spreads the rows of each hot key over all tasks.
+
+    One scan with a frequent-items sketch finds the hot keys. Each map task then sends their rows to a lane
+    of its own, and ``lookup`` repeats its rows for those keys in every lane. If some keys are costly to
+    compute, ``skewed_by`` names the others; a hot key is always hot in each of its parts.
+    """
+    fingerprint = f"xxhash64({', '.join(skewed_by or keys)})"
+    sketch = f"approx_top_k({fingerprint}, {_HOT_KEY_RARITY}, {10 * _HOT_KEY_RARITY})"
+    total, leaders = rows.selectExpr("count(*)", sketch).first()
+    hot = [f"{value}L" for value, count in leaders if count * _HOT_KEY_RARITY >= total]
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    most_lanes = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    lanes = f"IF({fingerprint} IN ({', '.join(hot)}), {most_lanes}, 1)"
+    spread = rows.selectExpr("*", f"spark_partition_id() % {lanes} AS _lane")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
+
+
 def narrow_to_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
     """Skip the rows of other wallets during the scan, if the list of wallets can be broadcast.
 

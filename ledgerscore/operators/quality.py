@@ -74,15 +74,15 @@ def payload_shapes(log: DataFrame) -> DataFrame:
     )
 
 
-def as_deliveries(log: DataFrame) -> DataFrame:
-    """Log rows in the shape that ``latest_deliveries`` takes and returns."""
-    return log.selectExpr("tx_id", *CONTENT_COLUMNS, "ingested_at", "ingested_at AS first_ingested_at")
+def latest_deliveries(log: DataFrame) -> DataFrame:
+    """One row per transaction: the whole content of its latest delivery, and when it first arrived."""
+    return merge_deliveries(log.selectExpr("*", "ingested_at AS first_ingested_at"))
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per transaction: the whole content of its latest delivery, and when it first arrived.
+def merge_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Merge the ``latest_deliveries`` of several batches.
 
-    Applying this to its own results, in any order or repeatedly, gives the same rows.
+    The result is the same however the rows were batched, in whatever order, and even if a batch is repeated.
     """
     latest = f"max(struct(ingested_at, {', '.join(CONTENT_COLUMNS)}))"
     return (

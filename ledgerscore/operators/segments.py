@@ -72,10 +72,9 @@ def cluster_profile(features: DataFrame, model: ScoringModel) -> DataFrame:
         for name, value, scaled in zip(model.feature_names, value_columns(model), scaled_columns(model))
     )
     return (
-        apply_model(features, model)
+        apply_model(features.limit(0) if model.is_neutral else features, model)
         .groupBy("cluster_id")
-        .agg(*named(wallets="count(cluster_id)", means=means))
-        .where("wallets > 0")
+        .agg(*named(wallets="count(*)", means=means))
         .selectExpr("cluster_id", "wallets", "inline(means)")
         .selectExpr("cluster_id", "feature", "wallets", "mean_value", "mean_scaled")
     )

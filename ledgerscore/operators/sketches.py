@@ -65,11 +65,15 @@ def feature_quantiles(
 ) -> DataFrame:
     """Percentiles of each feature per group. Each is a value that occurs, within 1 / ``accuracy`` in rank."""
     shares = doubles(percentile / 100 for percentile in percentiles)
-    values = array(f"named_struct('feature', {string(name)}, 'value', double({quoted(name)}))" for name in features)
+    per_feature = array(
+        f"named_struct('feature', {string(name)}, "
+        f"'estimates', percentile_approx(double({quoted(name)}), {shares}, {accuracy}))"
+        for name in features
+    )
     return (
-        wallets.selectExpr(group, f"inline({values})")
-        .groupBy(group, "feature")
-        .agg(*named(wallets="count(*)", estimates=f"percentile_approx(value, {shares}, {accuracy})"))
+        wallets.groupBy(group)
+        .agg(*named(wallets="count(*)", per_feature=per_feature))
+        .selectExpr(group, "wallets", "inline(per_feature)")
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
         .selectExpr(group, "feature", f"{array(map(str, percentiles))}[place] AS percentile", "wallets", "estimate")
     )

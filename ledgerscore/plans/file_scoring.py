@@ -86,7 +86,7 @@ def score_each_file(
     inputs = Inputs(spark, data_dir, model)
     folder = output_folder(spark, output_dir, "score_each_file")
     columns, keys = inputs.model.feature_columns, ["file_id", WALLET]
-    events = inputs.in_model_unit(_accepted(inputs.table("transaction_files"), folder))
+    events = inputs.in_model_unit(_accepted(inputs.files, folder))
     scores = materialize(
         apply_model(features_per_log(events, "file_id", columns), inputs.model, keys).selectExpr(
             *keys, "total_transactions", "last_transaction_recency_days", "cluster_id", "credit_score"

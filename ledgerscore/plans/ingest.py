@@ -19,8 +19,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON file that was handed in can be scored, and if not, why."""
-    handed_in = Inputs(spark, data_dir).table("transaction_files")
-    return files.validate_files(handed_in).selectExpr("file_id", *files.VERDICT_COLUMNS)
+    return files.validate_files(Inputs(spark, data_dir).files).selectExpr("file_id", *files.VERDICT_COLUMNS)
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
     Files that an earlier run put into ``output_dir`` are skipped.
     """
     zone = LandingZone(spark, output_folder(spark, output_dir, "ingest_transaction_files"))
-    zone.land(Inputs(spark, data_dir).table("transaction_files"))
+    zone.land(Inputs(spark, data_dir).files)
     return zone.records.read()
 
 
@@ -39,9 +38,9 @@ def merge_transaction_deliveries(spark: SparkSession, data_dir: str, output_dir:
     Months already merged into ``output_dir`` are skipped, so a restart resumes where it stopped.
     """
     folder = output_folder(spark, output_dir, "merge_transaction_deliveries")
-    table = KeyedTable(spark, folder, ["tx_id"], merge=quality.latest_deliveries)
+    table = KeyedTable(spark, folder, ["tx_id"], merge=quality.merge_deliveries)
     for month, batch in Inputs(spark, data_dir).monthly_deliveries():
-        table.upsert(quality.as_deliveries(batch), month)
+        table.upsert(quality.latest_deliveries(batch), month)
     return table.read()
 
 

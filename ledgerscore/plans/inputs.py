@@ -15,8 +15,10 @@ from ledgerscore.operators.assets import in_common_unit
 from ledgerscore.operators.cleaning import clean_events, resolve_log_columns
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.scoring import score_features
+from ledgerscore.session import set_defaults
+from ledgerscore.sources.json_input import read_json_files
 from ledgerscore.sources.model_store import ModelFolder, bundled_model, bundled_models
-from ledgerscore.sources.tables import read_table
+from ledgerscore.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +26,13 @@ CURRENT_MODEL, PREVIOUS_MODEL = "current", "previous"
 
 
 class Inputs:
-    """A folder of input tables and a choice of model. Nothing is read until it is asked for."""
+    """A folder of input tables and a choice of model. Nothing is read until it is asked for.
+
+    Every job starts here, so this is also where the session gets its performance defaults.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> None:
+        set_defaults(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.model_name = str(model)
@@ -38,6 +44,11 @@ class Inputs:
     def log(self) -> DataFrame:
         return self.table("wallet_transactions")
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The JSON files that were handed in."""
+        return read_json_files(self.spark, table_path(self.data_dir, "transaction_files"))
+
     @cached_property
     def events(self) -> DataFrame:
         return clean_events(self.log)

@@ -18,7 +18,10 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     columns. A JSON array cannot be split, so each file is read by one task.
     """
     if str(path).rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(str(path)).selectExpr("file_id", "file_name", "json_text")
+        archive = spark.read.parquet(str(path)).selectExpr("file_id", "file_name", "json_text")
+        # JSON compresses so well that an archive too small to occupy every core can still take long to parse.
+        cores = spark.sparkContext.defaultParallelism
+        return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "file_id")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
     filled = found.where("length > 0").selectExpr("path AS file_name", "string(content) AS json_text")
     # Spark lists empty files but never reads them, and they have to be reported like any other bad file.

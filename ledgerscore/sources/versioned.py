@@ -141,7 +141,7 @@ class PartitionedTable(Table):
 class KeyedTable(Table):
     """A table with one row per key, changed by upserts.
 
-    ``merge`` reduces rows, stored and new alike, to one per key; without it the newest row wins. A
+    ``merge`` reduces a key's stored and new rows to one; without it the newest row wins. A
     small table is merged and rewritten on every upsert. A large one stores each batch as a delta that
     is merged on reading, and is rewritten only once deltas pile up, so that the cost of an upsert
     follows the size of the batch rather than of the table.
@@ -163,7 +163,7 @@ class KeyedTable(Table):
         self.max_deltas = max_deltas
 
     def upsert(self, rows: DataFrame, batch: str | None = None, mostly_unchanged: bool = False) -> None:
-        """Insert or update rows by key. Without a ``merge`` rule they must be unique by key.
+        """Insert or update rows, which must be unique by key.
 
         With ``mostly_unchanged``, rows that the table already holds are kept out of a delta.
         """
@@ -171,11 +171,9 @@ class KeyedTable(Table):
             return
         versions = self.live_versions()
         if not versions:
-            self.replace(self.merge(rows) if self.merge else _without_removed(rows), batch)
+            self.replace(_without_removed(rows), batch)
         elif self._is_due_for_rewrite(versions):
             self.replace(self._merged([*map(self._scan, versions), rows]), batch)
-        elif self.merge:
-            self.append(self.merge(rows), batch)
         else:
             self.append(rows.subtract(self.read()) if mostly_unchanged else rows, batch)
 
@@ -186,6 +184,10 @@ class KeyedTable(Table):
             layers = [layer.join(matching, matching.columns, "left_semi").select(*layer.columns) for layer in layers]
         return layers[0] if len(layers) == 1 else self._merged(layers)
 
+    def read_unmerged(self) -> DataFrame:
+        """All stored rows, possibly several per key. This saves a shuffle where merging would change nothing."""
+        return super().read()
+
     def _is_due_for_rewrite(self, versions: Sequence[Version]) -> bool:
         base, *deltas = (self.storage.size(version.path) for version in versions)
         return base < self.rewrite_below_bytes or len(deltas) >= self.max_deltas or sum(deltas) > 2 * base

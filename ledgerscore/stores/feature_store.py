@@ -30,8 +30,7 @@ class FeatureStore:
 
     def features(self, columns: Sequence[str] = FEATURES, with_last_batch: bool = False) -> DataFrame:
         """The feature table, if wanted with ``last_batch``: the highest label among each wallet's batches."""
-        facts = self.facts.read()
-        summaries = summarize_facts(facts.where(f"{WALLET} IS NOT NULL"), **_LAST_BATCH)
-        as_of_ms = facts.selectExpr("max(last_ms)").scalar()
+        summaries = summarize_facts(self.facts.read().where(f"{WALLET} IS NOT NULL"), **_LAST_BATCH)
+        as_of_ms = self.facts.read_unmerged().selectExpr("max(last_ms)").scalar()
         keys = [WALLET, "last_batch"] if with_last_batch else [WALLET]
         return derive_features(summaries.withColumn("as_of_ms", as_of_ms), keys, columns)

@@ -41,7 +41,7 @@ class LiquidationAlerts(StreamJob):
         return self.alerts.read()
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        self.events.upsert(events, batch)
+        self.events.upsert(events.distinct(), batch)
         affected = self.events.read(matching=_periods_of(events, "period + 1")).where(is_action(["liquidationcall"]))
         with cached(affected):
             earlier = self.events.read(matching=_periods_of(affected, "period - 1"))

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerscore.session import set_defaults
+
 # Rows count however late they come, so state never expires and has to live on disk rather than on the
 # heap. These settings apply unless the session has its own.
 _STATE_DEFAULTS = {
@@ -16,6 +18,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,11 +44,16 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Process the feed every ``interval``, such as "1 minute", or without one until it is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        # A query keeps the settings it was started with, so the session can have its own back at once.
+        borrowed = set_defaults(self.spark, _STATE_DEFAULTS)
+        try:
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(feed).items()
             ]
+        finally:
+            for key in borrowed:
+                self.spark.conf.unset(key)
 
     def run(self, feed: DataFrame, interval: str | None = None) -> DataFrame:
         """Start the job, wait until it ends, and return its result. If one of its writes fails, all stop."""
@@ -74,16 +82,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment. A query keeps the settings it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,6 +1,7 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -91,6 +92,17 @@ def test_sides_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, m
         assert_same_rows(result, defined(awkward_dir, name))
 
 
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    rows = spark.range(32_000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 7)) AS key")
+    lookup = spark.range(1000).selectExpr("id AS key", "-id AS found").hint("merge")
+
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        joined = joins.salted_join(rows, lookup, ["key"]).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, rows.join(lookup, "key", "left").collect()))
+    assert len({row.task for row in joined if row.key == 0}) >= 4
+
+
 @pytest.mark.parametrize("name", ["ingest_transaction_files", "validate_transaction_files", "explain_wallet_scores"])
 def test_results_do_not_depend_on_ansi_mode(spark, awkward_dir, name):
     with setting(spark, "spark.sql.ansi.enabled", False):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerscore.operators.features import wallet_features
-from ledgerscore.operators.quality import as_deliveries, latest_deliveries
+from ledgerscore.operators.quality import latest_deliveries, merge_deliveries
 from ledgerscore.plans import features, ingest
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import DELTA, FULL, REMOVED, KeyedTable, Table
@@ -97,12 +97,12 @@ def test_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
     deliveries = [
         log_row(wallet, tx_id=1, ingested_at=at(days=day)) for day, wallet in enumerate(["first", "second", None])
     ]
-    table = KeyedTable(spark, tmp_path, ["tx_id"], merge=latest_deliveries, rewrite_below_bytes=0)
+    table = KeyedTable(spark, tmp_path, ["tx_id"], merge=merge_deliveries, rewrite_below_bytes=0)
 
     for index in (*order, order[0]):
-        table.upsert(as_deliveries(log_frame(spark, [deliveries[index]] * 2)))
+        table.upsert(latest_deliveries(log_frame(spark, [deliveries[index]] * 2)))
 
-    latest = as_deliveries(log_frame(spark, deliveries[2:]))
+    latest = latest_deliveries(log_frame(spark, deliveries[2:]))
     assert_same_rows(table.read(), [row | {"first_ingested_at": at()} for row in records(latest)])
 
 
