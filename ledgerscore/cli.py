@@ -29,8 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(settings=dict(setting.partition("=")[::2] for setting in options.pop("conf")))
     try:
-        options.pop("command")(build_session(), **options)
+        options.pop("command")(spark, **options)
     except (InputError, ModelError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -39,6 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerscore", description="Wallet features and credit scores on Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True)
 
     shared = argparse.ArgumentParser(add_help=False)

@@ -63,6 +63,19 @@ def cross_protocol_scores(unified: DataFrame, model: ScoringModel) -> DataFrame:
     return unified.groupBy(WALLET).agg(*named(protocols="count(DISTINCT protocol)")).join(scores, WALLET)
 
 
+def scores_by_role(events: DataFrame, model: ScoringModel) -> DataFrame:
+    """Each address's transactions and score as the wallet of events, and as their ``from_address``."""
+    both_roles = f"stack(2, true, {WALLET}, false, from_address) AS (is_owner, {WALLET})"
+    by_role = events.selectExpr("event_time", "action_name", "amount", "token", both_roles)
+    roles = {"wallet": "is_owner", "sender": "NOT is_owner"}
+    return (
+        apply_model(features_per_scope(by_role, roles, model.feature_columns), model, ["scope", WALLET])
+        .groupBy(WALLET)
+        .pivot("scope", list(roles))
+        .agg(*named(transactions="max(total_transactions)", score="max(credit_score)"))
+    )
+
+
 def protocol_footprint(unified: DataFrame) -> DataFrame:
     """Each wallet's activity per protocol, with the order in which it joined them and its busiest one."""
     return (

@@ -41,13 +41,14 @@ def attach_offchain_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_wallet_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 28 features from stored state, into which the log is merged one month of arrivals at a time.
 
-    Months already merged into ``output_dir`` are skipped, so a restart resumes where it stopped.
+    Arrivals already merged into ``output_dir`` are skipped, so a rerun goes on where the last one stopped.
     """
     inputs = Inputs(spark, data_dir)
     store = FeatureStore(spark, output_folder(spark, output_dir, "incremental_wallet_features"))
-    for month, batch in inputs.monthly_deliveries():
-        store.add(clean_events(batch), month)
-    return store.features(with_last_batch=True).selectExpr(WALLET, *FEATURES, "date(last_batch) AS last_batch_month")
+    for label, batch in inputs.monthly_deliveries(store.facts.finished_batches()):
+        store.add(clean_events(batch), label)
+    last_month = "date(substring_index(last_batch, '_', 1)) AS last_batch_month"
+    return store.features(with_last_batch=True).selectExpr(WALLET, *FEATURES, last_month)
 
 
 def action_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

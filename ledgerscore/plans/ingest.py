@@ -35,12 +35,12 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
 def merge_transaction_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest version of every transaction, by upserting the log one month of arrivals at a time.
 
-    Months already merged into ``output_dir`` are skipped, so a restart resumes where it stopped.
+    Arrivals already merged into ``output_dir`` are skipped, so a rerun goes on where the last one stopped.
     """
     folder = output_folder(spark, output_dir, "merge_transaction_deliveries")
     table = KeyedTable(spark, folder, ["tx_id"], merge=quality.merge_deliveries)
-    for month, batch in Inputs(spark, data_dir).monthly_deliveries():
-        table.upsert(quality.latest_deliveries(batch), month)
+    for label, batch in Inputs(spark, data_dir).monthly_deliveries(table.finished_batches()):
+        table.upsert(quality.latest_deliveries(batch), label)
     return table.read()
 
 

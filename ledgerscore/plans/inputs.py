@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from datetime import date, datetime, time, timedelta
+from collections.abc import Collection, Iterator
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscore.functions.times import epoch_ms, timestamp, utc_month
+from ledgerscore.functions.literals import named
+from ledgerscore.functions.times import epoch_ms, utc_month
 from ledgerscore.model import ScoringModel
 from ledgerscore.operators.assets import in_common_unit
 from ledgerscore.operators.cleaning import clean_events, resolve_log_columns
@@ -87,15 +88,22 @@ class Inputs:
         is_before = f"`{resolve_log_columns(self.log)['time']}` < {epoch_ms(cut_off)}L"
         return clean_events(self.log.where(is_before)), clean_events(self.log.where(f"NOT {is_before}"))
 
-    def monthly_deliveries(self) -> Iterator[tuple[str, DataFrame]]:
-        """The log as one batch per UTC month of arrival, oldest first, labelled with the month's first day."""
-        months = sorted(row[0] for row in self.log.selectExpr(utc_month("ingested_at")).distinct().collect())
-        # An empty log gives one empty batch, so that the tables it is delivered to come into being.
-        for month in months or [date(1970, 1, 1)]:
-            start = datetime.combine(month, time())
-            end = (start + timedelta(days=31)).replace(day=1)
-            in_month = f"ingested_at >= {timestamp(start)} AND ingested_at < {timestamp(end)}"
-            yield month.isoformat(), self.log.where(in_month)
+    def monthly_deliveries(self, finished: Collection[str]) -> Iterator[tuple[str, DataFrame]]:
+        """The log as one labelled batch per UTC month of arrival, oldest first, without ``finished`` batches.
+
+        A label is ``<first day of the month>_<latest arrival in epoch microseconds>``. So if a month has grown
+        since it was delivered, only the rows that arrived afterwards are delivered now.
+        """
+        arrivals = self.log.groupBy(*named(month=f"string({utc_month('ingested_at')})")).agg(
+            *named(first="unix_micros(min(ingested_at))", last="unix_micros(max(ingested_at))")
+        )
+        delivered = [label.split("_") for label in finished]
+        # An empty log gives one empty batch, so that the table it is delivered to comes into being.
+        for month, first, last in sorted(arrivals.collect()) or [("1970-01-01", 0, 0)]:
+            start = max([first, *(int(until) + 1 for known_month, until in delivered if known_month == month)])
+            if start <= last:
+                is_due = f"ingested_at >= timestamp_micros({start}L) AND ingested_at <= timestamp_micros({last}L)"
+                yield f"{month}_{last}", self.log.where(is_due)
 
     def usable_models(self) -> dict[str, ScoringModel]:
         """The usable models of the bundle table by name. Each of the others is reported in the log."""

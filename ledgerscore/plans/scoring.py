@@ -6,12 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscore.functions.literals import named
 from ledgerscore.functions.times import timestamp
 from ledgerscore.operators import history, protocols, segments
 from ledgerscore.operators.cleaning import clean_events
-from ledgerscore.operators.features import features_per_log, wallet_features
-from ledgerscore.operators.scoring import apply_model, score_features, score_with_models
+from ledgerscore.operators.features import wallet_features
+from ledgerscore.operators.scoring import score_features, score_with_models
 from ledgerscore.plans.ingest import unified_events
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
 from ledgerscore.sources.score_json import ScoreExport
@@ -47,16 +46,8 @@ def sender_fallback_scores(spark: SparkSession, data_dir: str, model: str = CURR
     An export without a wallet column is scored by sender, who may be a relayer. This shows what that distorts.
     """
     inputs = Inputs(spark, data_dir, model)
-    both_roles = f"stack(2, 'wallet', user_wallet, 'sender', from_address) AS (role, {WALLET})"
-    events = clean_events(inputs.log, keep=["from_address"]).withColumnRenamed(WALLET, "user_wallet")
-    by_role = inputs.in_model_unit(events).selectExpr("*", both_roles)
-    features = features_per_log(by_role, "role", inputs.model.feature_columns)
-    return (
-        apply_model(features, inputs.model, ["role", WALLET])
-        .groupBy(WALLET)
-        .pivot("role", ["wallet", "sender"])
-        .agg(*named(transactions="max(total_transactions)", score="max(credit_score)"))
-    )
+    events = inputs.in_model_unit(clean_events(inputs.log, keep=["from_address"]))
+    return protocols.scores_by_role(events, inputs.model)
 
 
 def score_with_every_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

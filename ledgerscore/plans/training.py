@@ -166,8 +166,9 @@ def rank_clusters_into_bands(
     """Hand out score bands by each cluster's goodness today, save them, and show which bands would change."""
     inputs = Inputs(spark, data_dir, model)
     ranked = materialize(segments.rank_clusters(inputs.model_features, inputs.model, inputs.table("goodness_weights")))
-    rebanded = replace(inputs.model, score_bands=segments.bands_of(ranked.collect()))
-    ModelFolder(spark, output_folder(spark, output_dir, "rank_clusters_into_bands")).save(rebanded)
+    if bands := segments.bands_of(ranked.collect()):
+        folder = output_folder(spark, output_dir, "rank_clusters_into_bands")
+        ModelFolder(spark, folder).save(replace(inputs.model, score_bands=bands))
     return ranked.selectExpr("*", f"{segments.saved_band(inputs.model)} AS saved").selectExpr(
         *ranked.columns, "NOT (saved.min_score <=> min_score AND saved.max_score <=> max_score) AS band_changed"
     )

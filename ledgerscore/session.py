@@ -1,4 +1,4 @@
-"""Starting and tuning a Spark session. No setting here changes a result, or one that the user has made."""
+"""Starting and tuning a Spark session. No setting here changes a result."""
 
 from __future__ import annotations
 
@@ -24,7 +24,10 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str] = PERFORMANCE_
 
 
 def build_session(name: str = "ledgerscore", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master comes from ``settings`` or ``spark-submit``, and is else local."""
+    """Start or join a session, with the web UI off unless ``settings`` turn it on.
+
+    The master comes from ``settings`` or from ``spark-submit``, and is otherwise local.
+    """
     startup = {"spark.ui.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
     set_defaults(spark, {**PERFORMANCE_DEFAULTS, "spark.sql.session.timeZone": "UTC"})

@@ -23,7 +23,8 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
         cores = spark.sparkContext.defaultParallelism
         return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "file_id")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    filled = found.where("length > 0").selectExpr("path AS file_name", "string(content) AS json_text")
+    text = "try_validate_utf8(string(content)) AS json_text"
+    filled = found.where("length > 0").selectExpr("path AS file_name", text)
     # Spark lists empty files but never reads them, and they have to be reported like any other bad file.
     listed = local_frame(spark, ([_plain_path(uri), ""] for uri in found.inputFiles()), filled.schema.toDDL())
     empty = listed.join(filled, "file_name", "left_anti")

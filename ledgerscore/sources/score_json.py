@@ -33,6 +33,8 @@ MAX_ENTRIES_PER_FILE = 500_000
 
 ENTRY_SCHEMA = f"object_name STRING, {WALLET} STRING, credit_score INT, key_position BIGINT"
 
+_MEMBER_PATTERN = r'("(?:[^"\\]++|\\.)*+")\s*:\s*(-?[0-9]+)'
+
 
 class ScoreExport(VersionedFolder):
     """A folder of score objects. Each export is a new version, so none holds a file of an earlier one."""
@@ -110,18 +112,23 @@ def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
 
 def read_score_objects(spark: SparkSession, path: str, in_pieces: bool = False) -> DataFrame:
     """The entries of a score file, or of a folder of them, in the shape of ``ENTRY_SCHEMA``."""
-    members = "concat('{', btrim(value, '{},\\n '), '}')"
+    # The members are parsed as an array, because the JSON parser limits the length of keys and keeps them all.
+    members = rf"""regexp_replace(btrim(value, '{{}},\r\n '), r'{_MEMBER_PATTERN}', '{{"key":$1,"score":$2}}')"""
+    array_type = "ARRAY<STRUCT<key: STRING, score: INT>>"
     files = spark.read.text(str(path), wholetext=True).selectExpr(
         "substring_index(_metadata.file_name, '.json', 1) AS object_name",
         "_metadata.file_name AS file_name",
-        f"from_json({members}, 'MAP<STRING, INT>', map('mode', 'FAILFAST')) AS scores",
+        f"from_json(concat('[', {members}, ']'), '{array_type}', map('mode', 'FAILFAST')) AS scores",
     )
-    entries = files.selectExpr("object_name", "file_name", f"posexplode_outer(scores) AS (place, {WALLET}, score)")
+    entries = files.selectExpr("object_name", "file_name", "posexplode_outer(scores) AS (place, member)")
     earlier_entries = "0L"
     if in_pieces:
         before = f"sum(size(scores)) {over(['object_name'], 'file_name', EARLIER_ROWS)} AS entries_before"
         entries = entries.join(files.selectExpr("file_name", before), "file_name")
         earlier_entries = "coalesce(entries_before, 0L)"
     return entries.where("place IS NOT NULL").selectExpr(
-        "object_name", WALLET, "score AS credit_score", f"{earlier_entries} + place + 1 AS key_position"
+        "object_name",
+        f"member.key AS {WALLET}",
+        "member.score AS credit_score",
+        f"{earlier_entries} + place + 1 AS key_position",
     )

@@ -85,11 +85,12 @@ def best_known_cost(points, count, starts=20):
 
 def silhouettes(points, labels, power):
     """Each point's silhouette, from all pairs, with distances raised to ``power``."""
-    distances, values = pairwise_distances(points, points) ** power, np.zeros(len(points))
+    values, clusters = np.zeros(len(points)), set(labels)
     for index, own in enumerate(labels):
         if np.sum(labels == own) > 1:
-            inner = distances[index, labels == own].sum() / (np.sum(labels == own) - 1)
-            outer = min(distances[index, labels == other].mean() for other in set(labels) - {own})
+            distances = np.linalg.norm(points - points[index], axis=1) ** power
+            inner = distances[labels == own].sum() / (np.sum(labels == own) - 1)
+            outer = min(distances[labels == other].mean() for other in clusters - {own})
             values[index] = (outer - inner) / max(inner, outer)
     return values
 

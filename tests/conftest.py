@@ -1,12 +1,16 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from ledgerscore.catalog import jobs
 from ledgerscore.session import build_session
+from ledgerscore.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +49,37 @@ def awkward_dir(tmp_path_factory, sample_dir):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), sample_dir)
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, sample_dir):
+    """Models and lookup tables, but no data."""
+    fixed = ("model_bundles", "goodness_weights", "assets", "action_mappings")
+    emptied = {name: [] for name in SCHEMAS if name not in fixed}
+    return write_tables(tmp_path_factory.mktemp("empty"), sample_dir, **emptied)
+
+
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def job_runs(request, spark):
+    """The pending result of the job ``name`` on the ``tables`` of each selected test of a module.
+
+    On small tables a job mostly waits for its own planning, so several run at once. Streams take turns,
+    because they change session settings while they start.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        runs = {}
+        for case in cases:
+            pool = stream_pool if case["name"].startswith("stream_") else batch_pool
+            folder = request.getfixturevalue(f"{case['tables']}_dir")
+            runs[case["name"], case["tables"]] = pool.submit(_run_job, spark, case["name"], folder)
+        yield runs
+        for run in runs.values():
+            run.cancel()
+
+
+def _run_job(spark, name, folder):
+    return jobs()[name](spark, folder).toArrow()

@@ -145,7 +145,7 @@ def column_types(table):
 
 
 def pairwise_distances(left, right):
-    return np.linalg.norm(left[:, None, :] - right[None, :, :], axis=2)
+    return np.column_stack([np.linalg.norm(left - point, axis=1) for point in right])
 
 
 def _is_time(field):

@@ -10,9 +10,11 @@ DEFINED_JOBS = [name for name in jobs() if name in definitions.names()]
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    actual = jobs()[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, definitions.statement(name))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_matches_its_definition(request, job_runs, tables, name):
+    expected = run_sql(request.getfixturevalue(f"{tables}_dir"), definitions.statement(name))
+
+    actual = job_runs[name, tables].result()
 
     assert expected.num_rows > 0
     assert column_types(actual) == column_types(expected)

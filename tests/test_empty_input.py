@@ -3,27 +3,12 @@
 import pytest
 
 from ledgerscore.catalog import jobs
-from tests.helpers import write_tables
-
-GROWING_TABLES = (
-    "wallet_transactions",
-    "transaction_files",
-    "asset_prices",
-    "protocol_events",
-    "offchain_signals",
-    "review_requests",
-    "wallet_labels",
-)
 
 # These give rows per saved model or per saved centroid.
 ABOUT_THE_MODEL = {"check_model_bundles", "refine_centroids", "cluster_stability"}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory, sample_dir):
-    return write_tables(tmp_path_factory.mktemp("empty"), sample_dir, **dict.fromkeys(GROWING_TABLES, ()))
-
-
 @pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert bool(jobs()[name](spark, empty_dir).collect()) == (name in ABOUT_THE_MODEL)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_job_on_empty_tables(job_runs, tables, name):
+    assert (job_runs[name, tables].result().num_rows > 0) == (name in ABOUT_THE_MODEL)

@@ -171,6 +171,16 @@ def test_an_export_holds_nothing_of_the_one_before(spark, tmp_path):
     assert export.read().isEmpty()
 
 
+def test_any_address_comes_back_unchanged(spark, tmp_path):
+    scores = {"": 0, "x" * 60_000: 1, '": 5, "': 2, "\\": 3, "\x00\r\u2028$1": 4, '\\"' * 5000: 5}
+    export = ScoreExport(spark, tmp_path)
+
+    folder = export.write(score_frame(spark, scores), "'all'")
+
+    assert json.loads(Path(folder, "all.json").read_text()) == scores
+    assert dict(export.read().select("walletaddress", "credit_score").collect()) == scores
+
+
 def test_an_oversized_object_is_written_by_several_tasks_in_pieces_that_join_up(spark, tmp_path):
     big = {f'a{number:03d}"}},': number for number in range(500)}
     export = ScoreExport(spark, tmp_path)

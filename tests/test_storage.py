@@ -123,17 +123,21 @@ def test_feature_store_in_layers_equals_one_batch(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [features.incremental_wallet_features, ingest.merge_transaction_deliveries])
-def test_monthly_jobs_resume_with_the_first_unfinished_batch(spark, sample_dir, tmp_path, job):
+def test_monthly_jobs_resume_after_a_stop_and_after_a_month_has_grown(spark, sample_dir, tmp_path, job):
     log = [log_row("wallet", at(days=days), amount=str(days)) for days in (0, 1, 31, 62)]
     folder, output = write_tables(tmp_path / "data", sample_dir, wallet_transactions=log), tmp_path / "state"
 
     with outage_at_commit(2), pytest.raises(Outage):
         job(spark, folder, output)
-    assert Table(spark, output).finished_batches() == {"2024-03-01"}
+    assert [version.batch[:10] for version in Table(spark, output).versions] == ["2024-03-01"]
 
     assert_same_rows(job(spark, folder, output), defined(folder, job.__name__))
     assert len(Table(spark, output).versions) == 3
 
+    grown = write_tables(tmp_path / "grown", sample_dir, wallet_transactions=[*log, log_row("wallet", at(days=63))])
+    assert_same_rows(job(spark, grown, output), defined(grown, job.__name__))
+    assert len(Table(spark, output).versions) == 4
+
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
