@@ -19,6 +19,7 @@ from ledgerscore.operators.cleaning import clean_events
 from ledgerscore.plans.file_scoring import DEFAULT_MODEL_DIR, DEFAULT_OUTPUT_NAME, json_events, score_json
 from ledgerscore.plans.training import train_and_save
 from ledgerscore.session import build_session
+from ledgerscore.sources.json_input import is_parquet
 from ledgerscore.vocabulary import EXTRA_FEATURES, FEATURES
 
 _OPTION_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -98,7 +99,7 @@ def _train(
     extra_features: bool,
     **options: object,
 ) -> None:
-    if log_path.rstrip("/").endswith(".parquet"):
+    if is_parquet(log_path):
         events = clean_events(spark.read.parquet(log_path))
     else:
         events = json_events(spark, log_path, model_dir, json_lines)

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgerscore.functions.literals import array
+from ledgerscore.functions.literals import array, named
 from ledgerscore.functions.records import RECORD_SCHEMA, REQUIRED_FIELDS, STRICT_JSON, WALLET_KEYS, event_columns
+from ledgerscore.operators.joins import broadcast_if_small
+from ledgerscore.sources.workspace import materialize
+from ledgerscore.vocabulary import WALLET
 
 VERDICT_COLUMNS = ("status", "wallet_key", "record_count", "missing_fields")
 
+_REJECTION_COLUMNS = ("file_id", "file_name", "status", "missing_fields")
+_EVENT_DETAILS = ("event_time", "action_name", "amount", "token")
+
+
+class Triage(NamedTuple):
+    """The events of the acceptable files, and the other files with their reasons."""
+
+    events: DataFrame
+    rejected: DataFrame
+
 
 def validate_files(files: DataFrame) -> DataFrame:
     """Add ``VERDICT_COLUMNS`` and the parsed ``records`` to each file.
@@ -22,26 +36,36 @@ def validate_files(files: DataFrame) -> DataFrame:
     def has(key: str) -> str:
         return f"exists(records, record -> record.`{key}` IS NOT NULL)"
 
-    wallet_key = "CASE " + " ".join(f"WHEN {has(key)} THEN '{key}'" for key in WALLET_KEYS) + " END"
-    missing = array(f"IF({has(field)}, NULL, '{field}')" for field in REQUIRED_FIELDS)
     # In a well-formed array of objects, there is a key exactly if there is a quote.
-    status = """CASE WHEN records IS NULL THEN 'unreadable'
-        WHEN NOT contains(json_text, '"') THEN 'empty'
-        WHEN wallet_key IS NULL THEN 'no_wallet_key'
-        WHEN array_size(missing_fields) > 0 THEN 'missing_field'
-        ELSE 'ok' END"""
+    status = _status(is_readable="records IS NOT NULL", has_keys="""contains(json_text, '"')""")
     return (
         _with_records(files)
         .selectExpr(
             "*",
-            f"{wallet_key} AS wallet_key",
+            f"{_first_wallet_key(has)} AS wallet_key",
             "bigint(array_size(records)) AS record_count",
-            f"IF(records IS NULL, NULL, array_compact({missing})) AS missing_fields",
+            f"IF(records IS NULL, NULL, {_missing_fields(has)}) AS missing_fields",
         )
         .selectExpr("*", f"{status} AS status")
     )
 
 
+def _status(is_readable: str, has_keys: str) -> str:
+    return f"""CASE WHEN NOT ({is_readable}) THEN 'unreadable'
+        WHEN NOT ({has_keys}) THEN 'empty'
+        WHEN wallet_key IS NULL THEN 'no_wallet_key'
+        WHEN array_size(missing_fields) > 0 THEN 'missing_field'
+        ELSE 'ok' END"""
+
+
+def _first_wallet_key(has: Callable[[str], str]) -> str:
+    return "CASE " + " ".join(f"WHEN {has(key)} THEN '{key}'" for key in WALLET_KEYS) + " END"
+
+
+def _missing_fields(has: Callable[[str], str]) -> str:
+    return "array_compact(" + array(f"IF({has(field)}, NULL, '{field}')" for field in REQUIRED_FIELDS) + ")"
+
+
 def _with_records(files: DataFrame) -> DataFrame:
     """Add each file's array of records, or null if the text is anything else.
 
@@ -61,16 +85,53 @@ def _with_records(files: DataFrame) -> DataFrame:
     ).selectExpr("* EXCEPT (parsed)", f"IF({intact}, get(parsed.body, 0), NULL) AS records")
 
 
-def unpack_files(files: DataFrame, keep: Sequence[str] = ("file_id",), with_rejected: bool = False) -> DataFrame:
-    """One event per record of each accepted file, with its ``record_index`` and the file's ``keep`` columns.
+def unpack_files(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """One event per record of each accepted file, with its ``record_index`` and the file's ``keep`` columns."""
+    return _unpacked(files, keep, "posexplode(IF(status = 'ok', records, NULL))")
+
+
+def triage_files(files: DataFrame) -> Triage:
+    """Sort files into events and rejections, with a single parse."""
+    rows = materialize(_unpacked(files, _REJECTION_COLUMNS, "posexplode_outer(IF(status = 'ok', records, NULL))"))
+    return Triage(
+        rows.where("status = 'ok'").selectExpr("file_id", WALLET, *_EVENT_DETAILS),
+        rows.where("status <> 'ok'").selectExpr(*_REJECTION_COLUMNS),
+    )
+
 
-    ``keep`` may name verdict columns. With ``with_rejected``, each rejected file gives one row whose
-    ``record_index`` is null, so that a single parse serves both the events and a report of rejections.
+def triage_pieces(pieces: DataFrame) -> Triage:
+    """Like ``triage_files``, for files whose arrays were cut into several rows.
+
+    A file has a key if any piece has it. A piece that knows only a lesser wallet key than its file has no
+    record with the file's key, so its wallets are null.
     """
-    explode = "posexplode_outer" if with_rejected else "posexplode"
+    rows = materialize(_unpacked(pieces, [*_REJECTION_COLUMNS, "wallet_key"], "posexplode_outer(records)"))
+    is_readable = "every(status <> 'unreadable')"
+    missing = _missing_fields(lambda field: f"any(NOT array_contains(missing_fields, '{field}'))")
+    verdicts = materialize(
+        rows.where("coalesce(record_index, 0) = 0")
+        .groupBy("file_id", "file_name")
+        .agg(
+            *named(
+                is_readable=is_readable,
+                has_keys="any(status <> 'empty')",
+                wallet_key=_first_wallet_key(lambda key: f"any(wallet_key = '{key}')"),
+                missing_fields=f"IF({is_readable}, {missing}, NULL)",
+            )
+        )
+        .selectExpr("*", f"{_status('is_readable', 'has_keys')} AS status")
+    )
+    accepted = verdicts.where("status = 'ok'").selectExpr("file_id", "wallet_key AS file_key")
+    events = rows.join(broadcast_if_small(accepted), "file_id").selectExpr(
+        "file_id", f"IF(wallet_key = file_key, {WALLET}, NULL) AS {WALLET}", *_EVENT_DETAILS
+    )
+    return Triage(events, verdicts.where("status <> 'ok'").selectExpr(*_REJECTION_COLUMNS))
+
+
+def _unpacked(files: DataFrame, keep: Sequence[str], generator: str) -> DataFrame:
     wallet = "CASE wallet_key " + " ".join(f"WHEN '{key}' THEN record.`{key}`" for key in WALLET_KEYS) + " END"
     return (
         validate_files(files)
-        .selectExpr("*", f"{explode}(IF(status = 'ok', records, NULL)) AS (record_index, record)")
+        .selectExpr("*", f"{generator} AS (record_index, record)")
         .selectExpr(*keep, "record_index", *event_columns(wallet))
     )

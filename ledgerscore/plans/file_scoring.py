@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscore.errors import ModelError
 from ledgerscore.operators.assets import in_common_unit
 from ledgerscore.operators.features import features_per_log, wallet_features
-from ledgerscore.operators.files import unpack_files
+from ledgerscore.operators.files import Triage, triage_files, triage_pieces
 from ledgerscore.operators.scoring import apply_model, score_features
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
-from ledgerscore.sources.json_input import read_json_files, read_json_lines
+from ledgerscore.sources.json_input import is_parquet, read_json_archive, read_json_files, read_json_lines
 from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.score_json import MAX_ENTRIES_PER_FILE, ScoreExport
 from ledgerscore.sources.tables import table_path
@@ -86,7 +86,9 @@ def score_each_file(
     inputs = Inputs(spark, data_dir, model)
     folder = output_folder(spark, output_dir, "score_each_file")
     columns, keys = inputs.model.feature_columns, ["file_id", WALLET]
-    events = inputs.in_model_unit(_accepted(inputs.files, folder))
+    triage = triage_files(inputs.files)
+    _report_rejections(triage.rejected, folder)
+    events = inputs.in_model_unit(triage.events)
     scores = materialize(
         apply_model(features_per_log(events, "file_id", columns), inputs.model, keys).selectExpr(
             *keys, "total_transactions", "last_transaction_recency_days", "cluster_id", "credit_score"
@@ -97,19 +99,26 @@ def score_each_file(
 
 
 def json_events(spark: SparkSession, path: str, report_folder: str, json_lines: bool = False) -> DataFrame:
-    """The events of the JSON at ``path`` as one log. Rejected files are listed below ``report_folder``."""
-    return read_json_lines(spark, path) if json_lines else _accepted(read_json_files(spark, path), report_folder)
+    """The events of the JSON at ``path`` as one log. Rejected files are listed below ``report_folder``.
 
-
-def _accepted(files: DataFrame, folder: str) -> DataFrame:
-    """The events of the acceptable files. All others are listed in the table ``rejected`` below ``folder``."""
-    rows = materialize(unpack_files(files, ["file_id", "file_name", "status", "missing_fields"], with_rejected=True))
-    rejected = rows.where("status <> 'ok'").selectExpr("file_id", "file_name", "status", "missing_fields")
-    report = Table(files.sparkSession, f"{folder}/rejected")
+    ``path`` is a file, a folder or a glob of files, or a ``.parquet`` archive with one file per row.
+    """
+    if json_lines:
+        return read_json_lines(spark, path)
+    whole, pieces = (read_json_archive(spark, path), None) if is_parquet(path) else read_json_files(spark, path)
+    triage = triage_files(whole)
+    if pieces is not None:
+        triage = Triage(*map(DataFrame.unionByName, triage, triage_pieces(pieces)))
+    _report_rejections(triage.rejected, report_folder)
+    return triage.events
+
+
+def _report_rejections(rejected: DataFrame, folder: str) -> None:
+    """List all rejected files in the table ``rejected`` below ``folder``, and name a few in the log."""
+    report = Table(rejected.sparkSession, f"{folder}/rejected")
     examples = rejected.head(_REJECTIONS_LOGGED)
     if examples or report.exists():
         report.replace(rejected)
     if examples:
         listed = ", ".join(f"{row.file_name} ({row.status})" for row in examples)
         logger.warning("rejected files are listed in %s, among them %s", report.path, listed)
-    return rows.where("status = 'ok'")

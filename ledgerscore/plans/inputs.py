@@ -17,7 +17,7 @@ from ledgerscore.operators.cleaning import clean_events, resolve_log_columns
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.scoring import score_features
 from ledgerscore.session import set_defaults
-from ledgerscore.sources.json_input import read_json_files
+from ledgerscore.sources.json_input import read_json_archive
 from ledgerscore.sources.model_store import ModelFolder, bundled_model, bundled_models
 from ledgerscore.sources.tables import read_table, table_path
 
@@ -48,7 +48,7 @@ class Inputs:
     @cached_property
     def files(self) -> DataFrame:
         """The JSON files that were handed in."""
-        return read_json_files(self.spark, table_path(self.data_dir, "transaction_files"))
+        return read_json_archive(self.spark, table_path(self.data_dir, "transaction_files"))
 
     @cached_property
     def events(self) -> DataFrame:

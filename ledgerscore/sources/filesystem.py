@@ -1,12 +1,22 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Files outside Spark's readers and writers: small metadata through Hadoop, and in tasks through Arrow."""
 
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_location(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop path that has its scheme."""
+    scheme, _, path = qualified_path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+
+
 class Storage:
     """The Hadoop file system that holds a path, configured as the session's own readers are."""
 

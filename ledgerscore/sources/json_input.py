@@ -8,27 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.errors import InputError
 from ledgerscore.functions.records import RECORD_SCHEMA, REQUIRED_FIELDS, STRICT_JSON, WALLET_KEYS, event_columns
+from ledgerscore.sources.json_pieces import PIECE_BYTES, read_in_pieces
 from ledgerscore.sources.tables import local_frame
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_id``, ``file_name`` and ``json_text`` per file.
+def is_parquet(path: str) -> bool:
+    """True if a path names a Parquet table rather than JSON files."""
+    return str(path).rstrip("/").endswith(".parquet")
 
-    ``path`` is a JSON file, a folder or a glob of them, or a ``.parquet`` archive that already has these
-    columns. A JSON array cannot be split, so each file is read by one task.
+
+def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id``, ``file_name`` and ``json_text`` of files that are kept as rows of a Parquet table."""
+    archive = spark.read.parquet(str(path)).selectExpr("file_id", "file_name", "json_text")
+    # JSON compresses so well that an archive too small to occupy every core can still take long to parse.
+    cores = spark.sparkContext.defaultParallelism
+    return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "file_id")
+
+
+def read_json_files(
+    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES
+) -> tuple[DataFrame, DataFrame | None]:
+    """A JSON file, or a folder or glob of them, with the columns of ``read_json_archive``.
+
+    The first frame has one row for each file up to ``piece_bytes``. The second has several for each larger
+    file, one per piece, and is None if there are no such files.
     """
-    if str(path).rstrip("/").endswith(".parquet"):
-        archive = spark.read.parquet(str(path)).selectExpr("file_id", "file_name", "json_text")
-        # JSON compresses so well that an archive too small to occupy every core can still take long to parse.
-        cores = spark.sparkContext.defaultParallelism
-        return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "file_id")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    text = "try_validate_utf8(string(content)) AS json_text"
-    filled = found.where("length > 0").selectExpr("path AS file_name", text)
+    named = found.withColumnRenamed("path", "file_name")
+    small = named.where(f"length > 0 AND length <= {piece_bytes}").selectExpr(
+        "file_name", "try_validate_utf8(string(content)) AS json_text"
+    )
     # Spark lists empty files but never reads them, and they have to be reported like any other bad file.
-    listed = local_frame(spark, ([_plain_path(uri), ""] for uri in found.inputFiles()), filled.schema.toDDL())
-    empty = listed.join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty).selectExpr("xxhash64(file_name) AS file_id", "file_name", "json_text")
+    listed = local_frame(spark, ([_plain_path(uri), ""] for uri in found.inputFiles()), small.schema.toDDL())
+    empty = listed.join(named.where("length > 0"), "file_name", "left_anti")
+    pieces = read_in_pieces(named.where(f"length > {piece_bytes}"), piece_bytes)
+    columns = ("xxhash64(file_name) AS file_id", "file_name", "json_text")
+    return small.unionByName(empty).selectExpr(*columns), None if pieces is None else pieces.selectExpr(*columns)
 
 
 def _plain_path(uri: str) -> str:

@@ -1,0 +1,124 @@
+"""Cutting large JSON arrays into small ones, in parallel.
+
+Spark reads a multi-line JSON document in one task, because a task that starts in the middle cannot know
+whether it is inside a string, or how deeply nested it is. Here every block of a file is scanned under both
+assumptions about strings. Running sums over a file's few block summaries then settle which assumption holds
+and at what depth each block starts, and with that, which commas separate the array's elements. The text
+between two such commas is a *piece*. A file is a well-formed array exactly if each of its pieces is one.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from ledgerscore.functions.windows import EARLIER_ROWS, over
+from ledgerscore.sources.filesystem import arrow_location
+
+PIECE_BYTES = 4 << 20
+
+# A stretch this long without the end of a record is no transaction, and is not loaded.
+MAX_RECORD_BYTES = 64 << 20
+
+_BLOCKS_PER_TASK = 16
+
+_OUTLINE = pa.struct({"depth_change": pa.int64(), "comma_at": pa.int64(), "comma_depth": pa.int64()})
+_BLOCK_SUMMARY = pa.schema(
+    {
+        "file_name": pa.string(),
+        "length": pa.int64(),
+        "start": pa.int64(),
+        "quotes": pa.int64(),
+        "outside": _OUTLINE,
+        "inside": _OUTLINE,
+    }
+)
+
+
+def read_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame | None:
+    """The pieces of the files with the given ``file_name`` and ``length``; None if there are no files.
+
+    Each row has the ``file_name`` and a ``json_text`` of about ``piece_bytes``, which is null if it is
+    certain not to be an array of records.
+    """
+    total_bytes = files.selectExpr("sum(length)").first()[0]
+    if not total_bytes:
+        return None
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total_bytes / piece_bytes / _BLOCKS_PER_TASK))
+    blocks = (
+        files.selectExpr("file_name", "length", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
+        .repartition(tasks)
+        .mapInArrow(lambda batches: _outline_blocks(batches, piece_bytes), from_arrow_schema(_BLOCK_SUMMARY))
+    )
+    earlier = over(["file_name"], "start", EARLIER_ROWS)
+    # The first piece of a file begins as if after a comma just before the file.
+    spans = (
+        blocks.selectExpr("*", f"IF(sum(quotes) {earlier} % 2 = 1, inside, outside) AS outline")
+        .selectExpr("*", f"sum(outline.depth_change) {earlier} + outline.comma_depth AS depth")
+        .where("start = 0 OR (outline.comma_at >= 0 AND depth = 1)")
+        .selectExpr("file_name", "length", "IF(start = 0, -1L, outline.comma_at) AS after")
+        .selectExpr("*", f"coalesce(lead(after) {over(['file_name'], 'after')}, length) AS before")
+    )
+    pieces = spans.repartition(tasks).mapInArrow(_read_spans, "file_name STRING, content BINARY")
+    return pieces.selectExpr("file_name", "try_validate_utf8(string(content)) AS json_text")
+
+
+def _outline_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        with _open(block["file_name"]) as file:
+            start, end = (_outside_escapes(file, at) for at in (block["start"], block["start"] + size))
+            content = file.read_at(end - start, start)
+        codes = np.frombuffer(re.sub(rb"(?s)\\.", b"__", content), dtype=np.uint8)
+        places = np.flatnonzero(np.isin(codes, list(b'"[]{},')))
+        marks = codes[places]
+        is_quote = marks == ord('"')
+        after_odd_quotes = np.cumsum(is_quote) % 2 == 1
+        outlines = {
+            assumption: _outline(marks[is_syntax], start + places[is_syntax])
+            for assumption, is_syntax in (("outside", ~after_odd_quotes), ("inside", after_odd_quotes))
+        }
+        summary = {**block, "quotes": np.count_nonzero(is_quote), **outlines}
+        yield pa.RecordBatch.from_pylist([summary], _BLOCK_SUMMARY)
+
+
+def _outline(marks: np.ndarray, places: np.ndarray) -> dict[str, int]:
+    """How a block's brackets change the depth, and its first comma at the least depth; at -1 without any."""
+    steps = np.isin(marks, list(b"[{")).astype(int) - np.isin(marks, list(b"]}"))
+    is_comma = marks == ord(",")
+    depths, commas = np.cumsum(steps)[is_comma], places[is_comma]
+    comma_at, comma_depth = (commas[depths.argmin()], depths.min()) if len(commas) else (-1, 0)
+    return {"depth_change": int(steps.sum()), "comma_at": int(comma_at), "comma_depth": int(comma_depth)}
+
+
+def _outside_escapes(file: pa.NativeFile, position: int) -> int:
+    """The first position from the given one that does not follow a backslash, so that no escape is torn."""
+    while 0 < position < file.size() and file.read_at(1, position - 1) == b"\\":
+        position += 1
+    return min(position, file.size())
+
+
+def _read_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for span in (row for batch in batches for row in batch.to_pylist()):
+        yield pa.record_batch({"file_name": [span["file_name"]], "content": pa.array([_piece(**span)], pa.binary())})
+
+
+def _piece(file_name: str, length: int, after: int, before: int) -> bytes | None:
+    """The text between two cuts, with a bracket in place of each. A blank one means a stray comma."""
+    if before - after > MAX_RECORD_BYTES:
+        return None
+    with _open(file_name) as file:
+        content = file.read_at(before - after - 1, after + 1)
+    piece = (b"[" if after >= 0 else b"") + content + (b"]" if before < length else b"")
+    return None if len(content) < length and re.fullmatch(rb"\s*\[\s*\]\s*", piece) else piece
+
+
+def _open(file_name: str) -> pa.NativeFile:
+    store, path = arrow_location(file_name)
+    return store.open_input_file(path)

@@ -13,17 +13,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.literals import named
 from ledgerscore.functions.windows import EARLIER_ROWS, over
+from ledgerscore.sources.filesystem import arrow_location
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import VersionedFolder
 from ledgerscore.sources.workspace import materialize
@@ -87,7 +86,7 @@ def _ordered_lines(entries: DataFrame, max_entries: int) -> DataFrame:
 
 def _write_files(batches: Iterable[pa.RecordBatch], folder: str, max_entries: int) -> Iterator[pa.RecordBatch]:
     """Write one partition's lines, and yield the one row that counts its whole files and its pieces."""
-    store, root = _open_store(folder)
+    store, root = arrow_location(folder)
     partition = TaskContext.get().partitionId()
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     counts = {"files": 0, "pieces": 0}
@@ -102,14 +101,6 @@ def _write_files(batches: Iterable[pa.RecordBatch], folder: str, max_entries: in
     yield pa.RecordBatch.from_pylist([counts])
 
 
-def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path."""
-    scheme, _, path = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
-
-
 def read_score_objects(spark: SparkSession, path: str, in_pieces: bool = False) -> DataFrame:
     """The entries of a score file, or of a folder of them, in the shape of ``ENTRY_SCHEMA``."""
     # The members are parsed as an array, because the JSON parser limits the length of keys and keeps them all.

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerscore.cli import main
 from ledgerscore.errors import InputError
-from ledgerscore.operators.files import validate_files
+from ledgerscore.operators.files import triage_files, triage_pieces, validate_files
 from ledgerscore.plans import file_scoring, ingest, scoring
 from ledgerscore.plans.inputs import Inputs
 from ledgerscore.sources.json_input import read_json_files, read_json_lines
@@ -16,7 +16,7 @@ from ledgerscore.sources.score_json import ScoreExport
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import Table
 from ledgerscore.stores.landing import LandingZone
-from tests.helpers import Outage, assert_same_rows, defined, files_below, outage_at_commit, setting
+from tests.helpers import Outage, assert_same_rows, defined, files_below, outage_at_commit, run_sql, setting
 
 RECORD = '{"userWallet": "a", "timestamp": 1, "action": "deposit", "actionData": {}}'
 STATUSES = {
@@ -68,11 +68,33 @@ def test_every_file_of_a_folder_is_read_once_whatever_its_name(spark, tmp_path):
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
 
-    files = read_json_files(spark, tmp_path).collect()
+    files = read_json_files(spark, tmp_path)[0].collect()
 
     assert sorted((Path(row.file_name).name, row.json_text) for row in files) == sorted(texts.items())
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 150])
+def test_files_cut_into_pieces_give_the_same_verdicts_and_events(spark, awkward_dir, tmp_path, piece_bytes):
+    decoys = ['"},{"', "\\", '\\"', "]," * 40, "\\" * 21 + "[", "é😀"]
+    texts = [
+        *STATUSES,
+        *filter(None, run_sql(awkward_dir, "FROM transaction_files")["json_text"].to_pylist()),
+        json.dumps(transactions(*decoys), ensure_ascii=False),
+        json.dumps(transactions(*"abc", key="from") + transactions("d") + [{}] * 60),
+        json.dumps({"first": transactions(*"abc"), "second": transactions("d")}),
+        *(f"[{' ' * 150}{middle}{' ' * 150}]" for middle in ("", ",", f",{RECORD}", f"{RECORD},{' ' * 150},{RECORD}")),
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"file {number}.json").write_text(text.ljust(piece_bytes + 1), encoding="utf-8")
+
+    whole, no_pieces = read_json_files(spark, tmp_path)
+    nothing_whole, pieces = read_json_files(spark, tmp_path, piece_bytes)
+
+    assert no_pieces is None and nothing_whole.isEmpty() and pieces.count() > 2 * len(texts)
+    for from_pieces, from_whole in zip(triage_pieces(pieces), triage_files(whole)):
+        assert_same_rows(from_pieces, from_whole)
+
+
 def test_score_command_pools_good_files_and_reports_bad_ones(spark, model_dir, tmp_path):
     inbox, output = tmp_path / "in box", tmp_path / "my scores.json"
     inbox.mkdir()
