@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.catalog import jobs
 from ledgerscore.errors import InputError, ModelError
-from ledgerscore.operators.cleaning import clean_events
+from ledgerscore.operators.cleaning import clean_events, reread_times_as_seconds
 from ledgerscore.plans.file_scoring import DEFAULT_MODEL_DIR, DEFAULT_OUTPUT_NAME, json_events, score_json
 from ledgerscore.plans.training import train_and_save
 from ledgerscore.session import build_session
@@ -47,11 +47,13 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--model-dir", default=DEFAULT_MODEL_DIR, help="the model folder (default: %(default)s)")
     shared.add_argument("--json-lines", action="store_true", help="the input has one JSON record per line")
+    shared.add_argument("--seconds", action="store_true", help="timestamps are in seconds, not milliseconds")
     shared.add_argument("--assets", help="Parquet table of tokens, for amounts in a common unit")
 
     score = commands.add_parser("score", parents=[shared], help="turn JSON transactions into a JSON file of scores")
     score.add_argument("input_path", help="a JSON file, a folder or glob of them, or a .parquet archive of files")
     score.add_argument("output_name", nargs="?", default=DEFAULT_OUTPUT_NAME, help="default: %(default)s")
+    score.add_argument("--as-of", type=datetime.fromisoformat, help="measure recency to this time, not to the latest")
     score.set_defaults(command=_score)
 
     train = commands.add_parser("train", parents=[shared], help="train a scoring model and save it")
@@ -94,6 +96,7 @@ def _train(
     log_path: str,
     model_dir: str,
     json_lines: bool,
+    seconds: bool,
     weights: str | None,
     assets: str | None,
     extra_features: bool,
@@ -103,6 +106,8 @@ def _train(
         events = clean_events(spark.read.parquet(log_path))
     else:
         events = json_events(spark, log_path, model_dir, json_lines)
+    if seconds:
+        events = reread_times_as_seconds(events)
     columns = FEATURES + EXTRA_FEATURES if extra_features else FEATURES
     scores = train_and_save(
         events, model_dir, weights=_table(spark, weights), assets=_table(spark, assets), columns=columns, **options

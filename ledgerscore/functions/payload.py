@@ -7,11 +7,12 @@ from ledgerscore.functions.numbers import parse_number
 # The token of a payload that names none.
 UNKNOWN_TOKEN = "UNKNOWN"
 
-# The layout that exporters use for nearly every row: the amount as quoted digits, a symbol without
-# escapes, then a few other keys with simple values. Text that matches is certainly well-formed.
+# The usual layout of a payload: the amount as quoted digits, a symbol without escapes, then a few other keys
+# with simple values. Text that matches is certainly well-formed, and any other text is parsed in full.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_LAYOUT = (
-    r'^\{"amount":"[0-9]++","assetSymbol":"[^"\\\x00-\x1f]*+"'
-    r'(?:,"(?!amount"|assetSymbol")\w++":(?:"\w*+"|true|false|0|[1-9][0-9]{0,17}+)){0,8}+\}\z'
+    rf'^\{{"amount": ?"[0-9]++", ?"assetSymbol": ?{_PLAIN_STRING}'
+    rf'(?:, ?"(?!amount"|assetSymbol")\w++": ?(?:{_PLAIN_STRING}|true|false|null|0|[1-9][0-9]{{0,17}}+)){{0,16}}+\}}\z'
 )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 
@@ -46,6 +47,23 @@ class ScoringModel:
     normalized_amounts: bool = False
     extra_features: bool = False
 
+    @classmethod
+    def from_estimators(
+        cls, feature_names: Iterable[str], scaler: Any, pca: Any, kmeans: Any, bands: Mapping[int, Mapping[str, int]]
+    ) -> ScoringModel:
+        """Take over a model that was fitted with scikit-learn, or with anything that has the same attributes.
+
+        ``kmeans`` may be None, and ``bands`` maps a cluster id to its ``min`` and ``max`` score.
+        """
+        if getattr(pca, "whiten", False):
+            raise ModelError("whitened components are not supported")
+        return cls(
+            list(feature_names),
+            *(np.asarray(piece).tolist() for piece in (scaler.mean_, scaler.scale_, pca.mean_, pca.components_)),
+            [] if kmeans is None else np.asarray(kmeans.cluster_centers_).tolist(),
+            {int(cluster): ScoreBand(int(band["min"]), int(band["max"])) for cluster, band in bands.items()},
+        ).checked("from estimators")
+
     @property
     def feature_columns(self) -> tuple[str, ...]:
         """The features to build for this model. Any other input that it names counts as 0."""

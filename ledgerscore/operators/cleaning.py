@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerscore.errors import InputError
@@ -77,6 +78,12 @@ def clean_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def reread_times_as_seconds(events: DataFrame) -> DataFrame:
+    """Correct the events of a source whose timestamps are all in epoch seconds rather than milliseconds."""
+    corrected = events.withColumn("event_time", F.expr("timestamp_seconds(unix_millis(event_time))"))
+    return corrected.withColumn("event_date", F.expr(utc_date("event_time")))
+
+
 def timed_wallet_events(events: DataFrame) -> DataFrame:
     """The events that have both a wallet and a time."""
     return events.where("walletaddress IS NOT NULL AND event_time IS NOT NULL")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.errors import ModelError
 from ledgerscore.operators.assets import in_common_unit
+from ledgerscore.operators.cleaning import reread_times_as_seconds
 from ledgerscore.operators.features import features_per_log, wallet_features
 from ledgerscore.operators.files import Triage, triage_files, triage_pieces
 from ledgerscore.operators.scoring import apply_model, score_features
@@ -44,6 +46,8 @@ def score_json(
     model_dir: str = DEFAULT_MODEL_DIR,
     output_name: str = DEFAULT_OUTPUT_NAME,
     json_lines: bool = False,
+    seconds: bool = False,
+    as_of: datetime | None = None,
     assets: DataFrame | None = None,
     max_entries: int = MAX_ENTRIES_PER_FILE,
 ) -> ScoredFiles:
@@ -51,20 +55,28 @@ def score_json(
 
     The object is written below ``<output_name>.d``, where rejected files are also listed with their reasons.
     Up to ``max_entries`` wallets it is a single file, which is copied to ``output_name``. A larger one
-    stays there as ordered pieces. ``assets`` is needed only by a model that expects normalized amounts.
+    stays there as ordered pieces.
+
+    With ``seconds``, timestamps are epoch seconds. ``as_of`` fixes the time that recency runs to, so that no
+    score depends on the other wallets. ``assets`` is needed only by a model that expects normalized amounts.
     """
     model = ModelFolder(spark, model_dir).load()
     if model.normalized_amounts and assets is None:
         raise ModelError(f"the model in {model_dir} expects normalized amounts, so it needs an asset table")
     folder = f"{output_name}.d"
     events = json_events(spark, input_path, folder, json_lines)
+    if seconds:
+        events = reread_times_as_seconds(events)
     if model.normalized_amounts:
         events = in_common_unit(events, assets)
     export = ScoreExport(spark, f"{folder}/scores")
-    path = export.write(score_features(wallet_features(events, model.feature_columns), model), "'scores'", max_entries)
+    scores = score_features(wallet_features(events, model.feature_columns, as_of), model)
+    path = export.write(scores, "'scores'", max_entries)
     if path and export.storage.exists(f"{path}/scores.json"):
         export.storage.copy_file(f"{path}/scores.json", str(output_name))
         path = str(output_name)
+    elif export.storage.exists(str(output_name)):
+        logger.warning("%s is from an earlier run and was left as it is", output_name)
     return ScoredFiles(export.read().selectExpr(WALLET, "credit_score"), path)
 
 

@@ -12,6 +12,8 @@ PERFORMANCE_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a cached micro-batch have as few partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -141,10 +141,9 @@ class PartitionedTable(Table):
 class KeyedTable(Table):
     """A table with one row per key, changed by upserts.
 
-    ``merge`` reduces a key's stored and new rows to one; without it the newest row wins. A
-    small table is merged and rewritten on every upsert. A large one stores each batch as a delta that
-    is merged on reading, and is rewritten only once deltas pile up, so that the cost of an upsert
-    follows the size of the batch rather than of the table.
+    ``merge`` reduces a key's stored and new rows to one; without it the newest row wins. A small table is
+    merged and rewritten on every upsert. A large one stores each batch as a delta that is merged on reading,
+    and is rewritten only once deltas pile up, so that most upserts cost only as much as their batch.
     """
 
     def __init__(

@@ -10,11 +10,14 @@ from ledgerscore.sources.filesystem import Storage
 from ledgerscore.sources.tables import SCHEMAS, table_path
 from ledgerscore.sources.versioned import VersionedFolder
 
-_FILES_PER_BATCH = 4
+_BACKLOG_BATCHES, _FILES_PER_BATCH = 3, 4
 
+# A stream that keeps running must be able to catch up, however small its backlog was at the start.
+_LIVE_FILES_PER_BATCH = 1000
 
-def table_feed(spark: SparkSession, data_dir: str, table: str, job_folder: str, batches: int = 3) -> DataFrame:
-    """A table as a stream with its declared schema. What it holds now comes in about so many ``batches``.
+
+def table_feed(spark: SparkSession, data_dir: str, table: str, job_folder: str, is_live: bool = False) -> DataFrame:
+    """A table as a stream with its declared schema. What it holds now comes in a few batches.
 
     A table that is a folder is watched where it lies, so files added later follow. Spark cannot take part of
     a file into a batch, so a table that is a single file is first split, once, into ``job_folder``.
@@ -26,10 +29,10 @@ def table_feed(spark: SparkSession, data_dir: str, table: str, job_folder: str,
         if not split.exists():
             rows = reader.parquet(path)
             version = split.reserve()
-            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+            rows_per_file = math.ceil(rows.count() / (_BACKLOG_BATCHES * _FILES_PER_BATCH))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(version.path)
             split.commit(version)
         path = split.versions[-1].path
     backlog = len(reader.parquet(path).inputFiles())
-    limits = {"maxFilesPerTrigger": math.ceil(backlog / batches)} if backlog else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(path)
+    files_per_batch = max(math.ceil(backlog / _BACKLOG_BATCHES), _LIVE_FILES_PER_BATCH if is_live else 1)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

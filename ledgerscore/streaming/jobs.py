@@ -28,7 +28,8 @@ def stream_wallet_scores(
 ) -> DataFrame:
     """Keep every wallet's credit score current as transactions stream in."""
     inputs, folder = Inputs(spark, data_dir, model), output_folder(spark, output_dir, "stream_wallet_scores")
-    return LiveScores(spark, folder, inputs.model).run(inputs.in_model_unit(_events(inputs, folder)), interval)
+    job = LiveScores(spark, folder, inputs.model)
+    return job.run(inputs.in_model_unit(_events(inputs, folder, interval)), interval)
 
 
 def stream_adapt_segments(
@@ -42,7 +43,7 @@ def stream_adapt_segments(
     """Let a model's centroids and bands follow the stream, and rescore the wallets as they move."""
     inputs, folder = Inputs(spark, data_dir, model), output_folder(spark, output_dir, "stream_adapt_segments")
     job = AdaptiveScores(spark, folder, inputs.model, inputs.table("goodness_weights"), learning_rate)
-    return job.run(inputs.in_model_unit(_events(inputs, folder)), interval)
+    return job.run(inputs.in_model_unit(_events(inputs, folder, interval)), interval)
 
 
 def stream_ingest_files(
@@ -50,7 +51,8 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Land JSON files as they arrive, each distinct text once, and quarantine the bad ones."""
     folder = output_folder(spark, output_dir, "stream_ingest_files")
-    return FileIntake(spark, folder).run(table_feed(spark, data_dir, "transaction_files", folder), interval)
+    files = table_feed(spark, data_dir, "transaction_files", folder, bool(interval))
+    return FileIntake(spark, folder).run(files, interval)
 
 
 def stream_drop_redeliveries(
@@ -58,7 +60,8 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Pass each version of a transaction on once, however often the stream sends it."""
     folder = output_folder(spark, output_dir, "stream_drop_redeliveries")
-    return RedeliveryFilter(spark, folder).run(table_feed(spark, data_dir, "wallet_transactions", folder), interval)
+    log = table_feed(spark, data_dir, "wallet_transactions", folder, bool(interval))
+    return RedeliveryFilter(spark, folder).run(log, interval)
 
 
 def stream_hourly_action_volume(
@@ -66,7 +69,7 @@ def stream_hourly_action_volume(
 ) -> DataFrame:
     """Keep hourly counts and values per action current, setting aside rows that come over a day late."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_hourly_action_volume")
-    return HourlyVolume(spark, folder, inputs.table("assets")).run(_events(inputs, folder), interval)
+    return HourlyVolume(spark, folder, inputs.table("assets")).run(_events(inputs, folder, interval), interval)
 
 
 def stream_wallet_sessions(
@@ -78,7 +81,7 @@ def stream_wallet_sessions(
 ) -> DataFrame:
     """Group each wallet's transactions into sessions, to tell occasional visits from automated runs."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_wallet_sessions")
-    return WalletSessions(spark, folder, gap_minutes).run(_events(inputs, folder), interval)
+    return WalletSessions(spark, folder, gap_minutes).run(_events(inputs, folder, interval), interval)
 
 
 def stream_liquidation_alerts(
@@ -86,8 +89,8 @@ def stream_liquidation_alerts(
 ) -> DataFrame:
     """Raise an alert for every liquidation, with the wallet's borrowing and repaying in the week before."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_liquidation_alerts")
-    return LiquidationAlerts(spark, folder).run(_events(inputs, folder), interval)
+    return LiquidationAlerts(spark, folder).run(_events(inputs, folder, interval), interval)
 
 
-def _events(inputs: Inputs, folder: str) -> DataFrame:
-    return clean_events(table_feed(inputs.spark, inputs.data_dir, "wallet_transactions", folder))
+def _events(inputs: Inputs, folder: str, interval: str | None) -> DataFrame:
+    return clean_events(table_feed(inputs.spark, inputs.data_dir, "wallet_transactions", folder, bool(interval)))

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "ledgerscore-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             # The tables are tiny, so the time goes into planning and into warming up the JVM.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m -XX:ReservedCodeCacheSize=400m",

@@ -4,12 +4,15 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from ledgerscore.cli import main
 from ledgerscore.errors import InputError
+from ledgerscore.model import ScoreBand, ScoringModel
 from ledgerscore.operators.files import triage_files, triage_pieces, validate_files
 from ledgerscore.plans import file_scoring, ingest, scoring
 from ledgerscore.plans.inputs import Inputs
+from ledgerscore.sources import score_json
 from ledgerscore.sources.json_input import read_json_files, read_json_lines
 from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.score_json import ScoreExport
@@ -147,6 +150,19 @@ def test_train_then_score_on_json_lines(spark, tmp_path):
     assert set(json.loads((tmp_path / "out.json").read_text()).values()) == {250, 750}
 
 
+def test_score_command_can_read_seconds_and_fix_the_date(spark, tmp_path):
+    bands = {0: ScoreBand(900, 900), 1: ScoreBand(100, 100)}
+    by_recency = ScoringModel(["last_transaction_recency_days"], [0.0], [1.0], [0.0], [[1.0]], [[0.0], [9.0]], bands)
+    ModelFolder(spark, tmp_path / "models").save(by_recency)
+    in_seconds = [record | {"timestamp": record["timestamp"] // 1000} for record in transactions("a", "b")]
+    (tmp_path / "in.json").write_text(json.dumps(in_seconds))
+    paths = [str(tmp_path / "in.json"), str(tmp_path / "out.json"), "--model-dir", str(tmp_path / "models")]
+
+    assert main(["score", *paths, "--seconds", "--as-of", "2024-03-06"]) == 0
+
+    assert json.loads((tmp_path / "out.json").read_text()) == {"a": 100, "b": 900}
+
+
 def test_run_command_passes_options_to_the_job(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "rows")
 
@@ -193,6 +209,23 @@ def test_an_export_holds_nothing_of_the_one_before(spark, tmp_path):
     assert export.read().isEmpty()
 
 
+def test_a_task_that_is_lost_after_writing_leaves_no_trace(spark, tmp_path, monkeypatch):
+    write_files = score_json._write_files
+
+    def lost_on_first_attempt(*arguments):
+        counts = list(write_files(*arguments))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+        return iter(counts)
+
+    monkeypatch.setattr(score_json, "_write_files", lost_on_first_attempt)
+    scores = {f"wallet{number}": number for number in range(10)}
+
+    folder = ScoreExport(spark, tmp_path).write(score_frame(spark, scores), "'all'", max_entries=3)
+
+    assert "".join(piece.read_text() for piece in sorted(Path(folder).iterdir())) == json.dumps(scores, indent=4)
+
+
 def test_any_address_comes_back_unchanged(spark, tmp_path):
     scores = {"": 0, "x" * 60_000: 1, '": 5, "': 2, "\\": 3, "\x00\r\u2028$1": 4, '\\"' * 5000: 5}
     export = ScoreExport(spark, tmp_path)

@@ -3,7 +3,9 @@
 import shutil
 from dataclasses import replace
 from datetime import date
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pytest import approx
 
@@ -85,6 +87,16 @@ def test_an_inconsistent_model_is_not_saved(spark, tmp_path, changes):
     assert not files_below(tmp_path)
 
 
+def test_a_model_is_taken_over_from_fitted_estimators():
+    scaler = SimpleNamespace(mean_=np.array(MODEL.scaler_means), scale_=np.array(MODEL.scaler_scales))
+    pca = SimpleNamespace(mean_=np.zeros(3), components_=np.array(MODEL.pca_components), whiten=False)
+    kmeans = SimpleNamespace(cluster_centers_=np.array(MODEL.centroids))
+    bands = {np.int32(key): {"min": band.min_score, "max": band.max_score} for key, band in MODEL.score_bands.items()}
+
+    assert ScoringModel.from_estimators(MODEL.feature_names, scaler, pca, kmeans, bands) == MODEL
+    assert ScoringModel.from_estimators(MODEL.feature_names, scaler, pca, None, {}).is_neutral
+
+
 def test_the_newest_saved_model_comes_back_unchanged(spark, tmp_path):
     newer = replace(MODEL, scaler_means=[1 / 3, 1e-300, 3.0959e30], normalized_amounts=True)
 

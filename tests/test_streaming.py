@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
+from ledgerscore.operators.cleaning import clean_events
 from ledgerscore.plans import scoring
 from ledgerscore.sources import versioned
 from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.streaming import jobs
+from ledgerscore.streaming.feeds import table_feed
+from ledgerscore.streaming.sessions import WalletSessions
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, by_key, defined, log_row, outage_at_commit, records, write_tables
 
@@ -27,7 +30,9 @@ class Feed:
 
     def deliver(self, rows):
         table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, self.whole.schema)
-        pq.write_table(table, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        draft = self.folder / "_draft"
+        pq.write_table(table, draft)
+        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
     def run(self, spark, job, **options):
         return job(spark, self.data_dir, self.output_dir, **options)
@@ -85,6 +90,23 @@ def test_a_late_row_joins_two_sessions(spark, sample_dir, tmp_path):
     assert list(sessions[at()].values()) == ["a", at(), at(minutes=60), 3, 1]
 
 
+def test_a_running_stream_picks_up_new_files(spark, sample_dir, tmp_path):
+    feed = Feed(tmp_path, sample_dir)
+    job = WalletSessions(spark, feed.output_dir)
+    log = table_feed(spark, feed.data_dir, "wallet_transactions", feed.output_dir, is_live=True)
+    [query] = job.start(clean_events(log), interval="200 milliseconds")
+    try:
+        for minutes in (0, 20):
+            feed.deliver([log_row("a", at(minutes=minutes))])
+            # A first wait can be ended by a trigger that listed the folder before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+            assert [row["session_end"] for row in records(job.result())] == [at(minutes=minutes)]
+    finally:
+        query.stop()
+
+
 def test_a_late_borrow_updates_its_alert(spark, sample_dir, tmp_path):
     feed = Feed(tmp_path, sample_dir)
     feed.deliver([log_row("a", at(), "liquidationcall")])
