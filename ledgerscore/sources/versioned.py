@@ -161,20 +161,15 @@ class KeyedTable(Table):
         self.rewrite_below_bytes = rewrite_below_bytes
         self.max_deltas = max_deltas
 
-    def upsert(self, rows: DataFrame, batch: str | None = None, mostly_unchanged: bool = False) -> None:
-        """Insert or update rows, which must be unique by key.
-
-        With ``mostly_unchanged``, rows that the table already holds are kept out of a delta.
-        """
-        if batch is not None and batch in self.finished_batches():
-            return
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Insert or update rows, which must be unique by key."""
         versions = self.live_versions()
         if not versions:
             self.replace(_without_removed(rows), batch)
         elif self._is_due_for_rewrite(versions):
             self.replace(self._merged([*map(self._scan, versions), rows]), batch)
         else:
-            self.append(rows.subtract(self.read()) if mostly_unchanged else rows, batch)
+            self.append(rows, batch)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching`` in that frame's key columns."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.functions.literals import string
+from ledgerscore.functions.times import DAY_MS
 from ledgerscore.operators.features import derive_features
 from ledgerscore.operators.summaries import FACT_KEYS, event_facts, merge_facts, summarize_facts
 from ledgerscore.sources.versioned import KeyedTable
@@ -28,9 +29,20 @@ class FeatureStore:
         """Merge a batch of events into the stored facts, unless a batch with that label already was."""
         self.facts.upsert(event_facts(events).selectExpr("*", f"{string(batch)} AS last_batch"), batch)
 
-    def features(self, columns: Sequence[str] = FEATURES, with_last_batch: bool = False) -> DataFrame:
-        """The feature table, if wanted with ``last_batch``: the highest label among each wallet's batches."""
-        summaries = summarize_facts(self.facts.read().where(f"{WALLET} IS NOT NULL"), **_LAST_BATCH)
+    def latest_ms(self) -> int | None:
+        """The latest event time so far, in epoch milliseconds."""
+        return self.facts.read_unmerged().selectExpr("max(last_ms)").first()[0]
+
+    def wallets_ageing(self, from_ms: int, to_ms: int) -> DataFrame:
+        """At least those wallets whose recency in days differs between two times. It takes no shuffle."""
+        aged = f"({from_ms}L - last_ms) div {DAY_MS}L <> ({to_ms}L - last_ms) div {DAY_MS}L"
+        return self.facts.read_unmerged().where(aged).select(WALLET)
+
+    def features(
+        self, columns: Sequence[str] = FEATURES, wallets: DataFrame | None = None, with_last_batch: bool = False
+    ) -> DataFrame:
+        """The features of all wallets or the given ones, if wanted with the highest label among their batches."""
+        summaries = summarize_facts(self.facts.read(matching=wallets).where(f"{WALLET} IS NOT NULL"), **_LAST_BATCH)
         as_of_ms = self.facts.read_unmerged().selectExpr("max(last_ms)").scalar()
         keys = [WALLET, "last_batch"] if with_last_batch else [WALLET]
         return derive_features(summaries.withColumn("as_of_ms", as_of_ms), keys, columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.functions.literals import named
 from ledgerscore.operators.files import unpack_files, validate_files
+from ledgerscore.operators.joins import broadcast_if_small
 from ledgerscore.sources.versioned import Table
 
 
@@ -35,7 +36,10 @@ class LandingZone:
     def _unlanded(self, files: DataFrame) -> DataFrame:
         if not self.records.exists():
             return files
-        return files.join(self.records.read().where("record_index = 0"), self.identity, "left_anti")
+        # Narrowing the history to these files first keeps it out of the shuffle when the batch is small.
+        offered = broadcast_if_small(files.select(self.identity).distinct())
+        landed = self.records.read().where("record_index = 0").join(offered, self.identity, "left_semi")
+        return files.join(landed, self.identity, "left_anti")
 
     def _first_unlanded_copies(self, files: DataFrame) -> DataFrame:
         if self.identity == "file_id":

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerscore.functions.times import DAY_MS
 from ledgerscore.model import ScoringModel
 from ledgerscore.operators.kmeans import Clustering, tally_clusters
 from ledgerscore.operators.scoring import apply_model, point_array, project
@@ -24,8 +25,9 @@ from ledgerscore.vocabulary import WALLET
 class LiveScores(StreamJob):
     """Keeps a score table equal to what batch scoring would give on all events of the feed so far.
 
-    Each batch is merged into the stored wallet facts. All wallets are then scored from those facts, because
-    an idle wallet's recency moves with the feed's latest time.
+    Each batch is merged into the stored wallet facts. Its wallets are then scored again, and so are those
+    idle wallets whose recency reaches another day as the feed's latest time moves on. The first batch after
+    a start scores all wallets, so the job can be restarted with another model.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ScoringModel) -> None:
@@ -33,6 +35,7 @@ class LiveScores(StreamJob):
         self.model = model
         self.state = FeatureStore(spark, f"{folder}/wallet_facts")
         self.scores = KeyedTable(spark, f"{folder}/scores", [WALLET])
+        self._scored_at_ms: int | None = None
 
     def writers(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
         events = feed.selectExpr(WALLET, "event_time", "action_name", "amount", "token")
@@ -43,13 +46,23 @@ class LiveScores(StreamJob):
 
     def apply(self, events: DataFrame, batch: str) -> None:
         self.state.add(events, batch)
-        self.rescore(self.state.features(self.model.feature_columns), batch)
+        if batch not in self.scores.finished_batches():
+            self.rescore(events.select(WALLET), batch)
 
-    def rescore(self, features: DataFrame, batch: str) -> None:
+    def rescore(self, active: DataFrame, batch: str) -> None:
+        latest_ms = self.state.latest_ms()
+        features = self.state.features(self.model.feature_columns, self._wallets_due(active, latest_ms))
         scores = apply_model(features, self.model).selectExpr(
             WALLET, "total_transactions", "last_transaction_recency_days", "cluster_id", "credit_score"
         )
-        self.scores.upsert(scores, batch, mostly_unchanged=True)
+        self.scores.upsert(scores, batch)
+        self._scored_at_ms = latest_ms
+
+    def _wallets_due(self, active: DataFrame, latest_ms: int | None) -> DataFrame | None:
+        """The wallets whose features can differ from when scores were last stored; None for all."""
+        if self._scored_at_ms is None or latest_ms - self._scored_at_ms >= DAY_MS:
+            return None
+        return active.unionByName(self.state.wallets_ageing(self._scored_at_ms, latest_ms)).distinct()
 
 
 class AdaptiveScores(LiveScores):
@@ -73,11 +86,12 @@ class AdaptiveScores(LiveScores):
     def latest_model(self) -> ScoringModel:
         return self.models.load() if self.models.exists() else self.model
 
-    def rescore(self, features: DataFrame, batch: str) -> None:
-        with cached(features):
+    def rescore(self, active: DataFrame, batch: str) -> None:
+        """Moving segments can change any wallet's score, active or not."""
+        with cached(self.state.features(self.model.feature_columns)) as features:
             if batch not in self.models.finished_batches():
                 self.models.save(self._adapted(features, self.latest_model()), batch)
-            self.scores.upsert(banded_scores(features, self.latest_model()), batch, mostly_unchanged=True)
+            self.scores.replace(banded_scores(features, self.latest_model()), batch)
 
     def _adapted(self, features: DataFrame, model: ScoringModel) -> ScoringModel:
         centroids = np.array(model.centroids)

@@ -83,15 +83,6 @@ def test_upserts_give_the_same_table_whether_rewritten_or_layered(spark, tmp_pat
     assert [version.kind for version in table.versions] == kinds
 
 
-def test_unchanged_rows_stay_out_of_a_delta(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["name"], rewrite_below_bytes=0)
-    table.upsert(pairs(spark, a=1, b=None, c=1))
-
-    table.upsert(pairs(spark, a=1, b=None, c=2), mostly_unchanged=True)
-
-    assert spark.read.parquet(table.versions[-1].path).collect() == [("c", 2)]
-
-
 @pytest.mark.parametrize("order", list(permutations(range(3)))[1::2])
 def test_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
     deliveries = [

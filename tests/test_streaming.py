@@ -9,13 +9,25 @@ from pytest import approx
 
 from ledgerscore.operators.cleaning import clean_events
 from ledgerscore.plans import scoring
+from ledgerscore.plans.inputs import Inputs
 from ledgerscore.sources import versioned
 from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.streaming import jobs
 from ledgerscore.streaming.feeds import table_feed
+from ledgerscore.streaming.scores import LiveScores
 from ledgerscore.streaming.sessions import WalletSessions
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, by_key, defined, log_row, outage_at_commit, records, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    by_key,
+    defined,
+    events_frame,
+    log_row,
+    outage_at_commit,
+    records,
+    write_tables,
+)
 
 
 class Feed:
@@ -65,6 +77,18 @@ def test_a_batch_that_stopped_before_its_last_commit_counts_once(
     assert_same_rows(feed.run(spark, job), defined(awkward_dir, job.__name__))
 
 
+def test_live_scoring_redoes_only_active_wallets_and_those_that_age_a_day(spark, sample_dir, tmp_path):
+    job = LiveScores(spark, tmp_path, Inputs(spark, sample_dir).model)
+    job.scores.rewrite_below_bytes = 0
+    first = [log_row("ageing", at()), log_row("idle", at(hours=12)), log_row("active", at(hours=23))]
+    job.apply(events_frame(spark, first), "first")
+
+    job.apply(events_frame(spark, [log_row("active", at(days=-9)), log_row(None, at(hours=24))]), "second")
+
+    assert set(by_key(spark.read.parquet(job.scores.versions[-1].path))) == {"ageing", "active"}
+    assert sorted(row[:3] for row in job.result().collect()) == [("active", 2, 0), ("ageing", 1, 1), ("idle", 1, 0)]
+
+
 def test_resends_are_dropped_after_a_restart_but_corrections_pass(spark, sample_dir, tmp_path):
     original = log_row(None, None, "")
     feed = Feed(tmp_path, sample_dir)
