@@ -26,7 +26,11 @@ logger = logging.getLogger(__name__)
 
 
 def check_model_bundles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every model of the bundle table, and save each usable one to a folder, verified by reloading."""
+    """Check every model of the bundle table, and save each usable one to a folder, verified by reloading.
+
+    Returns each model's status and sizes, and how many features and clusters do not line up with today's features
+    and with its bands. A ``neutral`` model is consistent but would score everyone 500.
+    """
     inputs = Inputs(spark, data_dir)
     root = output_folder(spark, output_dir, "check_model_bundles")
     for name, model in inputs.usable_models().items():
@@ -59,7 +63,10 @@ def cluster_sizes(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """The mean of every feature in every cluster, raw and scaled: the data of a cluster heatmap."""
+    """The mean of every feature in every cluster, raw and scaled: the data of a cluster heatmap.
+
+    Returns one row per occupied cluster and model feature. Every wallet weighs the same.
+    """
     inputs = Inputs(spark, data_dir, model)
     return segments.cluster_profile(inputs.model_features, inputs.model)
 
@@ -67,14 +74,20 @@ def cluster_profile(spark: SparkSession, data_dir: str, model: str = CURRENT_MOD
 def cluster_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Write each cluster's size, band, goodness and five most distinctive features."""
+    """Write each cluster's size, band, goodness and five most distinctive features.
+
+    Returns one row per occupied cluster and distinctive feature, ranked by absolute mean scaled value.
+    """
     inputs = Inputs(spark, data_dir, model)
     report = segments.cluster_report(inputs.model_features, inputs.model, inputs.table("goodness_weights"))
     return publish(report, output_folder(spark, output_dir, "cluster_report"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """How far today's wallets are from a model's training statistics, to tell when it needs retraining."""
+    """How far today's wallets are from a model's training statistics, to tell when it needs retraining.
+
+    Returns one row per model feature. Without drift, ``mean_shift`` is 0 and ``spread_ratio`` is 1.
+    """
     inputs = Inputs(spark, data_dir, model)
     return diagnostics.feature_drift(inputs.model_features, inputs.model)
 
@@ -95,7 +108,10 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """Estimated percentiles of every feature at each score, which a few huge wallets cannot distort."""
+    """Estimated percentiles of every feature at each score, which a few huge wallets cannot distort.
+
+    Returns one row per score, feature and percentile: 5, 25, 50, 75, 95 and 99.
+    """
     inputs = Inputs(spark, data_dir, model)
     return sketches.feature_quantiles(apply_model(inputs.model_features, inputs.model), "credit_score", FEATURES)
 
@@ -103,7 +119,10 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, model: str = CU
 def compare_model_scores(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, previous_model: str = PREVIOUS_MODEL
 ) -> DataFrame:
-    """How scores would move if one model replaced another."""
+    """How scores would move if one model replaced another.
+
+    Returns one row per pair of old and new score, with its wallets and their transactions.
+    """
     new, old = Inputs(spark, data_dir, model), Inputs(spark, data_dir, previous_model)
     scored_before = apply_model(old.model_features, old.model)
     if old.model.shares_features_with(new.model):
@@ -114,7 +133,10 @@ def compare_model_scores(
 
 
 def bundle_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tightly (cost) and how distinctly (silhouette) each saved model's clusters fit today's wallets."""
+    """How tightly (cost) and how distinctly (silhouette) each saved model's clusters fit today's wallets.
+
+    Returns one row per model that has clusters. Both measures use squared distances and are exact.
+    """
     schema = "model_name STRING, clusters_used INT, largest_share DOUBLE, wcss DOUBLE, silhouette DOUBLE"
     inputs = Inputs(spark, data_dir)
     models = {name: model for name, model in inputs.usable_models().items() if not model.is_neutral}
@@ -130,14 +152,21 @@ def bundle_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_euclidean_silhouette(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """Each cluster's size and an estimate of its classic silhouette, without comparing all pairs."""
+    """Each cluster's size and an estimate of its classic silhouette, without comparing all pairs.
+
+    Every wallet is measured. Clusters of up to 4096 wallets enter exactly, larger ones through that many members.
+    """
     inputs = Inputs(spark, data_dir, model)
     rows = validation.cluster_silhouettes(inputs.model_features, inputs.model)
     return local_frame(spark, rows, "cluster_id INT, wallets BIGINT, silhouette DOUBLE")
 
 
 def cluster_stability(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, folds: int = 4) -> DataFrame:
-    """How much each cluster's membership changes when it is refitted with one fold of wallets left out."""
+    """How much each cluster's membership changes when it is refitted with one fold of wallets left out.
+
+    Returns one row per fold and cluster. ``jaccard`` is 1 if the fit without the fold gives the cluster the same
+    members as the fit on all wallets.
+    """
     schema = "fold INT, cluster_id INT, full_wallets BIGINT, fold_wallets BIGINT, shared_wallets BIGINT"
     inputs = Inputs(spark, data_dir, model)
     overlaps = local_frame(spark, validation.fold_overlaps(inputs.model_features, inputs.model, folds), schema)

@@ -14,34 +14,53 @@ from ledgerscore.vocabulary import WALLET
 
 
 def wallet_transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's first and last activity, and the mean, median and longest gap between transactions."""
+    """Each wallet's first and last activity, and the mean, median and longest gap between transactions.
+
+    Gaps are in hours, and events at the same time give a gap of 0.
+    """
     return timeseries.transaction_gaps(Inputs(spark, data_dir).events)
 
 
 def deposit_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's daily deposits in the common unit, with 7-day and 30-day moving averages."""
+    """Each wallet's daily deposits in the common unit, with 7-day and 30-day moving averages.
+
+    Returns one row per wallet and day with any event. Idle days count as 0 in the averages.
+    """
     return timeseries.deposit_moving_averages(Inputs(spark, data_dir).valued_events)
 
 
 def net_value_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each wallet's net value in the common unit swings from day to day, and its deepest fall."""
+    """How much each wallet's net value in the common unit swings from day to day, and its deepest fall.
+
+    Deposits and repays raise the net value, and borrows and redeems lower it.
+    """
     return timeseries.net_value_volatility(Inputs(spark, data_dir).valued_events)
 
 
 def running_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's end-of-day supply and debt in every token it uses, in raw units."""
+    """Each wallet's end-of-day supply and debt in every token it uses, in raw units.
+
+    Returns one row per wallet, token and day with a movement. Interest and liquidations are not applied, so
+    balances can be negative.
+    """
     return timeseries.running_balances(Inputs(spark, data_dir).events)
 
 
 def decayed_wallet_activity(spark: SparkSession, data_dir: str, half_life_hours: float = 720.0) -> DataFrame:
-    """Activity and value per wallet in which recent transactions weigh more than old ones."""
+    """Activity and value per wallet in which recent transactions weigh more than old ones.
+
+    An event's age is measured from the log's latest time. Amounts are in the common unit.
+    """
     return timeseries.decayed_activity(Inputs(spark, data_dir).valued_events, half_life_hours)
 
 
 def rapid_redeemers(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, min_redeems: int = 10, minutes: int = 60
 ) -> DataFrame:
-    """Bot-like wallets, which redeemed at least ``min_redeems`` times within ``minutes``, and their scores."""
+    """Bot-like wallets, which redeemed at least ``min_redeems`` times within ``minutes``, and their scores.
+
+    The span may start at any moment. ``peak_start`` is the earliest start of a wallet's busiest span.
+    """
     inputs = Inputs(spark, data_dir, model)
     bursts = timeseries.peak_bursts(inputs.events.where(is_action(["redeemunderlying"])), minutes)
     flagged = materialize(bursts.where(f"peak_events >= {min_redeems}"))
@@ -52,5 +71,8 @@ def rapid_redeemers(
 
 
 def wallet_protocol_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which protocols each wallet uses, where it started and where it does most."""
+    """Which protocols each wallet uses, where it started and where it does most.
+
+    Returns one row per wallet and protocol that it has used.
+    """
     return protocols.protocol_footprint(unified_events(Inputs(spark, data_dir)))

@@ -14,13 +14,20 @@ from ledgerscore.vocabulary import EXTRA_FEATURES, FEATURES, WALLET
 
 
 def wallet_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the table of 28 behaviour features per wallet, with amounts in raw token units."""
+    """Write the table of 28 behaviour features per wallet, with amounts in raw token units.
+
+    An ``InputError`` names a wallet, time, action or payload column that the log lacks.
+    """
     table = features.wallet_features(Inputs(spark, data_dir).events)
     return publish(table, output_folder(spark, output_dir, "wallet_features"))
 
 
 def extra_wallet_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four optional features of each wallet."""
+    """The four optional features of each wallet.
+
+    They are deposits over borrows; deposits and repays less borrows and redeems; the mean amount of all rows; and
+    whether the wallet was ever liquidated.
+    """
     return features.wallet_features(Inputs(spark, data_dir).events, EXTRA_FEATURES)
 
 
@@ -32,7 +39,10 @@ def normalized_wallet_features(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def attach_offchain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 28 features with each wallet's latest account age and reputation from outside sources."""
+    """The 28 features with each wallet's latest account age and reputation from outside sources.
+
+    Both come from the same signal, and are 0 where it is missing or unreadable. ``has_signal`` says if there is one.
+    """
     inputs = Inputs(spark, data_dir)
     outside = features.offchain_features(inputs.table("offchain_signals"))
     return features.attach_features(features.wallet_features(inputs.events), outside)
@@ -52,7 +62,10 @@ def incremental_wallet_features(spark: SparkSession, data_dir: str, output_dir:
 
 
 def action_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each wallet's sum and count of every action in the log as a wide table, and return its cells."""
+    """Write each wallet's sum and count of every action in the log as a wide table, and return its cells.
+
+    There is a cell for every wallet and every action seen, so a wallet that never did an action has zeros.
+    """
     events = Inputs(spark, data_dir).events
     actions = pivot.actions_seen(events)
     wide = publish(pivot.pivot_actions(events, actions), output_folder(spark, output_dir, "action_pivot"))

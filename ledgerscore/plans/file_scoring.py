@@ -83,7 +83,11 @@ def score_json(
 def score_json_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Score all files that were handed in as one log, into one JSON file of wallet to score."""
+    """Score all files that were handed in as one log, into one JSON file of wallet to score.
+
+    Returns each wallet and its score as read back from that file. ``score_json`` does the work, and also takes
+    folders of files.
+    """
     folder = output_folder(spark, output_dir, "score_json_folder")
     model_dir = f"{folder}/{DEFAULT_MODEL_DIR}"
     ModelFolder(spark, model_dir).save(Inputs(spark, data_dir, model).model)
@@ -94,7 +98,11 @@ def score_json_folder(
 def score_each_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Score every file that was handed in as a log of its own, into one JSON file of scores each."""
+    """Score every file that was handed in as a log of its own, into one JSON file of scores each.
+
+    Returns one row per file and wallet. Recency runs to the file's own latest time, so files never affect each
+    other. Rejected files are listed in the table ``rejected``, and a file without wallets gets no score file.
+    """
     inputs = Inputs(spark, data_dir, model)
     folder = output_folder(spark, output_dir, "score_each_file")
     columns, keys = inputs.model.feature_columns, ["file_id", WALLET]

@@ -13,12 +13,18 @@ from ledgerscore.stores.landing import LandingZone
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log row as a typed event, with the amount and token read from its payload."""
+    """Every log row as a typed event, with the amount and token read from its payload.
+
+    Nothing is dropped or normalised: repeats and rows without a wallet stay. An unreadable amount is 0.
+    """
     return Inputs(spark, data_dir).events.selectExpr(*EVENT_COLUMNS)
 
 
 def validate_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each JSON file that was handed in can be scored, and if not, why."""
+    """Whether each JSON file that was handed in can be scored, and if not, why.
+
+    Returns each file's status, the key that names its wallets, its number of records and the fields it lacks.
+    """
     return files.validate_files(Inputs(spark, data_dir).files).selectExpr("file_id", *files.VERDICT_COLUMNS)
 
 
@@ -50,5 +56,8 @@ def unified_events(inputs: Inputs) -> DataFrame:
 
 
 def unify_protocol_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the logs of all protocols as one table with common wallets, times, actions and amounts."""
+    """Write the logs of all protocols as one table with common wallets, times, actions and amounts.
+
+    A word without a mapping becomes the action ``other``; ``source_action`` keeps the protocol's own word.
+    """
     return publish(unified_events(Inputs(spark, data_dir)), output_folder(spark, output_dir, "unify_protocol_logs"))

@@ -10,23 +10,36 @@ from ledgerscore.plans.inputs import Inputs
 
 
 def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival day, how many rows had each kind of fault."""
+    """Per arrival day, how many rows had each kind of fault.
+
+    Faults are a missing or odd wallet or time, arrival over a day late, a missing action or token, a bad amount,
+    and redelivery. A row can have several.
+    """
     return quality.quality_report(Inputs(spark, data_dir).events)
 
 
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload's keys and their JSON types month by month, with those that are new."""
+    """The payload's keys and their JSON types month by month, with those that are new.
+
+    Returns one row per month of arrival, top-level key and type, with its share of that month's payloads.
+    """
     return quality.payload_shapes(Inputs(spark, data_dir).log)
 
 
 def unknown_action_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each protocol's action words that no feature covers, with a suggestion for misspelt ones."""
+    """Each protocol's action words that no feature covers, with a suggestion for misspelt ones.
+
+    Use it to keep ``action_mappings`` complete. ``protocol_share`` shows how much of a protocol a word covers.
+    """
     inputs = Inputs(spark, data_dir)
     return protocols.unknown_actions(unified_events(inputs), inputs.table("action_mappings"))
 
 
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily, weekly and monthly active wallets for each day."""
+    """Estimated daily, weekly and monthly active wallets for each day.
+
+    Counts up to 16,384 are exact, and larger ones have a standard error of 0.8%.
+    """
     return sketches.active_wallets(Inputs(spark, data_dir).events)
 
 

@@ -27,7 +27,10 @@ DEFAULT_CUT_OFF = datetime(2024, 5, 1)
 def liquidation_backtest(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, cut_off: datetime = DEFAULT_CUT_OFF
 ) -> DataFrame:
-    """Score wallets on events before the cut-off, and give each score's rate of liquidations from then on."""
+    """Score wallets on events before the cut-off, and give each score's rate of liquidations from then on.
+
+    ``lift`` is a score's rate over that of all scored wallets. No later event affects a score.
+    """
     inputs = Inputs(spark, data_dir, model)
     before, after = inputs.events_around(cut_off)
     scores = score_features(inputs.features_of(before), inputs.model)
@@ -41,7 +44,10 @@ def score_calibration(spark: SparkSession, data_dir: str, model: str = CURRENT_M
 
 
 def score_default_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each usable saved model separates wallets with known defaults from the rest."""
+    """How well each usable saved model separates wallets with known defaults from the rest.
+
+    Returns each model's ROC AUC and Kolmogorov-Smirnov distance, which are 0.5 and 0 for a useless model.
+    """
     inputs = Inputs(spark, data_dir)
     decided = inputs.table("wallet_labels").where("defaulted IS NOT NULL").selectExpr(WALLET, "defaulted")
     labelled = materialize(wallet_features(inputs.events).join(decided, WALLET))
@@ -91,7 +97,10 @@ def predict_analyst_rating(spark: SparkSession, data_dir: str, output_dir: str |
 def learn_goodness_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 0.1
 ) -> DataFrame:
-    """Learn goodness weights from known defaults by ridge regression, and write them as a new weight table."""
+    """Learn goodness weights from known defaults by ridge regression, and write them as a new weight table.
+
+    Returns one row per feature. A positive weight means fewer defaults; holdout wallets take no part.
+    """
     schema = "feature STRING, weight DOUBLE, intercept DOUBLE, training_wallets BIGINT"
     inputs = Inputs(spark, data_dir)
     labels = inputs.table("wallet_labels").where("defaulted IS NOT NULL AND NOT is_holdout")

@@ -15,7 +15,10 @@ from ledgerscore.vocabulary import WALLET
 def review_extreme_wallets(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 10, transactions: int = 5
 ) -> DataFrame:
-    """The highest and the lowest scoring wallets, each with its first transactions."""
+    """The highest and the lowest scoring wallets, each with its first transactions.
+
+    Returns one row per side, wallet and transaction. Among equal scores, the lowest addresses are taken.
+    """
     inputs = Inputs(spark, data_dir, model)
     extremes = materialize(review.extreme_wallets(inputs.scores, wallets))
     return review.first_events_of(inputs.events, extremes, transactions).selectExpr(
@@ -25,25 +28,37 @@ def review_extreme_wallets(
 
 
 def wallet_drilldown(spark: SparkSession, data_dir: str, transactions: int = 20) -> DataFrame:
-    """The first raw log rows of every wallet that someone asked to have reviewed."""
+    """The first raw log rows of every wallet that someone asked to have reviewed.
+
+    Rows come in time order, numbered in ``tx_rank``, with payloads unchanged even where they are malformed.
+    """
     inputs = Inputs(spark, data_dir)
     return review.first_log_rows_of(inputs.log, inputs.table("review_requests"), transactions)
 
 
 def explain_wallet_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """Each wallet's score with its three most unusual features and the cluster it came closest to joining."""
+    """Each wallet's score with its three most unusual features and the cluster it came closest to joining.
+
+    The nearer ``runner_up_distance`` is to ``distance``, the less it would take to change the score.
+    """
     inputs = Inputs(spark, data_dir, model)
     return diagnostics.explain_scores(inputs.model_features, inputs.model)
 
 
 def outlier_wallets(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, percent: float = 1.0) -> DataFrame:
-    """The wallets that the model's components describe worst, and whose scores deserve least trust."""
+    """The wallets that the model's components describe worst, and whose scores deserve least trust.
+
+    They are ranked by the squared error of rebuilding their scaled features from their projection.
+    """
     inputs = Inputs(spark, data_dir, model)
     return diagnostics.worst_described_wallets(inputs.model_features, inputs.model, percent)
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 5) -> DataFrame:
-    """The most typical wallets of each cluster."""
+    """The most typical wallets of each cluster.
+
+    They are those nearest to the saved centroid, and come with a few features that are easy to interpret.
+    """
     inputs = Inputs(spark, data_dir, model)
     return review.cluster_exemplars(inputs.model_features, inputs.model, wallets)
 
@@ -51,14 +66,20 @@ def cluster_exemplars(spark: SparkSession, data_dir: str, model: str = CURRENT_M
 def sample_wallets_per_score(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 20, draw: str = "review-1"
 ) -> DataFrame:
-    """A repeatable sample of equal size at each score, so that tiny clusters get looked at too."""
+    """A repeatable sample of equal size at each score, so that tiny clusters get looked at too.
+
+    ``sample_weight`` is the number of wallets that a drawn one stands for. Another ``draw`` gives another sample.
+    """
     return review.sample_per_score(Inputs(spark, data_dir, model).scores, wallets, draw)
 
 
 def approx_similar_wallets(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 5
 ) -> DataFrame:
-    """For every wallet under review, the wallets that behave most like it, within a tenth in distance."""
+    """For every wallet under review, the wallets that behave most like it, within a tenth in distance.
+
+    Returns one row per wallet and neighbour, with their distance in the model's reduced space.
+    """
     inputs = Inputs(spark, data_dir, model)
     inputs.model.require_clusters()
     scored = apply_model(inputs.model_features, inputs.model)

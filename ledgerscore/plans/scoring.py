@@ -35,7 +35,11 @@ def score_wallets(
 
 
 def continuous_wallet_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """Tell the wallets of one cluster apart, by spreading them over its band according to their own goodness."""
+    """Tell the wallets of one cluster apart, by spreading them over its band according to their own goodness.
+
+    Returns one row per wallet. ``goodness`` is the weighted sum of its scaled features, and ``continuous_score``
+    never leaves the band, so the order of clusters is kept.
+    """
     inputs = Inputs(spark, data_dir, model)
     return segments.spread_over_bands(inputs.model_features, inputs.model, inputs.table("goodness_weights"))
 
@@ -51,7 +55,10 @@ def sender_fallback_scores(spark: SparkSession, data_dir: str, model: str = CURR
 
 
 def score_with_every_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wallet's score under each usable model of the bundle table. Unusable ones are logged and skipped."""
+    """Every wallet's score under each usable model of the bundle table. Unusable ones are logged and skipped.
+
+    Returns one row per model and wallet. The features are built once, and each model picks its own from them.
+    """
     inputs = Inputs(spark, data_dir)
     return score_with_models(materialize(wallet_features(inputs.events)), inputs.usable_models())
 
@@ -94,7 +101,11 @@ def upsert_score_table(
 
 
 def multi_protocol_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """Each wallet's score on its activity in all protocols, beside that from the main protocol alone."""
+    """Each wallet's score on its activity in all protocols, beside that from the main protocol alone.
+
+    Addresses that differ only in case or padding are one wallet. ``main_only_score`` is null for a wallet that
+    never used the main protocol.
+    """
     inputs = Inputs(spark, data_dir, model)
     return protocols.cross_protocol_scores(inputs.in_model_unit(unified_events(inputs)), inputs.model)
 
@@ -102,13 +113,20 @@ def multi_protocol_scores(spark: SparkSession, data_dir: str, model: str = CURRE
 def recent_activity_scores(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, hours: int = 720
 ) -> DataFrame:
-    """Each wallet's score on the log's last 30 days, or other ``hours``, beside its lifetime score."""
+    """Each wallet's score on the log's last 30 days, or other ``hours``, beside its lifetime score.
+
+    The period ends with the log's latest event. A wallet without a row in it has no recent score.
+    """
     inputs = Inputs(spark, data_dir, model)
     return history.recent_scores(inputs.in_model_unit(inputs.events), inputs.model, hours)
 
 
 def point_in_time_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """For each review request, the wallet's score from the transactions that had arrived by then."""
+    """For each review request, the wallet's score from the transactions that had arrived by then.
+
+    Use it to audit a past decision: an event that happened earlier but arrived later does not count, and recency
+    runs to the request. A request for a wallet that was unknown at the time has ``known_rows`` 0 and no score.
+    """
     inputs = Inputs(spark, data_dir, model)
     events = inputs.in_model_unit(inputs.events)
     return history.point_in_time_scores(events, inputs.table("review_requests"), inputs.model)
@@ -135,7 +153,11 @@ def monthly_score_history(
 
 
 def score_migration(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """How many wallets moved between score levels from each month's end to the next."""
+    """How many wallets moved between score levels from each month's end to the next.
+
+    Returns one row per month, score before and score after, unchanged scores included. A wallet enters from its
+    second snapshot on.
+    """
     return history.score_migration(_monthly_scores(Inputs(spark, data_dir, model)))
 
 

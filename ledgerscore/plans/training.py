@@ -53,7 +53,10 @@ def train_and_save(
 def train_score_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5, variance_share: float = 0.95
 ) -> DataFrame:
-    """Train scaler, components, clusters and bands on the log, and save them as a model in ``output_dir``."""
+    """Train scaler, components, clusters and bands on the log, and save them as a model in ``output_dir``.
+
+    Returns each wallet's cluster with its goodness, band and score. Nothing is saved if the log has no wallets.
+    """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir, "train_score_model")
     return train_and_save(inputs.events, folder, clusters, variance_share, inputs.table("goodness_weights"))
@@ -62,7 +65,11 @@ def train_score_model(
 def train_on_normalized_amounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5, variance_share: float = 0.95
 ) -> DataFrame:
-    """Train and save a model on amounts in the common unit, with the four optional features added."""
+    """Train and save a model on amounts in the common unit, with the four optional features added.
+
+    Raw amounts make tokens with many decimals look large. The saved model is marked, so that scoring jobs convert
+    amounts for it by themselves.
+    """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir, "train_on_normalized_amounts")
     weights, assets = inputs.table("goodness_weights"), inputs.table("assets")
@@ -71,7 +78,10 @@ def train_on_normalized_amounts(
 
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and save the mean and scale that bring each feature to mean 0 and deviation 1."""
+    """Learn and save the mean and scale that bring each feature to mean 0 and deviation 1.
+
+    Returns one row per feature. The scale is the population deviation, or 1 for a constant feature.
+    """
     schema = "feature STRING, feature_position INT, mean_value DOUBLE, scale DOUBLE, wallets BIGINT"
     scaler = moments.fit_scaler(wallet_features(Inputs(spark, data_dir).events), FEATURES)
     if scaler is None:
@@ -85,7 +95,10 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def fit_pca(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, variance_share: float = 0.95
 ) -> DataFrame:
-    """Find and save the fewest principal components that keep ``variance_share`` of the scaled variance."""
+    """Find and save the fewest principal components that keep ``variance_share`` of the scaled variance.
+
+    Returns one row per kept component and feature, with the loading and the component's share of the variance.
+    """
     schema = "component INT, feature STRING, loading DOUBLE, explained_ratio DOUBLE, cumulative_ratio DOUBLE"
     features = materialize(wallet_features(Inputs(spark, data_dir).events))
     scaler = moments.fit_scaler(features, FEATURES)
@@ -107,7 +120,11 @@ def fit_pca(
 def fit_kmeans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL, clusters: int = 5
 ) -> DataFrame:
-    """Segment the wallets afresh in a saved model's reduced space, and save the centroids."""
+    """Segment the wallets afresh in a saved model's reduced space, and save the centroids.
+
+    Returns each wallet's cluster, that cluster's centroid and the squared distance to it. The saved model has no
+    bands yet; ``rank_clusters_into_bands`` gives it some.
+    """
     schema = f"{WALLET} STRING, cluster_id INT, centroid ARRAY<DOUBLE>, squared_distance DOUBLE"
     inputs = Inputs(spark, data_dir, model)
     features = materialize(inputs.model_features)
@@ -148,7 +165,11 @@ def select_cluster_count(
 def refine_centroids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Move a saved model's centroids to fit today's wallets, keeping cluster ids, and save it as a new model."""
+    """Move a saved model's centroids to fit today's wallets, keeping cluster ids, and save it as a new model.
+
+    Returns one row per centroid and component, with the centroid's members and the number of passes it took until
+    no wallet changed its cluster, at most 20.
+    """
     schema = "cluster_id INT, component INT, coordinate DOUBLE, wallets BIGINT, rounds INT"
     inputs = Inputs(spark, data_dir, model)
     inputs.model.require_clusters()
@@ -163,7 +184,10 @@ def refine_centroids(
 def rank_clusters_into_bands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Hand out score bands by each cluster's goodness today, save them, and show which bands would change."""
+    """Hand out score bands by each cluster's goodness today, save them, and show which bands would change.
+
+    Returns one row per occupied cluster. The model with the new bands is saved in ``output_dir``.
+    """
     inputs = Inputs(spark, data_dir, model)
     ranked = materialize(segments.rank_clusters(inputs.model_features, inputs.model, inputs.table("goodness_weights")))
     if bands := segments.bands_of(ranked.collect()):
@@ -177,7 +201,10 @@ def rank_clusters_into_bands(
 def split_largest_cluster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL, parts: int = 4
 ) -> DataFrame:
-    """Split the most populous cluster into sub-segments with finer scores inside its band, and save them."""
+    """Split the most populous cluster into sub-segments with finer scores inside its band, and save them.
+
+    Returns one row per member of that cluster. ``sub_rank`` numbers the sub-segments by rising goodness.
+    """
     inputs = Inputs(spark, data_dir, model)
     inputs.model.require_clusters()
     features = inputs.model_features

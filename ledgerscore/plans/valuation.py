@@ -11,30 +11,45 @@ _EVENT_IDENTITY = ("tx_id", "walletaddress", "event_time", "action_name", "token
 
 
 def normalize_asset_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event's amount in the common unit at fixed reference rates, or the reason it has none."""
+    """Every event's amount in the common unit at fixed reference rates, or the reason it has none.
+
+    ``status`` is ``unlisted``, ``no_rate``, ``bad_amount`` or ``ok``.
+    """
     inputs = Inputs(spark, data_dir)
     converted = assets.normalize_amounts(inputs.events, inputs.table("assets"))
     return converted.selectExpr(*_EVENT_IDENTITY, "amount", "normalized_amount", "status")
 
 
 def value_at_historical_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event's value at the market price that held when it happened."""
+    """Every event's value at the market price that held when it happened.
+
+    That is the token's latest finite positive quote up to the event, however old. A later one is never used.
+    """
     valued = assets.value_at_market(*_market_inputs(spark, data_dir))
     return valued.selectExpr(*_EVENT_IDENTITY, "quoted_at", "price", "market_value")
 
 
 def market_value_wallet_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's totals at historical prices, and its net debt at the latest prices."""
+    """Each wallet's totals at historical prices, and its net debt at the latest prices.
+
+    ``unpriced_rows`` counts the wallet's events that have no market value and are left out of the totals.
+    """
     return assets.market_value_features(*_market_inputs(spark, data_dir))
 
 
 def daily_protocol_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The protocol's net supply and net debt per token and day, at that day's closing price."""
+    """The protocol's net supply and net debt per token and day, at that day's closing price.
+
+    A token has a row for every day from its first quote on. A day without quotes keeps the last price.
+    """
     return assets.daily_protocol_value(*_market_inputs(spark, data_dir))
 
 
 def debt_exposure_by_score(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
-    """How much open supply and debt in each token is held by wallets of each score."""
+    """How much open supply and debt in each token is held by wallets of each score.
+
+    Returns one row per score and token, in the common unit, with the largest single debt.
+    """
     inputs = Inputs(spark, data_dir, model)
     return evaluation.exposure_by_score(inputs.valued_events, inputs.scores)
 

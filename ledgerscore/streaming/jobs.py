@@ -26,7 +26,10 @@ def stream_wallet_scores(
     model: str = CURRENT_MODEL,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep every wallet's credit score current as transactions stream in."""
+    """Keep every wallet's credit score current as transactions stream in.
+
+    Returns the score table, which equals that of ``score_wallets`` on all rows so far.
+    """
     inputs, folder = Inputs(spark, data_dir, model), output_folder(spark, output_dir, "stream_wallet_scores")
     job = LiveScores(spark, folder, inputs.model)
     return job.run(inputs.in_model_unit(_events(inputs, folder, interval)), interval)
@@ -40,7 +43,10 @@ def stream_adapt_segments(
     learning_rate: float = 0.5,
     interval: str | None = None,
 ) -> DataFrame:
-    """Let a model's centroids and bands follow the stream, and rescore the wallets as they move."""
+    """Let a model's centroids and bands follow the stream, and rescore the wallets as they move.
+
+    Returns each wallet's cluster, goodness, band and score under the latest model, which is saved in ``models``.
+    """
     inputs, folder = Inputs(spark, data_dir, model), output_folder(spark, output_dir, "stream_adapt_segments")
     job = AdaptiveScores(spark, folder, inputs.model, inputs.table("goodness_weights"), learning_rate)
     return job.run(inputs.in_model_unit(_events(inputs, folder, interval)), interval)
@@ -49,7 +55,10 @@ def stream_adapt_segments(
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Land JSON files as they arrive, each distinct text once, and quarantine the bad ones."""
+    """Land JSON files as they arrive, each distinct text once, and quarantine the bad ones.
+
+    Returns one row per landed text, with its first file, its number of copies and a summary of its records.
+    """
     folder = output_folder(spark, output_dir, "stream_ingest_files")
     files = table_feed(spark, data_dir, "transaction_files", folder, bool(interval))
     return FileIntake(spark, folder).run(files, interval)
@@ -58,7 +67,11 @@ def stream_ingest_files(
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Pass each version of a transaction on once, however often the stream sends it."""
+    """Pass each version of a transaction on once, however often the stream sends it.
+
+    Returns all rows passed on so far. Deliveries are the same version if id, wallet, time, action and payload
+    agree.
+    """
     folder = output_folder(spark, output_dir, "stream_drop_redeliveries")
     log = table_feed(spark, data_dir, "wallet_transactions", folder, bool(interval))
     return RedeliveryFilter(spark, folder).run(log, interval)
@@ -67,7 +80,10 @@ def stream_drop_redeliveries(
 def stream_hourly_action_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts and values per action current, setting aside rows that come over a day late."""
+    """Keep hourly counts and values per action current, setting aside rows that come over a day late.
+
+    Returns one row per UTC hour and action. Late rows are only counted there, and are kept in ``late_rows``.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_hourly_action_volume")
     return HourlyVolume(spark, folder, inputs.table("assets")).run(_events(inputs, folder, interval), interval)
 
@@ -79,7 +95,10 @@ def stream_wallet_sessions(
     gap_minutes: int = 30,
     interval: str | None = None,
 ) -> DataFrame:
-    """Group each wallet's transactions into sessions, to tell occasional visits from automated runs."""
+    """Group each wallet's transactions into sessions, to tell occasional visits from automated runs.
+
+    Returns one row per session, open ones included. A pause of exactly ``gap_minutes`` continues a session.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_wallet_sessions")
     return WalletSessions(spark, folder, gap_minutes).run(_events(inputs, folder, interval), interval)
 
@@ -87,7 +106,10 @@ def stream_wallet_sessions(
 def stream_liquidation_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Raise an alert for every liquidation, with the wallet's borrowing and repaying in the week before."""
+    """Raise an alert for every liquidation, with the wallet's borrowing and repaying in the week before.
+
+    Returns the alert table. Redeliveries count once, and a borrow or repay that arrives late updates its alerts.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_liquidation_alerts")
     return LiquidationAlerts(spark, folder).run(_events(inputs, folder, interval), interval)
 
