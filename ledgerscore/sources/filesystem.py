@@ -54,6 +54,10 @@ class Storage:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder. Callers may pass only one that they created themselves, in this run."""
+        self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -2,8 +2,8 @@
 
 Each write goes to a new subfolder and counts once a small record of it appears in ``_commits``. So a
 failed write leaves the last complete table readable, a labelled batch is applied only once, and
-nothing is ever overwritten or deleted. A table has one writer at a time. Subfolders older than the
-newest ``full`` one are no longer read and can be left to the storage's retention rules.
+nothing is ever overwritten. A table has one writer at a time. Subfolders older than the newest ``full``
+one are no longer read; those of earlier runs are left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -144,6 +144,9 @@ class KeyedTable(Table):
     ``merge`` reduces a key's stored and new rows to one; without it the newest row wins. A small table is
     merged and rewritten on every upsert. A large one stores each batch as a delta that is merged on reading,
     and is rewritten only once deltas pile up, so that most upserts cost only as much as their batch.
+
+    So that a long stream does not fill the disk, a handle removes the subfolders that it wrote itself once
+    ``kept_rewrites`` newer rewrites exist. Readers that started before a rewrite have until then to finish.
     """
 
     def __init__(
@@ -154,12 +157,15 @@ class KeyedTable(Table):
         merge: Callable[[DataFrame], DataFrame] | None = None,
         rewrite_below_bytes: int = 4 << 20,
         max_deltas: int = 16,
+        kept_rewrites: int = 10,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.merge = merge
         self.rewrite_below_bytes = rewrite_below_bytes
         self.max_deltas = max_deltas
+        self.kept_rewrites = kept_rewrites
+        self._oldest_own = len(self.versions)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Insert or update rows, which must be unique by key."""
@@ -168,6 +174,7 @@ class KeyedTable(Table):
             self.replace(_without_removed(rows), batch)
         elif self._is_due_for_rewrite(versions):
             self.replace(self._merged([*map(self._scan, versions), rows]), batch)
+            self._remove_own_outdated_versions()
         else:
             self.append(rows, batch)
 
@@ -186,6 +193,14 @@ class KeyedTable(Table):
         base, *deltas = (self.storage.size(version.path) for version in versions)
         return base < self.rewrite_below_bytes or len(deltas) >= self.max_deltas or sum(deltas) > 2 * base
 
+    def _remove_own_outdated_versions(self) -> None:
+        own = range(self._oldest_own, len(self.versions))
+        rewrites = [index for index in own if self.versions[index].kind == FULL]
+        if len(rewrites) >= self.kept_rewrites > 0:
+            for version in self.versions[self._oldest_own : rewrites[-self.kept_rewrites]]:
+                self.storage.remove_folder(version.path)
+            self._oldest_own = rewrites[-self.kept_rewrites]
+
     def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
         if self.merge:
             return self.merge(reduce(DataFrame.unionByName, layers))

@@ -83,6 +83,17 @@ def test_upserts_give_the_same_table_whether_rewritten_or_layered(spark, tmp_pat
     assert [version.kind for version in table.versions] == kinds
 
 
+def test_a_handle_removes_only_outdated_versions_that_it_wrote_itself(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["name"]).upsert(pairs(spark, earlier=0), "0")
+    table = KeyedTable(spark, tmp_path, ["name"], kept_rewrites=2)
+
+    for batch in (1, 2, 3, 4, 1):
+        table.upsert(pairs(spark, later=batch), str(batch))
+
+    assert [(tmp_path / version.name).exists() for version in table.versions] == [True, False, False, True, True]
+    assert dict(KeyedTable(spark, tmp_path, ["name"]).read().collect()) == {"earlier": 0, "later": 4}
+
+
 @pytest.mark.parametrize("order", list(permutations(range(3)))[1::2])
 def test_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
     deliveries = [
