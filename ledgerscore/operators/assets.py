@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerscore.functions.flows import DEBT, SUPPLY, amount_if, signed_amount
+from ledgerscore.functions.flows import DEBT, SUPPLY, amount_if, is_action, signed_amount
 from ledgerscore.functions.literals import named
-from ledgerscore.functions.numbers import is_finite, is_positive
+from ledgerscore.functions.numbers import divide, finite_or_zero, is_finite, is_positive
 from ledgerscore.functions.times import utc_date
 from ledgerscore.functions.windows import over
 from ledgerscore.operators.joins import broadcast_if_small, salted_join
 from ledgerscore.operators.timeline import state_as_of
+from ledgerscore.sources.workspace import materialize
 from ledgerscore.vocabulary import WALLET
 
 # The value column of each action in ``market_value_features``.
@@ -65,6 +66,12 @@ def usable_quotes(prices: DataFrame) -> DataFrame:
     )
 
 
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """Each quoted token's ``latest_price``, stored so that its size is known before a join is planned."""
+    latest = usable_quotes(prices).groupBy("token").agg(*named(latest_price="max(quote).price"))
+    return broadcast_if_small(materialize(latest))
+
+
 def value_at_market(events: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the latest quote at or before each event (``quoted_at``, ``price``) and its ``market_value``.
 
@@ -85,7 +92,6 @@ def value_at_market(events: DataFrame, assets: DataFrame, prices: DataFrame) ->
 
 def market_value_features(events: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
     """Each wallet's actions at the prices of their time, and its net borrowing at the latest prices."""
-    latest = usable_quotes(prices).groupBy("token").agg(*named(latest_price="max(quote).price"))
     values = {column: f"sum({amount_if(action, 'market_value')})" for action, column in _VALUE_COLUMNS.items()}
     per_token = (
         value_at_market(events.where(f"{WALLET} IS NOT NULL"), assets, prices)
@@ -100,12 +106,39 @@ def market_value_features(events: DataFrame, assets: DataFrame, prices: DataFram
     )
     sums = {column: f"sum({column})" for column in (*values, "unpriced_rows")}
     return (
-        per_token.join(latest, "token", "left")
+        per_token.join(latest_prices(prices), "token", "left")
         .groupBy(WALLET)
         .agg(*named(**sums, net_debt_now="coalesce(sum(tokens_owed * latest_price), 0D)"))
     )
 
 
+def loan_to_value(events: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each wallet's open supply and debt at the latest prices, and the second over the first.
+
+    A position in a token is never below 0. Tokens without decimals or a price are left out, and counted.
+    """
+    amount = finite_or_zero("amount")
+    positions = (
+        events.where(f"{WALLET} IS NOT NULL AND {is_action([*SUPPLY, *DEBT])}")
+        .groupBy(WALLET, "token")
+        .agg(*named(supply=f"sum({signed_amount(SUPPLY, amount)})", debt=f"sum({signed_amount(DEBT, amount)})"))
+    )
+    unit_price = "(latest_price / units_per_token)"
+    return (
+        with_asset_details(positions, assets)
+        .join(latest_prices(prices), "token", "left")
+        .groupBy(WALLET)
+        .agg(
+            *named(
+                supply_value=f"coalesce(sum(greatest(supply, 0D) * {unit_price}), 0D)",
+                debt_value=f"coalesce(sum(greatest(debt, 0D) * {unit_price}), 0D)",
+                unpriced_tokens=f"count_if({unit_price} IS NULL)",
+            )
+        )
+        .selectExpr("*", f"{divide('debt_value', 'supply_value')} AS loan_to_value")
+    )
+
+
 def daily_protocol_value(events: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
     """Net supply and net debt per token at each day's closing price, from the token's first quote on.
 

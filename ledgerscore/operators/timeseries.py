@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from ledgerscore.functions.flows import DEBT, NET_VALUE, SUPPLY, amount_if, is_action, signed_amount
 from ledgerscore.functions.literals import named
-from ledgerscore.functions.numbers import divide, finite_or_zero
+from ledgerscore.functions.numbers import divide, finite_or_zero, is_positive
 from ledgerscore.functions.times import HOUR_MS, MINUTE_MS, period_number
-from ledgerscore.functions.windows import ROWS_SO_FAR, over
+from ledgerscore.functions.windows import EARLIER_ROWS, ROWS_SO_FAR, over
 from ledgerscore.operators.cleaning import timed_wallet_events
 from ledgerscore.operators.features import latest_event_ms
 from ledgerscore.vocabulary import WALLET
@@ -92,6 +92,38 @@ def running_balances(events: DataFrame) -> DataFrame:
     )
 
 
+def repayment_delays(events: DataFrame) -> DataFrame:
+    """Per wallet and borrowed token: how much was repaid, and after how many days on average, by amount.
+
+    Each day's repays settle the oldest open borrows first, that day's included, and any excess is ignored.
+    No loan is paired with a repayment: the mean delay is the mean day of what was repaid, less the mean day
+    of as much of the earliest borrowing. Amounts that are not finite and positive count as 0.
+    """
+    keys, amount = [WALLET, "token"], f"IF({is_positive('amount')}, amount, 0D)"
+    earlier, whole = over(keys, "day", EARLIER_ROWS), over(keys)
+    # Debt cannot fall below 0, so it is the running net borrowing above the lowest point that this has reached.
+    open_before = f"net_before - min(net_before) {over(keys, 'day', ROWS_SO_FAR)}"
+    settled = f"least(lent, greatest(sum(paid) {whole} - coalesce(sum(lent) {earlier}, 0D), 0D))"
+    return (
+        timed_wallet_events(events)
+        .where(is_action(DEBT))
+        .groupBy(*keys, *named(day="unix_date(event_date)"))
+        .agg(*named(lent=f"sum({amount_if('borrow', amount)})", offered=f"sum({amount_if('repay', amount)})"))
+        .selectExpr("*", f"coalesce(sum(lent - offered) {earlier}, 0D) AS net_before")
+        .selectExpr("*", f"least(offered, lent + ({open_before})) AS paid", f"day - min(day) {whole} AS age")
+        .selectExpr("*", f"{settled} AS settled")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                borrowed="sum(lent)",
+                repaid="sum(paid)",
+                mean_days_to_repay=divide("greatest(sum((paid - settled) * age), 0D)", "sum(paid)"),
+            )
+        )
+        .where("borrowed > 0")
+    )
+
+
 def decayed_activity(events: DataFrame, half_life_hours: float = 720) -> DataFrame:
     """Counts and amounts per wallet in which an event's weight halves with every half-life of age."""
     half_lives = f"(latest_ms - unix_millis(event_time)) / {float(half_life_hours * HOUR_MS)}D"

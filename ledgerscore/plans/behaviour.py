@@ -46,6 +46,14 @@ def running_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.running_balances(Inputs(spark, data_dir).events)
 
 
+def repayment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its borrowing each wallet has repaid in each token, and how many days that took on average.
+
+    Amounts are in raw units, and the oldest loan is repaid first. The delay is null if nothing was repaid.
+    """
+    return timeseries.repayment_delays(Inputs(spark, data_dir).events)
+
+
 def decayed_wallet_activity(spark: SparkSession, data_dir: str, half_life_hours: float = 720.0) -> DataFrame:
     """Activity and value per wallet in which recent transactions weigh more than old ones.
 

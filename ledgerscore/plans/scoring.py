@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -144,11 +144,14 @@ def monthly_score_history(
     With ``only_month``, just that month is replaced and the others stay as they are.
     """
     table = PartitionedTable(spark, output_folder(spark, output_dir, "monthly_score_history"), "snapshot_month")
-    snapshots = _monthly_scores(Inputs(spark, data_dir, model))
+    inputs = Inputs(spark, data_dir, model)
     if only_month is None:
-        table.replace(snapshots)
+        table.replace(_monthly_scores(inputs))
     else:
-        table.replace_partitions(snapshots, [date(only_month.year, only_month.month, 1)])
+        start = datetime(only_month.year, only_month.month, 1)
+        until_its_end, _ = inputs.events_around((start + timedelta(days=31)).replace(day=1))
+        snapshots = history.monthly_scores(inputs.in_model_unit(until_its_end), inputs.model)
+        table.replace_partitions(snapshots, [start.date()])
     return table.read()
 
 

@@ -37,6 +37,14 @@ def market_value_wallet_features(spark: SparkSession, data_dir: str) -> DataFram
     return assets.market_value_features(*_market_inputs(spark, data_dir))
 
 
+def wallet_loan_to_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's open debt over its open supply at the latest prices, to find positions near liquidation.
+
+    Returns one row per wallet with a deposit, redeem, borrow or repay. Without supply the ratio is null.
+    """
+    return assets.loan_to_value(*_market_inputs(spark, data_dir))
+
+
 def daily_protocol_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protocol's net supply and net debt per token and day, at that day's closing price.
 
