@@ -9,8 +9,8 @@ from ledgerscore.functions.literals import named
 from ledgerscore.functions.numbers import divide, finite_or_zero, is_finite, is_positive
 from ledgerscore.functions.times import utc_date
 from ledgerscore.functions.windows import over
-from ledgerscore.operators.joins import broadcast_if_small, salted_join
-from ledgerscore.operators.timeline import state_as_of
+from ledgerscore.operators.joins import broadcast_if_small
+from ledgerscore.operators.timeline import with_latest_change
 from ledgerscore.sources.workspace import materialize
 from ledgerscore.vocabulary import WALLET
 
@@ -75,13 +75,10 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 def value_at_market(events: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the latest quote at or before each event (``quoted_at``, ``price``) and its ``market_value``.
 
-    A few tokens hold nearly all events and quotes, and neither side fits a broadcast. So the quote is
-    found once per distinct token and instant, and joined back on that pair.
+    A few tokens hold nearly all events and quotes, and neither side fits a broadcast, so this is no join.
     """
     quotes = usable_quotes(prices).groupBy("token", *named(event_time="quoted_at")).agg(*named(quote="max(quote)"))
-    probes = events.selectExpr(f"{_NEVER_NULL_TOKEN} AS token", "event_time")
-    in_force = state_as_of(quotes, probes, ["token"], "event_time", lambda window: {"quote": f"max(quote) {window}"})
-    priced = salted_join(events, in_force, ["token", "event_time"], skewed_by=["event_time"])
+    priced = with_latest_change(events, materialize(quotes), "token", "event_time", "quote")
     return with_asset_details(priced, assets).selectExpr(
         *events.columns,
         "quote.quoted_at",

@@ -26,16 +26,13 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", skewed_by: Sequence[str] = ()
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A left or inner join that spreads the rows of each hot key over all tasks.
 
     One scan with a frequent-items sketch finds the hot keys. Each map task then sends their rows to a lane
-    of its own, and ``lookup`` repeats its rows for those keys in every lane. If some keys are costly to
-    compute, ``skewed_by`` names the others; a hot key is always hot in each of its parts.
+    of its own, and ``lookup`` repeats its rows for those keys in every lane.
     """
-    fingerprint = f"xxhash64({', '.join(skewed_by or keys)})"
+    fingerprint = f"xxhash64({', '.join(keys)})"
     sketch = f"approx_top_k({fingerprint}, {_HOT_KEY_RARITY}, {10 * _HOT_KEY_RARITY})"
     total, leaders = rows.selectExpr("count(*)", sketch).first()
     hot = [f"{value}L" for value, count in leaders if count * _HOT_KEY_RARITY >= total]

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from ledgerscore.functions.literals import aliased, named
+from ledgerscore.functions.literals import aliased, array, named
 from ledgerscore.functions.times import HOUR_MS, period_number
-from ledgerscore.functions.windows import EARLIER_ROWS, over
+from ledgerscore.functions.windows import EARLIER_ROWS, ROWS_SO_FAR, over
 
 # Given an OVER clause, or "" for a plain aggregate, the expression that merges each state column.
 Merge = Callable[[str], Mapping[str, str]]
 
+_SLICES_PER_PARTITION, _SAMPLE_PER_SLICE = 4, 30
+
 
 def state_as_of(changes: DataFrame, probes: DataFrame, keys: Sequence[str], time: str, merge: Merge) -> DataFrame:
     """For each distinct non-null key and time of ``probes``, the merge of that key's changes up to then.
@@ -41,3 +45,55 @@ def state_as_of(changes: DataFrame, probes: DataFrame, keys: Sequence[str], time
         .where("_is_probe")
         .drop("_is_probe")
     )
+
+
+def with_latest_change(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Add to every row the ``value`` of its key's latest change at or before its time, or null.
+
+    ``changes`` has one row per key and time. Where ``state_as_of`` suits a few probes, this takes a whole
+    log through a single shuffle. Time is cut into slices with about equally many rows, and each slice gets
+    a copy of the change that is in force when it starts. A slice that is still crowded, because many rows
+    share one instant, is split into lanes that each see all its changes.
+    """
+    borders, lanes = _plan_slices(rows.select(time).unionByName(changes.select(time)), time)
+    slicer = Bucketizer(splits=[-np.inf, *borders, np.inf], inputCol="_millis", outputCol="_slice")
+    lane_count = f"{array(map(str, lanes))}[_slice]"
+
+    def sliced(frame: DataFrame) -> DataFrame:
+        placed = slicer.transform(frame.selectExpr("*", _millis(time)))
+        return placed.selectExpr(*frame.columns, "int(_slice) AS _slice")
+
+    own = sliced(changes.select(key, time, value))
+    carried = (
+        own.groupBy(key, "_slice")
+        .agg(*named(**{time: f"max({time})", value: f"max_by({value}, {time})"}))
+        .selectExpr("*", f"lead(_slice, 1, {len(borders)}) {over([key], '_slice')} AS _until")
+        .where("_slice < _until")
+        .selectExpr(key, time, value, "explode(sequence(_slice + 1, _until)) AS _slice")
+    )
+    in_lanes = own.unionByName(carried).selectExpr("*", f"explode(sequence(0, {lane_count} - 1)) AS _lane")
+    so_far = over(["_slice", key, "_lane"], f"{time}, _is_row NULLS FIRST", ROWS_SO_FAR)
+    return (
+        sliced(rows)
+        .selectExpr("*", f"spark_partition_id() % {lane_count} AS _lane", "true AS _is_row")
+        .unionByName(in_lanes, allowMissingColumns=True)
+        .selectExpr(*rows.columns, "_is_row", f"last({value}, true) {so_far} AS {value}")
+        .where("_is_row")
+        .drop("_is_row")
+    )
+
+
+def _plan_slices(times: DataFrame, time: str) -> tuple[list[float], list[int]]:
+    """From a sample of bounded size: the epoch milliseconds between slices, and each slice's number of lanes."""
+    slices = _SLICES_PER_PARTITION * int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    millis = times.selectExpr(_millis(time))
+    fraction = min(1.0, slices * _SAMPLE_PER_SLICE / max(millis.count(), 1))
+    sample = np.sort(millis.sample(fraction, seed=0).toArrow()["_millis"].to_numpy())
+    borders = np.union1d(sample[::_SAMPLE_PER_SLICE], [0.0])
+    sizes = np.bincount(np.searchsorted(borders, sample, side="right"), minlength=len(borders) + 1)
+    return borders.tolist(), np.maximum(sizes // _SAMPLE_PER_SLICE, 1).tolist()
+
+
+def _millis(time: str) -> str:
+    """A time as the number that slices are cut on. A missing one comes before all others."""
+    return f"coalesce(double(unix_millis({time})), -1e18D) AS _millis"
