@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.operators.joins import is_small, salted_join
@@ -30,3 +30,24 @@ def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
+
+
+def prefix_scan(
+    rows: DataFrame, key: str, lane: str, order: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``<column>_before``, the sum or the maximum over all earlier rows of the same key; 0 or null for the first.
+
+    Rows are ordered by ``lane`` and then by ``order``. The scan runs within each lane and across the lanes' totals,
+    so no window holds all rows of a key.
+    """
+    scans = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    across = Window.partitionBy(key).orderBy(lane).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(key, lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(key, lane).agg(*(scan(name).alias(name) for name, scan in scans.items()))
+    carries = totals.select(key, lane, *(scan(name).over(across).alias(f"{name}_before") for name, scan in scans.items()))
+    return join_lookup(rows, carries, [key, lane]).withColumns(
+        {
+            **{f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(within)) for name in sums},
+            **{f"{name}_before": F.greatest(f"{name}_before", F.max(name).over(within)) for name in maxima},
+        }
+    )

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.llm.decontamination import flag_contamination
+from ledgerscore.llm.edit_fingerprints import edit_copy_groups
+from ledgerscore.llm.licenses import scan_licenses
 from ledgerscore.llm.line_templates import drop_recurring_lines
+from ledgerscore.llm.main_text import extract_main_text
 from ledgerscore.llm.mixing import mix_sources
 from ledgerscore.llm.near_duplicates import near_duplicate_components
 from ledgerscore.llm.quality import score_quality
@@ -46,6 +49,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's part in the standard mix."""
     return standard_mix(read_table(spark, data_dir, "documents"))
@@ -56,6 +64,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(read_table(spark, data_dir, "documents"), similarity=0.85)
 
 
+def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's edit fingerprint, and its group of copies within one edit per hundred characters."""
+    return edit_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document states, and where."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a copy of a benchmark item, and the closest one."""
     return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

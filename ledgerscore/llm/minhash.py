@@ -34,9 +34,9 @@ def least_agreement(similarity: float, hashes: int, miss: float) -> int:
 
 
 def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
-    """A 64-bit key for each band of each signature. The keys of different bands are unrelated."""
+    """A 64-bit key for each run of ``rows`` values of each signature. The keys of different bands are unrelated."""
     bands = signatures.shape[1] // rows
     keys = mix(np.arange(1, bands + 1, dtype=np.uint64))
     for row in range(rows):
-        keys = mix(keys + signatures[:, row * bands : (row + 1) * bands])
+        keys = mix(keys + signatures[:, row : bands * rows : rows])
     return keys

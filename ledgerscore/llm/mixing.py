@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.errors import InputError
 from ledgerscore.llm.apportionment import capped_shares, sainte_lague
-from ledgerscore.llm.frames import join_lookup
+from ledgerscore.llm.frames import prefix_scan
 from ledgerscore.llm.words import slices, spaced_words
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.workspace import materialize
@@ -128,12 +128,8 @@ def _layout(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     named = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
     drawn = named.select("doc_id", "source_no", "size", "lanes", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     laned = drawn.withColumn("lane", F.pmod("draw", "lanes"))
-    across = Window.partitionBy("source_no").orderBy("lane")
-    lanes = laned.groupBy("source_no", "lane").agg(F.sum("size").alias("tokens"))
-    lanes = lanes.select("source_no", "lane", (F.sum("tokens").over(across) - F.col("tokens")).alias("lane_offset"))
-    within = Window.partitionBy("source_no", "lane").orderBy("draw", "doc_id")
-    offset = F.col("lane_offset") + F.sum("size").over(within) - F.col("size")
-    return join_lookup(laned, lanes, ["source_no", "lane"]).select("doc_id", "source_no", "size", offset.alias("offset"))
+    scanned = prefix_scan(laned, "source_no", "lane", ["draw", "doc_id"], sums=["size"])
+    return scanned.selectExpr("doc_id", "source_no", "size", "size_before AS offset")
 
 
 def _quotas(spark: SparkSession, votes: np.ndarray, caps: np.ndarray, shard_blocks: int) -> DataFrame:
