@@ -192,6 +192,8 @@ def _records(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
         lines = [line]
         while lines[-1].strip(b"\r\n"):
             lines.append(stream.readline(_LINE_BYTES))
+        if not lines[-1]:
+            raise InputError("the archive ends within the head of a record")
         head = b"".join(lines)
         headers = _parse_head(head)
         length = headers.get("content-length", "")
