@@ -26,9 +26,19 @@ def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> str:
     return total([f"{offset} * {offset}" for offset in offsets])
 
 
-def position_of_min(vector: str) -> str:
+def far_squared_distance(centres: Sequence[Sequence[float]]) -> float:
+    """The squared distance beyond which rounding starts to hide which of the centres is nearest."""
+    return 1e8 * max(sum(value * value for value in centre) for centre in centres)
+
+
+def remoteness(columns: Sequence[str], centre: Sequence[float]) -> str:
+    """The squared distance to a centre less the point's own squared length, which is the same for all centres."""
+    return f"{double(sum(value * value for value in centre))} - 2D * {dot(columns, centre)}"
+
+
+def position_of_min(vector: str, length: int) -> str:
     """The position, from 0, of an array's smallest entry. The first one wins a tie."""
-    return f"int(array_position({vector}, array_min({vector})) - 1)"
+    return f"array_min(arrays_zip({vector}, sequence(0, {length - 1})))['1']"
 
 
 def names_by_magnitude(columns: Sequence[str], names: Sequence[str]) -> str:

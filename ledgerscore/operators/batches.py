@@ -13,9 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerscore.functions.literals import named
-
-# Up to this many tasks report their sums directly. More are added up by a shuffle first.
-DIRECT_SUM_TASKS = 64
+from ledgerscore.operators.joins import is_small
 
 
 def point_matrix(rows: pa.RecordBatch | pa.Table, width: int, members: str | None = None) -> np.ndarray:
@@ -50,7 +48,10 @@ def sum_by_label(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarr
 def sum_over_batches(
     frame: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]], shapes: Sequence[tuple[int, ...]]
 ) -> list[np.ndarray]:
-    """Add up, over all batches of a frame, the arrays of the given ``shapes`` that ``measure`` makes of each."""
+    """Add up, over all batches of a frame, the arrays of the given ``shapes`` that ``measure`` makes of each.
+
+    The few tasks of a small frame report their sums directly. Those of any other are added up by a shuffle first.
+    """
     ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes])
 
     def task_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def sum_over_batches(
         yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
 
     partial = frame.mapInArrow(task_sums, "slot BIGINT, value DOUBLE")
-    if frame.rdd.getNumPartitions() > DIRECT_SUM_TASKS:
+    if not is_small(frame):
         partial = partial.groupBy("slot").agg(*named(value="sum(value)"))
     rows = partial.toArrow()
     total = np.bincount(rows["slot"].to_numpy(), rows["value"].to_numpy(), ends[-1]).astype(float)

@@ -79,7 +79,7 @@ def explain_scores(features: DataFrame, model: ScoringModel, top_features: int =
     """Each wallet's score with its distance, the cluster that came second, and its most unusual features."""
     model.require_clusters()
     by_distance = array(
-        f"named_struct('squared', squared_distances[{cluster}], 'id', {cluster})"
+        f"named_struct('remoteness', remoteness[{cluster}], 'id', {cluster})"
         for cluster in range(len(model.centroids))
     )
     most_unusual = vectors.names_by_magnitude(scaled_columns(model), model.feature_names)
@@ -92,7 +92,7 @@ def explain_scores(features: DataFrame, model: ScoringModel, top_features: int =
             "credit_score",
             "sqrt(array_min(squared_distances)) AS distance",
             "runner_up.id AS runner_up_cluster",
-            "sqrt(runner_up.squared) AS runner_up_distance",
+            "sqrt(get(squared_distances, runner_up.id)) AS runner_up_distance",
             f"{score_of_cluster(model, 'runner_up.id')} AS runner_up_score",
             f"slice({most_unusual}, 1, {top_features}) AS top_features",
         )

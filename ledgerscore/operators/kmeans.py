@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerscore.errors import ModelError
+from ledgerscore.functions.vectors import far_squared_distance
 from ledgerscore.operators.batches import point_matrix, squared_distances, sum_by_label, sum_over_batches
 from ledgerscore.operators.seeding import Digest, digest_points
 
@@ -34,7 +36,10 @@ class Clustering:
 
     def labels_of(self, points: np.ndarray) -> np.ndarray:
         """Each point's nearest centroid. The lowest id wins a tie."""
-        return squared_distances(points, self.centroids).argmin(axis=1)
+        remoteness = squared_distances(points, self.centroids)
+        far = remoteness[:, 0] > far_squared_distance(self.centroids)
+        remoteness[far] = np.square(self.centroids).sum(axis=1) - 2 * (points[far, None] * self.centroids).sum(axis=2)
+        return remoteness.argmin(axis=1)
 
 
 @dataclass(frozen=True)
@@ -104,13 +109,14 @@ def refine_clusterings(
 
 
 def fit_clusterings(
-    points: DataFrame, width: int, counts: Sequence[int], seed: int = 0, tolerance: float = 1e-3, max_passes: int = 100
+    points: DataFrame, width: int, counts: Sequence[int], seed: int = 0, tolerance: float = 1e-3, max_passes: int = 500
 ) -> list[Tally]:
     """Fit k-means afresh for each cluster count, to points with ``width`` coordinates.
 
     A count above the number of distinct points is lowered to it, and each count is fitted once; without
     points there is no result. A fit ends once no cluster is empty and one more step would save at most
-    ``tolerance`` of its cost. Each tally describes exactly the centroids of its ``clustering``.
+    ``tolerance`` of its cost. Each tally describes exactly the centroids of its ``clustering``. A fit that has
+    not ended after ``max_passes`` raises ``ModelError``.
     """
     digest = digest_points(points, width, max(256, 16 * max(counts)), seed)
     if not len(digest.points):
@@ -128,8 +134,8 @@ def fit_clusterings(
             if not _has_settled(tally, tolerance)
         }
         if not running:
-            break
-    return list(results.values())
+            return list(results.values())
+    raise ModelError(f"k-means with {sorted(running)} clusters has not settled after {max_passes} passes")
 
 
 def _has_settled(tally: Tally, tolerance: float) -> bool:

@@ -1,6 +1,6 @@
 """Fits that need only means and covariances: scaler, correlations, principal components, ridge regression.
 
-Spark reduces the wallets to one row per feature; only that small matrix is then decomposed locally.
+Spark reduces the wallets to sums per feature or pair of features; only that small matrix is decomposed locally.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerscore.errors import InputError
-from ledgerscore.functions.literals import array, named, quoted
+from ledgerscore.functions.literals import array, double, quoted
 from ledgerscore.functions.numbers import finite_or_zero
 from ledgerscore.model import ScoringModel
-from ledgerscore.operators.scoring import scaled_columns, standardize
+from ledgerscore.operators.batches import point_matrix, sum_over_batches
 
 
 @dataclass(frozen=True)
@@ -42,27 +42,32 @@ class Components:
 
 
 def fit_scaler(features: DataFrame, columns: Sequence[str]) -> Scaler | None:
-    """Learn the scaler of the given columns in one pass; None without wallets."""
-    values = array(finite_or_zero(f"double({quoted(name)})") for name in columns)
-    is_constant = "min(value) = max(value)"
-    rows = sorted(
-        features.selectExpr(f"posexplode({values}) AS (position, value)")
-        .groupBy("position")
-        .agg(
-            *named(
-                mean=f"IF({is_constant}, min(value), avg(value))",
-                scale=f"IF({is_constant} OR stddev_pop(value) = 0, 1D, stddev_pop(value))",
-                wallets="count(*)",
-            )
-        )
-        .collect()
-    )
-    if not rows:
+    """Learn the scaler of the given columns; None without wallets.
+
+    That takes one pass. If squares overflow, a second measures each feature in units of its largest magnitude.
+    """
+    points, units = _points(features, columns), np.ones(len(columns))
+    wallets, lowest, highest, means, deviations = _statistics(points, units)
+    if not wallets:
         return None
-    overflowing = [name for name, row in zip(columns, rows) if not np.isfinite([row.mean, row.scale]).all()]
-    if overflowing:
-        raise InputError(f"values are too large to have a variance in {', '.join(overflowing)}")
-    return Scaler(list(columns), [row.mean for row in rows], [row.scale for row in rows], rows[0].wallets)
+    if not np.isfinite([means, deviations]).all():
+        units = np.maximum(np.maximum(-lowest, highest), 1)
+        *_, means, deviations = _statistics(points, units)
+    is_constant = lowest == highest
+    scales = np.where(is_constant | (deviations == 0), 1, deviations * units)
+    return Scaler(list(columns), np.where(is_constant, lowest, means * units).tolist(), scales.tolist(), wallets)
+
+
+def _points(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return features.selectExpr(f"{array(finite_or_zero(f'double({quoted(name)})') for name in columns)} AS point")
+
+
+def _statistics(points: DataFrame, units: np.ndarray) -> tuple:
+    """The number of points, then the minimum, maximum, mean and deviation of each coordinate in the given unit."""
+    values = [f"point[{position}] / {double(unit)}" for position, unit in enumerate(units)]
+    measures = (array(f"{measure}({value})" for value in values) for measure in ("min", "max", "avg", "stddev_pop"))
+    count, *found = points.selectExpr("count(*)", *measures).collect()[0]
+    return count, *np.array(found, float)
 
 
 def scaled_moments(features: DataFrame, scaler: Scaler) -> tuple[np.ndarray, np.ndarray]:
@@ -71,17 +76,15 @@ def scaled_moments(features: DataFrame, scaler: Scaler) -> tuple[np.ndarray, np.
     On the wallets that the scaler was fitted to, this is the correlation matrix, with zeros for constant
     features. Scaling first keeps amounts of 1e24 from swamping the sums.
     """
-    model = scaler.as_model()
-    scaled = scaled_columns(model)
-    rows = sorted(
-        standardize(features, model)
-        .selectExpr(*scaled, f"posexplode({array(scaled)}) AS (position, value)")
-        .groupBy("position")
-        .agg(*named(mean="avg(value)", products=array(f"sum(value * {other}) / count(*)" for other in scaled)))
-        .collect()
-    )
-    means = np.array([row.mean for row in rows])
-    return means, np.array([row.products for row in rows]) - np.outer(means, means)
+    width = len(scaler.feature_names)
+
+    def products(batch: pa.RecordBatch) -> list[np.ndarray]:
+        scaled = np.column_stack([np.ones(len(batch)), (point_matrix(batch, width) - scaler.means) / scaler.scales])
+        return [scaled.T @ scaled]
+
+    [sums] = sum_over_batches(_points(features, scaler.feature_names), products, [(width + 1, width + 1)])
+    means = sums[0, 1:] / sums[0, 0]
+    return means, sums[1:, 1:] / sums[0, 0] - np.outer(means, means)
 
 
 def fit_components(features: DataFrame, scaler: Scaler, variance_share: float = 0.95) -> Components:

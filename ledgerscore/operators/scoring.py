@@ -73,10 +73,18 @@ def project(features: DataFrame, model: ScoringModel, keys: Sequence[str] = (WAL
 
 
 def assign_clusters(points: DataFrame, coordinates: Sequence[str], centroids: Sequence[Vector]) -> DataFrame:
-    """Add ``squared_distances`` to all centroids and the ``cluster_id`` of the first nearest one."""
+    """Add ``squared_distances`` to all centroids, their ``remoteness``, and the first nearest as ``cluster_id``.
+
+    Remoteness orders the centroids as exact distances would, also for a point so far out that all its squared
+    distances round to one number.
+    """
     distances = array(vectors.squared_distance(coordinates, centroid) for centroid in centroids)
-    return points.selectExpr("*", f"CAST({distances} AS ARRAY<DOUBLE>) AS squared_distances").selectExpr(
-        "*", f"{vectors.position_of_min('squared_distances')} AS cluster_id"
+    from_afar = array(vectors.remoteness(coordinates, centroid) for centroid in centroids)
+    is_far = f"{vectors.squared_distance(coordinates, centroids[0])} > {double(vectors.far_squared_distance(centroids))}"
+    return (
+        points.selectExpr("*", f"CAST({distances} AS ARRAY<DOUBLE>) AS squared_distances")
+        .selectExpr("*", f"IF({is_far}, {from_afar}, squared_distances) AS remoteness")
+        .selectExpr("*", f"{vectors.position_of_min('remoteness', len(centroids))} AS cluster_id")
     )
 
 

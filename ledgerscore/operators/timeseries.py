@@ -109,6 +109,8 @@ def repayment_delays(events: DataFrame) -> DataFrame:
         .where(is_action(DEBT))
         .groupBy(*keys, *named(day="unix_date(event_date)"))
         .agg(*named(lent=f"sum({amount_if('borrow', amount)})", offered=f"sum({amount_if('repay', amount)})"))
+        # A huge excess would swallow all later loans in the running sum.
+        .selectExpr("* EXCEPT (offered)", f"least(offered, sum(lent) {over(keys, 'day', ROWS_SO_FAR)}) AS offered")
         .selectExpr("*", f"coalesce(sum(lent - offered) {earlier}, 0D) AS net_before")
         .selectExpr("*", f"least(offered, lent + ({open_before})) AS paid", f"day - min(day) {whole} AS age")
         .selectExpr("*", f"{settled} AS settled")

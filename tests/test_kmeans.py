@@ -1,9 +1,11 @@
 """K-means on points that the tests place themselves."""
 
 import numpy as np
+import pytest
 from pytest import approx
 
-from ledgerscore.operators import batches
+from ledgerscore.errors import ModelError
+from ledgerscore.operators import joins
 from ledgerscore.operators.kmeans import Clustering, fit_clusterings, refine_clusterings, tally_clusters
 from ledgerscore.operators.seeding import digest_points
 from ledgerscore.operators.silhouette import squared_silhouettes
@@ -58,9 +60,22 @@ def test_ties_go_to_the_lowest_id_and_a_centroid_without_members_stays(spark):
 
 def test_many_tasks_are_summed_by_a_shuffle_with_the_same_result(spark, monkeypatch):
     points = point_frame(spark, [[0.0], [1.0], [4.0], [5.0]])
-    monkeypatch.setattr(batches, "DIRECT_SUM_TASKS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
 
     tallies = tally_clusters(points, [Clustering(np.array([[0.0], [6.0]]))])
 
     assert tallies[0].costs.tolist() == [1, 5]
     assert squared_silhouettes(points, tallies) == approx([1 - (1 / 20.5 + 1 / 12.5) / 2])
+
+
+def test_a_fit_that_has_not_settled_is_not_returned(spark):
+    points = point_frame(spark, np.random.default_rng(0).normal(size=(3000, 4)))
+
+    with pytest.raises(ModelError, match="not settled after 2 passes"):
+        fit_clusterings(points, 4, [7], tolerance=0, max_passes=2)
+
+
+def test_a_point_far_beyond_all_centroids_goes_to_the_nearest():
+    clustering = Clustering(np.array([[0.0, 0], [1, 0], [0, 1]]))
+
+    assert clustering.labels_of(np.array([[1e60, 0], [0, 1e60], [-1e60, -1e60], [0.9, 0]])).tolist() == [1, 2, 0, 1]

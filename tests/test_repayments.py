@@ -46,3 +46,10 @@ def test_repaying_too_much_does_not_settle_later_loans(spark):
     events = events_frame(spark, [log_row("a", at(days=day), action, amount) for day, action, amount in history])
 
     assert repayment_delays(events).collect() == [("a", "AAA", 45, 20, 3)]
+
+
+def test_a_huge_excess_does_not_swallow_later_loans(spark):
+    history = [(0, "repay", "1e24"), (1, "borrow", "1e6"), (3, "repay", "1e6")]
+    events = events_frame(spark, [log_row("a", at(days=day), action, amount) for day, action, amount in history])
+
+    assert repayment_delays(events).collect() == [("a", "AAA", 1e6, 1e6, 2)]
