@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscore.functions.literals import named
 from ledgerscore.vocabulary import WALLET
 
 BROADCAST_LIMIT_BYTES = 16 << 20
@@ -14,6 +15,9 @@ BROADCAST_LIMIT_BYTES = 16 << 20
 # A key is hot if it has at least one in this many rows, so there can be no more hot keys than this.
 _HOT_KEY_RARITY = 200
 
+# A Bloom filter has at most this many 64-bit cells, 32 MiB, which is ample for 30 million keys.
+_MAX_FILTER_CELLS = 1 << 22
+
 
 def is_small(frame: DataFrame) -> bool:
     """True if the files or local rows behind a frame are known to be small enough to broadcast."""
@@ -45,11 +49,30 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, a large share of which may have one key, with a stored lookup that has few rows per key.
+
+    A small lookup is broadcast and the rows stay where they are. With a larger one the join is salted.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def narrow_to_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
-    """Skip the rows of other wallets during the scan, if the list of wallets can be broadcast.
+    """Skip the rows of other wallets during the scan.
 
-    With a longer list all rows stay, since joining raw rows by wallet would send a busy wallet's rows
-    to one task. Callers reduce the rows per wallet first and join with the list afterwards.
+    Joining raw rows by wallet would send a busy wallet's rows to one task. So a list that is too long to
+    broadcast becomes a Bloom filter of bounded size, which lets a few other wallets through. Callers reduce
+    the rows per wallet and then join with the list.
     """
     wanted = wallets.select(WALLET).distinct()
-    return rows.join(F.broadcast(wanted), WALLET, "left_semi") if is_small(wanted) else rows
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted), WALLET, "left_semi")
+    cells = min(wallets.count() // 2 + 1, _MAX_FILTER_CELLS)
+    cell = f"pmod(xxhash64({WALLET}), {cells})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({WALLET}), {shift}) & 63))" for shift in (40, 46, 52, 58))
+    marks = wallets.selectExpr(f"{cell} AS id", f"{bits} AS bits").unionByName(rows.sparkSession.range(cells), True)
+    table = marks.groupBy("id").agg(*named(bits="bit_or(bits)"))
+    bloom_filter = table.selectExpr("sort_array(collect_list(struct(id, bits))).bits").scalar()
+    return rows.where(F.get(bloom_filter, F.expr(f"int({cell})")).bitwiseAND(F.expr(bits)) == F.expr(bits))

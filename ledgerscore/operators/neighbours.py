@@ -2,21 +2,23 @@
 
 The reduced space is cut into boxes, *cells*, that hold about the same number of wallets, and Spark
 shuffles the wallets by cell. A wallet is first searched for in its own cell, which bounds how far away its
-neighbours can be. It then visits just those other cells that could hold a nearer one. Inside a task, the
-same two steps run over smaller boxes. No candidate is dropped except by that bound, so every neighbour
-returned is within the stated slack of the true one.
+neighbours can be. It then visits the other cells whose wallets' bounding box comes within that bound; if that is
+limited to a fixed number of the nearest, the shuffle grows only as the wallets do. Inside a task, the same two
+steps run over smaller boxes, without a limit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerscore.functions.literals import array, named
 from ledgerscore.operators.batches import point_matrix, squared_distances
 from ledgerscore.operators.ranking import top_per_group
 from ledgerscore.sources.workspace import materialize
@@ -34,8 +36,12 @@ _MIN_CELL_SIZE, _LEAF_SIZE = 1000, 128
 
 @dataclass(frozen=True)
 class Box:
-    """A node of a k-d tree. A leaf holds ``rows``; any other is cut in two along ``axis`` at ``cut``."""
+    """A node of a k-d tree, whose points lie between the two ``corners``.
 
+    A leaf holds ``rows``; any other node is cut in two along ``axis`` at ``cut``.
+    """
+
+    corners: np.ndarray
     rows: np.ndarray | None = None
     axis: int = 0
     cut: float = 0.0
@@ -45,13 +51,27 @@ class Box:
     def around(cls, points: np.ndarray, leaf_size: int, rows: np.ndarray | None = None) -> Box:
         """Halve the points along their widest axis until no leaf has more than ``leaf_size``."""
         rows = np.arange(len(points)) if rows is None else rows
-        if len(rows) <= leaf_size or not (extents := np.ptp(points[rows], axis=0)).any():
-            return cls(rows)
+        corners = np.array([points[rows].min(axis=0, initial=np.inf), points[rows].max(axis=0, initial=-np.inf)])
+        if len(rows) <= leaf_size or not (extents := corners[1] - corners[0]).any():
+            return cls(corners, rows)
         axis = int(extents.argmax())
         values = points[rows, axis]
         cut = min(np.median(values), values[values < values.max()].max())
         sides = (rows[values <= cut], rows[values > cut])
-        return cls(None, axis, cut, tuple(cls.around(points, leaf_size, side) for side in sides))
+        return cls(corners, None, axis, cut, tuple(cls.around(points, leaf_size, side) for side in sides))
+
+    @property
+    def cell(self) -> int:
+        """What a leaf goes by: the number of its first point."""
+        return int(self.rows[:1].sum())
+
+    def with_corners(self, corners: Mapping[int, np.ndarray]) -> Box:
+        """The tree for other points, given the corners of those that lie in each cell."""
+        if not self.halves:
+            return replace(self, corners=corners.get(self.cell, self.corners))
+        halves = tuple(half.with_corners(corners) for half in self.halves)
+        lows, highs = zip(*(half.corners for half in halves))
+        return replace(self, corners=np.array([np.minimum(*lows), np.maximum(*highs)]), halves=halves)
 
     def homes(self, points: np.ndarray, rows: np.ndarray | None = None) -> Iterator[tuple[Box, np.ndarray]]:
         """Each leaf with the rows of the points that lie in it."""
@@ -68,28 +88,36 @@ class Box:
 
         The caller may shorten ``reach`` between leaves.
         """
-        pending = [(self, np.arange(len(points)), np.zeros_like(points), np.zeros(len(points), dtype=bool))]
+        pending = [(self, np.arange(len(points)), np.zeros(len(points), dtype=bool))]
         while pending:
-            box, rows, gaps, is_outside = pending.pop()
-            is_near = np.linalg.norm(gaps, axis=1) < reach[rows]
-            rows, gaps, is_outside = rows[is_near], gaps[is_near], is_outside[is_near]
+            box, rows, is_outside = pending.pop()
+            is_near = box.gaps(points[rows]) < reach[rows]
+            rows, is_outside = rows[is_near], is_outside[is_near]
             if not box.halves and is_outside.any():
                 yield box, rows[is_outside]
             elif box.halves and len(rows):
-                offsets = points[rows, box.axis] - box.cut
-                for half, is_across in zip(box.halves, (offsets > 0, offsets <= 0)):
-                    widened = gaps.copy()
-                    widened[is_across, box.axis] = offsets[is_across]
-                    pending.append((half, rows, widened, is_outside | is_across))
+                is_above = points[rows, box.axis] > box.cut
+                pending += [(half, rows, is_outside | across) for half, across in zip(box.halves, (is_above, ~is_above))]
+
+    def gaps(self, points: np.ndarray) -> np.ndarray:
+        """Each point's distance from the box."""
+        return np.linalg.norm(points - np.clip(points, *self.corners), axis=1)
 
 
 def nearest_wallets(
-    points: DataFrame, width: int, wanted: DataFrame, count: int = 5, slack: float = 0.1, cell_size: int = 50_000
+    points: DataFrame,
+    width: int,
+    wanted: DataFrame,
+    count: int = 5,
+    slack: float = 0.1,
+    cell_size: int = 50_000,
+    max_visits: float = math.inf,
 ) -> DataFrame:
     """The ``count`` nearest other wallets of each wallet in ``wanted``, with distance and score.
 
     ``points`` has the wallet, its ``credit_score`` and its ``point`` of ``width`` coordinates. The neighbour
-    of each rank is at most 1 + ``slack`` times as far away as the true one; a slack of 0 is exact.
+    of each rank is at most 1 + ``slack`` times as far away as the true one, unless that lies beyond the
+    ``max_visits`` cells nearest to the wallet's own.
     """
     tie_break = f"shiftrightunsigned(xxhash64({WALLET}), 11) * {_TIE_BREAK / 2**53}D"
     stored = materialize(
@@ -99,6 +127,8 @@ def nearest_wallets(
     )
     cells = _plan_cells(stored, width + 1, cell_size)
     candidates = _sent_to_cells(stored.select(WALLET, "credit_score", "point"), cells, width + 1).groupBy("cell")
+    corners = array(array(f"{end}(point[{axis}])" for axis in range(width + 1)) for end in ("min", "max"))
+    cells = cells.with_corners({cell: np.array(box) for cell, box in candidates.agg(*named(box=corners)).collect()})
 
     def search(seekers: DataFrame) -> DataFrame:
         schema = f"""{WALLET} STRING, point ARRAY<DOUBLE>, reach DOUBLE,
@@ -112,7 +142,7 @@ def nearest_wallets(
 
     seekers = stored.where("is_wanted").selectExpr(WALLET, "point", "double('inf') AS reach")
     at_home = materialize(search(_sent_to_cells(seekers, cells, width + 1)))
-    abroad = search(_sent_to_cells(at_home.select(WALLET, "point", "reach"), cells, width + 1, visiting=True))
+    abroad = search(_sent_to_cells(at_home.select(WALLET, "point", "reach"), cells, width + 1, max_visits))
     found = at_home.unionByName(abroad).selectExpr(WALLET, "inline(found)")
     others = found.where(f"neighbour_wallet <> {WALLET} AND distance < double('inf')")
     return top_per_group(others, [WALLET], "distance, neighbour_wallet", count, "neighbour_rank").selectExpr(
@@ -130,17 +160,28 @@ def _plan_cells(stored: DataFrame, width: int, cell_size: int) -> Box:
     return Box.around(point_matrix(sample, width), max(1, round(size * fraction)))
 
 
-def _sent_to_cells(rows: DataFrame, cells: Box, width: int, visiting: bool = False) -> DataFrame:
-    """Add each row's own ``cell``; or, if ``visiting``, repeat it for each other cell within its ``reach``."""
+def nearest_cells(cells: Box, points: np.ndarray, reach: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of points and the cells they visit: for each, the ``limit`` nearest others within its reach."""
+    routes = [(rows, np.full(len(rows), leaf.cell), leaf.gaps(points[rows])) for leaf, rows in cells.visits(points, reach)]
+    rows, visited, gaps = map(np.concatenate, zip(*routes)) if routes else np.zeros((3, 0), int)
+    order = np.lexsort((gaps, rows))
+    chosen = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < limit]
+    return rows[chosen], visited[chosen]
+
+
+def _sent_to_cells(rows: DataFrame, cells: Box, width: int, visits: float | None = None) -> DataFrame:
+    """Add each row's own ``cell``; or repeat it for up to ``visits`` other cells within its ``reach``."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = point_matrix(batch, width)
-            routes = list(cells.visits(block, batch["reach"].to_numpy()) if visiting else cells.homes(block))
-            if routes:
-                # A cell goes by the number of the first sample point in it.
-                ids = np.repeat([cell.rows[:1].sum() for cell, _ in routes], [len(sent) for _, sent in routes])
-                yield batch.take(np.concatenate([sent for _, sent in routes])).append_column("cell", pa.array(ids))
+            if visits is None:
+                sent, ids = np.arange(len(block)), np.zeros(len(block), int)
+                for leaf, members in cells.homes(block):
+                    ids[members] = leaf.cell
+            else:
+                sent, ids = nearest_cells(cells, block, batch["reach"].to_numpy(), visits)
+            yield batch.take(sent).append_column("cell", pa.array(ids))
 
     return rows.mapInArrow(send, f"{rows.schema.toDDL()}, cell BIGINT")
 

@@ -74,14 +74,16 @@ def sample_wallets_per_score(
 
 
 def approx_similar_wallets(
-    spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 5
+    spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 5, max_visits: int = 16
 ) -> DataFrame:
-    """For every wallet under review, the wallets that behave most like it, within a tenth in distance.
+    """For every wallet under review, the wallets that behave most like it, nearly always within a tenth in distance.
 
-    Returns one row per wallet and neighbour, with their distance in the model's reduced space.
+    Returns one row per wallet and neighbour, with their distance in the model's reduced space. A wallet is
+    looked for in its own cell of that space and in at most ``max_visits`` others.
     """
     inputs = Inputs(spark, data_dir, model)
     inputs.model.require_clusters()
     scored = apply_model(inputs.model_features, inputs.model)
     points = scored.selectExpr(WALLET, "credit_score", point_array(inputs.model))
-    return nearest_wallets(points, len(inputs.model.pca_components), inputs.table("review_requests"), wallets)
+    wanted = inputs.table("review_requests")
+    return nearest_wallets(points, len(inputs.model.pca_components), wanted, wallets, max_visits=max_visits)

@@ -9,7 +9,7 @@ from pytest import approx
 
 from ledgerscore.operators import sketches
 from ledgerscore.operators.kmeans import Clustering, tally_clusters
-from ledgerscore.operators.neighbours import nearest_wallets
+from ledgerscore.operators.neighbours import Box, nearest_cells, nearest_wallets
 from ledgerscore.operators.silhouette import euclidean_silhouettes
 from ledgerscore.plans import analysis, monitoring, review
 from ledgerscore.sources.tables import local_frame
@@ -162,3 +162,26 @@ def test_neighbours_are_found_across_many_cells_and_among_equal_points(spark, sc
     found = records(nearest_wallets(frame, 5, frame, slack=slack, cell_size=100))
 
     assert_near_neighbours(found, wallets, points, wallets, slack)
+
+
+def test_visits_per_wallet_stay_flat_at_ten_times_the_wallets():
+    visits = []
+    for wallets in (4000, 40_000):
+        points = np.random.default_rng(0).normal(size=(wallets, 11))
+        reach = np.sort(pairwise_distances(points, points[:200]), axis=0)[5]
+        rows, _ = nearest_cells(Box.around(points, 100), points[:200], reach, limit=16)
+        visits.append(len(rows) / 200)
+
+    assert visits[1] <= min(1.1 * visits[0], 16)
+
+
+def test_neighbours_stay_accurate_when_few_of_many_cells_are_visited(spark):
+    points = np.random.default_rng(0).standard_t(3, (8000, 11)) / np.arange(1, 12) ** 0.5
+    rows = [(str(number), 500, point) for number, point in enumerate(points.tolist())]
+    frame = local_frame(spark, rows, "walletaddress STRING, credit_score INT, point ARRAY<DOUBLE>")
+
+    found = nearest_wallets(frame, 11, frame.where("int(walletaddress) < 300"), cell_size=64, max_visits=16).collect()
+
+    exact = np.sort(pairwise_distances(points, points[:300]), axis=0)
+    close = [row.distance <= 1.1 * exact[row.neighbour_rank, int(row.walletaddress)] for row in found]
+    assert len(close) == 1500 and np.mean(close) >= 0.9

@@ -92,6 +92,17 @@ def test_sides_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, m
         assert_same_rows(result, defined(awkward_dir, name))
 
 
+def test_a_wallet_list_too_long_to_broadcast_still_filters_at_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    rows = spark.range(50_000).selectExpr("string(id) AS walletaddress")
+
+    narrowed = joins.narrow_to_wallets(rows, rows.where("walletaddress LIKE '%00'"))
+
+    assert "Exchange" not in operators(plan_of(narrowed).partition("===== Subqueries")[0])
+    kept = [wallet for (wallet,) in narrowed.collect()]
+    assert sum(wallet.endswith("00") for wallet in kept) == 499 and len(kept) < 700
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     rows = spark.range(32_000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 7)) AS key")
     lookup = spark.range(1000).selectExpr("id AS key", "-id AS found").hint("merge")
