@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -16,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscore.catalog import jobs
 from ledgerscore.errors import InputError, ModelError
 from ledgerscore.operators.cleaning import clean_events, reread_times_as_seconds
-from ledgerscore.plans.file_scoring import DEFAULT_MODEL_DIR, DEFAULT_OUTPUT_NAME, json_events, score_json
+from ledgerscore.operators.files import rejected_files
+from ledgerscore.plans import file_scoring
+from ledgerscore.plans.file_scoring import DEFAULT_MODEL_DIR, DEFAULT_OUTPUT_NAME
+from ledgerscore.plans.ingest import land_json_lines
 from ledgerscore.plans.training import train_and_save
 from ledgerscore.session import build_session
 from ledgerscore.sources.json_input import is_parquet
+from ledgerscore.sources.workspace import materialize
 from ledgerscore.vocabulary import EXTRA_FEATURES, FEATURES
 
 _OPTION_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -62,9 +67,27 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--variance-share", type=float, default=0.95, help="default: %(default)s")
     train.add_argument("--weights", help="Parquet table of goodness weights, in place of the built-in ones")
     train.add_argument("--extra-features", action="store_true", help="also train on the four optional features")
+    train.add_argument("--features", action="append", default=[], help="Parquet table of further features per wallet")
     train.add_argument("--seed", type=int, default=0)
     train.set_defaults(command=_train)
 
+    mapped = commands.add_parser("score-mapped", help="score JSON Lines whose fields have other names")
+    mapped.add_argument("input_path", help="a JSON Lines file, or a folder or glob of them")
+    mapped.add_argument("mapping", type=json.loads, help="JSON: the keys for wallet, time, action, amount and token")
+    mapped.add_argument("model_dir")
+    mapped.add_argument("output_dir")
+    mapped.set_defaults(command=file_scoring.score_mapped)
+
+    predict = commands.add_parser("predict", help="score JSON transactions with saved liquidation and rating models")
+    for argument in ("input_path", "liquidation_dir", "rating_dir", "output_dir"):
+        predict.add_argument(argument)
+    predict.set_defaults(command=file_scoring.predict_json)
+
+    land = commands.add_parser("land", help="land JSON Lines files as a typed table, with a quarantine")
+    land.add_argument("input_path", help="a JSON Lines file, or a folder or glob of them")
+    land.add_argument("output_dir")
+    land.set_defaults(command=land_json_lines)
+
     job_parsers = commands.add_parser("run", help="run a job on a folder of tables").add_subparsers(
         required=True, metavar="JOB"
     )
@@ -87,7 +110,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
 
 
 def _score(spark: SparkSession, assets: str | None, **options: object) -> None:
-    scored = score_json(spark, assets=_table(spark, assets), **options)
+    scored = file_scoring.score_json(spark, assets=_table(spark, assets), **options)
     print(f"wrote {scored.path}" if scored.path else "the input has no wallet to score; nothing was written")
 
 
@@ -100,18 +123,20 @@ def _train(
     weights: str | None,
     assets: str | None,
     extra_features: bool,
+    features: Sequence[str],
     **options: object,
 ) -> None:
     if is_parquet(log_path):
         events = clean_events(spark.read.parquet(log_path))
     else:
-        events = json_events(spark, log_path, model_dir, json_lines)
+        events = materialize(file_scoring.json_events(spark, log_path, json_lines))
+        file_scoring.report_rejections(rejected_files(events), model_dir)
     if seconds:
         events = reread_times_as_seconds(events)
     columns = FEATURES + EXTRA_FEATURES if extra_features else FEATURES
-    scores = train_and_save(
-        events, model_dir, weights=_table(spark, weights), assets=_table(spark, assets), columns=columns, **options
-    )
+    tables = {"weights": _table(spark, weights), "assets": _table(spark, assets)}
+    further = [spark.read.parquet(path) for path in features]
+    scores = train_and_save(events, model_dir, columns=columns, further_features=further, **tables, **options)
     scores.groupBy("cluster_id", "goodness", "credit_score").count().orderBy("credit_score").show()
 
 

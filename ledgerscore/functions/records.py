@@ -21,14 +21,18 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EARLIEST_MS, _END_MS = epoch_ms(datetime(1970, 1, 1)), epoch_ms(datetime(2100, 1, 1))
 
 
+def time_of(value: str) -> str:
+    """The time that a variant states in epoch milliseconds; null unless it is an integer within 1970 to 2099."""
+    in_range = f"try_cast({value} AS BIGINT) BETWEEN {_EARLIEST_MS}L AND {_END_MS - 1}L"
+    return f"timestamp_millis(IF({in_range}, {payload.if_type(value, 'BIGINT')}, NULL))"
+
+
 def event_columns(wallet: str) -> list[str]:
     """The event columns of a struct named ``record``. A value of the wrong type or range becomes null."""
-    millis = payload.if_type("record.timestamp", "BIGINT")
-    in_range = f"try_cast(record.timestamp AS BIGINT) BETWEEN {_EARLIEST_MS}L AND {_END_MS - 1}L"
     return aliased(
         {
             "walletaddress": payload.if_type(wallet, "STRING"),
-            "event_time": f"timestamp_millis(IF({in_range}, {millis}, NULL))",
+            "event_time": time_of("record.timestamp"),
             "action_name": payload.if_type("record.action", "STRING"),
             "amount": f"coalesce({payload.amount_of('record.actionData')}, 0D)",
             "token": payload.token_of("record.actionData"),

@@ -34,7 +34,8 @@ class ScoringModel:
 
     A centroid's position is its cluster id. ``normalized_amounts`` marks a model that was trained on
     amounts in the common unit and must not be given raw token amounts. ``extra_features`` marks one that
-    was also trained on the optional features.
+    was also trained on the optional features. ``kept_variance`` is the share of the scaled training variance that
+    the components keep, where known.
     """
 
     feature_names: Sequence[str]
@@ -46,6 +47,7 @@ class ScoringModel:
     score_bands: Mapping[int, ScoreBand] = field(default_factory=dict)
     normalized_amounts: bool = False
     extra_features: bool = False
+    kept_variance: float | None = None
 
     @classmethod
     def from_estimators(

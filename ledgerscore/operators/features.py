@@ -42,12 +42,13 @@ def wallet_features(
     return derive_features(summaries.withColumn("as_of_ms", as_of_ms), [WALLET], columns)
 
 
-def features_per_log(events: DataFrame, log_key: str, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """Wallet features within each value of ``log_key``, as if its events were a log of their own."""
-    keys = [log_key, WALLET]
-    summaries = summarize_facts(event_facts(events.where(f"{WALLET} IS NOT NULL"), keys), keys)
-    latest = events.groupBy(log_key).agg(*named(as_of_ms="max(unix_millis(event_time))"))
-    return derive_features(summaries.join(latest, log_key), keys, columns)
+def features_of_summaries(
+    summaries: DataFrame, columns: Sequence[str] = FEATURES, as_of: datetime | None = None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The features and further ``keys`` of stored summaries. Those without a wallet count only for the latest time."""
+    as_of_ms = summaries.selectExpr("max(last_ms)").scalar() if as_of is None else F.lit(epoch_ms(as_of))
+    wallets = summaries.where(f"{WALLET} IS NOT NULL").withColumn("as_of_ms", as_of_ms)
+    return derive_features(wallets, [WALLET, *keys], columns)
 
 
 def features_per_scope(events: DataFrame, scopes: Mapping[str, str], columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -3,27 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgerscore.functions.literals import array, named
+from ledgerscore.functions.literals import array
 from ledgerscore.functions.records import RECORD_SCHEMA, REQUIRED_FIELDS, STRICT_JSON, WALLET_KEYS, event_columns
-from ledgerscore.operators.joins import broadcast_if_small
-from ledgerscore.sources.workspace import materialize
-from ledgerscore.vocabulary import WALLET
 
 VERDICT_COLUMNS = ("status", "wallet_key", "record_count", "missing_fields")
-
-_REJECTION_COLUMNS = ("file_id", "file_name", "status", "missing_fields")
-_EVENT_DETAILS = ("event_time", "action_name", "amount", "token")
-
-
-class Triage(NamedTuple):
-    """The events of the acceptable files, and the other files with their reasons."""
-
-    events: DataFrame
-    rejected: DataFrame
+REJECTION_TYPE = "STRUCT<file_id: BIGINT, file_name: STRING, status: STRING, missing_fields: ARRAY<STRING>>"
 
 
 def validate_files(files: DataFrame) -> DataFrame:
@@ -37,7 +24,7 @@ def validate_files(files: DataFrame) -> DataFrame:
         return f"exists(records, record -> record.`{key}` IS NOT NULL)"
 
     # In a well-formed array of objects, there is a key exactly if there is a quote.
-    status = _status(is_readable="records IS NOT NULL", has_keys="""contains(json_text, '"')""")
+    status = file_status(is_readable="records IS NOT NULL", has_keys="""contains(json_text, '"')""")
     return (
         _with_records(files)
         .selectExpr(
@@ -50,7 +37,8 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _status(is_readable: str, has_keys: str) -> str:
+def file_status(is_readable: str, has_keys: str) -> str:
+    """The expression for a file's status, beside its columns ``wallet_key`` and ``missing_fields``."""
     return f"""CASE WHEN NOT ({is_readable}) THEN 'unreadable'
         WHEN NOT ({has_keys}) THEN 'empty'
         WHEN wallet_key IS NULL THEN 'no_wallet_key'
@@ -90,42 +78,21 @@ def unpack_files(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFr
     return _unpacked(files, keep, "posexplode(IF(status = 'ok', records, NULL))")
 
 
-def triage_files(files: DataFrame) -> Triage:
-    """Sort files into events and rejections, with a single parse."""
-    rows = materialize(_unpacked(files, _REJECTION_COLUMNS, "posexplode_outer(IF(status = 'ok', records, NULL))"))
-    return Triage(
-        rows.where("status = 'ok'").selectExpr("file_id", WALLET, *_EVENT_DETAILS),
-        rows.where("status <> 'ok'").selectExpr(*_REJECTION_COLUMNS),
-    )
+def triage_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """With a single parse, the events of the accepted files, and an empty event for each other file.
 
+    Every row has its ``file_id`` and the file's ``keep`` columns. That of a rejected file has a ``rejection``, which
+    ``rejected_files`` reads; as a grouping key it passes through the steps that reduce the events.
+    """
+    details = ("file_id", "file_name", "status", "missing_fields")
+    rows = _unpacked(files, [*details, *keep], "posexplode_outer(IF(status = 'ok', records, NULL))")
+    rejection = f"IF(status = 'ok', NULL, struct({', '.join(details)})) AS rejection"
+    return rows.selectExpr(f"* EXCEPT ({', '.join(details[1:])})", rejection)
 
-def triage_pieces(pieces: DataFrame) -> Triage:
-    """Like ``triage_files``, for files whose arrays were cut into several rows.
 
-    A file has a key if any piece has it. A piece that knows only a lesser wallet key than its file has no
-    record with the file's key, so its wallets are null.
-    """
-    rows = materialize(_unpacked(pieces, [*_REJECTION_COLUMNS, "wallet_key"], "posexplode_outer(records)"))
-    is_readable = "every(status <> 'unreadable')"
-    missing = _missing_fields(lambda field: f"any(NOT array_contains(missing_fields, '{field}'))")
-    verdicts = materialize(
-        rows.where("coalesce(record_index, 0) = 0")
-        .groupBy("file_id", "file_name")
-        .agg(
-            *named(
-                is_readable=is_readable,
-                has_keys="any(status <> 'empty')",
-                wallet_key=_first_wallet_key(lambda key: f"any(wallet_key = '{key}')"),
-                missing_fields=f"IF({is_readable}, {missing}, NULL)",
-            )
-        )
-        .selectExpr("*", f"{_status('is_readable', 'has_keys')} AS status")
-    )
-    accepted = verdicts.where("status = 'ok'").selectExpr("file_id", "wallet_key AS file_key")
-    events = rows.join(broadcast_if_small(accepted), "file_id").selectExpr(
-        "file_id", f"IF(wallet_key = file_key, {WALLET}, NULL) AS {WALLET}", *_EVENT_DETAILS
-    )
-    return Triage(events, verdicts.where("status <> 'ok'").selectExpr(*_REJECTION_COLUMNS))
+def rejected_files(rows: DataFrame) -> DataFrame:
+    """The id, name, status and missing fields of each file that ``triage_files`` rejected."""
+    return rows.where("rejection IS NOT NULL").select("rejection.*")
 
 
 def _unpacked(files: DataFrame, keep: Sequence[str], generator: str) -> DataFrame:

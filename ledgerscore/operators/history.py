@@ -60,6 +60,47 @@ def monthly_scores(events: DataFrame, model: ScoringModel) -> DataFrame:
     )
 
 
+def cohort_retention(events: DataFrame, model: ScoringModel) -> DataFrame:
+    """For each month's new wallets, by their first score, how many are active in each month from then on, or later.
+
+    Only a wallet's first month is scored. Wallets are counted per month they are active in, and only those counts
+    are laid over the calendar.
+    """
+    timed = events.where("event_time IS NOT NULL").selectExpr("*", f"{utc_month('event_time')} AS month")
+    # One entry per calendar month, so the map stays small at any data volume.
+    latest = timed.groupBy("month").agg(*named(as_of_ms="max(unix_millis(event_time))"))
+    calendar = latest.selectExpr("map_from_entries(collect_list(struct(month, as_of_ms)))").scalar()
+    increments = summary_increments(timed.where(f"{WALLET} IS NOT NULL"), "month")
+    firsts = increments.selectExpr("*", f"collect_list(month) {over([WALLET])} AS months")
+    firsts = firsts.where("month = array_min(months)").withColumn("as_of_ms", calendar[F.col("month")])
+    keys, group = ["month", "months"], ["cohort_month", "first_score"]
+    counts = (
+        apply_model(derive_features(firsts, keys, model.feature_columns), model, keys)
+        .selectExpr("month AS cohort_month", "credit_score AS first_score", "months", "explode(months) AS month")
+        .groupBy(*group, "month")
+        .agg(*named(active="count(*)", leaving="count_if(month = array_max(months))"))
+        .groupBy(*group)
+        .agg(*named(cohort_wallets="sum(leaving)", counts="collect_list(struct(month, active, leaving))"))
+    )
+
+    def total(count: str, comparison: str) -> str:
+        return f"aggregate(counts, 0L, (sum, each) -> sum + IF(each.month {comparison} activity_month, each.{count}, 0))"
+
+    return (
+        counts.withColumn("calendar", F.map_keys(calendar))
+        .selectExpr("*", "explode(filter(calendar, month -> month >= cohort_month)) AS activity_month")
+        .selectExpr(
+            *group,
+            "activity_month",
+            "int(months_between(activity_month, cohort_month)) AS months_since",
+            "cohort_wallets",
+            f"{total('active', '=')} AS active_wallets",
+            f"{total('leaving', '>=')} AS remaining_wallets",
+            "active_wallets / cohort_wallets AS retention",
+        )
+    )
+
+
 def score_migration(history: DataFrame) -> DataFrame:
     """How many wallets went from each score to each other between consecutive snapshots."""
     return (

@@ -54,6 +54,18 @@ def summarize_facts(facts: DataFrame, keys: Sequence[str] = (WALLET,), **aggrega
     return facts.groupBy(*keys).agg(*named(**distinct_counts, **_merged_measures(), **aggregates))
 
 
+def running_summaries(events: DataFrame) -> DataFrame:
+    """Each wallet's summary from a single aggregate, which is what a stream can keep in its state store.
+
+    The state of a wallet grows by eight bytes for each distinct day and token, and not with its events.
+    """
+    distinct_counts = {
+        "day_count": "bigint(size(collect_set(day)))",
+        "token_count": "bigint(size(collect_set(nvl2(token, xxhash64(token), NULL))))",
+    }
+    return _coded(events, [WALLET]).groupBy(WALLET).agg(*named(**distinct_counts, **_measures()))
+
+
 def summary_increments(events: DataFrame, step: str) -> DataFrame:
     """What each value of the ordered column ``step`` adds to a wallet's summary.
 

@@ -6,16 +6,18 @@ Features span dozens of orders of magnitude, so the models are linear in their s
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from ledgerscore.errors import ModelError
 from ledgerscore.functions import vectors
 from ledgerscore.functions.literals import aliased, array, double, quoted
 from ledgerscore.operators.moments import fit_ridge
+from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.vocabulary import MAX_SCORE, NEUTRAL_SCORE
 
 
@@ -32,6 +34,22 @@ class LinearModel:
     def constant(cls, value: float, columns: Sequence[str]) -> LinearModel:
         return cls(float(value), list(columns), [0.0] * len(columns))
 
+    @classmethod
+    def load(cls, folder: ModelFolder) -> LinearModel:
+        """The newest model of a folder. A ``ModelError`` names whatever is missing or mismatched."""
+        saved = folder.load_pieces("model")
+        if missing := [piece.name for piece in fields(cls) if saved.get(piece.name) is None]:
+            raise ModelError(f"the model in {folder.path} is missing its {', '.join(missing)}")
+        model = cls(**{piece.name: saved[piece.name] for piece in fields(cls)})
+        if len(model.weights) != len(model.feature_names):
+            raise ModelError(f"the model in {folder.path} does not have one weight per feature")
+        return model
+
+    def aligned_to(self, columns: Sequence[str]) -> LinearModel:
+        """The model for a table with only these features. Any other is 0, and so adds nothing."""
+        known = {name: weight for name, weight in zip(self.feature_names, self.weights) if name in columns}
+        return replace(self, feature_names=list(known), weights=list(known.values()))
+
     def prediction(self) -> str:
         """The expression for the prediction on a feature table."""
         linear = f"{double(self.intercept)} + {vectors.dot(_signed_logs(self.feature_names), self.weights)}"
@@ -42,6 +60,11 @@ class LinearModel:
         return f"least(greatest({self.prediction()}, 0D), {MAX_SCORE}D)"
 
 
+def score_of_probability(probability: str) -> str:
+    """The expression for the credit score that goes with the chance of a bad outcome."""
+    return f"int(bround({MAX_SCORE} * (1 - {probability})))"
+
+
 def fit_probability(training: DataFrame, columns: Sequence[str], outcome: str, penalty: float = 0.01) -> LinearModel:
     """Logistic regression for a boolean outcome. The intercept is free, so the mean probability is unbiased.
 

@@ -32,6 +32,7 @@ def fit_projection(
         pca_means=components.means,
         pca_components=components.loadings,
         extra_features=not set(columns).isdisjoint(EXTRA_FEATURES),
+        kept_variance=float(sum(components.explained_ratios)),
     )
 
 

@@ -51,14 +51,13 @@ def attach_offchain_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_wallet_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 28 features from stored state, into which the log is merged one month of arrivals at a time.
 
-    Arrivals already merged into ``output_dir`` are skipped, so a rerun goes on where the last one stopped.
+    A rerun skips the months that ``output_dir`` holds unchanged, and replaces the facts of a month that has grown.
     """
     inputs = Inputs(spark, data_dir)
     store = FeatureStore(spark, output_folder(spark, output_dir, "incremental_wallet_features"))
-    for label, batch in inputs.monthly_deliveries(store.facts.finished_batches()):
-        store.add(clean_events(batch), label)
-    last_month = "date(substring_index(last_batch, '_', 1)) AS last_batch_month"
-    return store.features(with_last_batch=True).selectExpr(WALLET, *FEATURES, last_month)
+    for delivery in inputs.monthly_deliveries():
+        store.put(clean_events(delivery.rows), delivery.month, delivery.label)
+    return store.features().selectExpr(WALLET, *FEATURES, "date(last_batch) AS last_batch_month")
 
 
 def action_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,19 +9,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.errors import ModelError
+from ledgerscore.functions.windows import over
+from ledgerscore.model import ScoringModel
 from ledgerscore.operators.assets import in_common_unit
 from ledgerscore.operators.cleaning import reread_times_as_seconds
-from ledgerscore.operators.features import features_per_log, wallet_features
-from ledgerscore.operators.files import Triage, triage_files, triage_pieces
+from ledgerscore.operators.features import derive_features, features_of_summaries, wallet_features
+from ledgerscore.operators.files import REJECTION_TYPE, rejected_files, triage_files
+from ledgerscore.operators.lines import COMMON_FIELDS, FieldMapping, map_records
 from ledgerscore.operators.scoring import apply_model, score_features
+from ledgerscore.operators.summaries import event_facts, summarize_facts
+from ledgerscore.operators.supervised import LinearModel, score_of_probability
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
-from ledgerscore.sources.json_input import is_parquet, read_json_archive, read_json_files, read_json_lines
+from ledgerscore.plans.outcomes import predict_analyst_rating, predict_liquidation
+from ledgerscore.sources.json_input import is_parquet, read_json_archive, read_json_files, read_json_lines, read_lines
 from ledgerscore.sources.model_store import ModelFolder
-from ledgerscore.sources.score_json import MAX_ENTRIES_PER_FILE, ScoreExport
-from ledgerscore.sources.tables import table_path
-from ledgerscore.sources.versioned import Table
+from ledgerscore.sources.score_json import SCORE_SCHEMA, ScoreExport, read_scores, write_score_object
+from ledgerscore.sources.tables import local_frame, table_path
+from ledgerscore.sources.versioned import Table, publish
 from ledgerscore.sources.workspace import materialize, output_folder
-from ledgerscore.vocabulary import WALLET
+from ledgerscore.vocabulary import FEATURES, WALLET
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +36,7 @@ DEFAULT_MODEL_DIR = "models/"
 DEFAULT_OUTPUT_NAME = "generated_wallet_scores.json"
 
 _REJECTIONS_LOGGED = 5
+_ACTIVITY = ("total_transactions", "last_transaction_recency_days")
 
 
 @dataclass(frozen=True)
@@ -49,35 +56,25 @@ def score_json(
     seconds: bool = False,
     as_of: datetime | None = None,
     assets: DataFrame | None = None,
-    max_entries: int = MAX_ENTRIES_PER_FILE,
 ) -> ScoredFiles:
     """Pool the JSON files at ``input_path`` into one log, and write one JSON object of wallet to score.
 
-    The object is written below ``<output_name>.d``, where rejected files are also listed with their reasons.
-    Up to ``max_entries`` wallets it is a single file, which is copied to ``output_name``. A larger one
-    stays there as ordered pieces.
+    The object replaces the file ``output_name``, at any size; without scores nothing is written. Rejected files are
+    listed with their reasons in the table ``<output_name>.d/rejected``.
 
     With ``seconds``, timestamps are epoch seconds. ``as_of`` fixes the time that recency runs to, so that no
     score depends on the other wallets. ``assets`` is needed only by a model that expects normalized amounts.
     """
-    model = ModelFolder(spark, model_dir).load()
-    if model.normalized_amounts and assets is None:
-        raise ModelError(f"the model in {model_dir} expects normalized amounts, so it needs an asset table")
-    folder = f"{output_name}.d"
-    events = json_events(spark, input_path, folder, json_lines)
+    model = _load_model(spark, model_dir, assets)
+    events = json_events(spark, input_path, json_lines)
     if seconds:
         events = reread_times_as_seconds(events)
     if model.normalized_amounts:
         events = in_common_unit(events, assets)
-    export = ScoreExport(spark, f"{folder}/scores")
-    scores = score_features(wallet_features(events, model.feature_columns, as_of), model)
-    path = export.write(scores, "'scores'", max_entries)
-    if path and export.storage.exists(f"{path}/scores.json"):
-        export.storage.copy_file(f"{path}/scores.json", str(output_name))
-        path = str(output_name)
-    elif export.storage.exists(str(output_name)):
-        logger.warning("%s is from an earlier run and was left as it is", output_name)
-    return ScoredFiles(export.read().selectExpr(WALLET, "credit_score"), path)
+    features = features_of_summaries(pooled_summaries(events, f"{output_name}.d"), model.feature_columns, as_of)
+    if write_score_object(score_features(features, model), output_name):
+        return ScoredFiles(read_scores(spark, output_name), str(output_name))
+    return ScoredFiles(local_frame(spark, [], SCORE_SCHEMA), None)
 
 
 def score_json_folder(
@@ -105,35 +102,115 @@ def score_each_file(
     """
     inputs = Inputs(spark, data_dir, model)
     folder = output_folder(spark, output_dir, "score_each_file")
-    columns, keys = inputs.model.feature_columns, ["file_id", WALLET]
-    triage = triage_files(inputs.files)
-    _report_rejections(triage.rejected, folder)
-    events = inputs.in_model_unit(triage.events)
-    scores = materialize(
-        apply_model(features_per_log(events, "file_id", columns), inputs.model, keys).selectExpr(
-            *keys, "total_transactions", "last_transaction_recency_days", "cluster_id", "credit_score"
-        )
-    )
+    keys = ["file_id", WALLET, "rejection"]
+    summaries = summarize_facts(event_facts(inputs.in_model_unit(triage_files(inputs.files)), keys), keys)
+    # A file is one row, so its wallets fit into one window.
+    summaries = summaries.selectExpr("*", f"max(last_ms) {over(['file_id'])} AS as_of_ms")
+    scored = apply_model(derive_features(summaries, keys, inputs.model.feature_columns), inputs.model, keys)
+    rows = materialize(scored.select(*keys, *_ACTIVITY, "cluster_id", "credit_score"))
+    report_rejections(rejected_files(rows), folder)
+    scores = rows.where(f"{WALLET} IS NOT NULL").drop("rejection")
     ScoreExport(spark, f"{folder}/scores").write(scores, "concat('file-', string(file_id))")
     return scores
 
 
-def json_events(spark: SparkSession, path: str, report_folder: str, json_lines: bool = False) -> DataFrame:
-    """The events of the JSON at ``path`` as one log. Rejected files are listed below ``report_folder``.
+def score_mapped(
+    spark: SparkSession,
+    input_path: str,
+    mapping: FieldMapping,
+    model_dir: str,
+    output_dir: str,
+    assets: DataFrame | None = None,
+) -> DataFrame:
+    """Pool the JSON Lines files at ``input_path``, whose fields ``mapping`` names, and write the table ``scores``.
+
+    The table ``files`` tells which keys each file used, and which fields a rejected one lacks.
+    """
+    model = _load_model(spark, model_dir, assets)
+    events, files = map_records(read_lines(spark, input_path), mapping)
+    if not files.isEmpty():
+        Table(spark, f"{output_dir}/files").replace(files)
+    features = wallet_features(in_common_unit(events, assets) if model.normalized_amounts else events, model.feature_columns)
+    scores = apply_model(features, model).select(
+        *(WALLET, "total_transactions", "active_days", "unique_tokens_interacted"),
+        *("total_deposit_amount", "total_borrow_amount", "cluster_id", "credit_score"),
+    )
+    return scores if events.where(f"{WALLET} IS NOT NULL").isEmpty() else publish(scores, f"{output_dir}/scores")
+
+
+def score_mapped_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
+) -> DataFrame:
+    """Score all JSON Lines exports as one log, whether their records are nested or flat.
+
+    Returns each wallet's score with a few features. ``score_mapped`` does the work, and takes any field mapping.
+    """
+    inputs, folder = Inputs(spark, data_dir, model), output_folder(spark, output_dir, "score_mapped_records")
+    model_dir = f"{folder}/{DEFAULT_MODEL_DIR}"
+    ModelFolder(spark, model_dir).save(inputs.model)
+    assets = inputs.table("assets") if inputs.model.normalized_amounts else None
+    return score_mapped(spark, table_path(data_dir, "transaction_lines"), COMMON_FIELDS, model_dir, folder, assets)
+
+
+def predict_json(spark: SparkSession, input_path: str, liquidation_dir: str, rating_dir: str, output_dir: str) -> DataFrame:
+    """Pool the JSON files at ``input_path``, apply two saved predictors, and write the table ``scores``.
+
+    No label is read and nothing is fitted. A ``ModelError`` names any piece that a model lacks, and rejected files
+    are listed in the table ``rejected``.
+    """
+    liquidation, rating = (LinearModel.load(ModelFolder(spark, folder)) for folder in (liquidation_dir, rating_dir))
+    summaries = pooled_summaries(json_events(spark, input_path), output_dir)
+    features = features_of_summaries(summaries)
+    scores = features.selectExpr(
+        WALLET,
+        *_ACTIVITY,
+        f"{liquidation.aligned_to(FEATURES).prediction()} AS probability",
+        f"{score_of_probability('probability')} AS credit_score",
+        f"{rating.aligned_to(FEATURES).score()} AS predicted_score",
+    )
+    return scores if summaries.where(f"{WALLET} IS NOT NULL").isEmpty() else publish(scores, f"{output_dir}/scores")
+
+
+def score_with_saved_predictors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the wallets of the files that were handed in continuous scores, from saved liquidation and rating models.
+
+    A model that ``output_dir`` does not hold yet is first trained on the log; the files never affect it.
+    ``predict_json`` does the scoring.
+    """
+    folder = output_folder(spark, output_dir, "score_with_saved_predictors")
+    trainers = {f"{folder}/liquidation_model": predict_liquidation, f"{folder}/rating_model": predict_analyst_rating}
+    for model_dir, train in trainers.items():
+        if not ModelFolder(spark, model_dir).exists():
+            train(spark, data_dir, model_dir)
+    return predict_json(spark, table_path(data_dir, "transaction_files"), *trainers, folder)
+
+
+def json_events(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+    """The events of the JSON at ``path`` as one log, with the ``rejection`` rows of ``triage_files``.
 
     ``path`` is a file, a folder or a glob of files, or a ``.parquet`` archive with one file per row.
     """
     if json_lines:
-        return read_json_lines(spark, path)
-    whole, pieces = (read_json_archive(spark, path), None) if is_parquet(path) else read_json_files(spark, path)
-    triage = triage_files(whole)
-    if pieces is not None:
-        triage = Triage(*map(DataFrame.unionByName, triage, triage_pieces(pieces)))
-    _report_rejections(triage.rejected, report_folder)
-    return triage.events
+        return read_json_lines(spark, path).selectExpr("*", f"CAST(NULL AS {REJECTION_TYPE}) AS rejection")
+    return triage_files(read_json_archive(spark, path) if is_parquet(path) else read_json_files(spark, path))
+
+
+def pooled_summaries(events: DataFrame, report_folder: str) -> DataFrame:
+    """Reduce ``json_events`` to a stored summary per wallet while parsing, and list the rejected files."""
+    keys = [WALLET, "rejection"]
+    summaries = materialize(summarize_facts(event_facts(events, keys), keys))
+    report_rejections(rejected_files(summaries), report_folder)
+    return summaries
+
+
+def _load_model(spark: SparkSession, model_dir: str, assets: DataFrame | None) -> ScoringModel:
+    model = ModelFolder(spark, model_dir).load()
+    if model.normalized_amounts and assets is None:
+        raise ModelError(f"the model in {model_dir} expects normalized amounts, so it needs an asset table")
+    return model
 
 
-def _report_rejections(rejected: DataFrame, folder: str) -> None:
+def report_rejections(rejected: DataFrame, folder: str) -> None:
     """List all rejected files in the table ``rejected`` below ``folder``, and name a few in the log."""
     report = Table(rejected.sparkSession, f"{folder}/rejected")
     examples = rejected.head(_REJECTIONS_LOGGED)

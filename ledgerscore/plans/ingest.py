@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscore.operators import files, protocols, quality
 from ledgerscore.operators.cleaning import EVENT_COLUMNS
 from ledgerscore.plans.inputs import Inputs
+from ledgerscore.sources.json_input import read_lines
+from ledgerscore.sources.tables import table_path
 from ledgerscore.sources.versioned import KeyedTable, publish
 from ledgerscore.sources.workspace import output_folder
-from ledgerscore.stores.landing import LandingZone
+from ledgerscore.stores.landing import LandingZone, LineLanding
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +40,31 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
     return zone.records.read()
 
 
+def land_json_lines(spark: SparkSession, input_path: str, output_dir: str) -> LineLanding:
+    """Land every JSON Lines file at ``input_path`` that ``output_dir`` does not hold yet."""
+    landing = LineLanding(spark, output_dir)
+    landing.land(read_lines(spark, input_path))
+    return landing
+
+
+def ingest_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the records of JSON Lines exports as typed events, and quarantine all other lines with their text.
+
+    Returns both, one row per line that is not blank. ``land_json_lines`` does the work, and also takes folders.
+    """
+    folder = output_folder(spark, output_dir, "ingest_json_lines")
+    return land_json_lines(spark, table_path(data_dir, "transaction_lines"), folder).lines()
+
+
 def merge_transaction_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest version of every transaction, by upserting the log one month of arrivals at a time.
 
-    Arrivals already merged into ``output_dir`` are skipped, so a rerun goes on where the last one stopped.
+    A rerun skips the months that ``output_dir`` holds unchanged, and merges a month that has grown again in full.
     """
     folder = output_folder(spark, output_dir, "merge_transaction_deliveries")
     table = KeyedTable(spark, folder, ["tx_id"], merge=quality.merge_deliveries)
-    for label, batch in Inputs(spark, data_dir).monthly_deliveries(table.finished_batches()):
-        table.upsert(quality.latest_deliveries(batch), label)
+    for delivery in Inputs(spark, data_dir).monthly_deliveries():
+        table.upsert(quality.latest_deliveries(delivery.rows), delivery.label)
     return table.read()
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
 from datetime import datetime
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,14 @@ logger = logging.getLogger(__name__)
 CURRENT_MODEL, PREVIOUS_MODEL = "current", "previous"
 
 
+class Delivery(NamedTuple):
+    """All ``rows`` of the log that arrived in one UTC ``month``. The ``label`` changes whenever they do."""
+
+    month: str
+    label: str
+    rows: DataFrame
+
+
 class Inputs:
     """A folder of input tables and a choice of model. Nothing is read until it is asked for.
 
@@ -88,22 +96,25 @@ class Inputs:
         is_before = f"`{resolve_log_columns(self.log)['time']}` < {epoch_ms(cut_off)}L"
         return clean_events(self.log.where(is_before)), clean_events(self.log.where(f"NOT {is_before}"))
 
-    def monthly_deliveries(self, finished: Collection[str]) -> Iterator[tuple[str, DataFrame]]:
-        """The log as one labelled batch per UTC month of arrival, oldest first, without ``finished`` batches.
+    def monthly_deliveries(self) -> list[Delivery]:
+        """The log by month of arrival, oldest first.
 
-        A label is ``<first day of the month>_<latest arrival in epoch microseconds>``. So if a month has grown
-        since it was delivered, only the rows that arrived afterwards are delivered now.
+        A label holds the month's number of rows and a checksum of their ids and arrival times, so a row that is added
+        shows whatever its times are. An empty log gives one empty delivery, so that tables come into being.
         """
+        checksum = "sum(CAST(shiftrightunsigned(xxhash64(tx_id, ingested_at), 1) AS DECIMAL(19)))"
         arrivals = self.log.groupBy(*named(month=f"string({utc_month('ingested_at')})")).agg(
-            *named(first="unix_micros(min(ingested_at))", last="unix_micros(max(ingested_at))")
+            *named(
+                content=f"concat(count(*), '_', {checksum})",
+                first="unix_micros(min(ingested_at))",
+                last="unix_micros(max(ingested_at))",
+            )
         )
-        delivered = [label.split("_") for label in finished]
-        # An empty log gives one empty batch, so that the table it is delivered to comes into being.
-        for month, first, last in sorted(arrivals.collect()) or [("1970-01-01", 0, 0)]:
-            start = max([first, *(int(until) + 1 for known_month, until in delivered if known_month == month)])
-            if start <= last:
-                is_due = f"ingested_at >= timestamp_micros({start}L) AND ingested_at <= timestamp_micros({last}L)"
-                yield f"{month}_{last}", self.log.where(is_due)
+        deliveries = []
+        for month, content, first, last in sorted(arrivals.collect()) or [("1970-01-01", "0", 0, 0)]:
+            is_due = f"ingested_at >= timestamp_micros({first}L) AND ingested_at <= timestamp_micros({last}L)"
+            deliveries.append(Delivery(month, f"{month}_{content}", self.log.where(is_due)))
+        return deliveries
 
     def usable_models(self) -> dict[str, ScoringModel]:
         """The usable models of the bundle table by name. Each of the others is reported in the log."""

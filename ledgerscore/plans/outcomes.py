@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscore.operators import evaluation, supervised
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.moments import fit_ridge
-from ledgerscore.operators.scoring import score_features, score_with_models
+from ledgerscore.operators.scoring import apply_model, score_features, score_with_models
+from ledgerscore.operators.training import train_model
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
 from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.tables import local_frame
-from ledgerscore.sources.versioned import Table
+from ledgerscore.sources.versioned import Table, publish
 from ledgerscore.sources.workspace import materialize, output_folder
-from ledgerscore.vocabulary import FEATURES, MAX_SCORE, WALLET
+from ledgerscore.vocabulary import FEATURES, WALLET
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_CUT_OFF = datetime(2024, 5, 1)
 
+_DECISION = "current_auc DOUBLE, candidate_auc DOUBLE, promoted BOOLEAN"
+
 
 def liquidation_backtest(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, cut_off: datetime = DEFAULT_CUT_OFF
@@ -68,7 +72,7 @@ def predict_liquidation(
     predicted = wallets.selectExpr(WALLET, "is_holdout", "liquidated", f"{model.prediction()} AS probability")
     measures = evaluation.probability_auc(predicted.where("is_holdout"), "probability", "liquidated")
     _save_with_holdout(model, measures, output_folder(spark, output_dir, "predict_liquidation"))
-    return predicted.selectExpr("*", f"int(bround({MAX_SCORE} * (1 - probability))) AS credit_score")
+    return predicted.selectExpr("*", f"{supervised.score_of_probability('probability')} AS credit_score")
 
 
 def predict_analyst_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,6 +118,50 @@ def learn_goodness_weights(
     return learnt
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
+) -> DataFrame:
+    """Train a candidate, make it the live model if it tells known defaults apart better, and publish the scores.
+
+    ``output_dir`` gets the model folders ``candidate`` and ``live``, which starts as ``model`` and keeps every
+    former model as an earlier version, and the tables ``decisions`` and ``scores``. A promotion is one commit, so
+    a stop leaves a complete model live. Returns each wallet's scores under both models, and the published one.
+    """
+    inputs, folder = Inputs(spark, data_dir, model), output_folder(spark, output_dir, "retrain_and_promote")
+    live, candidates = ModelFolder(spark, f"{folder}/live"), ModelFolder(spark, f"{folder}/candidate")
+    if not live.exists():
+        live.save(inputs.model)
+    inputs = Inputs(spark, data_dir, live.path)
+    current, features = inputs.model, materialize(inputs.model_features)
+    trained = train_model(features, inputs.table("goodness_weights"), current.feature_columns)
+    if trained is None:
+        scored = f"{WALLET} STRING, current_score INT, candidate_cluster INT, candidate_score INT"
+        return local_frame(spark, [], f"{scored}, {_DECISION}, credit_score INT")
+    candidates.save(replace(trained, normalized_amounts=current.normalized_amounts))
+    candidate = candidates.load()
+
+    before = apply_model(features, current).selectExpr(*features.columns, "credit_score AS current_score")
+    both = materialize(
+        apply_model(before, candidate).selectExpr(
+            WALLET, "current_score", "cluster_id AS candidate_cluster", "credit_score AS candidate_score"
+        )
+    )
+    stacked = "stack(2, 'current', current_score, 'candidate', candidate_score) AS (model_name, credit_score)"
+    labelled = both.join(inputs.table("wallet_labels"), WALLET).where("defaulted IS NOT NULL")
+    measured = evaluation.default_separation(labelled.selectExpr("defaulted", stacked))
+    current_auc, candidate_auc = map(dict(measured.select("model_name", "auc").collect()).get, ("current", "candidate"))
+    promoted = candidate_auc is not None and candidate_auc > current_auc
+    decision = local_frame(spark, [(current_auc, candidate_auc, promoted)], _DECISION)
+    compared = {"current_model": F.lit(live.versions[-1].path), "candidate_model": F.lit(candidates.versions[-1].path)}
+    Table(spark, f"{folder}/decisions").append(decision.withColumns(compared))
+    if promoted:
+        live.save(candidate)
+
+    published = publish(score_features(features, live.load()), f"{folder}/scores")
+    decided = both.join(published, WALLET).withColumn("decision", decision.selectExpr("struct(*)").scalar())
+    return decided.select(*both.columns, "decision.*", "credit_score")
+
+
 def _with_labels(inputs: Inputs, wallets: DataFrame) -> DataFrame:
     return materialize(wallets.join(inputs.table("wallet_labels"), WALLET, "left").fillna(False, ["is_holdout"]))
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +16,12 @@ from ledgerscore.operators.cleaning import clean_events
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.scoring import score_features, score_with_models
 from ledgerscore.plans.ingest import unified_events
-from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
+from ledgerscore.plans.inputs import CURRENT_MODEL, Delivery, Inputs
 from ledgerscore.sources.score_json import ScoreExport
 from ledgerscore.sources.versioned import PartitionedTable, publish
 from ledgerscore.sources.workspace import materialize, output_folder
-from ledgerscore.stores.score_table import ScoreTable
+from ledgerscore.stores.feature_store import FeatureStore
+from ledgerscore.stores.score_table import ScoreHistory, ScoreTable
 from ledgerscore.vocabulary import WALLET
 
 
@@ -77,7 +82,7 @@ def export_score_shards(
     shard = f"left({WALLET}, {prefix_length})"
     file_name = rf"concat('shard-', IF({shard} RLIKE r'^[0-9a-z]+\z', {shard}, concat('hex-', hex({shard}))))"
     export = ScoreExport(spark, output_folder(spark, output_dir, "export_score_shards"))
-    export.write(Inputs(spark, data_dir, model).scores, file_name)
+    export.write(materialize(Inputs(spark, data_dir, model).scores), file_name)
     return export.read().selectExpr(WALLET, f"{shard} AS shard", "key_position", "credit_score")
 
 
@@ -100,6 +105,48 @@ def upsert_score_table(
     return table.read()
 
 
+def refresh_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
+) -> DataFrame:
+    """Run one more refresh of the scores in ``output_dir``, over the log as it now stands, and return their history.
+
+    Only new and changed wallets are written. A call with an unchanged log and model changes nothing. The history
+    has a row for each score that a wallet has held, with the run that gave it and the run that replaced it.
+    """
+    inputs = Inputs(spark, data_dir, model)
+    table = ScoreHistory(spark, output_folder(spark, output_dir, "refresh_scores"))
+    _refresh(inputs, table, inputs.monthly_deliveries())
+    return table.read()
+
+
+def refresh_score_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT_MODEL
+) -> DataFrame:
+    """Replay ``refresh_scores`` once for each month of arrivals, and return the history of all those runs.
+
+    A rerun goes on from the last month that ``output_dir`` has seen.
+    """
+    inputs = Inputs(spark, data_dir, model)
+    table = ScoreHistory(spark, output_folder(spark, output_dir, "refresh_score_history"))
+    deliveries = inputs.monthly_deliveries()
+    reached = max(table.last_basis().get("months", []), default="")
+    for count, delivery in enumerate(deliveries, start=1):
+        if delivery.month >= reached:
+            _refresh(inputs, table, deliveries[:count])
+    return table.read()
+
+
+def _refresh(inputs: Inputs, table: ScoreHistory, deliveries: Sequence[Delivery]) -> None:
+    """One run over these months. Only months that changed since the last run are read from the log."""
+    model = inputs.model
+    store = FeatureStore(inputs.spark, f"{table.folder}/{'valued' if model.normalized_amounts else 'raw'}_facts")
+    for delivery in deliveries:
+        store.put(inputs.in_model_unit(clean_events(delivery.rows)), delivery.month, delivery.label)
+    months = {delivery.month: delivery.label for delivery in deliveries}
+    basis = {"months": months, "model": sha256(json.dumps(asdict(model), sort_keys=True).encode()).hexdigest()}
+    table.refresh(score_features(store.features(model.feature_columns, months), model), basis)
+
+
 def multi_protocol_scores(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
     """Each wallet's score on its activity in all protocols, beside that from the main protocol alone.
 
@@ -169,5 +216,14 @@ def score_stability_index(spark: SparkSession, data_dir: str, model: str = CURRE
     return history.stability_index(_monthly_scores(Inputs(spark, data_dir, model)))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL) -> DataFrame:
+    """Follow each month's new wallets, by the score they started with, through all later months.
+
+    ``active_wallets`` have an event in the month, and ``remaining_wallets`` in it or in any later one.
+    """
+    inputs = Inputs(spark, data_dir, model)
+    return history.cohort_retention(inputs.in_model_unit(inputs.events), inputs.model)
+
+
 def _monthly_scores(inputs: Inputs) -> DataFrame:
     return history.monthly_scores(inputs.in_model_unit(inputs.events), inputs.model)

@@ -4,10 +4,4 @@ WITH payloads AS (
     FROM {{file_records}} JOIN {{validate_transaction_files}} USING (file_id)
     WHERE status = 'ok'
 )
-SELECT file_id, record_index,
-    CASE WHEN json_type(wallet) = 'VARCHAR' THEN wallet ->> '$' END AS walletaddress,
-    CASE WHEN json_type(millis) = 'UBIGINT' AND try_cast(millis AS BIGINT) < epoch_ms(TIMESTAMP '2100-01-01')
-        THEN epoch_ms(millis::BIGINT) END AS event_time,
-    CASE WHEN json_type(action) = 'VARCHAR' THEN action ->> '$' END AS action_name,
-    amount, token
-FROM {{with_payload_fields}}
+SELECT file_id, record_index, walletaddress, event_time, action_name, amount, token FROM {{with_record_fields}}

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscore.functions.literals import array, doubles
+from ledgerscore.errors import InputError
+from ledgerscore.functions.literals import array, double, doubles
 from ledgerscore.operators import kmeans, moments, segments, training
-from ledgerscore.operators.assets import in_common_unit
-from ledgerscore.operators.features import wallet_features
+from ledgerscore.operators.assets import in_common_unit, market_value_features
+from ledgerscore.operators.features import attach_features, offchain_features, wallet_features
 from ledgerscore.operators.scoring import apply_model
 from ledgerscore.operators.silhouette import squared_silhouettes
 from ledgerscore.plans.inputs import CURRENT_MODEL, Inputs
@@ -34,22 +36,32 @@ def train_and_save(
     assets: DataFrame | None = None,
     columns: Sequence[str] = FEATURES,
     seed: int = 0,
+    further_features: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Train a model on a log's events, save it, and return the wallets as scored by the reloaded model.
 
     With ``assets``, amounts are converted to the common unit first and the model is marked as expecting
-    that. A log without wallets saves nothing.
+    that. Each table of ``further_features`` has the wallet and numeric columns, which are trained on as well;
+    a wallet that it lacks has 0. A log without wallets saves nothing.
     """
     spark = events.sparkSession
-    features = materialize(wallet_features(events if assets is None else in_common_unit(events, assets), columns))
+    own = wallet_features(events if assets is None else in_common_unit(events, assets), columns)
+    features = materialize(reduce(attach_features, map(_one_row_per_wallet, further_features), own))
     weights = segments.default_weights(spark) if weights is None else weights
-    model = training.train_model(features, weights, columns, clusters, variance_share, seed)
+    model = training.train_model(features, weights, features.columns[1:], clusters, variance_share, seed)
     if model is None:
         return local_frame(spark, [], _BANDED_SCORES)
     ModelFolder(spark, model_dir).save(replace(model, normalized_amounts=assets is not None))
     return training.banded_scores(features, ModelFolder(spark, model_dir).load())
 
 
+def _one_row_per_wallet(table: DataFrame) -> DataFrame:
+    stored = materialize(table.where(f"{WALLET} IS NOT NULL"))
+    if repeated := stored.groupBy(WALLET).count().where("count > 1").first():
+        raise InputError(f"a table of further features has several rows for the wallet {repeated[WALLET]!r}")
+    return stored
+
+
 def train_score_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5, variance_share: float = 0.95
 ) -> DataFrame:
@@ -77,6 +89,29 @@ def train_on_normalized_amounts(
     return scores.drop("min_score", "max_score")
 
 
+def train_on_external_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5, variance_share: float = 0.95
+) -> DataFrame:
+    """Train and save a model on the 28 features, two outside signals and six values at market prices.
+
+    Returns each wallet's cluster, goodness and score, with the number of components and the variance they keep.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "train_on_external_features")
+    further = [
+        offchain_features(inputs.table("offchain_signals")).drop("has_signal"),
+        market_value_features(inputs.events, inputs.table("assets"), inputs.table("asset_prices")).drop("unpriced_rows"),
+    ]
+    weights = inputs.table("goodness_weights")
+    scores = train_and_save(inputs.events, folder, clusters, variance_share, weights, further_features=further)
+    saved = ModelFolder(spark, folder)
+    model = saved.load() if saved.exists() else None
+    return scores.selectExpr(
+        "* EXCEPT (min_score, max_score)",
+        f"{len(model.pca_components) if model else 0} AS components",
+        f"{double(model.kept_variance if model else 0)} AS kept_variance",
+    )
+
+
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save the mean and scale that bring each feature to mean 0 and deviation 1.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def arrow_location(qualified_path: str) -> tuple[fs.FileSystem, str]:
@@ -21,6 +23,7 @@ class Storage:
     """The Hadoop file system that holds a path, configured as the session's own readers are."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -44,6 +47,11 @@ class Storage:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def stamp(self, path: str) -> str:
+        """A text that changes when a file does."""
+        status = self._fs.getFileStatus(self._path(path))
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -71,8 +79,63 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def copy_file(self, source: str, target: str) -> None:
-        """Write the content of one file to another."""
-        with closing(self._fs.open(self._path(source))) as reader:
+    def copy_file(self, origin: Storage, source: str, target: str) -> None:
+        """Write the content of a file on the storage ``origin`` to a file on this one."""
+        with closing(origin._fs.open(self._path(source))) as reader:
             with closing(self._fs.create(self._path(target), True)) as writer:
                 reader.transferTo(writer)
+
+    def join_files(
+        self,
+        target: str,
+        origin: Storage,
+        pieces: Sequence[tuple[str, int]],
+        opening: str,
+        separator: str,
+        closing_text: str,
+        skip: int = 0,
+    ) -> None:
+        """Stream pieces, each a file on ``origin`` and its number of bytes after the first ``skip``, into one file.
+
+        The file is put together under another name. Where renaming cannot replace a file, it is then copied.
+        """
+        draft, copy = f"{target}.{uuid4().hex}.draft", getattr(self._jvm, "org.apache.commons.io.IOUtils").copyLarge
+        with closing(self._fs.create(self._path(draft), False)) as writer:
+            for number, (piece, size) in enumerate(pieces):
+                writer.write((separator if number else opening).encode())
+                with closing(origin._fs.open(self._path(piece))) as reader:
+                    copy(reader, writer, skip, size)
+            writer.write(closing_text.encode())
+        if self.is_folder(target) or not self._fs.rename(self._path(draft), self._path(target)):
+            self.copy_file(self, draft, target)
+            self._fs.delete(self._path(draft), False)
+
+    def hidden_files(self, pattern: str) -> list[str]:
+        """The files at or below a path or glob that Spark's readers pass over. Folders are searched in the JVM."""
+        found = set()
+        for status in self._glob(pattern):
+            if not status.isDirectory() and _is_hidden(status.getPath().getName()):
+                found.add(status.getPath().toString())
+        while self._glob(f"{pattern}/*"):
+            for status in self._glob(f"{pattern}/{{[_.]*,*._COPYING_}}"):
+                files = self._fs.listFiles(status.getPath(), True)
+                while _is_hidden(status.getPath().getName()) and files.hasNext():
+                    found.add(files.next().getPath().toString())
+            pattern += "/*"
+        return sorted(found)
+
+    def write_listing(self, path: str, frame: DataFrame) -> None:
+        """Create a text file with the URI of each file that a frame reads. The names stay in the JVM."""
+        wrapped = getattr(self._jvm, "scala.Predef").genericWrapArray(frame._jdf.inputFiles())
+        uris = getattr(self._jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(wrapped)
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            getattr(self._jvm, "org.apache.commons.io.IOUtils").writeLines(uris, "\n", stream, "UTF-8")
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(pattern)) or ()
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark's rule for the names that are not data."""
+    is_marked = name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
+    return is_marked and not name.startswith(("_metadata", "_common_metadata"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from ledgerscore.errors import InputError
+from ledgerscore.functions.literals import string
 from ledgerscore.functions.records import RECORD_SCHEMA, REQUIRED_FIELDS, STRICT_JSON, WALLET_KEYS, event_columns
-from ledgerscore.sources.json_pieces import PIECE_BYTES, read_in_pieces
-from ledgerscore.sources.tables import local_frame
+from ledgerscore.sources.filesystem import Storage
+from ledgerscore.sources.workspace import scratch_path
+
+# An array is parsed by one task, which needs several times its size in memory.
+MAX_ARRAY_BYTES = 512 << 20
 
 
 def is_parquet(path: str) -> bool:
@@ -20,34 +24,40 @@ def is_parquet(path: str) -> bool:
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_id``, ``file_name`` and ``json_text`` of files that are kept as rows of a Parquet table."""
     archive = spark.read.parquet(str(path)).selectExpr("file_id", "file_name", "json_text")
-    # JSON compresses so well that an archive too small to occupy every core can still take long to parse.
-    cores = spark.sparkContext.defaultParallelism
-    return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "file_id")
+    return _on_every_core(archive, "file_id")
 
 
-def read_json_files(
-    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES
-) -> tuple[DataFrame, DataFrame | None]:
-    """A JSON file, or a folder or glob of them, with the columns of ``read_json_archive``.
+def read_json_files(spark: SparkSession, path: str, max_bytes: int = MAX_ARRAY_BYTES) -> DataFrame:
+    """A JSON file, or every file of a folder or glob, with the columns of ``read_json_archive``.
 
-    The first frame has one row for each file up to ``piece_bytes``. The second has several for each larger
-    file, one per piece, and is None if there are no such files.
+    A file above ``max_bytes`` raises ``InputError``, so that it is neither skipped nor taken for malformed.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    named = found.withColumnRenamed("path", "file_name")
-    small = named.where(f"length > 0 AND length <= {piece_bytes}").selectExpr(
-        "file_name", "try_validate_utf8(string(content)) AS json_text"
-    )
+    found, file_name = _load_every_file(spark, spark.read.format("binaryFile"), path)
+    sizes = found.selectExpr(f"{file_name('_metadata.file_path')} AS file_name", "length")
+    if oversized := sizes.where(f"length > {max_bytes}").first():
+        raise InputError(f"{oversized.file_name} has over {max_bytes} bytes; hand it in as JSON Lines, which can be split")
     # Spark lists empty files but never reads them, and they have to be reported like any other bad file.
-    listed = local_frame(spark, ([_plain_path(uri), ""] for uri in found.inputFiles()), small.schema.toDDL())
-    empty = listed.join(named.where("length > 0"), "file_name", "left_anti")
-    pieces = read_in_pieces(named.where(f"length > {piece_bytes}"), piece_bytes)
-    columns = ("xxhash64(file_name) AS file_id", "file_name", "json_text")
-    return small.unionByName(empty).selectExpr(*columns), None if pieces is None else pieces.selectExpr(*columns)
+    listing = scratch_path(spark)
+    Storage(spark, listing).write_listing(listing, found)
+    listed = spark.read.text(listing).selectExpr(f"{file_name('value')} AS file_name", "'' AS json_text")
+    texts = found.selectExpr(
+        f"{file_name('_metadata.file_path')} AS file_name", "try_validate_utf8(string(content)) AS json_text"
+    )
+    files = texts.unionByName(listed.join(sizes, "file_name", "left_anti"))
+    return files.selectExpr("xxhash64(file_name) AS file_id", "file_name", "json_text")
 
 
-def _plain_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id``, ``file_name`` and ``line_text`` of every line of the files at ``path``, split at any size.
+
+    A ``.parquet`` path is a table that holds such lines as rows, and its files are named by their ids.
+    """
+    if is_parquet(path):
+        lines = spark.read.parquet(str(path)).selectExpr("file_id", "string(file_id) AS file_name", "line_text")
+        return _on_every_core(lines, "line_text")
+    found, file_name = _load_every_file(spark, spark.read.format("text"), path)
+    lines = found.selectExpr(f"{file_name('_metadata.file_path')} AS file_name", "value AS line_text")
+    return lines.selectExpr("xxhash64(file_name) AS file_id", "*")
 
 
 def read_json_lines(spark: SparkSession, path: str, wallet_key: str | None = None) -> DataFrame:
@@ -55,7 +65,8 @@ def read_json_lines(spark: SparkSession, path: str, wallet_key: str | None = Non
 
     All files form one log with one wallet key. Naming the key saves the scan that would look for it.
     """
-    lines = spark.read.schema(RECORD_SCHEMA).options(mode="FAILFAST", **STRICT_JSON).json(str(path))
+    reader = spark.read.format("json").schema(RECORD_SCHEMA).options(mode="FAILFAST", **STRICT_JSON)
+    lines, _ = _load_every_file(spark, reader, path)
     if wallet_key is None:
         uses = lines.selectExpr(*(f"count(`{key}`) AS `{key}`" for key in lines.columns), "count(*) AS lines").first()
         wallet_key = next((key for key in WALLET_KEYS if uses[key]), WALLET_KEYS[0])
@@ -63,3 +74,30 @@ def read_json_lines(spark: SparkSession, path: str, wallet_key: str | None = Non
         if uses.lines and missing:
             raise InputError(f"no record in {path} has {' or '.join(missing)}")
     return lines.selectExpr("struct(*) AS record").selectExpr(*event_columns(f"record.`{wallet_key}`"))
+
+
+def _on_every_core(rows: DataFrame, key: str) -> DataFrame:
+    """JSON compresses so well that a table too small to occupy every core can still take long to parse."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
+def _load_every_file(spark: SparkSession, reader: DataFrameReader, path: str) -> tuple[DataFrame, Callable[[str], str]]:
+    """Load all files at a path, and give the expression that turns the URI of one into its name.
+
+    Spark's readers pass over names that start with ``_`` or ``.``, so those files are read from scratch copies,
+    whose paths repeat the original's with a prefix on every part.
+    """
+    source, copies = Storage(spark, str(path)), scratch_path(spark)
+    scratch = Storage(spark, copies)
+    scratch.make_folder(copies)
+    for hidden in source.hidden_files(str(path)):
+        scratch.copy_file(source, hidden, copies + f"/{hidden.replace(':', '', 1)}".replace("/", "/x"))
+    marker = string(f"{copies.rpartition('/')[2]}/x")
+
+    def file_name(uri: str) -> str:
+        plain = f"replace(url_decode(replace({uri}, '+', '%2B')), ':///', ':/')"
+        original = f"regexp_replace(replace(substring_index({plain}, {marker}, -1), '/x', '/'), '^[^/]*', '$0:')"
+        return f"IF(contains({uri}, {marker}), {original}, {plain})"
+
+    return reader.load([str(path), copies], recursiveFileLookup=True), file_name

@@ -21,13 +21,11 @@ from ledgerscore.sources.versioned import VersionedFolder
 PIECES = {
     "features": ("feature_names", "normalized_amounts", "extra_features"),
     "scaler": ("scaler_means", "scaler_scales"),
-    "components": ("pca_means", "pca_components"),
+    "components": ("pca_means", "pca_components", "kept_variance"),
     "centroids": ("centroids",),
     "bands": ("score_bands",),
 }
 
-_MAX_MODELS = 1000
-
 
 def bundled_model(bundles: DataFrame, name: str) -> ScoringModel:
     """The usable model of that name in the bundle table."""
@@ -37,11 +35,11 @@ def bundled_model(bundles: DataFrame, name: str) -> ScoringModel:
     return _from_fields(rows[0].asDict(recursive=True)).checked(name)
 
 
-def bundled_models(bundles: DataFrame) -> dict[str, ScoringModel]:
-    """Every model of the bundle table by name, usable or not."""
-    rows = bundles.head(_MAX_MODELS + 1)
-    if len(rows) > _MAX_MODELS:
-        raise ModelError(f"the bundle table has over {_MAX_MODELS} models, which is more than one job can hold")
+def bundled_models(bundles: DataFrame, max_models: int = 1000) -> dict[str, ScoringModel]:
+    """Every model of the bundle table by name, usable or not. More than ``max_models`` raise ``ModelError``."""
+    rows = bundles.head(max_models + 1)
+    if len(rows) > max_models:
+        raise ModelError(f"the bundle table has over {max_models} models, which is more than one job can hold")
     return {row.model_name: _from_fields(row.asDict(recursive=True)) for row in rows}
 
 
@@ -104,4 +102,5 @@ def _from_fields(fields: Mapping) -> ScoringModel:
         },
         normalized_amounts=fields.get("normalized_amounts", False),
         extra_features=fields.get("extra_features", False),
+        kept_variance=fields.get("kept_variance"),
     )

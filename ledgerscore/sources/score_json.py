@@ -1,125 +1,142 @@
-"""Scores as JSON objects of wallet to score, with the wallets in ascending order.
+"""Scores as JSON objects of wallet to score, with one entry per line and the wallets in ascending order.
 
-An object is one file, ``<name>.json``. One with more than ``max_entries`` wallets is written by several
-tasks as ``<name>.json.part-*``; joined in name order, these pieces are the same text.
-
-Tasks write the files themselves, because Spark's writer cannot name a file and would need a folder per
-object. Names and content depend only on a task's partition, and each file is moved into place once it
-is complete, so a retried task is harmless.
+Entries are sorted by ranges and written by all tasks at once, so no object is ever held or sorted in one place.
+The pieces of an object are then streamed into one file, which gets its name only when it is complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerscore.functions.literals import named
-from ledgerscore.functions.windows import EARLIER_ROWS, over
-from ledgerscore.sources.filesystem import arrow_location
+from ledgerscore.functions.windows import over
+from ledgerscore.operators.joins import broadcast_if_small
+from ledgerscore.sources.filesystem import Storage, arrow_location
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import VersionedFolder
-from ledgerscore.sources.workspace import materialize
+from ledgerscore.sources.workspace import materialize, scratch_path
 from ledgerscore.vocabulary import WALLET
 
-MAX_ENTRIES_PER_FILE = 500_000
-
-ENTRY_SCHEMA = f"object_name STRING, {WALLET} STRING, credit_score INT, key_position BIGINT"
-
-_MEMBER_PATTERN = r'("(?:[^"\\]++|\\.)*+")\s*:\s*(-?[0-9]+)'
+SCORE_SCHEMA = f"{WALLET} STRING, credit_score INT"
+ENTRY_SCHEMA = f"object_name STRING, {SCORE_SCHEMA}, key_position BIGINT"
+
+_OPENING, _SEPARATOR, _CLOSING = "{\n", ",\n", "\n}"
+_ENTRY = f"concat('    ', btrim(to_json(array({WALLET})), '[]'), ': ', string(credit_score))"
+
+
+def write_score_object(scores: DataFrame, path: str) -> bool:
+    """Make the file ``path`` one object of all scores. Without scores nothing is written, and the result is false."""
+    spark = scores.sparkSession
+    folder = scratch_path(spark)
+    scores.select(WALLET, "credit_score").sort(WALLET).selectExpr(_ENTRY).write.text(folder, lineSep=_SEPARATOR)
+    scratch = Storage(spark, folder)
+    parts = [name for name in scratch.names(folder) if name.startswith("part-")]
+    paths = [f"{folder}/{name}" for name in sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name)))]
+    pieces = [(piece, size - len(_SEPARATOR)) for piece in paths if (size := scratch.size(piece))]
+    if pieces:
+        Storage(spark, str(path)).join_files(str(path), scratch, pieces, _OPENING, _SEPARATOR, _CLOSING)
+    return bool(pieces)
+
+
+def read_scores(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The wallets and scores in a file, or a folder of files, written by this module, and further ``columns``."""
+    key = "array_join(slice(fields, 1, size(fields) - 1), ': ')"
+    lines = spark.read.text(str(path), lineSep="\n").where("value NOT IN ('{', '}')")
+    return lines.selectExpr("split(value, ': ') AS fields", *columns).selectExpr(
+        f"from_json(concat('[', {key}, ']'), 'ARRAY<STRING>', map('mode', 'FAILFAST'))[0] AS {WALLET}",
+        "int(btrim(element_at(fields, -1), ',')) AS credit_score",
+        "* EXCEPT (fields)",
+    )
 
 
 class ScoreExport(VersionedFolder):
-    """A folder of score objects. Each export is a new version, so none holds a file of an earlier one."""
+    """A folder of many score objects. Each export is a new version, so none holds a file of an earlier one.
+
+    Tasks write the files themselves, through Arrow, because Spark's writer would need a folder per object.
+    """
 
-    def write(self, scores: DataFrame, object_name: str, max_entries: int = MAX_ENTRIES_PER_FILE) -> str | None:
-        """Write one object per value of the expression ``object_name``, and return their folder.
+    def write(self, scores: DataFrame, object_name: str) -> str | None:
+        """Write one file ``<name>.json`` per value of the expression ``object_name``, and return their folder.
 
-        Without scores no file is written and the result is None; an earlier export is still withdrawn.
+        ``scores`` is scanned several times, so pass a stored table. Without scores no file is written and the
+        result is None; an earlier export is still withdrawn.
         """
-        entries = materialize(scores.selectExpr(f"{object_name} AS object_name", WALLET, "credit_score"))
-        if entries.isEmpty():
+        if scores.isEmpty():
             if self.exists():
-                self.commit(self.reserve(), files=0, pieces=0)
+                self.commit(self.reserve(), has_scores=False)
             return None
         version = self.reserve()
-        self.storage.make_folder(version.path)
+        drafts = f"{version.path}/_drafts"
+        self.storage.make_folder(drafts)
         folder = self.storage.qualify(version.path)
-        written = (
-            _ordered_lines(entries, max_entries)
-            .mapInArrow(lambda lines: _write_files(lines, folder, max_entries), "files BIGINT, pieces BIGINT")
-            .collect()
-        )
-        self.commit(version, files=sum(task.files for task in written), pieces=sum(task.pieces for task in written))
+        entries = scores.selectExpr(f"{object_name} AS name", WALLET, "credit_score").sort("name", WALLET)
+        lines = entries.selectExpr("name", f"concat('{_SEPARATOR}', {_ENTRY}) AS line")
+        pieces = defaultdict(list)
+        written = lines.mapInArrow(lambda rows: _write_files(rows, folder), "name STRING, draft STRING, size BIGINT")
+        for name, draft, size in written.collect():
+            pieces[f"{version.path}/{name}.json"].append((f"{drafts}/{draft}", size))
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self._join, pieces, pieces.values()))
+        self.storage.remove_folder(drafts)
+        self.commit(version, has_scores=True)
         return version.path
 
     def read(self) -> DataFrame:
         """The entries of the newest export, each with its place among its object's keys, from 1."""
-        counts = self.details(self.versions[-1]) if self.versions else {}
-        if not any(counts.values()):
+        if not (self.versions and self.details(self.versions[-1])["has_scores"]):
             return local_frame(self.spark, [], ENTRY_SCHEMA)
-        return read_score_objects(self.spark, self.versions[-1].path, in_pieces=counts["pieces"] > 0)
+        places = ("_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS place")
+        entries = materialize(read_scores(self.spark, self.versions[-1].path, *places))
+        block = ["file_name", "file_block_start"]
+        blocks = entries.groupBy(*block).agg(*named(entries="count(*)", last_place="max(place)"))
+        shifts = blocks.selectExpr(*block, f"sum(entries) {over(block[:1], block[1])} - last_place AS shift")
+        return entries.join(broadcast_if_small(shifts), block).selectExpr(
+            "left(file_name, length(file_name) - 5) AS object_name",
+            WALLET,
+            "credit_score",
+            "place + shift AS key_position",
+        )
 
+    def _join(self, path: str, pieces: Sequence[tuple[str, int]]) -> None:
+        self.storage.join_files(path, self.storage, pieces, _OPENING, _SEPARATOR, _CLOSING, skip=len(_OPENING))
 
-def _ordered_lines(entries: DataFrame, max_entries: int) -> DataFrame:
-    """Each entry's text, sorted. A task boundary can fall inside an object only if the object is oversized."""
-    extents = entries.groupBy("object_name").agg(
-        *named(first=f"min({WALLET})", last=f"max({WALLET})", is_oversized=f"count(*) > {max_entries}")
-    )
-    line = f"""concat(
-        IF({WALLET} = first, '{{\\n', ''),
-        '    ', btrim(to_json(array({WALLET})), '[]'), ': ', string(credit_score),
-        IF({WALLET} = last, '\\n}}', ',\\n'))"""
-    return (
-        entries.join(extents, "object_name")
-        .repartitionByRange("object_name", F.expr(f"IF(is_oversized, {WALLET}, NULL)"))
-        .sortWithinPartitions("object_name", WALLET)
-        .selectExpr("object_name", "is_oversized", f"{line} AS line")
-    )
 
+def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write each object of a sorted partition as a draft, and give it its name once another follows.
 
-def _write_files(batches: Iterable[pa.RecordBatch], folder: str, max_entries: int) -> Iterator[pa.RecordBatch]:
-    """Write one partition's lines, and yield the one row that counts its whole files and its pieces."""
+    The first and the last may go on in other partitions, so they stay drafts and are reported for joining.
+    """
     store, root = arrow_location(folder)
-    partition = TaskContext.get().partitionId()
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    counts = {"files": 0, "pieces": 0}
-    for (object_name, is_oversized), group in groupby(rows, itemgetter(0, 1)):
-        while text := "".join(line for _, _, line in islice(group, max_entries)):
-            suffix = f".part-{partition:06d}-{counts['pieces']:06d}" if is_oversized else ""
-            draft = f"{root}/.draft-{uuid4().hex}"
-            with store.open_output_stream(draft) as stream:
-                stream.write(text.encode())
-            store.move(draft, f"{root}/{object_name}.json{suffix}")
-            counts["pieces" if is_oversized else "files"] += 1
-    yield pa.RecordBatch.from_pylist([counts])
-
-
-def read_score_objects(spark: SparkSession, path: str, in_pieces: bool = False) -> DataFrame:
-    """The entries of a score file, or of a folder of them, in the shape of ``ENTRY_SCHEMA``."""
-    # The members are parsed as an array, because the JSON parser limits the length of keys and keeps them all.
-    members = rf"""regexp_replace(btrim(value, '{{}},\r\n '), r'{_MEMBER_PATTERN}', '{{"key":$1,"score":$2}}')"""
-    array_type = "ARRAY<STRUCT<key: STRING, score: INT>>"
-    files = spark.read.text(str(path), wholetext=True).selectExpr(
-        "substring_index(_metadata.file_name, '.json', 1) AS object_name",
-        "_metadata.file_name AS file_name",
-        f"from_json(concat('[', {members}, ']'), '{array_type}', map('mode', 'FAILFAST')) AS scores",
-    )
-    entries = files.selectExpr("object_name", "file_name", "posexplode_outer(scores) AS (place, member)")
-    earlier_entries = "0L"
-    if in_pieces:
-        before = f"sum(size(scores)) {over(['object_name'], 'file_name', EARLIER_ROWS)} AS entries_before"
-        entries = entries.join(files.selectExpr("file_name", before), "file_name")
-        earlier_entries = "coalesce(entries_before, 0L)"
-    return entries.where("place IS NOT NULL").selectExpr(
-        "object_name",
-        f"member.key AS {WALLET}",
-        "member.score AS credit_score",
-        f"{earlier_entries} + place + 1 AS key_position",
-    )
+    borders = []
+    for name, chunks in groupby(_runs(batches), itemgetter(0)):
+        if len(borders) == 2:
+            inner, draft, _ = borders.pop()
+            store.move(f"{root}/_drafts/{draft}", f"{root}/{inner}.json")
+        draft, size = uuid4().hex, 0
+        with store.open_output_stream(f"{root}/_drafts/{draft}") as stream:
+            stream.write(_OPENING.encode())
+            for _, text in chunks:
+                size += stream.write(text if size else text[len(_SEPARATOR) :])
+            stream.write(_CLOSING.encode())
+        borders.append((name, draft, size))
+    if borders:
+        yield pa.record_batch(list(zip(*borders)), ["name", "draft", "size"])
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The name and the bytes of each run of lines that belong to one object."""
+    for batch in batches:
+        lines, names = batch["line"].cast(pa.large_string()), pc.run_end_encode(batch["name"])
+        _, offsets, text = lines.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[lines.offset :][[0, *names.run_ends.to_pylist()]]
+        yield from zip(names.values.to_pylist(), (text[start:end] for start, end in zip(cuts, cuts[1:])))

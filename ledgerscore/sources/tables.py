@@ -13,6 +13,7 @@ SCHEMAS = {
     "wallet_transactions": """tx_id BIGINT, user_wallet STRING, from_address STRING, to_address STRING,
         timestamp_ms BIGINT, action_name STRING, action_data STRING, ingested_at TIMESTAMP""",
     "transaction_files": "file_id BIGINT, file_name STRING, received_at TIMESTAMP, json_text STRING",
+    "transaction_lines": "line_id BIGINT, file_id BIGINT, line_text STRING",
     "model_bundles": """model_name STRING, feature_names ARRAY<STRING>, scaler_means ARRAY<DOUBLE>,
         scaler_scales ARRAY<DOUBLE>, pca_means ARRAY<DOUBLE>, pca_components ARRAY<ARRAY<DOUBLE>>,
         centroids ARRAY<ARRAY<DOUBLE>>,

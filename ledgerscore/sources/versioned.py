@@ -9,8 +9,10 @@ one are no longer read; those of earlier runs are left to the storage's retentio
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from ledgerscore.sources.filesystem import Storage
 
+logger = logging.getLogger(__name__)
+
 FULL, DELTA = "full", "delta"
 
 # An optional boolean column of upserted rows: true removes the row's key from the table.
@@ -83,18 +87,30 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A table that is replaced or appended to. A write whose batch label is known does nothing."""
+    """A table that is replaced or appended to. A write whose batch label is known does nothing.
+
+    With ``partition_by`` it is stored by the values of that non-null column.
+    """
 
-    partition_by: str | None = None
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+        super().__init__(spark, path)
+        self.partition_by = partition_by
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(rows, FULL, batch)
+    def replace(self, rows: DataFrame, batch: str | None = None, **details: object) -> None:
+        self._write(rows, FULL, batch, **details)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(rows, DELTA, batch)
+    def append(self, rows: DataFrame, batch: str | None = None, **details: object) -> None:
+        self._write(rows, DELTA, batch, **details)
 
-    def read(self) -> DataFrame:
-        return self._scan(*self._written_versions())
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The table, or only the given partitions, in which case no other is opened."""
+        return self._only(self._scan(*self._written_versions()), partitions)
+
+    def _only(self, rows: DataFrame, partitions: Collection[object] | None) -> DataFrame:
+        return rows if partitions is None else rows.where(self._is_among(partitions))
+
+    def _is_among(self, partitions: Collection[object]) -> Column:
+        return F.col(self.partition_by).cast("string").isin(*map(str, partitions))
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None, **details: object) -> None:
         if batch is not None and batch in self.finished_batches():
@@ -111,31 +127,30 @@ class Table(VersionedFolder):
 
     def _scan(self, *versions: Version) -> DataFrame:
         schema = StructType.fromJson(self.details(versions[-1])["schema"])
-        rows = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        rows = self._load(versions, schema)
         return rows.select(*schema.names) if self.partition_by else rows
 
+    def _load(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
+        # The option lets one scan find partitions below several folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(version.path for version in versions))
 
-class PartitionedTable(Table):
-    """A table stored by the values of one non-null column, whose partitions can be replaced one by one."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str) -> None:
-        super().__init__(spark, path)
-        self.partition_by = partition_by
+class PartitionedTable(Table):
+    """A partitioned table whose partitions can be replaced one by one."""
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence[object]) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Sequence[object], batch: str | None = None) -> None:
         """Replace the partitions with the given values by their share of ``rows``, and keep the others."""
-        replaced = [str(value) for value in values]
-        self._write(rows.where(self._is_among(replaced)), DELTA, None, replaced=replaced)
+        self._write(self._only(rows, values), DELTA, batch, replaced=[str(value) for value in values])
 
-    def read(self) -> DataFrame:
-        layers, replaced_later = [], []
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        by_outdated, replaced_later = defaultdict(list), frozenset()
         for version in reversed(self._written_versions()):
-            layers.append(self._scan(version).where(~self._is_among(replaced_later)))
-            replaced_later += self.details(version).get("replaced", [])
-        return reduce(DataFrame.unionByName, layers)
-
-    def _is_among(self, values: Sequence[str]) -> Column:
-        return F.col(self.partition_by).cast("string").isin(*values)
+            held = self.details(version).get("replaced", replaced_later)
+            by_outdated[replaced_later.intersection(held)].append(version)
+            replaced_later = replaced_later.union(held)
+        layers = (self._scan(*versions).where(~self._is_among(outdated)) for outdated, versions in by_outdated.items())
+        return self._only(reduce(DataFrame.unionByName, layers), partitions)
 
 
 class KeyedTable(Table):
@@ -156,10 +171,11 @@ class KeyedTable(Table):
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
         rewrite_below_bytes: int = 4 << 20,
-        max_deltas: int = 16,
+        max_deltas: int = 1000,
         kept_rewrites: int = 10,
+        partition_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by)
         self.keys = list(keys)
         self.merge = merge
         self.rewrite_below_bytes = rewrite_below_bytes
@@ -167,27 +183,40 @@ class KeyedTable(Table):
         self.kept_rewrites = kept_rewrites
         self._oldest_own = len(self.versions)
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: str | None = None, **details: object) -> None:
         """Insert or update rows, which must be unique by key."""
         versions = self.live_versions()
-        if not versions:
-            self.replace(_without_removed(rows), batch)
-        elif self._is_due_for_rewrite(versions):
-            self.replace(self._merged([*map(self._scan, versions), rows]), batch)
-            self._remove_own_outdated_versions()
+        if versions and not self._is_due_for_rewrite(versions):
+            self.append(rows, batch, **details)
         else:
-            self.append(rows, batch)
+            self.replace(self.after(rows), batch, **details)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that agree with a row of ``matching`` in that frame's key columns."""
-        layers = [self._scan(version) for version in self._written_versions()]
-        if matching is not None:
-            layers = [layer.join(matching, matching.columns, "left_semi").select(*layer.columns) for layer in layers]
-        return layers[0] if len(layers) == 1 else self._merged(layers)
+    def replace(self, rows: DataFrame, batch: str | None = None, **details: object) -> None:
+        super().replace(rows, batch, **details)
+        self._remove_own_outdated_versions()
+
+    def after(self, rows: DataFrame) -> DataFrame:
+        """What the table would hold after an upsert of these rows."""
+        if not self.exists():
+            return _without_removed(rows)
+        newest = rows.selectExpr("*", f"{len(self.versions) + 1} AS _layer")
+        return self._merged(self._layers().unionByName(newest, allowMissingColumns=True))
+
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The table, or some partitions of it. These must include every later version of their rows."""
+        if len(self._written_versions()) == 1:
+            return super().read(partitions)
+        return self._merged(self._only(self._layers(), partitions))
+
+    def _write(self, rows: DataFrame, kind: str, batch: str | None, **details: object) -> None:
+        super()._write(rows.hint("rebalance", self.partition_by) if self.partition_by else rows, kind, batch, **details)
 
-    def read_unmerged(self) -> DataFrame:
-        """All stored rows, possibly several per key. This saves a shuffle where merging would change nothing."""
-        return super().read()
+    def _layers(self) -> DataFrame:
+        """The rows of all live versions in one scan, each with the number of its version."""
+        versions = self._written_versions()
+        schema = StructType.fromJson(self.details(versions[0])["schema"]).add(REMOVED, "boolean")
+        number = F.regexp_extract("_metadata.file_path", r".*/(\d{8})-(full|delta)-", 1)
+        return self._load(versions, schema).select(*schema.names, number.cast("int").alias("_layer"))
 
     def _is_due_for_rewrite(self, versions: Sequence[Version]) -> bool:
         base, *deltas = (self.storage.size(version.path) for version in versions)
@@ -201,11 +230,9 @@ class KeyedTable(Table):
                 self.storage.remove_folder(version.path)
             self._oldest_own = rewrites[-self.kept_rewrites]
 
-    def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
+    def _merged(self, stacked: DataFrame) -> DataFrame:
         if self.merge:
-            return self.merge(reduce(DataFrame.unionByName, layers))
-        numbered = [layer.selectExpr("*", f"{number} AS _layer") for number, layer in enumerate(layers)]
-        stacked = reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), numbered)
+            return self.merge(stacked.drop("_layer", REMOVED))
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _layer DESC) AS _age"
         return _without_removed(stacked.selectExpr("*", age).where("_age = 1").drop("_layer", "_age"))
 
@@ -218,4 +245,5 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read from there."""
     table = Table(rows.sparkSession, path)
     table.replace(rows)
+    logger.info("the Parquet files of %s are now in %s", path, table.versions[-1].path)
     return table.read()

@@ -2,47 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.functions.literals import string
-from ledgerscore.functions.times import DAY_MS
 from ledgerscore.operators.features import derive_features
-from ledgerscore.operators.summaries import FACT_KEYS, event_facts, merge_facts, summarize_facts
-from ledgerscore.sources.versioned import KeyedTable
+from ledgerscore.operators.summaries import event_facts, merge_facts, summarize_facts
+from ledgerscore.sources.versioned import PartitionedTable
 from ledgerscore.vocabulary import FEATURES, WALLET
 
-_LAST_BATCH = {"last_batch": "max(last_batch)"}
-
 
 class FeatureStore:
-    """Every wallet's merged facts. Their features equal those of all events so far, in any batching.
+    """The wallet facts of each batch of events. Merged, they give the features of all events, in any batching.
 
     Rows without a wallet are stored too, since they can hold the latest time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.facts = KeyedTable(spark, folder, [WALLET, *FACT_KEYS], lambda facts: merge_facts(facts, **_LAST_BATCH))
-
-    def add(self, events: DataFrame, batch: str) -> None:
-        """Merge a batch of events into the stored facts, unless a batch with that label already was."""
-        self.facts.upsert(event_facts(events).selectExpr("*", f"{string(batch)} AS last_batch"), batch)
-
-    def latest_ms(self) -> int | None:
-        """The latest event time so far, in epoch milliseconds."""
-        return self.facts.read_unmerged().selectExpr("max(last_ms)").first()[0]
-
-    def wallets_ageing(self, from_ms: int, to_ms: int) -> DataFrame:
-        """At least those wallets whose recency in days differs between two times. It takes no shuffle."""
-        aged = f"({from_ms}L - last_ms) div {DAY_MS}L <> ({to_ms}L - last_ms) div {DAY_MS}L"
-        return self.facts.read_unmerged().where(aged).select(WALLET)
-
-    def features(
-        self, columns: Sequence[str] = FEATURES, wallets: DataFrame | None = None, with_last_batch: bool = False
-    ) -> DataFrame:
-        """The features of all wallets or the given ones, if wanted with the highest label among their batches."""
-        summaries = summarize_facts(self.facts.read(matching=wallets).where(f"{WALLET} IS NOT NULL"), **_LAST_BATCH)
-        as_of_ms = self.facts.read_unmerged().selectExpr("max(last_ms)").scalar()
-        keys = [WALLET, "last_batch"] if with_last_batch else [WALLET]
-        return derive_features(summaries.withColumn("as_of_ms", as_of_ms), keys, columns)
+        self.facts = PartitionedTable(spark, folder, "batch")
+
+    def put(self, events: DataFrame, batch: str, label: str) -> None:
+        """Make these events the content of a batch, unless content with that label was stored already."""
+        if label not in self.facts.finished_batches():
+            self.facts.replace_partitions(event_facts(events).selectExpr("*", f"{string(batch)} AS batch"), [batch], label)
+
+    def features(self, columns: Sequence[str] = FEATURES, batches: Collection[str] | None = None) -> DataFrame:
+        """Each wallet's features over all batches or the given ones, and the ``last_batch`` by name that it is in."""
+        facts = self.facts.read(batches)
+        merged = merge_facts(facts.where(f"{WALLET} IS NOT NULL"), last_batch="max(batch)")
+        summaries = summarize_facts(merged, last_batch="max(last_batch)")
+        as_of_ms = facts.selectExpr("max(last_ms)").scalar()
+        return derive_features(summaries.withColumn("as_of_ms", as_of_ms), [WALLET, "last_batch"], columns)

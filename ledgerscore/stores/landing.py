@@ -1,48 +1,83 @@
-"""The landing zone for JSON transaction files: a table of accepted records and a quarantine."""
+"""Landing zones for JSON transaction files: tables of accepted records, and quarantines for the rest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscore.errors import InputError
 from ledgerscore.functions.literals import named
 from ledgerscore.operators.files import unpack_files, validate_files
-from ledgerscore.operators.joins import broadcast_if_small
+from ledgerscore.operators.joins import broadcast_if_small, join_stored
+from ledgerscore.operators.lines import triage_lines
 from ledgerscore.sources.versioned import Table
+from ledgerscore.sources.workspace import materialize
 
 
 class LandingZone:
-    """Lands each file once, where files are the same if they agree in the column ``identity``.
+    """Lands each file of JSON arrays once, by its ``file_id``.
 
     Each of the two tables is checked for what it already holds, so offering files again adds nothing,
     and a run that stopped between the two writes is completed by the next.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, identity: str = "file_id") -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.records = Table(spark, f"{folder}/records")
         self.quarantine = Table(spark, f"{folder}/quarantine")
-        self.identity = identity
 
-    def land(self, files: DataFrame, batch: str | None = None) -> None:
+    def land(self, files: DataFrame) -> None:
         """Append the records of new accepted files, and quarantine new rejected files with their status."""
-        kept = list(dict.fromkeys(["file_id", self.identity]))
-        self.records.append(unpack_files(self._first_unlanded_copies(files), kept), batch)
+        self.records.append(unpack_files(self._unlanded(files)))
         # Whatever has not landed by now was rejected, so only those few files are parsed a second time.
         rejected = self._unlanded(files)
         if self.quarantine.exists():
             rejected = rejected.join(self.quarantine.read(), "file_id", "left_anti")
         verdicts = validate_files(rejected).selectExpr("file_id", "file_name", "status", "missing_fields", "json_text")
-        self.quarantine.append(verdicts, batch)
+        self.quarantine.append(verdicts)
 
     def _unlanded(self, files: DataFrame) -> DataFrame:
         if not self.records.exists():
             return files
         # Narrowing the history to these files first keeps it out of the shuffle when the batch is small.
-        offered = broadcast_if_small(files.select(self.identity).distinct())
-        landed = self.records.read().where("record_index = 0").join(offered, self.identity, "left_semi")
-        return files.join(landed, self.identity, "left_anti")
-
-    def _first_unlanded_copies(self, files: DataFrame) -> DataFrame:
-        if self.identity == "file_id":
-            return self._unlanded(files)
-        first_copies = files.groupBy(self.identity).agg(*named(file_id="min(file_id)"))
-        return files.join(self._unlanded(first_copies), "file_id", "left_semi")
+        offered = broadcast_if_small(files.select("file_id").distinct())
+        landed = self.records.read().where("record_index = 0").join(offered, "file_id", "left_semi")
+        return files.join(landed, "file_id", "left_anti")
+
+
+class LineLanding:
+    """Lands each JSON Lines file once.
+
+    The ``records``, the ``quarantine`` and the list of ``files`` are the parts of one table, so a run adds to
+    all three or to none.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = Table(spark, folder, partition_by="part")
+
+    def land(self, lines: DataFrame) -> None:
+        """Add the lines of new files. A landed file that now has other lines raises ``InputError``."""
+        checksum = "concat(count(*), '_', sum(CAST(xxhash64(line_text) AS DECIMAL(19))))"
+        files = materialize(lines.groupBy("file_id", "file_name").agg(*named(checksum=checksum)))
+        if self.table.exists():
+            files = materialize(files.join(self.files().selectExpr("file_id", "checksum AS landed"), "file_id", "left"))
+            if changed := files.where("landed <> checksum").first():
+                raise InputError(f"the file {changed.file_name} changed after it was landed; add lines in a new file")
+            files = files.where("landed IS NULL").drop("landed")
+            lines = join_stored(lines, files.select("file_id"), ["file_id"])
+        judged = triage_lines(lines).selectExpr("*", "IF(status = 'ok', 'records', 'quarantine') AS part")
+        self.table.append(judged.unionByName(files.selectExpr("*", "'files' AS part"), allowMissingColumns=True))
+
+    def files(self) -> DataFrame:
+        """The id, name and checksum of every landed file."""
+        return self.table.read(["files"]).select("file_id", "file_name", "checksum")
+
+    def lines(self) -> DataFrame:
+        """The records and the quarantined lines together."""
+        return self.table.read(["records", "quarantine"]).drop("part", "file_name", "checksum")
+
+    def records(self) -> DataFrame:
+        """The accepted records, as events that can be scored."""
+        return self.table.read(["records"]).drop("part", "file_name", "checksum", "status", "rejected_text")
+
+    def quarantine(self) -> DataFrame:
+        """The file, status and text of every other line."""
+        return self.table.read(["quarantine"]).select("file_id", "status", "rejected_text")

@@ -1,9 +1,12 @@
-"""A published score table that records what each scoring run changed."""
+"""Published score tables that record what each scoring run changed."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscore.functions.windows import over
 from ledgerscore.sources.versioned import KeyedTable, Table
 from ledgerscore.vocabulary import WALLET
 
@@ -44,3 +47,43 @@ class ScoreTable:
             f"IF({is_changed}, {_CHANGE_KIND}, 'unchanged') AS change_kind",
             "changed_in_run",
         )
+
+
+class ScoreHistory:
+    """Scores by wallet, with the log of every score that any run gave anew. Runs number themselves from 1.
+
+    A run is written to the log first and counts once it has reached the score table, so the two always agree.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = str(folder)
+        self.scores = KeyedTable(spark, f"{folder}/scores", [WALLET])
+        self.log = Table(spark, f"{folder}/history")
+
+    def last_basis(self) -> dict:
+        """What the latest run was made from; empty before the first."""
+        return self.log.details(self.log.versions[-1])["basis"] if self.log.exists() else {}
+
+    def refresh(self, scores: DataFrame, basis: Mapping[str, object]) -> None:
+        """Complete a run that was stopped, then add one with these scores, unless its ``basis`` is the last one's."""
+        self._publish_logged_run()
+        if basis == self.last_basis():
+            return
+        changes = scores.selectExpr(WALLET, f"{len(self.log.versions) + 1} AS from_run", "credit_score")
+        if self.scores.exists():
+            published = self.scores.read().selectExpr(WALLET, "credit_score AS previous_score")
+            changes = changes.join(published, WALLET, "left").where("NOT credit_score <=> previous_score")
+        else:
+            changes = changes.selectExpr("*", "int(NULL) AS previous_score")
+        self.log.append(changes, basis=basis)
+        self._publish_logged_run()
+
+    def read(self) -> DataFrame:
+        """Each score that a wallet has held, from the run that gave it until the one that replaced it, if any."""
+        completed = self.log.read().where(f"from_run <= {len(self.scores.versions)}")
+        until = f"lead(from_run) {over([WALLET], 'from_run')} AS until_run"
+        return completed.selectExpr(WALLET, "from_run", until, "credit_score", "previous_score")
+
+    def _publish_logged_run(self) -> None:
+        if (run := len(self.log.versions)) > len(self.scores.versions):
+            self.scores.upsert(self.log.read().where(f"from_run = {run}").drop("previous_score"))

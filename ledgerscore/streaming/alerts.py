@@ -12,7 +12,7 @@ from ledgerscore.functions.literals import named
 from ledgerscore.functions.times import HOUR_MS, period_number
 from ledgerscore.operators.cleaning import timed_wallet_events
 from ledgerscore.operators.timeline import state_as_of
-from ledgerscore.sources.versioned import KeyedTable
+from ledgerscore.sources.versioned import KeyedTable, Table
 from ledgerscore.streaming.base import StreamJob, cached, for_each_batch
 from ledgerscore.vocabulary import WALLET
 
@@ -22,14 +22,15 @@ _EVENT_KEY = ("tx_id", WALLET, "event_time", "action_name")
 class LiquidationAlerts(StreamJob):
     """Keeps one alert per liquidation, with the wallet's borrowing and repaying in the hours before it.
 
-    Distinct borrows, repays and liquidations are stored with their *period*, which is as long as the look-back.
-    A new event can change only its own wallet's alerts in its period and the next, so only those are redone.
+    Borrows, repays and liquidations are appended to a table by their *period*, which is as long as the look-back.
+    A new event can change only its own wallet's alerts in its period and the next, so only those are redone,
+    and a batch opens only the periods around its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, look_back_hours: int = 168) -> None:
         super().__init__(spark, folder)
         self.look_back_ms = look_back_hours * HOUR_MS
-        self.events = KeyedTable(spark, f"{folder}/events", [*_EVENT_KEY, "period"], merge=lambda rows: rows.distinct())
+        self.events = Table(spark, f"{folder}/events", partition_by="period")
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ["tx_id", WALLET, "event_time"])
 
     def writers(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -41,16 +42,23 @@ class LiquidationAlerts(StreamJob):
         return self.alerts.read()
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        self.events.upsert(events.distinct(), batch)
-        affected = self.events.read(matching=_periods_of(events, "period + 1")).where(is_action(["liquidationcall"]))
-        with cached(affected):
-            earlier = self.events.read(matching=_periods_of(affected, "period - 1"))
-            self.alerts.upsert(borrowing_before(affected, earlier, self.look_back_ms), batch)
-
-
-def _periods_of(events: DataFrame, neighbour: str) -> DataFrame:
-    """The distinct wallets and periods of some events, each with one neighbouring period."""
-    return events.selectExpr(WALLET, f"explode(array(period, {neighbour})) AS period").distinct()
+        with cached(events.distinct()) as arrived:
+            self.events.append(arrived.hint("rebalance", "period"), batch)
+            with cached(self.stored_near(arrived)) as nearby:
+                affected = nearby.where(is_action(["liquidationcall"]))
+                affected = affected.join(_periods_of(arrived, first=0), [WALLET, "period"], "left_semi")
+                self.alerts.upsert(borrowing_before(affected, nearby, self.look_back_ms), batch)
+
+    def stored_near(self, events: DataFrame) -> DataFrame:
+        """The distinct stored events of these events' wallets, in their periods and in the two beside each."""
+        wanted = _periods_of(events, first=-1)
+        periods = [period for (period,) in wanted.select("period").distinct().collect()]
+        return self.events.read(periods).join(wanted, [WALLET, "period"], "left_semi").distinct()
+
+
+def _periods_of(events: DataFrame, first: int) -> DataFrame:
+    """The wallets of some events, each with the periods from ``first`` to one after its event's."""
+    return events.selectExpr(WALLET, f"explode(sequence(period + {first}, period + 1)) AS period").distinct()
 
 
 def borrowing_before(liquidations: DataFrame, events: DataFrame, look_back_ms: int) -> DataFrame:

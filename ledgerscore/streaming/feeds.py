@@ -3,36 +3,54 @@
 from __future__ import annotations
 
 import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.sources.filesystem import Storage
 from ledgerscore.sources.tables import SCHEMAS, table_path
-from ledgerscore.sources.versioned import VersionedFolder
 
-_BACKLOG_BATCHES, _FILES_PER_BATCH = 3, 4
+MAX_BATCH_BYTES = 4 << 30
 
-# A stream that keeps running must be able to catch up, however small its backlog was at the start.
-_LIVE_FILES_PER_BATCH = 1000
+# A backlog too small to fill several batches still comes in this many, of a few files each.
+_BACKLOG_BATCHES, _FILES_PER_BATCH = 3, 4
 
 
-def table_feed(spark: SparkSession, data_dir: str, table: str, job_folder: str, is_live: bool = False) -> DataFrame:
-    """A table as a stream with its declared schema. What it holds now comes in a few batches.
+def table_feed(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job_folder: str,
+    is_live: bool = False,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """A table as a stream with its declared schema, in batches of at most ``max_batch_bytes`` or of one file.
 
     A table that is a folder is watched where it lies, so files added later follow. Spark cannot take part of
-    a file into a batch, so a table that is a single file is first split, once, into ``job_folder``.
+    a file into a batch, so a table that is a single file is split into ``job_folder``. If that file has changed
+    at a later start, the rows that it has gained are added there.
     """
     path = table_path(data_dir, table)
-    reader = spark.read.schema(SCHEMAS[table])
     if not Storage(spark, path).is_folder(path):
-        split = VersionedFolder(spark, f"{job_folder}/feed")
-        if not split.exists():
-            rows = reader.parquet(path)
-            version = split.reserve()
-            rows_per_file = math.ceil(rows.count() / (_BACKLOG_BATCHES * _FILES_PER_BATCH))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(version.path)
-            split.commit(version)
-        path = split.versions[-1].path
-    backlog = len(reader.parquet(path).inputFiles())
-    files_per_batch = max(math.ceil(backlog / _BACKLOG_BATCHES), _LIVE_FILES_PER_BATCH if is_live else 1)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = _split_copy(spark, path, SCHEMAS[table], f"{job_folder}/feed")
+    if not is_live:
+        share = Storage(spark, path).size(path) / (_BACKLOG_BATCHES - 1 / _FILES_PER_BATCH)
+        max_batch_bytes = min(max_batch_bytes, math.floor(share) + 1)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def _split_copy(spark: SparkSession, path: str, schema: str, folder: str) -> str:
+    """Bring the copy of a file up to date. It has one subfolder for each state of the file that was seen."""
+    source, copies = Storage(spark, path), Storage(spark, folder)
+    stamp, seen = source.stamp(path), [name for name in copies.names(folder) if not name.startswith("_")]
+    if stamp not in seen:
+        rows = spark.read.schema(schema).parquet(path)
+        files = _FILES_PER_BATCH * max(_BACKLOG_BATCHES, math.ceil(source.size(path) / MAX_BATCH_BYTES))
+        rows_per_file = math.ceil(rows.count() / files)
+        if seen:
+            rows = rows.exceptAll(spark.read.schema(schema).parquet(folder, recursiveFileLookup=True))
+        draft = f"{folder}/_{uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+        copies.rename(draft, f"{folder}/{stamp}")
+    return folder

@@ -2,45 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerscore.functions.literals import named
+from ledgerscore.operators.files import triage_files
 from ledgerscore.operators.quality import CONTENT_COLUMNS
 from ledgerscore.sources.versioned import Table
-from ledgerscore.stores.landing import LandingZone
-from ledgerscore.streaming.base import StreamJob, cached, for_each_batch
+from ledgerscore.streaming.base import StreamJob, for_each_batch
 from ledgerscore.vocabulary import WALLET
 
 
 class FileIntake(StreamJob):
     """Lands the records of each distinct JSON text once, however often and under whatever name it is sent.
 
-    Texts are compared by SHA-256. Rejected files go to the quarantine and never stop the stream.
+    Texts are compared by SHA-256, and the digests seen live in Spark's state store. Rejected files go to the
+    quarantine and never stop the stream. Records, quarantine and arrivals are the parts of one table, which a batch
+    appends to in one write, without reading it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.zone = LandingZone(spark, self.folder, identity="text_digest")
-        self.arrivals = Table(spark, f"{folder}/arrivals")
+        self.table = Table(spark, f"{folder}/landed", partition_by="part")
 
     def writers(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
-        return {"files": for_each_batch(feed.selectExpr("*", "sha2(json_text, 256) AS text_digest"), self.apply)}
-
-    def apply(self, files: DataFrame, batch: str) -> None:
-        with cached(files):
-            self.arrivals.append(files.selectExpr("file_id", "file_name", "received_at", "text_digest"), batch)
-            self.zone.land(files, batch)
+        files = feed.selectExpr("*", "coalesce(sha2(json_text, 256), '') AS text_digest")
+        kept = ["text_digest", "IF(status = 'ok', NULL, json_text) AS json_text"]
+        landed = triage_files(files.dropDuplicates(["text_digest"]), kept)
+        landed = landed.selectExpr("*", "IF(rejection IS NULL, 'records', 'quarantine') AS part")
+        arrivals = files.selectExpr("* EXCEPT (json_text)", "'arrivals' AS part")
+        return {"texts": for_each_batch(landed.unionByName(arrivals, allowMissingColumns=True), self.table.append)}
+
+    def records(self) -> DataFrame:
+        """The landed records, each with the digest of its text and the id of one file that had it."""
+        return self.table.read(["records"]).drop("part", "rejection", "json_text", "file_name", "received_at")
+
+    def quarantine(self) -> DataFrame:
+        """Every rejected file with its status, the fields it lacks and its text."""
+        texts = self.table.read(["quarantine"])
+        texts = texts.select("text_digest", "rejection.status", "rejection.missing_fields", "json_text")
+        return self._arrivals().join(texts, "text_digest").drop("text_digest")
+
+    def _arrivals(self) -> DataFrame:
+        return self.table.read(["arrivals"]).select("file_id", "file_name", "received_at", "text_digest")
 
     def result(self) -> DataFrame:
         """One row per landed text: its first file, its number of copies and a summary of its records."""
         copies = named(first_file_id="min(file_id)", copies="count(*)")
         contents = named(landed_records="count(*)", wallets=f"count(DISTINCT {WALLET})", latest_time="max(event_time)")
-        sent = self.arrivals.read().groupBy("text_digest").agg(*copies)
-        landed = self.zone.records.read().groupBy("text_digest").agg(*contents)
+        sent = self._arrivals().groupBy("text_digest").agg(*copies)
+        landed = self.records().groupBy("text_digest").agg(*contents)
         return sent.join(landed, "text_digest").drop("text_digest")
 
 
@@ -48,13 +61,12 @@ class RedeliveryFilter(StreamJob):
     """Passes each version of a transaction on once. A correction with other content is a new version.
 
     There is no watermark, since a resend may come at any time. The state holds the id and a SHA-256 of the
-    content rather than the content itself.
+    content rather than the content itself. The copies of a row meet in one task, but only a batch's worth at a time.
     """
 
     def writers(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
-        versions = feed.selectExpr("tx_id", *CONTENT_COLUMNS)
         unseen = (
-            versions.mapInArrow(_without_nearby_copies, versions.schema)
+            feed.selectExpr("tx_id", *CONTENT_COLUMNS)
             .selectExpr("*", f"unhex(sha2(to_json(struct({', '.join(CONTENT_COLUMNS)})), 256)) AS content_digest")
             .dropDuplicates(["tx_id", "content_digest"])
             .drop("content_digest")
@@ -63,13 +75,3 @@ class RedeliveryFilter(StreamJob):
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/versions")
-
-
-def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the copies within each Arrow batch.
-
-    Streaming de-duplication does not combine before its shuffle, so a row that is resent in a loop would
-    otherwise bring all its copies to one task.
-    """
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -3,98 +3,144 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerscore.functions.times import DAY_MS
 from ledgerscore.model import ScoringModel
+from ledgerscore.operators.features import derive_features
 from ledgerscore.operators.kmeans import Clustering, tally_clusters
 from ledgerscore.operators.scoring import apply_model, point_array, project
 from ledgerscore.operators.segments import with_fresh_bands
+from ledgerscore.operators.summaries import running_summaries
 from ledgerscore.operators.training import banded_scores
 from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.sources.versioned import KeyedTable
-from ledgerscore.stores.feature_store import FeatureStore
 from ledgerscore.streaming.base import StreamJob, cached, for_each_batch
 from ledgerscore.vocabulary import WALLET
 
+_STATE = (WALLET, "summary", "last_batch")
+_SCORES = ("total_transactions", "last_transaction_recency_days", "cluster_id", "credit_score")
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What each commit of the score table records: the feed's latest time, and the state since the last sweep."""
+
+    latest_ms: int | None = None
+    swept_ms: int | None = None
+    swept_batch: str = ""
+    swept_wallets: int = 0
+    changes: int = 0
+
 
 class LiveScores(StreamJob):
-    """Keeps a score table equal to what batch scoring would give on all events of the feed so far.
+    """Keeps scores equal to what batch scoring would give on all events of the feed so far.
 
-    Each batch is merged into the stored wallet facts. Its wallets are then scored again, and so are those
-    idle wallets whose recency reaches another day as the feed's latest time moves on. The first batch after
-    a start scores all wallets, so the job can be restarted with another model.
+    Each wallet's summary lives in Spark's state store. A batch upserts the summaries and scores of its own
+    wallets, and reads nothing of the table. Once the feed's latest time has moved on by a day, every wallet's
+    recency has changed, and a *sweep* scores all again. In between, ``result`` ages idle wallets as it reads
+    them, so it is always exact, even after a restart with another model.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ScoringModel) -> None:
         super().__init__(spark, folder)
         self.model = model
-        self.state = FeatureStore(spark, f"{folder}/wallet_facts")
         self.scores = KeyedTable(spark, f"{folder}/scores", [WALLET])
-        self._scored_at_ms: int | None = None
 
     def writers(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
-        events = feed.selectExpr(WALLET, "event_time", "action_name", "amount", "token")
-        return {"scores": for_each_batch(events, self.apply)}
+        return {"summaries": for_each_batch(running_summaries(feed), self.apply, mode="update")}
 
     def result(self) -> DataFrame:
-        return self.scores.read()
-
-    def apply(self, events: DataFrame, batch: str) -> None:
-        self.state.add(events, batch)
-        if batch not in self.scores.finished_batches():
-            self.rescore(events.select(WALLET), batch)
-
-    def rescore(self, active: DataFrame, batch: str) -> None:
-        latest_ms = self.state.latest_ms()
-        features = self.state.features(self.model.feature_columns, self._wallets_due(active, latest_ms))
-        scores = apply_model(features, self.model).selectExpr(
-            WALLET, "total_transactions", "last_transaction_recency_days", "cluster_id", "credit_score"
-        )
-        self.scores.upsert(scores, batch)
-        self._scored_at_ms = latest_ms
-
-    def _wallets_due(self, active: DataFrame, latest_ms: int | None) -> DataFrame | None:
-        """The wallets whose features can differ from when scores were last stored; None for all."""
-        if self._scored_at_ms is None or latest_ms - self._scored_at_ms >= DAY_MS:
-            return None
-        return active.unionByName(self.state.wallets_ageing(self._scored_at_ms, latest_ms)).distinct()
+        return self._scored(self._features(self.scores.read(), self.progress())).select(WALLET, *_SCORES)
+
+    def progress(self) -> Progress:
+        recorded = self.scores.details(self.scores.versions[-1])["progress"] if self.scores.exists() else {}
+        return Progress(**recorded)
+
+    def apply(self, summaries: DataFrame, batch: str) -> None:
+        """Store the summaries that a batch changed, with their scores."""
+        measures = F.struct(*summaries.drop(WALLET).columns)
+        with cached(summaries.select(WALLET, measures.alias("summary"), F.lit(batch).alias("last_batch"))) as changed:
+            # This runs for a repeated batch too, because the state store commits only once its rows are read.
+            wallets, batch_ms = changed.selectExpr(f"count({WALLET})", "max(summary.last_ms)").collect()[0]
+            if batch in self.scores.finished_batches():
+                return
+            progress = self.progress()
+            latest_ms = max((time for time in (progress.latest_ms, batch_ms) if time is not None), default=None)
+            progress = replace(progress, latest_ms=latest_ms, changes=progress.changes + wallets)
+            rows = changed.where(f"{WALLET} IS NOT NULL")
+            if self._is_sweep_due(progress):
+                self._sweep(self._features(self.scores.after(rows), progress), progress, batch)
+            else:
+                self.scores.upsert(self._scored(self._features(rows, progress)), batch, progress=asdict(progress))
+
+    def _is_sweep_due(self, progress: Progress) -> bool:
+        if progress.swept_ms is None:
+            return progress.latest_ms is not None
+        return progress.latest_ms - progress.swept_ms >= DAY_MS
+
+    def _sweep(self, features: DataFrame, progress: Progress, batch: str) -> None:
+        swept = replace(progress, swept_ms=progress.latest_ms, swept_batch=batch, changes=0)
+        self.scores.replace(self._scored(features), batch, progress=asdict(swept))
+
+    def _features(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        summaries = rows.select(*_STATE, "summary.*", F.lit(progress.latest_ms).cast("long").alias("as_of_ms"))
+        return derive_features(summaries, _STATE, self.model.feature_columns)
+
+    def _scored(self, features: DataFrame) -> DataFrame:
+        return apply_model(features, self.model, _STATE).select(*_STATE, *_SCORES)
 
 
 class AdaptiveScores(LiveScores):
     """Live scores whose segments drift with the population.
 
-    After each batch, every centroid moves ``learning_rate`` of the way to the mean of its present members,
-    and the bands are handed out again by goodness. Scaler and components stay fixed, so a cluster keeps its
-    id and its meaning. Each wallet weighs the same however often it transacts. Every state of the model is
-    saved in ``models``, where batch jobs can load it.
+    The model moves only in a sweep, which is also due once batches have changed ``sweep_share`` of the wallets, so
+    that sweeps cost a fixed multiple of the batches. Every centroid then moves towards the mean of its members that
+    were active since the last sweep, by ``learning_rate`` times the share of all wallets that were, and the bands
+    are handed out again by goodness. Scaler and components stay fixed, so a cluster keeps its id and its meaning.
+    Each wallet weighs the same however often it transacts. Every state of the model is saved in ``models``, where
+    batch jobs can load it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: ScoringModel, weights: DataFrame, learning_rate: float = 0.5
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: ScoringModel,
+        weights: DataFrame,
+        learning_rate: float = 0.5,
+        sweep_share: float = 0.1,
     ) -> None:
         model.require_clusters()
-        super().__init__(spark, folder, model)
+        self.models = ModelFolder(spark, f"{folder}/models")
+        super().__init__(spark, folder, self.models.load() if self.models.exists() else model)
         self.weights = weights
         self.learning_rate = learning_rate
-        self.models = ModelFolder(spark, f"{folder}/models")
+        self.sweep_share = sweep_share
 
-    def latest_model(self) -> ScoringModel:
-        return self.models.load() if self.models.exists() else self.model
-
-    def rescore(self, active: DataFrame, batch: str) -> None:
-        """Moving segments can change any wallet's score, active or not."""
-        with cached(self.state.features(self.model.feature_columns)) as features:
-            if batch not in self.models.finished_batches():
-                self.models.save(self._adapted(features, self.latest_model()), batch)
-            self.scores.replace(banded_scores(features, self.latest_model()), batch)
-
-    def _adapted(self, features: DataFrame, model: ScoringModel) -> ScoringModel:
-        centroids = np.array(model.centroids)
-        [tally] = tally_clusters(project(features, model).selectExpr(point_array(model)), [Clustering(centroids)])
-        moved = replace(model, centroids=(centroids + self.learning_rate * tally.shifts).tolist())
-        return with_fresh_bands(features, moved, self.weights) if tally.sizes.any() else model
+    def result(self) -> DataFrame:
+        return banded_scores(self._features(self.scores.read(), self.progress()), self.model)
+
+    def _is_sweep_due(self, progress: Progress) -> bool:
+        return progress.changes > self.sweep_share * progress.swept_wallets or super()._is_sweep_due(progress)
+
+    def _sweep(self, features: DataFrame, progress: Progress, batch: str) -> None:
+        with cached(features):
+            wallets = features.count()
+            if progress.changes and batch not in self.models.finished_batches():
+                active = features.where(F.col("last_batch") > progress.swept_batch)
+                self.model = with_fresh_bands(features, self._moved(active, wallets), self.weights)
+                self.models.save(self.model, batch)
+            super()._sweep(features, replace(progress, swept_wallets=wallets), batch)
+
+    def _moved(self, active: DataFrame, wallets: int) -> ScoringModel:
+        centroids = np.array(self.model.centroids)
+        points = project(active, self.model).selectExpr(point_array(self.model))
+        [tally] = tally_clusters(points, [Clustering(centroids)])
+        step = self.learning_rate * tally.sizes.sum() / wallets
+        return replace(self.model, centroids=(centroids + step * tally.shifts).tolist())

@@ -9,13 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerscore.functions.flows import is_action
 from ledgerscore.functions.literals import named
-from ledgerscore.functions.times import MINUTE_MS, period_number
+from ledgerscore.functions.times import DAY_MS, MINUTE_MS, period_number
 from ledgerscore.functions.windows import EARLIER_ROWS, ROWS_SO_FAR, over
 from ledgerscore.operators.cleaning import timed_wallet_events
 from ledgerscore.sources.versioned import REMOVED, KeyedTable
-from ledgerscore.streaming.base import StreamJob, for_each_batch
+from ledgerscore.streaming.base import StreamJob, cached, for_each_batch
 from ledgerscore.vocabulary import WALLET
 
+_WEEK_MS = 7 * DAY_MS
+
+# The partition of the sessions that last longer than a day.
+_LONG = "long"
+
 
 class WalletSessions(StreamJob):
     """Keeps a table of sessions: runs of a wallet's events with no pause longer than ``gap_minutes``.
@@ -25,19 +30,22 @@ class WalletSessions(StreamJob):
 
     Events are first reduced to slots as long as the gap, which no session boundary can cross. A wallet's
     window therefore has at most one slot and one stored session per gap of calendar time.
+
+    Sessions are stored by the week they start in, and the few long ones apart, so a batch opens only the weeks
+    that its events can reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, folder)
         self.gap_ms = gap_minutes * MINUTE_MS
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", [WALLET, "session_start"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", [WALLET, "session_start"], partition_by="week")
 
     def writers(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
         events = timed_wallet_events(feed).selectExpr(WALLET, "event_time", "action_name")
         return {"sessions": for_each_batch(events, self.apply)}
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("week")
 
     def apply(self, events: DataFrame, batch: str) -> None:
         spans = (
@@ -52,10 +60,19 @@ class WalletSessions(StreamJob):
             )
             .selectExpr("* EXCEPT (slot)", "true AS is_new")
         )
-        if self.sessions.exists():
-            stored = self.sessions.read(matching=events.select(WALLET).distinct())
-            spans = spans.unionByName(stored.selectExpr("*", "false AS is_new"))
-        self.sessions.upsert(self._changes(spans), batch)
+        start = "unix_millis(session_start)"
+        week = f"IF(unix_millis(session_end) - {start} > {DAY_MS}, '{_LONG}', string({period_number(start, _WEEK_MS)}))"
+        with cached(spans):
+            pooled = spans.unionByName(self.stored_near(spans)) if self.sessions.exists() else spans
+            self.sessions.upsert(self._changes(pooled).selectExpr("*", f"{week} AS week"), batch)
+
+    def stored_near(self, spans: DataFrame) -> DataFrame:
+        """The stored sessions of the spans' wallets, from the partitions that can hold one within a gap of a span."""
+        first = period_number(f"unix_millis(session_start) - {self.gap_ms + DAY_MS}", _WEEK_MS)
+        last = period_number(f"unix_millis(session_end) + {self.gap_ms}", _WEEK_MS)
+        weeks = [week for (week,) in spans.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()]
+        stored = self.sessions.read([*weeks, _LONG]).join(spans, WALLET, "left_semi")
+        return stored.selectExpr("* EXCEPT (week)", "false AS is_new")
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """Each session that has new events, and a removal for every stored session that it swallowed."""

@@ -65,6 +65,7 @@ def write_awkward_tables(folder, like, seed=0):
             (wallet, rng.choice([True, False, False, None]), rng.choice([None, 0, 400, 1000]), rng.random() < 0.25)
             for wallet in [*WALLETS[20:], *ODD_WALLETS, "stranger"]
         ],
+        transaction_lines=_lines(rng),
     )
 
 
@@ -118,7 +119,7 @@ def _protocol_event(rng, number):
     )
 
 
-def _files(rng):
+def _record_lists(rng):
     def record(keys):
         whole = {key: rng.choice([_wallet(rng)] * 9 + [42]) for key in keys} | {
             "timestamp": rng.choice([epoch_ms(_time(rng))] * 9 + [None, "1714521600000", 1.5, -1, 4102444800000]),
@@ -128,14 +129,29 @@ def _files(rng):
         return {key: value for key, value in whole.items() if rng.random() < 0.9}
 
     key_sets = [["userWallet"], ["from"], ["from", "userWallet"], ["userWallet", "walletaddress"], ["userwallet"]]
-    texts = [
-        json.dumps([record(keys) for _ in range(rng.randint(1, 8))], indent=rng.choice([None, 2]))
-        for keys in rng.choices(key_sets, k=40)
-    ]
+    return ([record(keys) for _ in range(rng.randint(1, 8))] for keys in rng.choices(key_sets, k=40))
+
+
+def _files(rng):
+    texts = [json.dumps(records, indent=rng.choice([None, 2])) for records in _record_lists(rng)]
     texts += [None, "", " ", "[]", "[{}]", "{}", "null", "[1]", "[null]", "[[]]", texts[0][:-1], texts[0] + "]"]
     return [(number - 3, f"file{number % 7}.json", MIDNIGHT, text) for number, text in enumerate(_repeated(rng, texts))]
 
 
+def _lines(rng):
+    """One record per line, in some files flat or with both layouts, between broken lines."""
+    broken = [None, "", " \t", "[]", "null", "7", '"{}"', "{", "{}{}", "{},", "{},{}", "{}],[{}", "{'a': 1}"]
+    files = [["{}", " {} "], ["[]"], ['{"from": "a"}', "{}"]]
+    for number, records in enumerate(_record_lists(rng)):
+        for record in records if number % 3 else []:
+            record |= {"actionType": _action(rng), "value": _amount(rng), "asset": rng.choice(TOKENS)}
+            for key in ("action", "actionData") if number % 3 == 1 else [rng.choice(["actionData", "asset"])]:
+                record.pop(key, None)
+        files.append([*(f" {json.dumps(record)}\t" for record in records), *rng.sample(broken, 3)])
+    lines = [(file_id, line) for file_id, lines in enumerate(files) for line in lines]
+    return [(line_id, *line) for line_id, line in enumerate(_repeated(rng, lines))]
+
+
 def _bundles(like, rng):
     """The sample bundles, with the two main ones replaced by models that tell these small wallets apart."""
 

@@ -41,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with about 800 wallets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -70,7 +72,8 @@ def job_runs(request, spark):
     On small tables a job mostly waits for its own planning, so several run at once. Streams take turns,
     because they change session settings while they start.
     """
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in tests if "job_runs" in item.fixturenames]
     with ThreadPoolExecutor(4) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
         runs = {}
         for case in cases:

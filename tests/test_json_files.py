@@ -9,13 +9,13 @@ from pyspark import TaskContext
 from ledgerscore.cli import main
 from ledgerscore.errors import InputError
 from ledgerscore.model import ScoreBand, ScoringModel
-from ledgerscore.operators.files import triage_files, triage_pieces, validate_files
+from ledgerscore.operators.files import validate_files
 from ledgerscore.plans import file_scoring, ingest, scoring
 from ledgerscore.plans.inputs import Inputs
 from ledgerscore.sources import score_json
 from ledgerscore.sources.json_input import read_json_files, read_json_lines
 from ledgerscore.sources.model_store import ModelFolder
-from ledgerscore.sources.score_json import ScoreExport
+from ledgerscore.sources.score_json import ScoreExport, read_scores, write_score_object
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import Table
 from ledgerscore.stores.landing import LandingZone
@@ -54,6 +54,11 @@ def score_frame(spark, scores):
     return local_frame(spark, scores.items(), "walletaddress STRING, credit_score INT")
 
 
+def written_objects(folder):
+    """The text of everything in a folder but the checksums that the local file system keeps."""
+    return {path.name: path.read_text() for path in Path(folder).iterdir() if path.suffix != ".crc"}
+
+
 @pytest.fixture
 def model_dir(spark, sample_dir, tmp_path):
     ModelFolder(spark, tmp_path / "models").save(Inputs(spark, sample_dir).model)
@@ -68,34 +73,22 @@ def test_file_statuses(spark):
 
 def test_every_file_of_a_folder_is_read_once_whatever_its_name(spark, tmp_path):
     texts = {"plain.json": "[]", "with space.json": "[1]", "100%25 ü+.json": "[2]", "nothing here.json": ""}
+    texts |= {"_b.json": "[3]", ".c+ %.json": "[4]", "_empty": "", "x/_y/x.json": "[5]", "x/_a=b": "[6]"}
     for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
 
-    files = read_json_files(spark, tmp_path)[0].collect()
+    files = read_json_files(spark, tmp_path).select("file_name", "json_text").collect()
 
-    assert sorted((Path(row.file_name).name, row.json_text) for row in files) == sorted(texts.items())
+    assert sorted(files) == sorted((f"file:{tmp_path}/{name}", text) for name, text in texts.items())
+    assert [row.json_text for row in read_json_files(spark, tmp_path / "_b.json").collect()] == ["[3]"]
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 150])
-def test_files_cut_into_pieces_give_the_same_verdicts_and_events(spark, awkward_dir, tmp_path, piece_bytes):
-    decoys = ['"},{"', "\\", '\\"', "]," * 40, "\\" * 21 + "[", "é😀"]
-    texts = [
-        *STATUSES,
-        *filter(None, run_sql(awkward_dir, "FROM transaction_files")["json_text"].to_pylist()),
-        json.dumps(transactions(*decoys), ensure_ascii=False),
-        json.dumps(transactions(*"abc", key="from") + transactions("d") + [{}] * 60),
-        json.dumps({"first": transactions(*"abc"), "second": transactions("d")}),
-        *(f"[{' ' * 150}{middle}{' ' * 150}]" for middle in ("", ",", f",{RECORD}", f"{RECORD},{' ' * 150},{RECORD}")),
-    ]
-    for number, text in enumerate(texts):
-        (tmp_path / f"file {number}.json").write_text(text.ljust(piece_bytes + 1), encoding="utf-8")
+def test_a_file_too_large_to_hold_fails_loudly(spark, tmp_path):
+    (tmp_path / "large.json").write_text(json.dumps(transactions(*"abc")))
 
-    whole, no_pieces = read_json_files(spark, tmp_path)
-    nothing_whole, pieces = read_json_files(spark, tmp_path, piece_bytes)
-
-    assert no_pieces is None and nothing_whole.isEmpty() and pieces.count() > 2 * len(texts)
-    for from_pieces, from_whole in zip(triage_pieces(pieces), triage_files(whole)):
-        assert_same_rows(from_pieces, from_whole)
+    with pytest.raises(InputError, match="large.json .* JSON Lines"):
+        read_json_files(spark, tmp_path, max_bytes=100)
 
 
 def test_score_command_pools_good_files_and_reports_bad_ones(spark, model_dir, tmp_path):
@@ -183,14 +176,14 @@ def test_each_scored_file_gets_one_sorted_score_file(spark, awkward_dir, tmp_pat
     for row in sorted(file_scoring.score_each_file(spark, awkward_dir, tmp_path).collect()):
         expected.setdefault(f"file-{row.file_id}.json", []).append((row.walletaddress, row.credit_score))
 
-    written = {path.name: list(json.loads(path.read_text()).items()) for path in tmp_path.glob("scores/0*/*")}
-    assert written == expected
+    written = written_objects(*tmp_path.glob("scores/0*"))
+    assert {name: list(json.loads(text).items()) for name, text in written.items()} == expected
 
 
 def test_shards_are_valid_json_inside_the_export_folder(spark, awkward_dir, tmp_path):
     rows = scoring.export_score_shards(spark, awkward_dir, tmp_path).collect()
 
-    objects = [json.loads(path.read_text()) for path in tmp_path.glob("0*/*")]
+    objects = [json.loads(text) for text in written_objects(*tmp_path.glob("0*")).values()]
     assert len(objects) == len({row.shard for row in rows})
     assert all(list(scores) == sorted(scores) and len({wallet[:4] for wallet in scores}) == 1 for scores in objects)
     assert sum(map(len, objects)) == len(rows)
@@ -203,7 +196,7 @@ def test_an_export_holds_nothing_of_the_one_before(spark, tmp_path):
 
     folder = export.write(score_frame(spark, {"kept": 3}), "walletaddress")
 
-    assert [path.name for path in Path(folder).iterdir()] == ["kept.json"]
+    assert list(written_objects(folder)) == ["kept.json"]
     assert export.read().collect() == [("kept", "kept", 3, 1)]
     export.write(score_frame(spark, {}), "walletaddress")
     assert export.read().isEmpty()
@@ -219,11 +212,12 @@ def test_a_task_that_is_lost_after_writing_leaves_no_trace(spark, tmp_path, monk
         return iter(counts)
 
     monkeypatch.setattr(score_json, "_write_files", lost_on_first_attempt)
-    scores = {f"wallet{number}": number for number in range(10)}
+    objects = {f"{name}.json": {f"{name}{number}": number for number in range(3)} for name in "abcd"}
+    scores = {wallet: score for entries in objects.values() for wallet, score in entries.items()}
 
-    folder = ScoreExport(spark, tmp_path).write(score_frame(spark, scores), "'all'", max_entries=3)
+    folder = ScoreExport(spark, tmp_path).write(score_frame(spark, scores), "left(walletaddress, 1)")
 
-    assert "".join(piece.read_text() for piece in sorted(Path(folder).iterdir())) == json.dumps(scores, indent=4)
+    assert written_objects(folder) == {name: json.dumps(entries, indent=4) for name, entries in objects.items()}
 
 
 def test_any_address_comes_back_unchanged(spark, tmp_path):
@@ -236,18 +230,29 @@ def test_any_address_comes_back_unchanged(spark, tmp_path):
     assert dict(export.read().select("walletaddress", "credit_score").collect()) == scores
 
 
-def test_an_oversized_object_is_written_by_several_tasks_in_pieces_that_join_up(spark, tmp_path):
+def test_a_large_object_is_sorted_by_several_tasks_and_replaces_the_earlier_file(spark, tmp_path):
+    scores = spark.range(600_000).selectExpr("hex(id * 7919) AS walletaddress", "int(id % 1000) AS credit_score")
+    (tmp_path / "scores.json").write_text('{"stale": 1}')
+
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        assert write_score_object(scores, tmp_path / "scores.json")
+
+    expected = dict(sorted((f"{number * 7919:X}", number % 1000) for number in range(600_000)))
+    assert written_objects(tmp_path) == {"scores.json": json.dumps(expected, indent=4)}
+    assert dict(zip(*read_scores(spark, tmp_path / "scores.json").toArrow().to_pydict().values())) == expected
+
+
+def test_a_shard_that_several_tasks_write_and_read_is_one_object(spark, tmp_path):
     big = {f'a{number:03d}"}},': number for number in range(500)}
     export = ScoreExport(spark, tmp_path)
 
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        folder = Path(export.write(score_frame(spark, big | {"b": 7}), "left(walletaddress, 1)", max_entries=40))
+        folder = export.write(score_frame(spark, big | {"b": 7}), "left(walletaddress, 1)")
 
-    pieces = sorted(folder.glob("a.json.part-*"))
-    assert len({piece.name.split("-")[1] for piece in pieces}) > 1
-    assert "".join(piece.read_text() for piece in pieces) == json.dumps(big, indent=4)
+    assert written_objects(folder) == {"a.json": json.dumps(big, indent=4), "b.json": json.dumps({"b": 7}, indent=4)}
     expected = [("a", wallet, number, number + 1) for wallet, number in big.items()] + [("b", "b", 7, 1)]
-    assert sorted(export.read().collect()) == expected
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
+        assert sorted(export.read().collect()) == expected
 
 
 def test_ingesting_again_completes_a_stopped_run_and_adds_no_rows(spark, awkward_dir, tmp_path):

@@ -79,7 +79,7 @@ def test_upserts_give_the_same_table_whether_rewritten_or_layered(spark, tmp_pat
     for rows, expected in steps:
         table.upsert(rows)
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert dict(table.read(matching=pairs(spark, a=0, z=0).select("name")).collect()) == {"a": expected["a"]}
+        assert dict(table.read().join(pairs(spark, a=0, z=0), "name", "semi").collect()) == {"a": expected["a"]}
     assert [version.kind for version in table.versions] == kinds
 
 
@@ -108,20 +108,19 @@ def test_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
     assert_same_rows(table.read(), [row | {"first_ingested_at": at()} for row in records(latest)])
 
 
-def test_feature_store_in_layers_equals_one_batch(spark, tmp_path):
+def test_feature_store_of_several_batches_equals_one_batch(spark, tmp_path):
     batches = [
         [log_row("a", at(), amount="1"), log_row("b", at(), amount="inf"), log_row("idle", at())],
         [log_row("a", at(hours=1), amount="5"), log_row("b", at(days=70), amount="2", token="BBB")],
         [log_row("a", at(days=-3), amount="9"), log_row(None, at(days=99))],
     ]
     store = FeatureStore(spark, tmp_path)
-    store.facts.rewrite_below_bytes = 0
 
     for label in (0, 1, 1, 2, 0):
-        store.add(events_frame(spark, batches[label]), str(label))
+        store.put(events_frame(spark, batches[label]), str(label), str(label))
 
     assert len(store.facts.live_versions()) == 3
-    assert_same_rows(store.features(), wallet_features(events_frame(spark, sum(batches, []))))
+    assert_same_rows(store.features().drop("last_batch"), wallet_features(events_frame(spark, sum(batches, []))))
 
 
 @pytest.mark.parametrize("job", [features.incremental_wallet_features, ingest.merge_transaction_deliveries])
@@ -141,6 +140,17 @@ def test_monthly_jobs_resume_after_a_stop_and_after_a_month_has_grown(spark, sam
     assert len(Table(spark, output).versions) == 4
 
 
+@pytest.mark.parametrize("job", [features.incremental_wallet_features, ingest.merge_transaction_deliveries])
+def test_monthly_jobs_take_up_back_dated_rows_and_rows_with_a_known_time(spark, sample_dir, tmp_path, job):
+    log = [log_row("first", at(days=1)), log_row("first", at(days=9))]
+    job(spark, write_tables(tmp_path / "data", sample_dir, wallet_transactions=log), tmp_path / "state")
+
+    added = [log_row("back-dated", at()), log_row("same time", at(days=9)), log[0]]
+    grown = write_tables(tmp_path / "grown", sample_dir, wallet_transactions=log + added)
+
+    assert_same_rows(job(spark, grown, tmp_path / "state"), defined(grown, job.__name__))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
 

@@ -1,5 +1,7 @@
 """Streaming jobs on a folder that grows: late rows, stops in mid-batch and restarts."""
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from ledgerscore.operators.cleaning import clean_events
+from ledgerscore.operators.summaries import running_summaries
 from ledgerscore.plans import scoring
 from ledgerscore.plans.inputs import Inputs
 from ledgerscore.sources import versioned
 from ledgerscore.sources.model_store import ModelFolder
 from ledgerscore.streaming import jobs
 from ledgerscore.streaming.feeds import table_feed
-from ledgerscore.streaming.scores import LiveScores
+from ledgerscore.streaming.intake import FileIntake
+from ledgerscore.streaming.scores import AdaptiveScores, LiveScores
 from ledgerscore.streaming.sessions import WalletSessions
 from tests import brute_force
 from tests.helpers import (
@@ -50,21 +54,37 @@ class Feed:
         return job(spark, self.data_dir, self.output_dir, **options)
 
 
+@contextmanager
+def unreadable(paths):
+    """Spoil Parquet files for a while, so that any attempt to read one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+@pytest.fixture
+def layered(monkeypatch):
+    """Tables take the layered form that large ones have."""
+    monkeypatch.setattr(versioned.KeyedTable, "_is_due_for_rewrite", lambda *_: False)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "last_commit"),
     [
-        (jobs.stream_wallet_scores, "wallet_transactions", 2),
+        (jobs.stream_wallet_scores, "wallet_transactions", 1),
         (jobs.stream_hourly_action_volume, "wallet_transactions", 1),
         (jobs.stream_wallet_sessions, "wallet_transactions", 1),
         (jobs.stream_liquidation_alerts, "wallet_transactions", 2),
-        (jobs.stream_ingest_files, "transaction_files", 3),
+        (jobs.stream_ingest_files, "transaction_files", 1),
     ],
 )
 def test_a_batch_that_stopped_before_its_last_commit_counts_once(
-    spark, awkward_dir, tmp_path, monkeypatch, job, table, last_commit
+    spark, awkward_dir, tmp_path, layered, job, table, last_commit
 ):
-    # Tables take the layered form that large ones have.
-    monkeypatch.setattr(versioned.KeyedTable, "_is_due_for_rewrite", lambda *_: False)
     feed = Feed(tmp_path, awkward_dir, table)
     half = feed.whole.num_rows // 2
     feed.deliver(feed.whole[:half])
@@ -77,16 +97,66 @@ def test_a_batch_that_stopped_before_its_last_commit_counts_once(
     assert_same_rows(feed.run(spark, job), defined(awkward_dir, job.__name__))
 
 
-def test_live_scoring_redoes_only_active_wallets_and_those_that_age_a_day(spark, sample_dir, tmp_path):
-    job = LiveScores(spark, tmp_path, Inputs(spark, sample_dir).model)
-    job.scores.rewrite_below_bytes = 0
-    first = [log_row("ageing", at()), log_row("idle", at(hours=12)), log_row("active", at(hours=23))]
-    job.apply(events_frame(spark, first), "first")
+def test_a_batch_scores_its_own_wallets_without_reading_the_table(spark, sample_dir, tmp_path, layered):
+    feed = Feed(tmp_path, sample_dir)
+    feed.deliver([log_row("ageing", at()), log_row("idle", at(hours=12)), log_row("active", at(hours=23))])
+    feed.run(spark, jobs.stream_wallet_scores)
+    feed.deliver([log_row("active", at(days=-9)), log_row(None, at(hours=24))])
+
+    with unreadable(feed.output_dir.glob("scores/*/*.parquet")):
+        scores = feed.run(spark, jobs.stream_wallet_scores)
+
+    table = LiveScores(spark, feed.output_dir, Inputs(spark, sample_dir).model).scores
+    assert set(by_key(spark.read.parquet(table.versions[-1].path))) == {"active"}
+    assert sorted(row[:3] for row in scores.collect()) == [("active", 2, 0), ("ageing", 1, 1), ("idle", 1, 0)]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_wallet_sessions, jobs.stream_liquidation_alerts])
+def test_a_batch_opens_no_partition_that_is_far_from_its_events(spark, sample_dir, tmp_path, layered, job):
+    old = [log_row("a", at(), "borrow"), log_row("a", at(minutes=1), "liquidationcall")]
+    new = [log_row("a", at(days=60), "liquidationcall")]
+    feed = Feed(tmp_path, sample_dir)
+    feed.deliver(old)
+    feed.run(spark, job)
+    feed.deliver(new)
+
+    with unreadable(feed.output_dir.rglob("*.parquet")):
+        result = feed.run(spark, job)
+
+    whole = write_tables(tmp_path / "whole", sample_dir, wallet_transactions=old + new)
+    assert_same_rows(result, defined(whole, job.__name__))
+
+
+def test_a_session_of_several_weeks_is_continued(spark, tmp_path, layered):
+    job = WalletSessions(spark, tmp_path)
+    for steps in (range(2), range(2, 1000), [1000]):
+        job.apply(events_frame(spark, [log_row("bot", at(minutes=30 * step)) for step in steps]), str(steps[0]))
+
+    assert [list(row.values()) for row in records(job.result())] == [["bot", at(), at(minutes=30_000), 1001, 0]]
+
+
+def test_files_sent_again_are_known_without_reading_what_has_landed(spark, awkward_dir, tmp_path):
+    feed = Feed(tmp_path, awkward_dir, "transaction_files")
+    feed.deliver(feed.whole)
+    feed.run(spark, jobs.stream_ingest_files)
+    feed.deliver([file | {"file_id": file["file_id"] + 1000} for file in feed.whole.to_pylist()])
+
+    with unreadable(feed.output_dir.rglob("*.parquet")):
+        texts = feed.run(spark, jobs.stream_ingest_files)
 
-    job.apply(events_frame(spark, [log_row("active", at(days=-9)), log_row(None, at(hours=24))]), "second")
+    assert_same_rows(texts, [row | {"copies": 2 * row["copies"]} for row in defined(awkward_dir, "stream_ingest_files")])
+    rejected = [row for row in defined(awkward_dir, "validate_transaction_files") if row["status"] != "ok"]
+    quarantined = FileIntake(spark, feed.output_dir).quarantine().select("file_id", "status").collect()
+    assert sorted(quarantined) == sorted((row["file_id"] + shift, row["status"]) for row in rejected for shift in (0, 1000))
 
-    assert set(by_key(spark.read.parquet(job.scores.versions[-1].path))) == {"ageing", "active"}
-    assert sorted(row[:3] for row in job.result().collect()) == [("active", 2, 0), ("ageing", 1, 1), ("idle", 1, 0)]
+
+def test_rows_that_a_single_file_table_has_gained_are_streamed_after_a_restart(spark, sample_dir, tmp_path):
+    log = [log_row("a", at()), log_row("a", at(minutes=1))]
+    jobs.stream_wallet_sessions(spark, write_tables(tmp_path / "data", sample_dir, wallet_transactions=log), tmp_path)
+
+    grown = write_tables(tmp_path / "data", sample_dir, wallet_transactions=[log_row("b", at(days=-1)), *log, log[0]])
+
+    assert_same_rows(jobs.stream_wallet_sessions(spark, grown, tmp_path), defined(grown, "stream_wallet_sessions"))
 
 
 def test_resends_are_dropped_after_a_restart_but_corrections_pass(spark, sample_dir, tmp_path):
@@ -158,7 +228,7 @@ def test_centroids_move_once_per_batch_even_if_it_is_repeated(spark, sample_dir,
     wallets = brute_force.population(sample_dir)
     feed = Feed(tmp_path, sample_dir)
     feed.deliver(feed.whole)
-    with outage_at_commit(3), pytest.raises(StreamingQueryException, match="Outage"):
+    with outage_at_commit(2), pytest.raises(StreamingQueryException, match="Outage"):
         feed.run(spark, jobs.stream_adapt_segments)
 
     feed.run(spark, jobs.stream_adapt_segments)
@@ -168,6 +238,22 @@ def test_centroids_move_once_per_batch_even_if_it_is_repeated(spark, sample_dir,
     assert np.array(adapted.centroids) == approx((wallets.centroids + means) / 2)
 
 
+def test_centroids_move_by_the_share_of_active_wallets_and_not_for_an_empty_batch(spark, sample_dir, tmp_path):
+    inputs, wallets = Inputs(spark, sample_dir), brute_force.population(sample_dir)
+    job = AdaptiveScores(spark, tmp_path, inputs.model, inputs.table("goodness_weights"))
+    summaries = running_summaries(inputs.events)
+    job.apply(summaries, "1")
+    start = np.array(job.model.centroids)
+
+    job.apply(summaries.limit(0), "2")
+    assert job.model.centroids == start.tolist() and len(job.models.versions) == 1
+
+    job.apply(summaries.where("walletaddress < '0x4'"), "3")
+    active = np.array(wallets.wallets) < "0x4"
+    means = brute_force.lloyd(wallets.points[active], start, max_passes=1)[0]
+    assert np.array(job.model.centroids) == approx(start + 0.5 * active.mean() * (means - start))
+
+
 def test_adapted_scores_agree_with_the_saved_model_and_follow_goodness(spark, awkward_dir, tmp_path):
     wallets = brute_force.population(awkward_dir)
 
