@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.llm.alignment import MATCH, local_alignment
-from ledgerscore.llm.frames import id_and_text, join_lookup, join_stored
+from ledgerscore.llm.frames import id_and_text, join_lookup
 from ledgerscore.llm.words import list_column, plain_words, slices
+from ledgerscore.operators.joins import join_stored
 from ledgerscore.sources.workspace import materialize
 
 # The bit filter that stands for the benchmark's seeds in the scan never exceeds 32 MiB. Past four million seeds

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.frames import id_and_text, join_lookup, join_stored
+from ledgerscore.llm.frames import id_and_text, join_lookup
 from ledgerscore.llm.words import Words, bounds_of, list_column, mix, places_in, slices, spaced_words, sum_runs
+from ledgerscore.operators.joins import join_stored
 from ledgerscore.sources.workspace import materialize
 
 WILDCARD = "<*>"
