@@ -27,19 +27,20 @@ _DOCUMENT = ["doc_id", "text_hash"]
 class LeakRules:
     """How copies of an item are found, and how close one must be.
 
-    Seeds are runs of ``seed_words`` words. Each item does without the ``common_share`` of its seeds that is
-    most frequent in the corpus. As that is relative to the item, it is found however often it has leaked.
-    A passage with ``min_seeds`` of the others is aligned. It is a copy if it scores ``min_similarity`` of the
-    item's full score, or as much as ``ample_words`` words in a row. A copy must also score as much as
-    ``least_words`` words in a row, so shorter items count only when they appear whole.
+    Seeds are runs of ``seed_words`` words. Of every ``stretch`` seeds in a row, an item keeps the ``rare_seeds``
+    that are rarest in the corpus. As that is relative, any part of an item is found however often it has leaked.
+    A passage with ``min_seeds`` of them is aligned. It is a copy if it scores ``min_similarity`` of the item's
+    full score, or as much as ``ample_words`` words in a row. A copy must also score as much as ``least_words``
+    words in a row, so shorter items count only when they appear whole.
     """
 
     seed_words: int = 3
-    common_share: float = 0.25
+    stretch: int = 4
+    rare_seeds: int = 3
     min_seeds: int = 2
     min_similarity: float = 0.5
     least_words: int = 8
-    ample_words: int = 50
+    ample_words: int = 13
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -69,7 +70,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     code points ``start`` and ``end`` of the passage in the document, from 0 and end exclusive.
     """
     items = materialize(_item_words(benchmark, rules.seed_words))
-    seeds = items.select("item_key", F.size("words").alias("length"), F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds = items.select("item_key", F.size("words").alias("length"), F.posexplode("seeds").alias("place", "seed"))
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     hits = materialize(_seed_hits(texts, _bit_filter(seeds), rules.seed_words))
 
@@ -129,15 +130,11 @@ def _seed_hits(texts: DataFrame, bit_filter: np.ndarray, seed_words: int) -> Dat
 def _rare_seeds(seeds: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:
     """The seeds that each item keeps, and how many of them a passage ``needs``."""
     counted = join_lookup(seeds, hits.groupBy("seed").count(), ["seed"], "left")
-    item = Window.partitionBy("item_key")
-    ranked = counted.withColumns(
-        {
-            "rank": F.row_number().over(item.orderBy(F.asc_nulls_first("count"), "seed")),
-            "kept": F.ceil(F.count("*").over(item) * (1 - rules.common_share)),
-        }
-    )
-    return ranked.where("rank <= kept").select(
-        "seed", "item_key", "length", F.least("kept", F.lit(rules.min_seeds)).alias("needs")
+    stretch = Window.partitionBy("item_key", F.expr(f"place DIV {rules.stretch}"))
+    ranked = counted.withColumn("rank", F.row_number().over(stretch.orderBy(F.asc_nulls_first("count"), "place")))
+    items = ranked.where(F.col("rank") <= rules.rare_seeds).groupBy("item_key", "length")
+    return items.agg(F.collect_set("seed").alias("seeds")).selectExpr(
+        "explode(seeds) AS seed", "item_key", "length", f"least(size(seeds), {rules.min_seeds}) AS needs"
     )
 
 

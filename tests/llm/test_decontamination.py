@@ -1,5 +1,7 @@
 """Benchmark leaks against a full alignment matrix and a plain text search. The items are made up."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -49,12 +51,14 @@ def test_edited_copies_score_as_in_an_alignment_of_all_pairs(spark, monkeypatch)
     copies = [with_replaced(items[edits % 3], edits, edits) for edits in range(25)]
     copies += [" ".join(first[:15] + words(6, "added") + first[18:]), " ".join(first[:20]), " ".join(first[:19])]
     texts = [f"{prose(37 * number, number)} {copy} {prose(50, -number - 1)}" for number, copy in enumerate(copies)]
-    scores = [(d, i, matrix_score(item.split(), text.split())) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    pairs = product(enumerate(map(str.split, texts)), enumerate(map(str.split, items)))
+    scores = [(doc_id, item_id, matrix_score(item, text)) for (doc_id, text), (item_id, item) in pairs]
 
     found = find_leaks(docs_frame(spark, texts), docs_frame(spark, items, key="item_id"))
 
     expected = [row for row in scores if row[2] >= 40]
-    assert sorted(found.select("doc_id", "item_id", "score").collect()) == expected and 12 < len(expected) < 22
+    rows = set(found.select("doc_id", "item_id", "score").collect())
+    assert set(expected) < rows <= {row for row in scores if row[2] >= 26} and 12 < len(expected) < 22
 
 
 def test_an_item_that_most_documents_hold_is_found_and_placed_in_each(spark):
@@ -67,9 +71,19 @@ def test_an_item_that_most_documents_hold_is_found_and_placed_in_each(spark):
     assert [(row.similarity, texts[row.doc_id][row.start : row.end]) for row in found] == [(1.0, shown)] * 200
 
 
+def test_thirteen_words_of_a_long_item_are_a_leak_however_common_they_are(spark):
+    item = words(200, "long item")
+    texts = [f"{prose(9, number)} {' '.join(item[50 : 62 + number % 2])}" for number in range(40)]
+
+    found = find_leaks(docs_frame(spark, texts), docs_frame(spark, [" ".join(item)], key="item_id"))
+
+    assert sorted(row.doc_id for row in found.collect()) == list(range(1, 40, 2))
+
+
 def test_odd_rows(spark):
     item = prose(20, "item")
-    items = [(4, item), (3, item), (3, item), (5, None), (6, ""), (7, "two words"), (8, "just four short words"), (None, "a b c")]
+    items = [(4, item), (3, item), (3, item), (5, None), (6, ""), (None, "a b c")]
+    items += [(7, "two words"), (8, "just four short words")]
     rows = [(1, None), (2, ""), (3, f"{prose(150_000, 'long')} {item}"), (4, item), (4, item), (None, item)]
     rows += [(5, "two words a b c"), (6, "Just four short words!"), (7, "just four short lines")]
     clashing = ["seed", "item_id", "similarity", "text_hash"]
