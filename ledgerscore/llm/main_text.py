@@ -29,8 +29,9 @@ FURNITURE_WORDS = frozenset(
     subscribe widget""".split()
 )
 
-# Where a page marks its article, paths outside of it count this much.
-OUTSIDE_WEIGHT = 0.1
+# How much paths count outside the article that a page marks, or else outside the part that has its title.
+OUTSIDE_ARTICLE_WEIGHT = 0.1
+OUTSIDE_TITLE_WEIGHT = 0.4
 
 # How much of a smoothed score comes from the path's surroundings.
 SMOOTHING = 0.7
@@ -68,11 +69,11 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     for block in blocks:
         paths[block.element.path].append(block)
 
-    scores = {path: _fused_score(nodes) for path, nodes in paths.items()}
-    if any(scores[block.element.path] and articles[block.element] for block in blocks):
-        for path, nodes in paths.items():
-            scores[path] *= 1 if any(articles[node.element] for node in nodes) else OUTSIDE_WEIGHT
-    smoothed = _smooth(scores, paths, articles)
+    containers = {path: _containers(nodes, articles) for path, nodes in paths.items()}
+    scores = {path: _fused_score(nodes, containers[path]) for path, nodes in paths.items()}
+    favoured, weight = _favoured_paths([block for block in blocks if scores[block.element.path]], articles)
+    weighted = {path: score if path in favoured else weight * score for path, score in scores.items()}
+    smoothed = _smooth(weighted, paths, containers, articles)
     for heading, following in reversed(list(zip(blocks, blocks[1:]))):
         if heading.element.tag in HEADINGS:
             smoothed[heading.element.path] = max(smoothed[heading.element.path], smoothed[following.element.path])
@@ -81,29 +82,62 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     return "\n\n".join(block.text for block in blocks if smoothed[block.element.path] >= bar > 0)
 
 
-def _fused_score(nodes: list[Block]) -> float:
-    """The geometric mean of a path's text and punctuation, each in all and per node; 0 if it is mostly links."""
+def _containers(nodes: list[Block], articles: dict[Element, Element | None]) -> Counter[Element]:
+    """How much of a path's text lies in each container: a marked article, or else the element around the node."""
+    containers = Counter()
+    for node in nodes:
+        article, element = articles[node.element], node.element
+        nearest = element.parent if element.tag in PROSE_TAGS else element
+        containers[article if article and article.tag == "article" else nearest] += len(node.text)
+    return containers
+
+
+def _fused_score(nodes: list[Block], containers: Counter[Element]) -> float:
+    """The geometric mean of a path's text and punctuation, each in all and per node; 0 if it is mostly links.
+
+    The totals are those of the fullest container, so that many comments or teasers do not add up to an article.
+    """
     linked = sum(node.link_chars for node in nodes)
     text = "".join(node.text for node in nodes)
     if 2 * linked > len(text):
         return 0.0
-    return math.sqrt((len(text) - linked) * (1 + sum(map(text.count, PUNCTUATION))) / len(nodes))
+    together = max(containers.values()) / len(text)
+    return math.sqrt(together * (len(text) - linked) * (1 + sum(map(text.count, PUNCTUATION))) / len(nodes))
+
+
+def _favoured_paths(blocks: list[Block], articles: dict[Element, Element | None]) -> tuple[set[int], float]:
+    """The paths of the marked article, or of the least element with the title and more, and the others' weight."""
+    if marked := {block.element.path for block in blocks if articles[block.element]}:
+        return marked, OUTSIDE_ARTICLE_WEIGHT
+    titles = [(block, following) for block, following in zip(blocks, blocks[1:]) if block.element.tag == "h1"]
+    if len(titles) != 1:
+        return set(), 1
+    above_title = set(_ancestors(titles[0][0].element))
+    inside = {next(element for element in _ancestors(titles[0][1].element) if element in above_title)}
+    for element in articles:
+        if element.parent in inside:
+            inside.add(element)
+    return {element.path for element in inside}, OUTSIDE_TITLE_WEIGHT
+
+
+def _ancestors(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _smooth(
-    scores: dict[int, float], paths: dict[int, list[Block]], articles: dict[Element, Element | None]
+    scores: dict[int, float],
+    paths: dict[int, list[Block]],
+    containers: dict[int, Counter[Element]],
+    elements: Iterable[Element],
 ) -> dict[int, float]:
-    """Let each path lend its score to all in its container, so that an article keeps its lists and short lines."""
+    """Let each path lend its score to all in its containers, so that an article keeps its lists and short lines."""
     context = Counter()
-    for path, nodes in paths.items():
-        containers = Counter()
-        for node in nodes:
-            article, element = articles[node.element], node.element
-            nearest = element.parent if element.tag in PROSE_TAGS else element
-            containers[article if article and article.tag == "article" else nearest] += len(node.text)
-        container = max(containers, key=containers.get)
-        context[container] = max(context[container], scores[path])
-    for element in articles:
+    for path, score in scores.items():
+        for container in containers[path]:
+            context[container] = max(context[container], score)
+    for element in elements:
         # The body holds everything, so it vouches only for running text.
         if element.parent and (element.parent.parent or element.tag in PROSE_TAGS or element.tag in ("ol", "ul")):
             context[element] = max(context[element], context[element.parent])

@@ -24,10 +24,15 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1></header><nav>{MENU}</nav><main><article><header><h1>Flood</h1></header>{BODY}
         <div class="ad-slot">Buy now, pay later.</div><footer>Filed under weather.</footer></article>
         <section id="comments"><article>{CHATTER}</article></section></main><aside>{CHATTER}</aside>""",
-    "classes": f"""<div class="cookie-notice">{CHATTER}</div><div class="page has-sidebar"><div class="post"><h1>Flood</h1>
-        <div class="entry">{BODY}</div></div><div class="sidebar">{CHATTER}</div></div><form>Your name, please.</form>""",
+    "classes": f"""<div class="cookie-notice">{CHATTER}</div><div class="page has-sidebar">
+        <div class="post"><h1>Flood</h1><div class="entry">{BODY}</div></div>
+        <div class="sidebar">{CHATTER}</div></div><form>Your name, please.</form>""",
     "unnamed": f"""<div class="a">{MENU}</div><div class="b"><h1>Flood</h1>{BODY}<div class="c">{MENU}</div></div>
         <div class="d"><p>Win a car, today.</p><p>Try it.</p></div><div class="e">Daily, 2024. Printed here.</div>""",
+    "unnamed comments": f"""<div class="a"><div class="b"><h1>Flood</h1></div><div class="c">{BODY}</div></div>
+        <div class="d">{CHATTER.replace("<p>", "<div><b>Sam</b><p>").replace("</p>", "</div>") * 5}</div>""",
+    "sections": f"""<div class="a"><h1>Daily</h1></div><div class="b">{MENU}</div><div class="c"><section><h2>Flood</h2>
+        {BODY.replace("<h2>", "</section><section><h2>")}</section></div>""",
     "table": f"<table><tr><td class=l>{MENU}<td><h1>Flood</h1>{BODY}<tr><td class=f>Daily, 2024.</table>",
     "flat": f"<body><div>Sign in</div><h1>Flood</h1>{BODY}<div>Daily, 2024.</div>",
     "one form": f"<form><div class=menu>{MENU}</div><div><h1>Flood</h1>{BODY}</div></form>",
@@ -43,7 +48,7 @@ def test_the_article_is_found_in_any_layout(layout):
     ("html", "text"),
     [
         ("plain\n text, a < b", "plain text, a < b"),
-        ("<P title='a>b'>A&amp;B &lt;i&gt; &eacute;&#x1F600;&nbsp; un<b>broken</b><br>line", "A&B <i> é😀 unbroken line"),
+        ("<P title='a>b'>A&amp;B &lt;i&gt; &eacute;&#x1F600;&nbsp; un<b>cut</b><br>line", "A&B <i> é😀 uncut line"),
         ("<p>a<script>x = '</p><p>no'</script><!-- <p>no --><style>p{}</style>b<span hidden>no</span>", "ab"),
         ("<p><b>one<br><p>two</div></p><p style='display: none'>no<p>three<!-- open", "one\n\ntwo\n\nthree"),
         ("<nav>Home</nav><footer>Only furniture, nothing else.</footer>", ""),
@@ -56,7 +61,7 @@ def test_markup_references_and_white_space(html, text):
     assert main_text(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/&= \n'a.", "<p>", "</p>", "<li>", "<td>", "<article>", "</div>", "<h1>", "<a href>"])))
+@given(st.lists(st.sampled_from([*"<>/&= \n'a.", *"<p> </p> <li> <td> <article> </div> <h1>".split(), "<a href>"])))
 @settings(deadline=None)
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
@@ -75,7 +80,8 @@ def test_sample_pages_give_exactly_their_article(spark, sample_dir):
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>😀"), (3, "u", "<p>😀"), (None, "u", "<p>Again." * 100_000)]
-    pages = local_frame(spark, rows, "page_id BIGINT, url STRING, html STRING").selectExpr("*", "1 AS text", "2 AS n_chars")
+    pages = local_frame(spark, rows, "page_id BIGINT, url STRING, html STRING")
+    pages = pages.selectExpr("*", "1 AS text", "2 AS n_chars")
     long = "\n\n".join(["Again."] * 100_000)
 
     assert sorted_rows(extract_main_text(pages)) == [
