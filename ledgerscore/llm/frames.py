@@ -37,10 +37,8 @@ def prefix_scan(
     across = Window.partitionBy(key).orderBy(lane).rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(key, lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy(key, lane).agg(*(scan(name).alias(name) for name, scan in scans.items()))
-    carries = totals.select(key, lane, *(scan(name).over(across).alias(f"{name}_before") for name, scan in scans.items()))
-    return join_lookup(rows, carries, [key, lane]).withColumns(
-        {
-            **{f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(within)) for name in sums},
-            **{f"{name}_before": F.greatest(f"{name}_before", F.max(name).over(within)) for name in maxima},
-        }
-    )
+    carries = (scan(name).over(across).alias(f"{name}_before") for name, scan in scans.items())
+    combined = {name: F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(within)) for name in sums}
+    combined |= {name: F.greatest(f"{name}_before", F.max(name).over(within)) for name in maxima}
+    carried = join_lookup(rows, totals.select(key, lane, *carries), [key, lane])
+    return carried.withColumns({f"{name}_before": column for name, column in combined.items()})

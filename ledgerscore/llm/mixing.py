@@ -149,7 +149,11 @@ def _quotas(spark: SparkSession, votes: np.ndarray, caps: np.ndarray, shard_bloc
 
 def _pieces(layout: DataFrame, quotas: DataFrame, block_tokens: int) -> DataFrame:
     seats = quotas.withColumn("seat", F.expr("explode(sequence(first_seat, first_seat + quota - 1))")).selectExpr(
-        "shard", "source", "source_no", "seat DIV blocks AS epoch", "(stride * (seat % blocks) + shift) % blocks AS block"
+        "shard",
+        "source",
+        "source_no",
+        "seat DIV blocks AS epoch",
+        "(stride * (seat % blocks) + shift) % blocks AS block",
     )
     touched = f"explode(sequence(offset DIV {block_tokens}, (offset + size - 1) DIV {block_tokens}))"
     parts = layout.where("size > 0").withColumn("block", F.expr(touched))

@@ -32,7 +32,8 @@ def test_the_sample_corpus_matches_a_plain_search(spark, sample_dir):
 
 
 def test_every_template_is_told_from_its_relatives_at_any_offset(spark):
-    cases = [(name, f"{prose(lead, lead)} {text} {prose(lead // 2, 0)}") for name, text in standard_templates() for lead in range(7)]
+    frames = [(prose(length, length), prose(length // 2, 0)) for length in range(7)]
+    cases = [(name, f"{before} {text} {after}") for name, text in standard_templates() for before, after in frames]
 
     found = scan_licenses(docs_frame(spark, [text for _, text in cases])).sort("doc_id").collect()
 
@@ -41,7 +42,7 @@ def test_every_template_is_told_from_its_relatives_at_any_offset(spark):
 
 def test_edited_templates_match_as_in_a_search_of_every_position(spark):
     templates = [(f"made-up-{length}", prose(length, f"terms {length}")) for length in (12, 40, 150)]
-    copies = [with_replaced(text, len(text.split()) * share // 50, share) for _, text in templates for share in range(12)]
+    copies = [with_replaced(text, len(text.split()) * n // 50, n) for _, text in templates for n in range(12)]
     texts = [f"{prose(20 + number, number)} {copy} {prose(30, -number - 1)}" for number, copy in enumerate(copies)]
     shares = [[(name, best_containment(template, text)) for name, template in templates] for text in texts]
 

@@ -36,7 +36,7 @@ def without_recurring_lines(texts, min_docs):
 
 
 def test_the_sample_corpus_matches_a_plain_tree(spark, sample_dir):
-    texts = dict(zip(*pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = {doc["doc_id"]: doc["text"] for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
 
     found = jobs.deduplicated_lines(spark, sample_dir).collect()
 
@@ -47,7 +47,8 @@ def test_the_sample_corpus_matches_a_plain_tree(spark, sample_dir):
 def test_fields_are_generalised_and_prose_in_the_same_leaf_stays(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     texts = [
-        f"Posted by {name} in {'abc'[n % 3]} on 2024-03-{n}\nPosted by {prose(5, n)}\n{n} {n * n} 7\nMail {name}@example.org now"
+        f"Posted by {name} in {'abc'[n % 3]} on 2024-03-{n}\nPosted by {prose(5, n)}\n"
+        f"{n} {n * n} 7\nMail {name}@example.org now"
         for n, name in enumerate(words(12, "names"))
     ]
 

@@ -55,7 +55,8 @@ def test_the_sample_mix_is_on_target_and_ignores_partitioning(spark, sample_dir)
     assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.005)
     unit = (sources.target / np.resize([3, 1, 2], len(sources)))[sources.target < 2 * sources["size"]]
     assert unit.tolist() == pytest.approx([unit.max()] * len(unit))
-    assert jobs.standard_mix(read_table(spark, sample_dir, "documents").repartition(5)).toArrow().sort_by("doc_id") == mix
+    dealt_anew = read_table(spark, sample_dir, "documents").repartition(5)
+    assert jobs.standard_mix(dealt_anew).toArrow().sort_by("doc_id") == mix
 
 
 def test_every_shard_has_its_quotas_and_no_token_repeats_within_an_epoch(spark):
@@ -76,7 +77,8 @@ def test_every_shard_has_its_quotas_and_no_token_repeats_within_an_epoch(spark):
 
 def test_odd_rows(spark):
     rows = [(1, "é", "a b"), (1, "é", "a b"), (1, "é", "a"), (2, None, "w " * 300_000), (3, "Z", None), (4, "Z", "")]
-    docs = sourced(spark, [*rows, (5, "a", "x"), (None, "a", "y")]).selectExpr("*", "7 AS size", "8 AS target", "9 AS lane")
+    docs = sourced(spark, [*rows, (5, "a", "x"), (None, "a", "y")])
+    docs = docs.selectExpr("*", "7 AS size", "8 AS target", "9 AS lane")
 
     *small, large = sorted_rows(jobs.standard_mix(docs).selectExpr("size", "* EXCEPT (size)"))
 

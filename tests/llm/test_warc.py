@@ -23,7 +23,8 @@ RECORDS = [record(number, block) for number, block in enumerate(BLOCKS)]
 
 
 def round_trip(spark, rows, folder):
-    pages = local_frame(spark, rows, "page_id BIGINT, url STRING, html STRING").selectExpr("*", "1 AS digest", "2 AS record")
+    pages = local_frame(spark, rows, "page_id BIGINT, url STRING, html STRING")
+    pages = pages.selectExpr("*", "1 AS digest", "2 AS record")
     warc.write_archives(warc.page_records(pages), f"{folder}/whole")
     warc.normalize_archives(spark, f"{folder}/whole", f"{folder}/seekable")
     return warc.read_records(warc.read_index(spark, f"{folder}/seekable"))
@@ -33,7 +34,8 @@ def normalized(spark, folder, archives):
     (folder / "in").mkdir()
     for name, content in archives.items():
         (folder / "in" / name).write_bytes(content)
-    return {Path(row.source).name: row for row in warc.normalize_archives(spark, f"{folder}/in", f"{folder}/out").collect()}
+    reports = warc.normalize_archives(spark, f"{folder}/in", f"{folder}/out")
+    return {Path(row.source).name: row for row in reports.collect()}
 
 
 def test_pages_come_back_with_revisits_from_100_bytes_on(spark, tmp_path):
