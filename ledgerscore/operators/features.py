@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.literals import aliased, array, double, named, string
+from ledgerscore.functions.literals import aliased, array, double, string
 from ledgerscore.functions.numbers import divide, finite_or_zero, parse_number
 from ledgerscore.functions.times import DAY_MS, HOUR_MS, epoch_ms, period_number
 from ledgerscore.operators.joins import narrow_to_wallets

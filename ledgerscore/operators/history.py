@@ -84,7 +84,7 @@ def cohort_retention(events: DataFrame, model: ScoringModel) -> DataFrame:
     )
 
     def total(count: str, comparison: str) -> str:
-        return f"aggregate(counts, 0L, (sum, each) -> sum + IF(each.month {comparison} activity_month, each.{count}, 0))"
+        return f"aggregate(counts, 0L, (sum, one) -> sum + IF(one.month {comparison} activity_month, one.{count}, 0))"
 
     return (
         counts.withColumn("calendar", F.map_keys(calendar))

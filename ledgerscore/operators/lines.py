@@ -103,7 +103,8 @@ def _parsed(lines: DataFrame, mapping: FieldMapping, *columns: str) -> DataFrame
     firsts = {}
     for field, paths in mapping.items():
         held = " ".join(f"WHEN {value_at(path)} IS NOT NULL THEN {rank}" for rank, path in enumerate(paths))
-        firsts |= {f"{field}_rank": f"CASE {held} END", f"{field}_value": f"coalesce({', '.join(map(value_at, paths))})"}
+        firsts[f"{field}_rank"] = f"CASE {held} END"
+        firsts[f"{field}_value"] = f"coalesce({', '.join(map(value_at, paths))})"
     return (
         lines.where(r"btrim(line_text, ' \t') <> ''")
         .selectExpr("*", f"{payload.parse_sealed('try_validate_utf8(line_text)')} AS sealed")

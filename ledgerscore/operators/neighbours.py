@@ -97,7 +97,8 @@ class Box:
                 yield box, rows[is_outside]
             elif box.halves and len(rows):
                 is_above = points[rows, box.axis] > box.cut
-                pending += [(half, rows, is_outside | across) for half, across in zip(box.halves, (is_above, ~is_above))]
+                for half, is_across in zip(box.halves, (is_above, ~is_above)):
+                    pending.append((half, rows, is_outside | is_across))
 
     def gaps(self, points: np.ndarray) -> np.ndarray:
         """Each point's distance from the box."""
@@ -162,7 +163,8 @@ def _plan_cells(stored: DataFrame, width: int, cell_size: int) -> Box:
 
 def nearest_cells(cells: Box, points: np.ndarray, reach: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows of points and the cells they visit: for each, the ``limit`` nearest others within its reach."""
-    routes = [(rows, np.full(len(rows), leaf.cell), leaf.gaps(points[rows])) for leaf, rows in cells.visits(points, reach)]
+    leaves = cells.visits(points, reach)
+    routes = [(rows, np.full(len(rows), leaf.cell), leaf.gaps(points[rows])) for leaf, rows in leaves]
     rows, visited, gaps = map(np.concatenate, zip(*routes)) if routes else np.zeros((3, 0), int)
     order = np.lexsort((gaps, rows))
     chosen = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < limit]

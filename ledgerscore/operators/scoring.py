@@ -80,7 +80,8 @@ def assign_clusters(points: DataFrame, coordinates: Sequence[str], centroids: Se
     """
     distances = array(vectors.squared_distance(coordinates, centroid) for centroid in centroids)
     from_afar = array(vectors.remoteness(coordinates, centroid) for centroid in centroids)
-    is_far = f"{vectors.squared_distance(coordinates, centroids[0])} > {double(vectors.far_squared_distance(centroids))}"
+    limit = double(vectors.far_squared_distance(centroids))
+    is_far = f"{vectors.squared_distance(coordinates, centroids[0])} > {limit}"
     return (
         points.selectExpr("*", f"CAST({distances} AS ARRAY<DOUBLE>) AS squared_distances")
         .selectExpr("*", f"IF({is_far}, {from_afar}, squared_distances) AS remoteness")

@@ -130,8 +130,9 @@ def score_mapped(
     events, files = map_records(read_lines(spark, input_path), mapping)
     if not files.isEmpty():
         Table(spark, f"{output_dir}/files").replace(files)
-    features = wallet_features(in_common_unit(events, assets) if model.normalized_amounts else events, model.feature_columns)
-    scores = apply_model(features, model).select(
+    if model.normalized_amounts:
+        events = in_common_unit(events, assets)
+    scores = apply_model(wallet_features(events, model.feature_columns), model).select(
         *(WALLET, "total_transactions", "active_days", "unique_tokens_interacted"),
         *("total_deposit_amount", "total_borrow_amount", "cluster_id", "credit_score"),
     )
@@ -152,7 +153,9 @@ def score_mapped_records(
     return score_mapped(spark, table_path(data_dir, "transaction_lines"), COMMON_FIELDS, model_dir, folder, assets)
 
 
-def predict_json(spark: SparkSession, input_path: str, liquidation_dir: str, rating_dir: str, output_dir: str) -> DataFrame:
+def predict_json(
+    spark: SparkSession, input_path: str, liquidation_dir: str, rating_dir: str, output_dir: str
+) -> DataFrame:
     """Pool the JSON files at ``input_path``, apply two saved predictors, and write the table ``scores``.
 
     No label is read and nothing is fitted. A ``ModelError`` names any piece that a model lacks, and rejected files

@@ -1,5 +1,6 @@
-WITH events AS (SELECT *, dense_rank() OVER (ORDER BY date_trunc('month', ingested_at))::INT AS run FROM {{clean_transactions}}),
-logs AS (
+WITH events AS (
+    SELECT *, dense_rank() OVER (ORDER BY date_trunc('month', ingested_at))::INT AS run FROM {{clean_transactions}}
+), logs AS (
     SELECT *, max(event_time) OVER (PARTITION BY log_id) AS as_of
     FROM (SELECT DISTINCT run AS log_id FROM events) JOIN events ON run <= log_id
 ), changes AS (

@@ -97,10 +97,8 @@ def train_on_external_features(
     Returns each wallet's cluster, goodness and score, with the number of components and the variance they keep.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "train_on_external_features")
-    further = [
-        offchain_features(inputs.table("offchain_signals")).drop("has_signal"),
-        market_value_features(inputs.events, inputs.table("assets"), inputs.table("asset_prices")).drop("unpriced_rows"),
-    ]
+    values = market_value_features(inputs.events, inputs.table("assets"), inputs.table("asset_prices"))
+    further = [offchain_features(inputs.table("offchain_signals")).drop("has_signal"), values.drop("unpriced_rows")]
     weights = inputs.table("goodness_weights")
     scores = train_and_save(inputs.events, folder, clusters, variance_share, weights, further_features=further)
     saved = ModelFolder(spark, folder)

@@ -35,7 +35,7 @@ def read_json_files(spark: SparkSession, path: str, max_bytes: int = MAX_ARRAY_B
     found, file_name = _load_every_file(spark, spark.read.format("binaryFile"), path)
     sizes = found.selectExpr(f"{file_name('_metadata.file_path')} AS file_name", "length")
     if oversized := sizes.where(f"length > {max_bytes}").first():
-        raise InputError(f"{oversized.file_name} has over {max_bytes} bytes; hand it in as JSON Lines, which can be split")
+        raise InputError(f"{oversized.file_name} has over {max_bytes} bytes; hand it in as JSON Lines")
     # Spark lists empty files but never reads them, and they have to be reported like any other bad file.
     listing = scratch_path(spark)
     Storage(spark, listing).write_listing(listing, found)

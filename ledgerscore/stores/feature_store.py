@@ -25,7 +25,8 @@ class FeatureStore:
     def put(self, events: DataFrame, batch: str, label: str) -> None:
         """Make these events the content of a batch, unless content with that label was stored already."""
         if label not in self.facts.finished_batches():
-            self.facts.replace_partitions(event_facts(events).selectExpr("*", f"{string(batch)} AS batch"), [batch], label)
+            facts = event_facts(events).selectExpr("*", f"{string(batch)} AS batch")
+            self.facts.replace_partitions(facts, [batch], label)
 
     def features(self, columns: Sequence[str] = FEATURES, batches: Collection[str] | None = None) -> DataFrame:
         """Each wallet's features over all batches or the given ones, and the ``last_batch`` by name that it is in."""

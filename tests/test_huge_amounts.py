@@ -28,7 +28,8 @@ def test_the_largest_token_amount_gets_the_clusters_that_exact_fractions_give(sp
         values = exact([row[name] for name in model.feature_names])
         scaled = (values - exact(model.scaler_means)) / exact(model.scaler_scales) - exact(model.pca_means)
         distances = ((exact(model.pca_components) @ scaled - exact(model.centroids)) ** 2).sum(axis=1)
-        assert [explained[wallet][name] for name in ("cluster_id", "runner_up_cluster")] == list(distances.argsort()[:2])
+        found = explained[wallet]
+        assert [found["cluster_id"], found["runner_up_cluster"]] == list(distances.argsort()[:2])
 
 
 def test_an_amount_whose_square_overflows_can_be_trained_on(spark, tmp_path):

@@ -45,7 +45,8 @@ def test_every_file_lands_once_and_a_changed_one_is_refused(spark, tmp_path):
 def test_a_mapping_names_the_fields_and_files_without_them_are_reported(spark, sample_dir, tmp_path, capsys):
     ModelFolder(spark, tmp_path / "model").save(Inputs(spark, write_small_world(tmp_path / "data", sample_dir)).model)
     full = {"by": "a", "at": 5, "did": "deposit", "sum": {"raw?": 7, "of": "X"}}
-    files = {"one": [full, full | {"sum": 3}, full | {"sum": {"of": None}}], "two": [full, {"who's": None}], "bad": [{}, "x"]}
+    files = {"one": [full, full | {"sum": 3}, full | {"sum": {"of": None}}]}
+    files |= {"two": [full, {"who's": None}], "bad": [{}, "x"]}
     inbox, output = write_lines(tmp_path / "in", files), tmp_path / "out"
 
     def score(mapping, model):

@@ -42,14 +42,14 @@ def test_a_better_candidate_is_promoted_and_an_equal_one_is_not(spark, sample_di
     backwards = BY_ACTIVITY | {"centroids": [[4.0], [1.0]]}
     labels = [("ann", False, None, False), ("bob", True, None, False), ("cy", None, None, False)]
     folder = write_small_world(tmp_path / "data", sample_dir, model_bundles=[backwards], wallet_labels=labels)
-    decision = ("current_auc", "candidate_auc", "promoted")
 
     first = outcomes.retrain_and_promote(spark, folder, tmp_path).collect()
     outcomes.retrain_and_promote(spark, folder, tmp_path)
 
     assert {row.walletaddress: row.current_score for row in first} == {"ann": 100, "bob": 900, "cy": 900}
     assert all(row.promoted and row.credit_score == row.candidate_score for row in first)
-    assert sorted(Table(spark, tmp_path / "decisions").read().select(*decision).collect()) == [(0, 1, True), (1, 1, False)]
+    decisions = Table(spark, tmp_path / "decisions").read().select("current_auc", "candidate_auc", "promoted")
+    assert sorted(decisions.collect()) == [(0, 1, True), (1, 1, False)]
     former, promoted = (ModelFolder(spark, each.path).load() for each in ModelFolder(spark, tmp_path / "live").versions)
     assert former.centroids == backwards["centroids"] and len(promoted.centroids) == 3
 
@@ -68,7 +68,8 @@ def test_training_on_external_features_uses_all_36(spark, sample_dir, tmp_path):
     nearest = pairwise_distances(scaled @ np.transpose(model.pca_components), model.centroids).argmin(axis=1)
     assert model.feature_names == names
     assert [found[row["walletaddress"]]["cluster_id"] for row in rows] == nearest.tolist()
-    assert all((row["components"], row["kept_variance"]) == approx((len(ratios), ratios.sum())) for row in found.values())
+    [kept] = {(row["components"], row["kept_variance"]) for row in found.values()}
+    assert kept == approx((len(ratios), ratios.sum()))
 
 
 def test_saved_predictors_give_a_file_of_the_same_events_the_same_ratings(spark, sample_dir, tmp_path):

@@ -144,10 +144,11 @@ def test_files_sent_again_are_known_without_reading_what_has_landed(spark, awkwa
     with unreadable(feed.output_dir.rglob("*.parquet")):
         texts = feed.run(spark, jobs.stream_ingest_files)
 
-    assert_same_rows(texts, [row | {"copies": 2 * row["copies"]} for row in defined(awkward_dir, "stream_ingest_files")])
+    once = defined(awkward_dir, "stream_ingest_files")
+    assert_same_rows(texts, [row | {"copies": 2 * row["copies"]} for row in once])
     rejected = [row for row in defined(awkward_dir, "validate_transaction_files") if row["status"] != "ok"]
     quarantined = FileIntake(spark, feed.output_dir).quarantine().select("file_id", "status").collect()
-    assert sorted(quarantined) == sorted((row["file_id"] + shift, row["status"]) for row in rejected for shift in (0, 1000))
+    assert sorted(quarantined) == sorted((row["file_id"] + n, row["status"]) for row in rejected for n in (0, 1000))
 
 
 def test_rows_that_a_single_file_table_has_gained_are_streamed_after_a_restart(spark, sample_dir, tmp_path):

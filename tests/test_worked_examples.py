@@ -65,7 +65,11 @@ EXPECTED = {
         *((wallet, at(days=day), at(days=day), 0, 0, 0.0, 0.0, 0.0) for wallet, day in (("bob", 1), ("cy", 31))),
     ],
     # The daily changes of ann are 20, -12, 0 and 4.
-    "net_value_volatility": [("ann", 4, 3.0, math.sqrt(524 / 3), 12.0), ("bob", 1, 10.0, 0.0, 0.0), ("cy", 1, *[0.0] * 3)],
+    "net_value_volatility": [
+        ("ann", 4, 3.0, math.sqrt(524 / 3), 12.0),
+        ("bob", 1, 10.0, 0.0, 0.0),
+        ("cy", 1, 0.0, 0.0, 0.0),
+    ],
     "deposit_moving_averages": [
         *(("ann", date(2024, 3, day), value, 20 / 7, 20 / 30) for day, value in ((1, 20.0), (2, 0.0), (4, 0.0))),
         ("bob", date(2024, 3, 2), 10.0, 10 / 7, 10 / 30),
