@@ -8,12 +8,12 @@ step drift until they meet again, and agree from there on. A fingerprint samples
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
-from operator import getitem, itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,9 @@ SAMPLES = 128
 # The coins repeat after this many steps.
 _PERIOD = 256
 
+# Texts of similar length are walked side by side, about this many characters at a time.
+_CHARACTERS_AT_ONCE = 1 << 22
+
 
 class Walk:
     """One random walk with its sampled steps, the same wherever it is made from the same seed."""
@@ -38,10 +41,8 @@ class Walk:
         coins = (draws[: _PERIOD * 256] & np.uint64(1)).reshape(_PERIOD, 256)
         moves = np.where(np.tile(coins, (2, 1)), np.arange(1, 2 * _PERIOD + 1)[:, None], 2 * _PERIOD)
         arrivals = np.minimum.accumulate(moves[::-1])[::-1][:_PERIOD] % _PERIOD
-        # A state lists the state after each symbol, then its own step, so walking needs no Python code per character.
-        self._states = [[] for _ in range(_PERIOD)]
-        for step, state in enumerate(self._states):
-            state += [*(self._states[arrival] for arrival in arrivals[step].tolist()), step]
+        # At a step plus a symbol, the step of the next character. Steps are held times 256, to be added to symbols.
+        self._following = (256 * arrivals).astype(np.uint16).ravel()
 
         # Each sample is a reservoir of size one over the steps; these are the steps at which it is replaced.
         # Walks of lengths a <= b thus end up with the same step with the chance a / b.
@@ -49,20 +50,25 @@ class Walk:
         jumps = accumulate(chances, lambda step, chance: np.floor((step + 1) / chance), initial=np.zeros(SAMPLES))
         self._replacements = np.minimum(list(jumps), 2**62).astype(np.int64)
 
-    def departures(self, characters: np.ndarray) -> np.ndarray:
-        """After how many steps the walk leaves each character."""
-        symbols = (characters ^ characters >> 8).astype(np.uint8).tobytes()
-        phases = bytes(map(itemgetter(256), accumulate(symbols, getitem, initial=self._states[0])))
-        return np.cumsum(np.diff(np.frombuffer(phases, np.uint8)), dtype=np.int64)
-
-    def sample(self, characters: np.ndarray) -> bytes:
-        """A byte for each sample: a hash of the step and of the character written there. All 0 for an empty text."""
-        if not len(characters):
-            return bytes(SAMPLES)
-        departures = self.departures(characters)
-        steps = (self._replacements * (self._replacements < departures[-1])).max(axis=0)
-        written = characters[np.searchsorted(departures, steps, side="right")]
-        return mix(((steps << 21 | written) * SAMPLES + np.arange(SAMPLES)).view(np.uint64)).astype(np.uint8).tobytes()
+    def departures(self, texts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each text, after how many steps the walk leaves each of its characters."""
+        states = np.zeros((max(map(len, texts)) + 1, len(texts)), np.uint16)
+        for column, characters in enumerate(texts):
+            states[1 : len(characters) + 1, column] = (characters ^ characters >> 8).astype(np.uint8)
+        for before, after in zip(states, states[1:]):
+            self._following.take(before + after, out=after, mode="clip")
+        stays = np.diff((states >> 8).astype(np.uint8), axis=0).T
+        return (np.cumsum(stay[: len(characters)], dtype=np.int64) for stay, characters in zip(stays, texts))
+
+    def samples(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """For each text and sample, a byte that hashes the step and the character written there; 0 for an empty text."""
+        steps, written = np.zeros((2, len(texts), SAMPLES), np.int64)
+        for row, (characters, departures) in enumerate(zip(texts, self.departures(texts))):
+            if len(characters):
+                steps[row] = (self._replacements * (self._replacements < departures[-1])).max(axis=0)
+                written[row] = 1 + characters[np.searchsorted(departures, steps[row], side="right")]
+        marks = ((steps << 21 | written) * SAMPLES + np.arange(SAMPLES)) * (written > 0)
+        return mix(marks.view(np.uint64)).astype(np.uint8)
 
 
 def edit_fingerprint(text: Column | str, walks: int = 1, seed: int = 0) -> Column:
@@ -72,8 +78,13 @@ def edit_fingerprint(text: Column | str, walks: int = 1, seed: int = 0) -> Colum
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chosen = [Walk(seed * walks + number) for number in range(walks)]
         for texts in batches:
-            characters = (code_points(text.as_py() or "") for text in texts)
-            yield pa.array(["".join(walk.sample(each).hex() for walk in chosen) for each in characters], pa.string())
+            lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+            samples, waiting = np.zeros((len(texts), walks * SAMPLES), np.uint8), np.argsort(-lengths)
+            while len(waiting):
+                rows, waiting = np.split(waiting, [1 + _CHARACTERS_AT_ONCE // (lengths[waiting[0]] + 8 * SAMPLES)])
+                characters = [code_points(text or "") for text in texts.take(rows).to_pylist()]
+                samples[rows] = np.hstack([walk.samples(characters) for walk in chosen])
+            yield pa.array([row.tobytes().hex() for row in samples], pa.string())
 
     return fingerprint(text)
 

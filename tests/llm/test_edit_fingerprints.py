@@ -43,9 +43,9 @@ def test_samples_estimate_the_hamming_distance_of_the_written_walks():
     for seed in range(40):
         walk, text = Walk(seed), prose(400, seed)
         pair = [code_points(text), code_points(edited(text, 3, seed))]
-        one, other = (np.repeat(each, np.diff(walk.departures(each), prepend=0)) for each in pair)
+        one, other = (np.repeat(each, np.diff(left, prepend=0)) for each, left in zip(pair, walk.departures(pair)))
         agreements.append(np.sum(one[: len(other)] == other[: len(one)]) / max(len(one), len(other)))
-        errors.append(np.mean(np.equal(*(list(walk.sample(each)) for each in pair))) - agreements[-1])
+        errors.append(np.mean(np.equal(*walk.samples(pair))) - agreements[-1])
         assert len(one) == pytest.approx(2 * len(text), rel=0.2)
 
     assert np.abs(errors).max() < 0.15 and abs(np.mean(errors)) < 0.02
