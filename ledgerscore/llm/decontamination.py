@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from ledgerscore.llm.alignment import MATCH, local_alignment
-from ledgerscore.llm.frames import id_and_text, join_lookup
-from ledgerscore.llm.words import list_column, plain_words, slices
+from ledgerscore.llm.frames import id_and_text, join_lookup, map_texts
+from ledgerscore.llm.words import list_column, plain_words
 from ledgerscore.operators.joins import join_stored
 from ledgerscore.sources.workspace import materialize
 
@@ -81,21 +82,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            words = plain_words(rows["text"])
-            seeds, bounds = words.shingles(seed_words)
-            yield pa.record_batch(
-                {
-                    "item_key": rows["item_key"],
-                    "item_id": rows["item_id"],
-                    "words": list_column(words.hashes().view(np.int64), words.bounds),
-                    "seeds": list_column(seeds.view(np.int64), bounds),
-                }
-            )
+    def split(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = plain_words(rows["text"])
+        seeds, bounds = words.shingles(seed_words)
+        return pa.record_batch(
+            {
+                "item_key": rows["item_key"],
+                "item_id": rows["item_id"],
+                "words": list_column(words.hashes().view(np.int64), words.bounds),
+                "seeds": list_column(seeds.view(np.int64), bounds),
+            }
+        )
 
     items = id_and_text(benchmark, "item_id").dropna().distinct().withColumn("item_key", F.xxhash64("item_id", "text"))
-    return items.mapInArrow(split, "item_key BIGINT, item_id BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>")
+    return map_texts(items, split, "item_key BIGINT, item_id BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>")
 
 
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
@@ -112,24 +112,22 @@ def _seed_hits(texts: DataFrame, bit_filter: np.ndarray, seed_words: int) -> Dat
     """Every n-gram of the corpus that passes the filter, with its word ``position``."""
     shared = texts.sparkSession.sparkContext.broadcast(bit_filter)
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for rows in slices(batches):
-            grams, bounds = plain_words(rows["text"]).shingles(seed_words)
-            grams = grams.view(np.int64)
-            cells, at = table[grams & (len(table) - 1)], np.arange(len(grams))
-            for shift in range(40, 64, 6):
-                at = at[(cells[at] >> (grams[at] >> shift & 63) & 1) == 1]
-            owners = np.searchsorted(bounds, at, side="right") - 1
-            columns = {name: rows[name].take(owners) for name in _DOCUMENT}
-            yield pa.record_batch({**columns, "position": at - bounds[owners], "seed": grams[at]})
+    def scan(rows: pa.RecordBatch) -> pa.RecordBatch:
+        grams, bounds = plain_words(rows["text"]).shingles(seed_words)
+        grams = grams.view(np.int64)
+        cells, at = shared.value[grams & (len(shared.value) - 1)], np.arange(len(grams))
+        for shift in range(40, 64, 6):
+            at = at[(cells[at] >> (grams[at] >> shift & 63) & 1) == 1]
+        owners = np.searchsorted(bounds, at, side="right") - 1
+        columns = {name: rows[name].take(owners) for name in _DOCUMENT}
+        return pa.record_batch({**columns, "position": at - bounds[owners], "seed": grams[at]})
 
-    return texts.mapInArrow(scan, "doc_id BIGINT, text_hash BIGINT, position BIGINT, seed BIGINT")
+    return map_texts(texts, scan, "doc_id BIGINT, text_hash BIGINT, position BIGINT, seed BIGINT")
 
 
 def _rare_seeds(seeds: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:
     """The seeds that each item keeps, and how many of them a passage ``needs``."""
-    counted = join_lookup(seeds, hits.groupBy("seed").count(), ["seed"], "left")
+    counted = join_lookup(seeds, hits.groupBy("seed").count(), ["seed"], "left", bound=hits)
     stretch = Window.partitionBy("item_key", F.expr(f"place DIV {rules.stretch}"))
     ranked = counted.withColumn("rank", F.row_number().over(stretch.orderBy(F.asc_nulls_first("count"), "place")))
     items = ranked.where(F.col("rank") <= rules.rare_seeds).groupBy("item_key", "length")
@@ -162,20 +160,19 @@ def _align(tasks: DataFrame, rules: LeakRules) -> DataFrame:
         (score, start, end), offset = max(aligned, key=lambda found: found[0][0])
         return score, offset + start, offset + end
 
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            words, leaks = plain_words(rows["text"]), []
-            texts = np.split(words.hashes().view(np.int64), words.bounds[1:-1])
-            for row, (doc_id, candidates) in enumerate(zip(rows["doc_id"].to_pylist(), rows["candidates"])):
-                for candidate in candidates:
-                    item = candidate["words"].values.to_numpy()
-                    score, first, end = best_alignment(item, texts[row], candidate["spans"].as_py())
-                    needed = min(max(rules.min_similarity * len(item), rules.least_words), rules.ample_words, len(item))
-                    if score >= MATCH * needed:
-                        found = (doc_id, candidate["item_id"].as_py(), score, score / (MATCH * len(item)))
-                        leaks.append((*found, *words.char_span(row, first, end)))
-            if leaks:
-                yield pa.record_batch(list(zip(*leaks)), ["doc_id", "item_id", "score", "similarity", "start", "end"])
+    def align(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words, leaks = plain_words(rows["text"]), []
+        texts = np.split(words.hashes().view(np.int64), words.bounds[1:-1])
+        for row, (doc_id, candidates) in enumerate(zip(rows["doc_id"].to_pylist(), rows["candidates"])):
+            for candidate in candidates:
+                item = candidate["words"].values.to_numpy()
+                score, first, end = best_alignment(item, texts[row], candidate["spans"].as_py())
+                needed = min(max(rules.min_similarity * len(item), rules.least_words), rules.ample_words, len(item))
+                if score >= MATCH * needed:
+                    found = (doc_id, candidate["item_id"].as_py(), score, score / (MATCH * len(item)))
+                    leaks.append((*found, *words.char_span(row, first, end)))
+        return pa.RecordBatch.from_struct_array(pa.array(leaks, row_type))
 
     schema = "doc_id BIGINT, item_id BIGINT, score BIGINT, similarity DOUBLE, start BIGINT, end BIGINT"
-    return tasks.select("doc_id", "text", "candidates").mapInArrow(align, schema)
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+    return map_texts(tasks.select("doc_id", "text", "candidates"), align, schema)

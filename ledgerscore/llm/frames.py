@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.operators.joins import join_stored
+from ledgerscore.llm.words import SLICE_BYTES, slices
+from ledgerscore.operators.joins import is_small, join_stored
+from ledgerscore.session import PERFORMANCE_DEFAULTS, set_defaults
 from ledgerscore.sources.workspace import materialize
 
+# Texts reach Python in batches of this size, since the JVM and the worker each hold several copies of a batch.
+CORPUS_DEFAULTS = {**PERFORMANCE_DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 
 def id_and_text(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Just the id and the text, so that no other column can clash with an operator's own."""
     return docs.select(F.col(key).cast("long"), F.col("text").cast("string"))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply a function to slices of rows that hold about ``limit`` bytes of ``text``. No text is ever cut."""
+    set_defaults(rows.sparkSession, CORPUS_DEFAULTS)
+    return rows.mapInArrow(lambda batches: map(function, slices(batches, limit)), schema)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", bound: DataFrame | None = None
+) -> DataFrame:
     """Join rows, a large share of which may have one key, with a lookup that has few rows per key.
 
-    The lookup is stored first, so its size is known. A small one is broadcast and the rows stay where they
-    are. Otherwise the rows of hot keys are spread over all tasks, which takes one more scan of their keys.
+    A small lookup is broadcast and the rows stay where they are. Otherwise the rows of hot keys are spread over
+    all tasks. To learn its size the lookup is stored first, unless it has no more rows than the stored table
+    ``bound`` and that is small already.
     """
+    if bound is not None and is_small(bound):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     return join_stored(rows, materialize(lookup), keys, how)
 
 

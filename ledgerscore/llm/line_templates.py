@@ -8,7 +8,6 @@ depends neither on the order of rows nor on how large a leaf is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.frames import id_and_text, join_lookup
-from ledgerscore.llm.words import Words, bounds_of, list_column, mix, places_in, slices, spaced_words, sum_runs
+from ledgerscore.llm.frames import id_and_text, join_lookup, map_texts
+from ledgerscore.llm.words import Words, bounds_of, list_column, mix, places_in, spaced_words, sum_runs
 from ledgerscore.operators.joins import join_stored
 from ledgerscore.sources.workspace import materialize
 
@@ -83,8 +82,8 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     spread = uses.groupBy("template_id").agg(
         F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("first_doc_id")
     )
-    recurring = join_lookup(templates, spread.where(F.col("n_docs") >= rules.min_docs), ["template_id"])
-    found = join_lookup(lines, recurring, ["line_hash"])
+    spread = spread.where(F.col("n_docs") >= rules.min_docs)
+    found = join_lookup(lines, join_lookup(templates, spread, ["template_id"], bound=templates), ["line_hash"])
     return found.select(*_DOCUMENT, "line_no", "template", "n_docs", "first_doc_id")
 
 
@@ -121,27 +120,26 @@ def _line_keys(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     and all lines of a template agree in it.
     """
 
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            split = pc.split_pattern(rows["text"].fill_null(""), "\n")
-            parse = _parse(split.flatten(), rules)
-            counts, stripe_counts = parse.words.counts, parse.fields + 1
-            bounds = bounds_of(stripe_counts)
-            stripes = np.repeat(parse.leaves, stripe_counts)
-            stripe = np.repeat(bounds[:-1], counts) + places_in(parse.words.bounds) % np.repeat(stripe_counts, counts)
-            np.add.at(stripes, stripe, parse.marks)
-            owners = pc.list_parent_indices(split)
-            yield pa.record_batch(
-                {
-                    **{name: rows[name].take(owners) for name in _DOCUMENT},
-                    "line_no": places_in(split.offsets.to_numpy()).astype(np.int32),
-                    "line_hash": sum_runs(parse.marks, parse.words.bounds, np.uint64).view(np.int64),
-                    "stripes": list_column(stripes.view(np.int64), bounds),
-                }
-            ).filter(counts > 0)
+    def keys(rows: pa.RecordBatch) -> pa.RecordBatch:
+        split = pc.split_pattern(rows["text"].fill_null(""), "\n")
+        parse = _parse(split.flatten(), rules)
+        counts, stripe_counts = parse.words.counts, parse.fields + 1
+        bounds = bounds_of(stripe_counts)
+        stripes = np.repeat(parse.leaves, stripe_counts)
+        stripe = np.repeat(bounds[:-1], counts) + places_in(parse.words.bounds) % np.repeat(stripe_counts, counts)
+        np.add.at(stripes, stripe, parse.marks)
+        owners = pc.list_parent_indices(split)
+        return pa.record_batch(
+            {
+                **{name: rows[name].take(owners) for name in _DOCUMENT},
+                "line_no": places_in(split.offsets.to_numpy()).astype(np.int32),
+                "line_hash": sum_runs(parse.marks, parse.words.bounds, np.uint64).view(np.int64),
+                "stripes": list_column(stripes.view(np.int64), bounds),
+            }
+        ).filter(counts > 0)
 
     schema = "doc_id BIGINT, text_hash BIGINT, line_no INT, line_hash BIGINT, stripes ARRAY<BIGINT>"
-    return texts.mapInArrow(keys, schema)
+    return map_texts(texts, keys, schema)
 
 
 def _likely_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -160,24 +158,23 @@ def _distinct_lines(lines: DataFrame, texts: DataFrame, rules: TemplateRules) ->
         F.collect_list(F.struct("line_hash", "uses", "place.line_no")).alias("wanted")
     )
 
-    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            split, chosen = pc.split_pattern(rows["text"], "\n"), rows["wanted"].flatten()
-            first_lines = np.repeat(split.offsets.to_numpy()[:-1], rows["wanted"].value_lengths().to_numpy())
-            parse = _parse(split.flatten().take(first_lines + chosen.field("line_no").to_numpy()), rules)
-            shown = pc.if_else(parse.masked, WILDCARD, parse.words.strings())
-            yield pa.record_batch(
-                {
-                    "line_hash": chosen.field("line_hash"),
-                    "uses": chosen.field("uses"),
-                    "leaf": parse.leaves.view(np.int64),
-                    "fields": parse.fields.astype(np.int32),
-                    "tokens": list_column(shown, parse.words.bounds),
-                }
-            )
+    def tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
+        split, chosen = pc.split_pattern(rows["text"], "\n"), rows["wanted"].flatten()
+        first_lines = np.repeat(split.offsets.to_numpy()[:-1], rows["wanted"].value_lengths().to_numpy())
+        parse = _parse(split.flatten().take(first_lines + chosen.field("line_no").to_numpy()), rules)
+        shown = pc.if_else(parse.masked, WILDCARD, parse.words.strings())
+        return pa.record_batch(
+            {
+                "line_hash": chosen.field("line_hash"),
+                "uses": chosen.field("uses"),
+                "leaf": parse.leaves.view(np.int64),
+                "fields": parse.fields.astype(np.int32),
+                "tokens": list_column(shown, parse.words.bounds),
+            }
+        )
 
     schema = "line_hash BIGINT, uses BIGINT, leaf BIGINT, fields INT, tokens ARRAY<STRING>"
-    return join_lookup(texts, wanted, _DOCUMENT).select("text", "wanted").mapInArrow(tokens, schema)
+    return map_texts(join_lookup(texts, wanted, _DOCUMENT).select("text", "wanted"), tokens, schema)
 
 
 def _templates(distinct: DataFrame) -> DataFrame:

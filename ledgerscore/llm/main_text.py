@@ -15,8 +15,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerscore.llm.frames import map_texts
 from ledgerscore.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, read_blocks
-from ledgerscore.llm.words import slices
 
 PUNCTUATION = ".,;:!?、。，！？"
 
@@ -50,14 +50,13 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
     columns are ignored. Pages are independent of each other, so nothing is shuffled.
     """
 
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            texts = [main_text(html or "", threshold) for html in rows["text"].to_pylist()]
-            columns = {"text": pa.array(texts, pa.string()), "n_chars": [len(text) for text in texts]}
-            yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], **columns})
+    def extract(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [main_text(html or "", threshold) for html in rows["text"].to_pylist()]
+        columns = {"text": pa.array(texts, pa.string()), "n_chars": [len(text) for text in texts]}
+        return pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], **columns})
 
     rows = pages.selectExpr("CAST(page_id AS BIGINT)", "CAST(url AS STRING)", "CAST(html AS STRING) AS text")
-    return rows.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT")
+    return map_texts(rows, extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT")
 
 
 def main_text(html: str, threshold: float = 0.6) -> str:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerscore.errors import InputError
 from ledgerscore.llm.apportionment import capped_shares, sainte_lague
-from ledgerscore.llm.frames import prefix_scan
-from ledgerscore.llm.words import slices, spaced_words
+from ledgerscore.llm.frames import map_texts, prefix_scan
+from ledgerscore.llm.words import spaced_words
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.workspace import materialize
 
@@ -102,12 +102,11 @@ def mix_sources(
 
 
 def _document_sizes(docs: DataFrame) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            yield rows.drop_columns("text").append_column("size", pa.array(spaced_words(rows["text"]).counts))
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.drop_columns("text").append_column("size", pa.array(spaced_words(rows["text"]).counts))
 
     rows = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(source AS STRING)", "CAST(text AS STRING)")
-    sizes = rows.where("doc_id IS NOT NULL").mapInArrow(count, "doc_id BIGINT, source STRING, size BIGINT")
+    sizes = map_texts(rows.where("doc_id IS NOT NULL"), count, "doc_id BIGINT, source STRING, size BIGINT")
     return sizes.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
 
 

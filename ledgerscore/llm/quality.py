@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.frames import id_and_text
-from ledgerscore.llm.words import slices, sort_runs, spaced_words, sum_runs
+from ledgerscore.llm.frames import id_and_text, map_texts
+from ledgerscore.llm.words import sort_runs, spaced_words, sum_runs
 from ledgerscore.operators.batches import point_column, point_matrix
 from ledgerscore.sources.workspace import materialize
 
@@ -96,12 +96,11 @@ def score_quality(
 def text_features(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words`` and ``point``, the values of ``FEATURES`` over the whole text."""
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            counts, features = _measure(rows["text"])
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_words": counts, "point": point_column(features)})
+    def measure(rows: pa.RecordBatch) -> pa.RecordBatch:
+        counts, features = _measure(rows["text"])
+        return pa.record_batch({"doc_id": rows["doc_id"], "n_words": counts, "point": point_column(features)})
 
-    return id_and_text(docs).mapInArrow(measure, "doc_id BIGINT, n_words BIGINT, point ARRAY<FLOAT>")
+    return map_texts(id_and_text(docs), measure, "doc_id BIGINT, n_words BIGINT, point ARRAY<FLOAT>")
 
 
 def ramps(features: np.ndarray) -> np.ndarray:
