@@ -17,12 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id it can reach, from links given as two id columns.
 
     The smallest id of a component gets no row. Links may repeat and point either way; those with a null end
-    or two equal ends are ignored. Every step is stored in the shared folder.
+    or two equal ends are ignored. Every pass is stored in the shared folder.
     """
     ends = links.toDF("a", "b").where("a <> b")
     edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges), bound=edges))
     return edges.selectExpr("high AS doc_id", "low AS component_id")
 
 
@@ -33,12 +33,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to the smallest of its neighbourhood."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return join_lookup(edges, smallest, ["low"], "left").selectExpr("high", "coalesce(smallest, low) AS low")
+    attached = join_lookup(edges, smallest, ["low"], "left", bound=edges)
+    return attached.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, bound: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    attached = join_lookup(edges, _smallest_neighbours(edges), ["high"])
+    attached = join_lookup(edges, _smallest_neighbours(edges), ["high"], bound=bound)
     return attached.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 

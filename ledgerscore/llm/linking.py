@@ -9,14 +9,15 @@ Documents are compared in small sets inside tasks, and only links that join two
 3. Whatever still shares a bucket without having been compared or connected meets block by block.
 
 So the components are those of all matching pairs that share a bucket. Only step 3 can cost more than linear
-time: it does for many documents that resemble one another closely, but not closely enough.
+time: it does for many documents that resemble one another closely, but not closely enough, unless the caller
+can rule them out first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,17 @@ from pyspark.sql import functions as F
 
 from ledgerscore.llm.components import connected_components
 from ledgerscore.llm.frames import join_lookup
-from ledgerscore.operators.joins import join_stored
+from ledgerscore.operators.joins import broadcast_if_small, join_stored
 from ledgerscore.sources.workspace import materialize
 
-# Given a table of ``text`` and ``signature``, returns the test of one row against others: those that match it.
-Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
+SKETCH_SCHEMA = "doc_id BIGINT, text_hash BIGINT, digest BINARY, signature BINARY, buckets ARRAY<BIGINT>"
+
+# Given a row and others, those of the others that match it. A matcher makes that test for a table of documents.
+RowTest = Callable[[int, np.ndarray], np.ndarray]
+Matcher = Callable[[pa.Table], RowTest]
+
+# Given rows with ``bucket`` and ``doc_id``, and their documents, drops the rows that can match nothing in their bucket.
+Sieve = Callable[[DataFrame, DataFrame], DataFrame]
 
 # The load of a cell and of a block. A document counts once, and once more for each LOAD_BYTES of its text.
 CELL_LOAD = 64
@@ -40,12 +47,12 @@ LOAD_BYTES = 1 << 15
 WORTHWHILE_SHARE = 0.25
 
 
-def copy_classes(sketches: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+def copy_classes(sketches: DataFrame, texts: DataFrame, matcher: Matcher, sieve: Sieve | None = None) -> DataFrame:
     """Add ``component_id``, the smallest id that a document reaches through matches, to its sketch.
 
-    ``sketches`` has ``doc_id``, ``text_hash`` (xxhash64 of the text), ``digest``, ``signature`` and the array
-    ``buckets``. Documents with one digest count as equal and only the first is compared; one without a digest
-    matches nothing. ``texts`` has ``doc_id`` and ``text``; only those in a shared bucket are carried along.
+    ``sketches`` has the columns of ``SKETCH_SCHEMA``, where ``text_hash`` is the xxhash64 of the text. Documents
+    with one digest count as equal and only the first is compared; one without a digest matches nothing. ``texts``
+    has ``doc_id`` and ``text``; only those in a shared bucket are carried along.
     """
     sketches = materialize(sketches)
     usable = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
@@ -54,32 +61,43 @@ def copy_classes(sketches: DataFrame, texts: DataFrame, matcher: Matcher) -> Dat
     traced = join_stored(sketches, repeated, ["digest"], "left")
     traced = traced.withColumn("original", F.expr("nvl2(doc_id, coalesce(original, doc_id), NULL)"))
 
-    links = _verified_links(traced.where("doc_id = original AND digest IS NOT NULL"), texts, matcher)
+    links = _verified_links(traced.where("doc_id = original AND digest IS NOT NULL"), texts, matcher, sieve)
     components = connected_components(links).withColumnRenamed("doc_id", "original")
     classes = join_stored(traced, components, ["original"], "left")
     return classes.select(*sketches.columns, F.coalesce("component_id", "original").alias("component_id"))
 
 
-def _verified_links(sketches: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+def signature_matrix(rows: pa.Table) -> np.ndarray:
+    """The bytes of the column ``signature``, a row for each document."""
+    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
+
+
+def _verified_links(sketches: DataFrame, texts: DataFrame, matcher: Matcher, sieve: Sieve | None) -> DataFrame:
     """Links ``doc_id, root`` that connect all matching documents that share a bucket."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(join_lookup(entries, shared, ["bucket"]))
     suspects = materialize(_suspects(sketches, members, texts))
 
-    pending, settled, links = suspects.select("doc_id", "centrality", "load"), [], []
-    waiting = pending.count()
-    for attempt in count():
-        outcome = materialize(_compare_with_hubs(pending, members, suspects, matcher))
-        links.append(outcome.select("doc_id", "root"))
-        placed = outcome.where("at_home").withColumn("party", F.xxhash64(F.lit(attempt), "hub", "loose"))
-        settled.append(placed.where("NOT loose"))
+    # A party is a set of documents that are dealt into blocks together. Unless it is loose, it is settled within.
+    outcomes = [materialize(_compare_with_hubs(suspects, members, suspects, matcher))]
+    parties = outcomes[0].where("at_home").withColumn("party", F.xxhash64("hub", "loose"))
+    pending = parties.where("loose")
+    waiting, before = pending.count(), math.inf
+    while BLOCK_LOAD < waiting <= (1 - WORTHWHILE_SHARE) * before:
+        outcomes.append(materialize(_compare_with_hubs(pending, members, suspects, matcher)))
+        placed = outcomes[-1].where("at_home")
+        # Only a group of several cells becomes a party of its own, since many small blocks would all have to meet.
+        founded = placed.where("parts > 1 AND NOT loose").withColumn("party", F.xxhash64(F.lit(len(outcomes)), "hub"))
+        parties = parties.join(founded, "doc_id", "left_anti").unionByName(founded)
         pending = placed.where("loose")
-        before, waiting = waiting, pending.count()
-        if waiting <= BLOCK_LOAD or waiting > (1 - WORTHWHILE_SHARE) * before:
-            break
-    parties = reduce(DataFrame.union, [*settled, pending]).select("doc_id", "root", "load", "party", "loose")
-    return reduce(DataFrame.union, [*links, _compare_blocks(parties, members, suspects, matcher)])
+        waiting, before = pending.count(), waiting
+
+    places = _contested_places(parties, members)
+    if sieve and len(outcomes) > 1:
+        places = materialize(sieve(places, suspects.join(places.select("doc_id").distinct(), "doc_id")))
+    links = [outcome.select("doc_id", "root") for outcome in outcomes]
+    return reduce(DataFrame.union, links if places.isEmpty() else [*links, _compare_blocks(places, suspects, matcher)])
 
 
 def _suspects(sketches: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -91,19 +109,19 @@ def _suspects(sketches: DataFrame, members: DataFrame, texts: DataFrame) -> Data
     return found.withColumn("load", F.expr(f"1 + octet_length(text) DIV {LOAD_BYTES}"))
 
 
-def _in_parts(documents: DataFrame, key: str, load: int) -> DataFrame:
+def _in_parts(documents: DataFrame, key: str, load: int, bound: DataFrame) -> DataFrame:
     """Deal the documents of each key into ``parts`` parts of about the given load."""
     sizes = documents.groupBy(key).agg(F.ceil(F.sum("load") / load).alias("parts"))
-    return join_lookup(documents, sizes, [key]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return join_lookup(documents, sizes, [key], bound=bound).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
 
 
 def _compare_with_hubs(pending: DataFrame, members: DataFrame, suspects: DataFrame, matcher: Matcher) -> DataFrame:
     """Compare within cells. A document is ``loose`` if its hub has other cells too and it did not reach the hub."""
-    ranked = members.join(pending.select("doc_id", "centrality", "load"), "doc_id")
+    ranked = members.join(broadcast_if_small(pending.select("doc_id", "centrality", "load")), "doc_id")
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader"))
-    followers = join_lookup(ranked, leaders, ["bucket"]).groupBy("doc_id")
+    followers = join_lookup(ranked, leaders, ["bucket"], bound=members).groupBy("doc_id")
     followers = followers.agg(F.max("leader")["doc_id"].alias("hub"), F.max("load").alias("load"))
-    cells = _in_parts(materialize(followers), "hub", CELL_LOAD)
+    cells = _in_parts(materialize(followers), "hub", CELL_LOAD, bound=members)
     seats = cells.selectExpr("hub", "part", "parts", "stack(2, doc_id, true, hub, false) AS (doc_id, at_home)")
     seats = seats.groupBy("hub", "part", "parts", "doc_id").agg(F.bool_or("at_home").alias("at_home"))
 
@@ -112,29 +130,36 @@ def _compare_with_hubs(pending: DataFrame, members: DataFrame, suspects: DataFra
         ids = cell["doc_id"].to_numpy()
         roots = _merge_matches(matcher(cell), ids, np.arange(len(ids)))
         loose = (cell["parts"].to_numpy() > 1) & (roots != roots[ids == cell["hub"][0].as_py()][0])
-        known = cell.select(["doc_id", "centrality", "load", "hub", "at_home"])
+        known = cell.select(["doc_id", "centrality", "load", "hub", "parts", "at_home"])
         return known.append_column("root", pa.array(roots)).append_column("loose", pa.array(loose))
 
-    schema = "doc_id BIGINT, centrality BIGINT, load BIGINT, hub BIGINT, at_home BOOLEAN, root BIGINT, loose BOOLEAN"
+    schema = """doc_id BIGINT, centrality BIGINT, load BIGINT, hub BIGINT, parts BIGINT, at_home BOOLEAN,
+        root BIGINT, loose BOOLEAN"""
     return seats.join(suspects, "doc_id").groupBy("hub", "part").applyInArrow(compare, schema)
 
 
-def _compare_blocks(parties: DataFrame, members: DataFrame, suspects: DataFrame, matcher: Matcher) -> DataFrame:
+def _contested_places(parties: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold a loose document or more than one party."""
+    parties = broadcast_if_small(parties.select("doc_id", "root", "load", "party", "loose"))
+    places = members.select("bucket", "doc_id").join(parties, "doc_id")
+    buckets = places.groupBy("bucket").agg(F.expr("bool_or(loose) OR min(party) < max(party)").alias("contested"))
+    return materialize(join_lookup(places, buckets.where("contested").select("bucket"), ["bucket"], bound=members))
+
+
+def _compare_blocks(contested: DataFrame, suspects: DataFrame, matcher: Matcher) -> DataFrame:
     """Compare the blocks that share a bucket, unless they are of one party that has nothing left to settle."""
-    blocks = _in_parts(parties, "party", BLOCK_LOAD).withColumn("block", F.xxhash64("party", "part"))
-    places = members.join(blocks, "doc_id").select("bucket", "party", "loose", "block")
-    contested = places.groupBy("bucket").agg(F.expr("bool_or(loose) OR min(party) < max(party)").alias("contested"))
-    places = materialize(join_lookup(places, contested.where("contested").select("bucket"), ["bucket"]).distinct())
-    if places.isEmpty():
-        return parties.select("doc_id", "root").limit(0)
+    blocks = _in_parts(contested.drop("bucket").distinct(), "party", BLOCK_LOAD, bound=contested)
+    blocks = materialize(blocks.withColumn("block", F.xxhash64("party", "part")))
+    places = contested.select("bucket", "doc_id").join(broadcast_if_small(blocks), "doc_id")
+    places = materialize(places.select("bucket", "party", "loose", "block").distinct())
 
     # Going through the parties of a bucket keeps the blocks of one large, settled party from being paired.
     rivals = places.selectExpr("bucket", "party AS rival", "block AS rival_block")
-    meetings = join_lookup(places, rivals.select("bucket", "rival").distinct(), ["bucket"])
+    meetings = join_lookup(places, rivals.select("bucket", "rival").distinct(), ["bucket"], bound=places)
     meetings = join_stored(meetings.where("party < rival OR party = rival AND loose"), rivals, ["bucket", "rival"])
     tiles = meetings.selectExpr("least(block, rival_block) AS one", "greatest(block, rival_block) AS other").distinct()
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-    seats = sides.join(blocks.select("block", "doc_id", "root"), "block")
+    seats = sides.join(broadcast_if_small(blocks.select("block", "doc_id", "root")), "block")
 
     def compare(tile: pa.Table) -> pa.Table:
         known, block = tile["root"].to_numpy(), tile["block"].to_numpy()
@@ -146,7 +171,7 @@ def _compare_blocks(parties: DataFrame, members: DataFrame, suspects: DataFrame,
     return rows.groupBy("one", "other").applyInArrow(compare, "doc_id BIGINT, root BIGINT")
 
 
-def _merge_matches(matches: Callable[[int, np.ndarray], np.ndarray], roots: np.ndarray, sides: np.ndarray) -> np.ndarray:
+def _merge_matches(matches: RowTest, roots: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """Give matching rows the smallest of their roots. Rows with one root or on one side are not compared."""
     roots = roots.copy()
     for row in range(len(roots) - 1):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -11,10 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.frames import id_and_text
-from ledgerscore.llm.linking import Matcher, copy_classes
+from ledgerscore.llm.frames import id_and_text, join_lookup, map_texts
+from ledgerscore.llm.linking import SKETCH_SCHEMA, Matcher, RowTest, Sieve, copy_classes, signature_matrix
 from ledgerscore.llm.minhash import band_keys, hash_family, least_agreement, rows_per_band
-from ledgerscore.llm.words import bounds_of, mix, places_in, slices, sort_runs, spaced_words, sum_runs
+from ledgerscore.llm.words import bounds_of, mix, places_in, sort_runs, spaced_words, sum_runs
 from ledgerscore.operators.batches import point_column
 
 
@@ -42,8 +41,9 @@ def near_duplicate_components(
         raise ValueError("similarity must be above 0 and at most 1")
     texts = id_and_text(docs)
     sketches = _sketches(texts, shingle_words, hashes, rows_per_band(similarity, hashes, miss / 2), seed)
-    matcher = _set_matcher(Fraction(str(similarity)), shingle_words, least_agreement(similarity, hashes, miss / 2))
-    return copy_classes(sketches, texts, matcher).selectExpr(
+    exact = Fraction(similarity).limit_denominator(10**6)
+    matcher = _set_matcher(exact, shingle_words, least_agreement(similarity, hashes, miss / 2))
+    return copy_classes(sketches, texts, matcher, _set_sieve(exact, shingle_words)).selectExpr(
         "doc_id", "n_shingles", "component_id", "coalesce(doc_id = component_id, false) AS kept"
     )
 
@@ -58,36 +58,32 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndar
 def _sketches(texts: DataFrame, width: int, hashes: int, band_rows: int, seed: int) -> DataFrame:
     multipliers, offsets = hash_family(hashes, seed)
 
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            shingles, bounds = shingle_sets(rows["text"], width)
-            sizes = np.diff(bounds)
-            filled, values = np.flatnonzero(sizes), shingles.astype(np.uint32)
-            minima = np.zeros((len(rows), hashes), np.uint32)
-            for slot, (multiplier, offset) in enumerate(zip(multipliers, offsets)):
-                minima[filled, slot] = np.minimum.reduceat(values * multiplier + offset, bounds[filled])
-            digests = np.stack([sum_runs(part, bounds, np.uint64) for part in (shingles, mix(shingles))], axis=1)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "text_hash": rows["text_hash"],
-                    "n_shingles": sizes,
-                    "digest": pa.array([digest.tobytes() for digest in digests], mask=sizes == 0),
-                    # One byte of each minimum is enough to screen pairs: equal minima stay equal.
-                    "signature": [signature.tobytes() for signature in minima.astype(np.uint8)],
-                    "buckets": point_column(band_keys(minima, band_rows).view(np.int64)),
-                }
-            )
-
-    schema = "doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY, buckets ARRAY<BIGINT>"
-    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sketch, schema)
+    def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, bounds = shingle_sets(rows["text"], width)
+        sizes = np.diff(bounds)
+        filled, values = np.flatnonzero(sizes), shingles.astype(np.uint32)
+        minima = np.zeros((len(rows), hashes), np.uint32)
+        for slot, (multiplier, offset) in enumerate(zip(multipliers, offsets)):
+            minima[filled, slot] = np.minimum.reduceat(values * multiplier + offset, bounds[filled])
+        digests = np.stack([sum_runs(part, bounds, np.uint64) for part in (shingles, mix(shingles))], axis=1)
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "text_hash": rows["text_hash"],
+                "digest": pa.array([digest.tobytes() for digest in digests], mask=sizes == 0),
+                # One byte of each minimum is enough to screen pairs: equal minima stay equal.
+                "signature": [signature.tobytes() for signature in minima.astype(np.uint8)],
+                "buckets": point_column(band_keys(minima, band_rows).view(np.int64)),
+                "n_shingles": sizes,
+            }
+        )
+
+    return map_texts(texts.withColumn("text_hash", F.xxhash64("text")), sketch, f"{SKETCH_SCHEMA}, n_shingles BIGINT")
 
 
 def _set_matcher(similarity: Fraction, width: int, agreement: int) -> Matcher:
-    similarity = similarity.limit_denominator(10**6)
-
-    def prepare(rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-        signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    def prepare(rows: pa.Table) -> RowTest:
+        signatures = signature_matrix(rows)
         shingles, bounds = shingle_sets(rows["text"], width)
         sizes = np.diff(bounds)
         distinct, codes = np.unique(shingles, return_inverse=True)
@@ -106,3 +102,33 @@ def _set_matcher(similarity: Fraction, width: int, agreement: int) -> Matcher:
         return matches
 
     return prepare
+
+
+def _set_sieve(similarity: Fraction, width: int) -> Sieve:
+    """Shingles that only one document has add to every union it is in, and to no intersection.
+
+    Counting them takes linear time, and rules out the crowds that share a bucket only by a common passage.
+    """
+
+    def owners(rows: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, bounds = shingle_sets(rows["text"], width)
+        distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        owner = np.searchsorted(bounds, first, side="right") - 1
+        columns = {name: rows[name].take(owner) for name in ("doc_id", "text_hash")}
+        columns |= {"size": np.diff(bounds)[owner], "shingle": distinct.view(np.int64), "owners": counts}
+        return pa.record_batch(columns)
+
+    def sieve(places: DataFrame, documents: DataFrame) -> DataFrame:
+        owner = ["doc_id", "text_hash", "size"]
+        schema = "doc_id BIGINT, text_hash BIGINT, size BIGINT, shingle BIGINT, owners BIGINT"
+        shingles = map_texts(documents.select("doc_id", "text_hash", "text"), owners, schema).groupBy("shingle")
+        shingles = shingles.agg(F.sum("owners").alias("owners"), *(F.max(name).alias(name) for name in owner))
+        private = shingles.where("owners = 1").groupBy(owner).count().groupBy("doc_id")
+        private = private.agg(F.min("count").alias("private"), F.max("size").alias("size"))
+        marked = join_lookup(places, private, ["doc_id"], "left")
+        fewest = marked.groupBy("bucket").agg(F.min(F.zeroifnull("private")).alias("fewest"))
+        hopeful = f"(size - private) * {similarity.denominator} >= (size + fewest) * {similarity.numerator}"
+        compared = join_lookup(marked, fewest, ["bucket"], bound=places)
+        return compared.where(f"private IS NULL OR {hopeful}").select(places.columns)
+
+    return sieve

@@ -54,6 +54,13 @@ def test_crowds_near_the_threshold_and_chains_lose_no_link(spark, monkeypatch):
     assert 20 < sum(kept for *_, kept in expected) < 100
 
 
+def test_a_crowd_that_shares_only_a_passage_is_never_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_compare_blocks", lambda *_: pytest.fail("blocks were compared"))
+    texts = [f"{prose(100, 'passage')} {prose(12, number)}" for number in range(1500)]
+
+    assert near_duplicate_components(docs_frame(spark, texts), 0.85).where("kept").count() == 1500
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     twenty, long = words(24, "edge"), prose(150_000, "long")
     texts = [None, "", " \n", "", "A b", "a\tB", "a b c", "É", "é", long, f"{long} more", long[:400_000]]
