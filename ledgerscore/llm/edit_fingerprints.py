@@ -8,18 +8,18 @@ step drift until they meet again, and agree from there on. A fingerprint samples
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgerscore.llm.edit_distance import code_points, within_edits
-from ledgerscore.llm.frames import id_and_text
-from ledgerscore.llm.linking import copy_classes
+from ledgerscore.llm.frames import id_and_text, map_texts
+from ledgerscore.llm.linking import SKETCH_SCHEMA, RowTest, copy_classes, signature_matrix
 from ledgerscore.llm.minhash import band_keys
 from ledgerscore.llm.words import mix
 from ledgerscore.operators.batches import point_column
@@ -61,7 +61,7 @@ class Walk:
         return (np.cumsum(stay[: len(characters)], dtype=np.int64) for stay, characters in zip(stays, texts))
 
     def samples(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """For each text and sample, a byte that hashes the step and the character written there; 0 for an empty text."""
+        """For each text and sample, a byte that hashes the step and the character there; 0 for an empty text."""
         steps, written = np.zeros((2, len(texts), SAMPLES), np.int64)
         for row, (characters, departures) in enumerate(zip(texts, self.departures(texts))):
             if len(characters):
@@ -71,82 +71,107 @@ class Walk:
         return mix(marks.view(np.uint64)).astype(np.uint8)
 
 
-def edit_fingerprint(text: Column | str, walks: int = 1, seed: int = 0) -> Column:
-    """The fingerprint of a whole text, as ``2 * SAMPLES`` hex digits per walk. A null text counts as empty."""
+@dataclass(frozen=True)
+class EditRules:
+    """Copies are at most ``edit_share`` edits per character of the longer apart.
 
-    @F.arrow_udf("string")
-    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        chosen = [Walk(seed * walks + number) for number in range(walks)]
-        for texts in batches:
-            lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
-            samples, waiting = np.zeros((len(texts), walks * SAMPLES), np.uint8), np.argsort(-lengths)
-            while len(waiting):
-                rows, waiting = np.split(waiting, [1 + _CHARACTERS_AT_ONCE // (lengths[waiting[0]] + 8 * SAMPLES)])
-                characters = [code_points(text or "") for text in texts.take(rows).to_pylist()]
-                samples[rows] = np.hstack([walk.samples(characters) for walk in chosen])
-            yield pa.array([row.tobytes().hex() for row in samples], pa.string())
+    A fingerprint joins the samples of ``walks`` independent walks, and a band is ``8 * band_bytes`` of its bits.
+    """
 
-    return fingerprint(text)
+    edit_share: float = 0.01
+    walks: int = 4
+    band_bytes: int = 8
+    seed: int = 0
 
+    def make_walks(self) -> list[Walk]:
+        return [Walk(self.seed * self.walks + number) for number in range(self.walks)]
 
-def likeness(one: Column | str, other: Column | str, band_bytes: int = 1) -> Column:
-    """The share of equal samples of two fingerprints, or of equal bands of ``band_bytes``; null if either is null.
+    def allow(self, one: str, other: str) -> bool:
+        return within_edits(one, other, int(self.edit_share * max(len(one), len(other))))
 
-    The share of samples estimates one less the Hamming distance of the two walks over the length of the longer.
-    """
 
-    @F.arrow_udf("double")
-    def share(left: pa.Array, right: pa.Array) -> pa.Array:
-        def compare(a: str, b: str) -> float:
-            return np.mean(np.equal(*(np.frombuffer(side.encode(), f"S{2 * band_bytes}") for side in (a, b))))
+def fingerprints(texts: pa.Array, walks: Sequence[Walk]) -> np.ndarray:
+    """A row of ``SAMPLES`` bytes per walk for each whole text. A null text counts as empty."""
+    lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+    samples, waiting = np.zeros((len(texts), len(walks) * SAMPLES), np.uint8), np.argsort(-lengths)
+    while len(waiting):
+        rows, waiting = np.split(waiting, [1 + _CHARACTERS_AT_ONCE // (lengths[waiting[0]] + 8 * SAMPLES)])
+        characters = [code_points(text or "") for text in texts.take(rows).to_pylist()]
+        samples[rows] = np.hstack([walk.samples(characters) for walk in walks])
+    return samples
 
-        return pa.array([a and b and compare(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.float64())
 
-    return share(one, other)
+def fingerprint_texts(
+    rows: DataFrame,
+    others: Sequence[str] = (),
+    keep: Sequence[str] = ("doc_id",),
+    rules: EditRules = EditRules(walks=1),
+) -> DataFrame:
+    """The columns in ``keep`` and the hex ``fingerprint`` of each row's ``text``, compared with its ``others``.
 
+    For each of those text columns there is ``<name>_fingerprint``; ``near_<name>``, the share of equal samples,
+    which estimates one less the Hamming distance of the two walks over the length of the longer; and
+    ``<name>_is_copy``, true if the two share a band and are then found within the edits that ``rules`` allow.
 
-def edit_copy_groups(
-    docs: DataFrame, edit_share: float = 0.01, walks: int = 4, band_bytes: int = 8, seed: int = 0
-) -> DataFrame:
-    """Group documents that are linked, directly or not, by at most ``edit_share`` edits per character of the longer.
+    A null text counts as empty, and equal texts have equal fingerprints. Rows are independent of each other, so
+    null and repeated ids pass through and nothing is shuffled. Other columns are ignored.
+    """
+    walks = rules.make_walks()
 
-    Documents that agree in a band of ``8 * band_bytes`` sampled bits are candidates, and the edit distance of
-    their whole texts decides. So no link is false. A link is missed if every walk stays out of step for most of
-    the text, which gets likely as the square of the number of inserted and deleted characters nears its length.
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own, texts = fingerprints(batch["text"], walks), batch["text"].fill_null("")
+        own_keys, columns = band_keys(own, rules.band_bytes), {"fingerprint": _as_hex(own)}
+        for name in others:
+            other = fingerprints(batch[name], walks)
+            is_copy = (band_keys(other, rules.band_bytes) == own_keys).any(axis=1)
+            for row in np.flatnonzero(is_copy):
+                is_copy[row] = rules.allow(texts[row].as_py(), batch[name][row].as_py() or "")
+            columns |= {f"{name}_fingerprint": _as_hex(other), f"near_{name}": (own == other).mean(axis=1)}
+            columns |= {f"{name}_is_copy": is_copy}
+        return pa.record_batch({**{name: batch[name] for name in keep}, **columns})
+
+    added = (f"{name}_fingerprint STRING, near_{name} DOUBLE, {name}_is_copy BOOLEAN" for name in others)
+    schema = ", ".join([rows.select(*keep).schema.toDDL(), "fingerprint STRING", *added])
+    return map_texts(rows.select(*keep, "text", *others), compare, schema, _CHARACTERS_AT_ONCE)
+
+
+def edit_copy_groups(docs: DataFrame, rules: EditRules = EditRules()) -> DataFrame:
+    """Group documents that are linked, directly or not, by as few edits as ``rules`` allow.
+
+    Documents that agree in a band of sampled bits are candidates, and the edit distance of their whole texts
+    decides. So no link is false. A link is missed if every walk stays out of step for most of the text, which
+    gets likely as the square of the number of inserted and deleted characters nears its length.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable.
     Null and empty texts link with nothing, and a row without an id has no component. Rows with one id are in
     one component. Other columns are ignored, and an empty table gives an empty result.
     """
+    walks = rules.make_walks()
 
-    def add_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = band_keys(_samples(batch, walks), band_bytes)
-            yield batch.append_column("buckets", point_column(keys.view(np.int64)))
-
-    def prepare(rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-        keys, texts = band_keys(_samples(rows, walks), band_bytes), rows["text"].to_pylist()
+    def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        samples = fingerprints(rows["text"], walks)
+        signed = rows.drop_columns("text").append_column("signature", pa.array([row.tobytes() for row in samples]))
+        return signed.append_column("buckets", point_column(band_keys(samples, rules.band_bytes).view(np.int64)))
 
-        def is_close(one: str, other: str) -> bool:
-            return within_edits(one, other, int(edit_share * max(len(one), len(other))))
+    def prepare(rows: pa.Table) -> RowTest:
+        keys, texts = band_keys(signature_matrix(rows), rules.band_bytes), rows["text"].to_pylist()
+        counts = np.array([np.bincount(code_points(text) & 255, minlength=256) for text in texts])
+        allowed = rules.edit_share * counts.sum(axis=1)
 
         def matches(row: int, others: np.ndarray) -> np.ndarray:
-            candidates = others[(keys[others] == keys[row]).any(axis=1)]
-            return np.array([other for other in candidates if is_close(texts[row], texts[other])], int)
+            others = others[(keys[others] == keys[row]).any(axis=1)]
+            # An edit changes the counts of at most two characters, by one each.
+            changed = np.abs(counts[others] - counts[row]).sum(axis=1)
+            others = others[changed <= 2 * np.maximum(allowed[others], allowed[row])]
+            return np.array([other for other in others if rules.allow(texts[row], texts[other])], int)
 
         return matches
 
     texts = id_and_text(docs)
-    sketches = texts.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.expr("IF(text <> '', unhex(md5(text)), NULL)").alias("digest"),
-        F.unhex(edit_fingerprint("text", walks, seed)).alias("signature"),
-    )
-    sketches = sketches.mapInArrow(add_bands, f"{sketches.schema.toNullable().toDDL()}, buckets ARRAY<BIGINT>")
-    classes = copy_classes(sketches, texts, prepare)
+    hashed = texts.selectExpr("*", "xxhash64(text) AS text_hash", "IF(text <> '', unhex(md5(text)), NULL) AS digest")
+    classes = copy_classes(map_texts(hashed, sketch, SKETCH_SCHEMA, _CHARACTERS_AT_ONCE), texts, prepare)
     return classes.selectExpr("doc_id", "lower(hex(signature)) AS fingerprint", "component_id")
 
 
-def _samples(rows: pa.RecordBatch | pa.Table, walks: int) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), walks * SAMPLES)
+def _as_hex(samples: np.ndarray) -> list[str]:
+    return [row.tobytes().hex() for row in samples]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerscore.llm.edit_distance import code_points, within_edits
-from ledgerscore.llm.edit_fingerprints import Walk, edit_copy_groups, edit_fingerprint, likeness
+from ledgerscore.llm.edit_fingerprints import Walk, edit_copy_groups, fingerprint_texts
 from ledgerscore.sources.tables import local_frame
 from tests.llm.corpus import docs_frame, prose, smallest_reachable, sorted_rows
 
@@ -55,11 +55,15 @@ def test_samples_estimate_the_hamming_distance_of_the_written_walks():
 def test_likeness_follows_the_share_of_the_whole_text_that_is_kept(spark):
     text, other = prose(100_000, "one"), prose(100_000, "other")
     pairs = [(text, text), (text, "#" + text), (text, text[: len(text) // 2] + other[: len(text) // 2]), (text, other)]
-    frame = local_frame(spark, [*pairs, (None, ""), ("", "a")], "one STRING, other STRING")
+    frame = local_frame(spark, [*pairs, (None, ""), ("", "a")], "text STRING, other STRING")
+    frame = frame.selectExpr("*", "bigint(NULL) AS doc_id", "1 AS fingerprint", "2 AS near_other")
 
-    found = frame.select(likeness(edit_fingerprint("one"), edit_fingerprint("other"))).collect()
+    found = fingerprint_texts(frame, ["other"]).collect()
 
-    assert [row[0] for row in found] == pytest.approx([1, 1, 0.53, 0.07, 1, 0], abs=0.12)
+    assert [row.near_other for row in found] == pytest.approx([1, 1, 0.53, 0.07, 1, 0], abs=0.12)
+    assert [row.other_is_copy for row in found] == [True, True, False, False, True, False]
+    assert len({row.fingerprint for row in found[:4]} | {found[0].other_fingerprint}) == 1
+    assert fingerprint_texts(frame.limit(0)).collect() == []
 
 
 def test_groups_equal_those_of_all_pairs_and_odd_rows_stand_alone(spark):
