@@ -155,7 +155,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
     responses = measured.where("record_type = 'response'")
     originals = responses.selectExpr("response_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
     revisits = measured.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
-    traced = join_lookup(revisits, originals.distinct(), ["response_id"], "left")
+    revisited = originals.join(revisits.select("response_id").distinct(), "response_id", "left_semi").distinct()
+    traced = join_lookup(revisits, revisited, ["response_id"], "left")
     return responses.unionByName(traced, allowMissingColumns=True).drop("response_id")
 
 
