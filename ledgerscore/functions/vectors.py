@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from ledgerscore.functions.literals import array, double, string
 
@@ -31,6 +33,11 @@ def far_squared_distance(centres: Sequence[Sequence[float]]) -> float:
     return 1e8 * max(sum(value * value for value in centre) for centre in centres)
 
 
+def nearly_coincide(centres: Sequence[Sequence[float]]) -> bool:
+    """True if two centres differ, but by less than a thousandth of their length."""
+    return any(0 < math.dist(one, other) < 1e-3 * math.hypot(*one) for one, other in combinations(centres, 2))
+
+
 def remoteness(columns: Sequence[str], centre: Sequence[float]) -> str:
     """The squared distance to a centre less the point's own squared length, which is the same for all centres."""
     return f"{double(sum(value * value for value in centre))} - 2D * {dot(columns, centre)}"

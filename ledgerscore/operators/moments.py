@@ -5,17 +5,17 @@ Spark reduces the wallets to sums per feature or pair of features; only that sma
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerscore.functions.literals import array, double, quoted
+from ledgerscore.functions.literals import array, quoted
 from ledgerscore.functions.numbers import finite_or_zero
 from ledgerscore.model import ScoringModel
-from ledgerscore.operators.batches import point_matrix, sum_over_batches
+from ledgerscore.operators.batches import point_column, point_matrix, sum_over_batches
 
 
 @dataclass(frozen=True)
@@ -42,32 +42,44 @@ class Components:
 
 
 def fit_scaler(features: DataFrame, columns: Sequence[str]) -> Scaler | None:
-    """Learn the scaler of the given columns; None without wallets.
+    """Learn the scaler of the given columns in one pass; None without wallets.
 
-    That takes one pass. If squares overflow, a second measures each feature in units of its largest magnitude.
+    Each batch is measured in units of its own largest magnitudes, and merged in those of the largest so far, so
+    that no square overflows.
     """
-    points, units = _points(features, columns), np.ones(len(columns))
-    wallets, lowest, highest, means, deviations = _statistics(points, units)
-    if not wallets:
+    width = len(columns)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [_statistics(point_matrix(batch, width)) for batch in batches]:
+            yield pa.record_batch({"point": point_column(_merged(np.array(parts)).reshape(1, -1))})
+
+    per_task = _points(features, columns).mapInArrow(measure, "point ARRAY<DOUBLE>").toArrow()
+    if not len(per_task):
         return None
-    if not np.isfinite([means, deviations]).all():
-        units = np.maximum(np.maximum(-lowest, highest), 1)
-        *_, means, deviations = _statistics(points, units)
+    wallets, lowest, highest, means, deviations = _merged(point_matrix(per_task, 5 * width).reshape(-1, 5, width))
     is_constant = lowest == highest
-    scales = np.where(is_constant | (deviations == 0), 1, deviations * units)
-    return Scaler(list(columns), np.where(is_constant, lowest, means * units).tolist(), scales.tolist(), wallets)
+    scales = np.where(is_constant | (deviations == 0), 1, deviations)
+    return Scaler(list(columns), np.where(is_constant, lowest, means).tolist(), scales.tolist(), int(wallets[0]))
 
 
 def _points(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     return features.selectExpr(f"{array(finite_or_zero(f'double({quoted(name)})') for name in columns)} AS point")
 
 
-def _statistics(points: DataFrame, units: np.ndarray) -> tuple:
-    """The number of points, then the minimum, maximum, mean and deviation of each coordinate in the given unit."""
-    values = [f"point[{position}] / {double(unit)}" for position, unit in enumerate(units)]
-    measures = (array(f"{measure}({value})" for value in values) for measure in ("min", "max", "avg", "stddev_pop"))
-    count, *found = points.selectExpr("count(*)", *measures).collect()[0]
-    return count, *np.array(found, float)
+def _statistics(points: np.ndarray) -> list[np.ndarray]:
+    """The count, minimum, maximum, mean and deviation of each coordinate."""
+    units = np.maximum(np.abs(points).max(axis=0), 1)
+    moments = [(points / units).mean(axis=0) * units, (points / units).std(axis=0) * units]
+    return [np.full(len(units), len(points)), points.min(axis=0), points.max(axis=0), *moments]
+
+
+def _merged(parts: np.ndarray) -> np.ndarray:
+    """The ``_statistics`` of all points from those of several parts."""
+    counts, lowest, highest, means, deviations = parts.swapaxes(0, 1)
+    units = np.maximum(np.maximum(-lowest, highest).max(axis=0), 1)
+    mean = np.average(means / units, axis=0, weights=counts)
+    variance = np.average((deviations / units) ** 2 + (means / units - mean) ** 2, axis=0, weights=counts)
+    return np.array([counts.sum(axis=0), lowest.min(axis=0), highest.max(axis=0), mean * units, variance**0.5 * units])
 
 
 def scaled_moments(features: DataFrame, scaler: Scaler) -> tuple[np.ndarray, np.ndarray]:

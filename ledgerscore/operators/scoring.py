@@ -75,16 +75,17 @@ def project(features: DataFrame, model: ScoringModel, keys: Sequence[str] = (WAL
 def assign_clusters(points: DataFrame, coordinates: Sequence[str], centroids: Sequence[Vector]) -> DataFrame:
     """Add ``squared_distances`` to all centroids, their ``remoteness``, and the first nearest as ``cluster_id``.
 
-    Remoteness orders the centroids as exact distances would, also for a point so far out that all its squared
-    distances round to one number.
+    Remoteness is linear in the point, so it orders the centroids even from so far out that all squared distances
+    round to one number. Only between centroids that nearly coincide do near points need the distances themselves.
     """
     distances = array(vectors.squared_distance(coordinates, centroid) for centroid in centroids)
-    from_afar = array(vectors.remoteness(coordinates, centroid) for centroid in centroids)
-    limit = double(vectors.far_squared_distance(centroids))
-    is_far = f"{vectors.squared_distance(coordinates, centroids[0])} > {limit}"
+    remoteness = array(vectors.remoteness(coordinates, centroid) for centroid in centroids)
+    if vectors.nearly_coincide(centroids):
+        is_far = f"squared_distances[0] > {double(vectors.far_squared_distance(centroids))}"
+        remoteness = f"IF({is_far}, {remoteness}, squared_distances)"
     return (
         points.selectExpr("*", f"CAST({distances} AS ARRAY<DOUBLE>) AS squared_distances")
-        .selectExpr("*", f"IF({is_far}, {from_afar}, squared_distances) AS remoteness")
+        .selectExpr("*", f"{remoteness} AS remoteness")
         .selectExpr("*", f"{vectors.position_of_min('remoteness', len(centroids))} AS cluster_id")
     )
 

@@ -16,6 +16,18 @@ PERFORMANCE_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# What a session that this library starts gets besides.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Jobs share most of their generated classes. Kept under one name, they are compiled and optimised only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, compiling asks across the network for every name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark renders the whole plan as text at every stage, and a plan with a model in it is long.
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str] = PERFORMANCE_DEFAULTS) -> list[str]:
     """Apply the settings that the session does not have yet, and return their keys."""
@@ -30,7 +42,7 @@ def build_session(name: str = "ledgerscore", settings: Mapping[str, str] | None
 
     The master comes from ``settings`` or from ``spark-submit``, and is otherwise local.
     """
-    startup = {"spark.ui.enabled": "false", **(settings or {})}
+    startup = {**STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
     set_defaults(spark, {**PERFORMANCE_DEFAULTS, "spark.sql.session.timeZone": "UTC"})
     if spark.sparkContext.master.startswith("local"):

@@ -7,9 +7,11 @@ from pytest import approx
 
 from ledgerscore.operators.diagnostics import explain_scores
 from ledgerscore.operators.features import wallet_features
+from ledgerscore.operators.scoring import assign_clusters
 from ledgerscore.plans.inputs import Inputs
 from ledgerscore.plans.training import train_and_save
 from ledgerscore.sources.model_store import ModelFolder
+from ledgerscore.sources.tables import local_frame
 from ledgerscore.vocabulary import ACTIONS, FEATURES
 from tests.helpers import by_key, events_frame, log_row
 
@@ -32,6 +34,14 @@ def test_the_largest_token_amount_gets_the_clusters_that_exact_fractions_give(sp
         assert [found["cluster_id"], found["runner_up_cluster"]] == list(distances.argsort()[:2])
 
 
+def test_centroids_that_nearly_coincide_are_told_apart_from_near_and_far(spark):
+    points = local_frame(spark, [[5.0], [5 + 1e-10], [1e60], [-1e60]], "x DOUBLE")
+
+    assigned = assign_clusters(points, ["x"], [[5.0], [5 + 1e-10], [0.0]])
+
+    assert [row.cluster_id for row in assigned.collect()] == [0, 1, 1, 2]
+
+
 def test_an_amount_whose_square_overflows_can_be_trained_on(spark, tmp_path):
     log = [log_row("whale", amount="1e160"), *(log_row(wallet) for wallet in "abbccc")]
 
