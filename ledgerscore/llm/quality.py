@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.llm.frames import id_and_text, map_texts
-from ledgerscore.llm.words import sort_runs, spaced_words, sum_runs
+from ledgerscore.llm.words import places_in, sort_runs, spaced_words, sum_runs
 from ledgerscore.operators.batches import point_column, point_matrix
 from ledgerscore.sources.workspace import materialize
 
@@ -33,6 +33,10 @@ BYTE_KINDS = {
 }
 FEATURES = (*BYTE_KINDS, "length", "word_length", "short_words", "stutters", "repeated_words", "repeated_phrases")
 
+# Words count as repeated only within a stretch of this many, since any long text runs out of new ones.
+STRETCH_WORDS = 256
+PHRASE_WORDS = 6
+
 # Every feature lies between 0 and 1 and enters the model as ramps between these knots, so its effect can bend.
 KNOTS = np.array([0, 0.01, 0.025, 0.05, 0.1, 0.2, 0.35, 0.5, 0.75, 1])
 
@@ -148,14 +152,15 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     singles = words.hashes()
     stutters = np.concatenate([[False], singles[1:] == singles[:-1], [False]])
     stutters[words.bounds] = False
-    triples, triple_bounds = words.shingles(3)
+    phrases, phrase_bounds = words.shingles(PHRASE_WORDS)
+    stretches = np.append(np.flatnonzero(places_in(words.bounds) % STRETCH_WORDS == 0), len(singles))
     columns = [
         np.log2(counts) / 20,
         sum_runs(lengths, words.bounds) / counts / 20,
         sum_runs(lengths <= 3, words.bounds) / counts,
         sum_runs(stutters, words.bounds) / counts,
-        sum_runs(~sort_runs(singles, words.bounds), words.bounds) / counts,
-        sum_runs(~sort_runs(triples, triple_bounds), triple_bounds) / counts,
+        sum_runs(~sort_runs(singles, stretches), words.bounds) / counts,
+        sum_runs(~sort_runs(phrases, phrase_bounds), phrase_bounds) / counts,
     ]
     return words.counts, np.column_stack([shares, *columns]).clip(0, 1).astype(np.float32)
 

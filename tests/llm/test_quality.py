@@ -70,13 +70,14 @@ def test_odd_rows_and_whole_texts(spark):
     taught = [make(20 + 10 * number, number) for number in range(20) for make in (junk, prose)]
     good, late_junk = prose(90, "good"), f"{prose(3000, 'start')} {junk(100_000, 'rest')}"
     odd = [(50, None), (51, ""), (52, " \n"), (53, good), (53, good), (None, good), (54, late_junk)]
+    odd.append((55, prose(200_000, "long and good")))
     marks = [*((number, number % 2) for number in range(40)), (0, 0), (50, 1), (53, 0), (53, 1), (54, None), (None, 0)]
     docs = docs_frame(spark, [*enumerate(taught), *odd], ["score", "point", "quality"])
 
     found = quality.score_quality(docs, labels_frame(spark, marks)).where("doc_id >= 50 OR doc_id IS NULL")
 
     assert sorted_rows(found.select("doc_id", "predicted")) == [
-        *[(50, 0), (51, 0), (52, 0), (53, 1), (53, 1), (54, 0), (None, 1)]
+        *[(50, 0), (51, 0), (52, 0), (53, 1), (53, 1), (54, 0), (55, 1), (None, 1)]
     ]
     assert {tuple(row[1:]) for row in found.where("doc_id < 53").collect()} == {(0.0, 0, None)}
 
