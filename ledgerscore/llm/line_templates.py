@@ -58,7 +58,8 @@ def drop_recurring_lines(
     drops = unwanted.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("dropped"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct("*").alias("document"))
     rows = join_lookup(rows.withColumn("text_hash", F.xxhash64("text")), drops, _DOCUMENT, "left")
-    remaining = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
+    kept = "transform(array_except(sequence(0, size(every) - 1), dropped), line_no -> every[line_no])"
+    remaining = _evaluated_once("lines", "every", kept)
     return rows.withColumn("lines", F.split("text", "\n")).selectExpr(
         "doc_id",
         f"IF(dropped IS NULL, text, array_join({remaining}, '\\n')) AS text",
@@ -190,6 +191,10 @@ def _templates(distinct: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("tokens")
     )
     shown = f"transform(tokens, t -> IF(2 * t.support <= level, '{WILDCARD}', t.token))"
-    # Binding the level as a lambda's argument sorts the supports once per line instead of once per token.
-    template = f"array_join(transform(array(sort_array(tokens.support)[fields]), level -> {shown})[0], ' ')"
+    template = f"array_join({_evaluated_once('sort_array(tokens.support)[fields]', 'level', shown)}, ' ')"
     return lines.selectExpr("line_hash", f"{template} AS template").withColumn("template_id", F.xxhash64("template"))
+
+
+def _evaluated_once(value: str, name: str, expression: str) -> str:
+    """An expression in which ``name`` stands for a value. Inlined into a lambda, it would be computed per element."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

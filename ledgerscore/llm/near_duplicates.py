@@ -34,8 +34,8 @@ def near_duplicate_components(
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and
     ``kept`` (the document has that id). A null or wordless text links with nothing. So does a row without an
-    id, whose component is null and which is not kept. Rows with one id are in one component. Other columns are
-    ignored, and an empty table gives an empty result.
+    id, whose component is null and which is not kept. Repeated rows share their result, and different texts
+    under one id can join each other's groups. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")

@@ -70,6 +70,7 @@ def test_odd_rows(spark):
         *[(7, "twice\nsolo\nsolo\nsolo", 4, 0)] * 2,
         *[(7, "x", 2, 1), (None, "menu\ntwice", 2, 0)],
     ]
+    assert found.where("length(text) > 100").count() == 1
     assert sorted_rows(found.select("document.*")) == sorted_rows(docs)
 
 
