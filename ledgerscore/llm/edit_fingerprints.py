@@ -31,6 +31,7 @@ _PERIOD = 256
 
 # Texts of similar length are walked side by side, about this many characters at a time.
 _CHARACTERS_AT_ONCE = 1 << 22
+_STRETCH = 128
 
 
 class Walk:
@@ -119,10 +120,10 @@ def fingerprint_texts(
     walks = rules.make_walks()
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own, texts = fingerprints(batch["text"], walks), batch["text"].fill_null("")
+        texts = pa.chunked_array(batch.select(["text", *others]).columns).fill_null("")
+        own, *rest = np.split(fingerprints(texts.combine_chunks(), walks), 1 + len(others))
         own_keys, columns = band_keys(own, rules.band_bytes), {"fingerprint": _as_hex(own)}
-        for name in others:
-            other = fingerprints(batch[name], walks)
+        for name, other in zip(others, rest):
             is_copy = (band_keys(other, rules.band_bytes) == own_keys).any(axis=1)
             for row in np.flatnonzero(is_copy):
                 is_copy[row] = rules.allow(texts[row].as_py(), batch[name][row].as_py() or "")
@@ -143,8 +144,8 @@ def edit_copy_groups(docs: DataFrame, rules: EditRules = EditRules()) -> DataFra
     gets likely as the square of the number of inserted and deleted characters nears its length.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable.
-    Null and empty texts link with nothing, and a row without an id has no component. Rows with one id are in
-    one component. Other columns are ignored, and an empty table gives an empty result.
+    Null and empty texts link with nothing, and a row without an id has no component. Repeated rows share
+    their result. Other columns are ignored, and an empty table gives an empty result.
     """
     walks = rules.make_walks()
 
