@@ -61,7 +61,8 @@ def test_a_crowd_that_shares_only_a_passage_is_never_compared_block_by_block(spa
     assert near_duplicate_components(docs_frame(spark, texts), 0.85).where("kept").count() == 1500
 
 
-def test_odd_rows_and_the_exact_threshold(spark):
+def test_odd_rows_and_the_exact_threshold_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     twenty, long = words(24, "edge"), prose(150_000, "long")
     texts = [None, "", " \n", "", "A b", "a\tB", "a b c", "É", "é", long, f"{long} more", long[:400_000]]
     texts += [" ".join(twenty), " ".join(twenty[:21]), " ".join(twenty[4:]), "x " * 9, "x " * 5]
