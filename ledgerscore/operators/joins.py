@@ -52,11 +52,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, a large share of which may have one key, with a stored lookup that has few rows per key.
 
-    A small lookup is broadcast and the rows stay where they are. With a larger one the join is salted.
+    A small lookup is broadcast and the rows stay where they are. With a larger one the join is salted, and
+    an inner join shuffles only the rows that pass a Bloom filter of the lookup's keys.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(bloom_filtered(rows, lookup, keys) if how == "inner" else rows, lookup, keys, how)
 
 
 def narrow_to_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
@@ -69,10 +70,16 @@ def narrow_to_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
     wanted = wallets.select(WALLET).distinct()
     if is_small(wanted):
         return rows.join(F.broadcast(wanted), WALLET, "left_semi")
-    cells = min(wallets.count() // 2 + 1, _MAX_FILTER_CELLS)
-    cell = f"pmod(xxhash64({WALLET}), {cells})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({WALLET}), {shift}) & 63))" for shift in (40, 46, 52, 58))
-    marks = wallets.selectExpr(f"{cell} AS id", f"{bits} AS bits").unionByName(rows.sparkSession.range(cells), True)
+    return bloom_filtered(rows, wallets, [WALLET])
+
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle of ``rows``, all those whose keys are among the ``wanted``, and a few others."""
+    cells, fingerprint = min(wanted.count() // 2 + 1, _MAX_FILTER_CELLS), f"xxhash64({', '.join(keys)})"
+    cell = f"pmod({fingerprint}, {cells})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    typed_alike = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    marks = typed_alike.selectExpr(f"{cell} AS id", f"{bits} AS bits").unionByName(rows.sparkSession.range(cells), True)
     table = marks.groupBy("id").agg(*named(bits="bit_or(bits)"))
     bloom_filter = table.selectExpr("sort_array(collect_list(struct(id, bits))).bits").scalar()
     return rows.where(F.get(bloom_filter, F.expr(f"int({cell})")).bitwiseAND(F.expr(bits)) == F.expr(bits))
