@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.literals import named
@@ -36,7 +36,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     One scan with a frequent-items sketch finds the hot keys. Each map task then sends their rows to a lane
     of its own, and ``lookup`` repeats its rows for those keys in every lane.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
+    fingerprint = _fingerprint(rows, keys)
     sketch = f"approx_top_k({fingerprint}, {_HOT_KEY_RARITY}, {10 * _HOT_KEY_RARITY})"
     total, leaders = rows.selectExpr("count(*)", sketch).first()
     hot = [f"{value}L" for value, count in leaders if count * _HOT_KEY_RARITY >= total]
@@ -57,7 +57,20 @@ def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(bloom_filtered(rows, lookup, keys) if how == "inner" else rows, lookup, keys, how)
+    return salted_join(rows.where(_might_match(rows, lookup, keys)) if how == "inner" else rows, lookup, keys, how)
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_stored`` for wide rows, most of which have no partner.
+
+    Where the lookup is too large to broadcast, the rows that a Bloom filter rules out bypass the shuffle. That
+    takes another scan, so ``rows`` must be the same each time they are read.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    might_match = _might_match(rows, lookup, keys)
+    joined = salted_join(rows.where(might_match), lookup, keys)
+    return joined.unionByName(rows.where(~might_match), allowMissingColumns=True)
 
 
 def narrow_to_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
@@ -70,16 +83,21 @@ def narrow_to_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
     wanted = wallets.select(WALLET).distinct()
     if is_small(wanted):
         return rows.join(F.broadcast(wanted), WALLET, "left_semi")
-    return bloom_filtered(rows, wallets, [WALLET])
+    return rows.where(_might_match(rows, wallets, [WALLET]))
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of the keys in the types that they have in ``rows``, so that both sides of a join agree on it."""
+    typed = (f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(typed)})"
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Without a shuffle of ``rows``, all those whose keys are among the ``wanted``, and a few others."""
-    cells, fingerprint = min(wanted.count() // 2 + 1, _MAX_FILTER_CELLS), f"xxhash64({', '.join(keys)})"
+def _might_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """A Bloom filter: true for all ``rows`` whose keys are among the ``wanted`` and for a few others, else false."""
+    cells, fingerprint = min(wanted.count() // 2 + 1, _MAX_FILTER_CELLS), _fingerprint(rows, keys)
     cell = f"pmod({fingerprint}, {cells})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (40, 46, 52, 58))
-    typed_alike = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
-    marks = typed_alike.selectExpr(f"{cell} AS id", f"{bits} AS bits").unionByName(rows.sparkSession.range(cells), True)
+    marks = wanted.selectExpr(f"{cell} AS id", f"{bits} AS bits").unionByName(rows.sparkSession.range(cells), True)
     table = marks.groupBy("id").agg(*named(bits="bit_or(bits)"))
     bloom_filter = table.selectExpr("sort_array(collect_list(struct(id, bits))).bits").scalar()
-    return rows.where(F.get(bloom_filter, F.expr(f"int({cell})")).bitwiseAND(F.expr(bits)) == F.expr(bits))
+    return F.get(bloom_filter, F.expr(f"int({cell})")).bitwiseAND(F.expr(bits)).eqNullSafe(F.expr(bits))

@@ -103,6 +103,19 @@ def test_a_wallet_list_too_long_to_broadcast_still_filters_at_the_scan(spark, mo
     assert sum(wallet.endswith("00") for wallet in kept) == 499 and len(kept) < 700
 
 
+def test_a_sparse_left_join_keeps_every_row_and_shuffles_few(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id", "nullif(id % 10000, 7) AS key")
+    lookup = spark.range(200).selectExpr("int(nullif(id % 100 * 100, 0)) AS key", "-id AS found").hint("merge")
+
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        joined = joins.sparse_left_join(rows, lookup, ["key"]).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, rows.join(lookup, "key", "left").collect()))
+    joining_tasks = {row.task for row in joined if row.found is not None}
+    assert sum(row.task in joining_tasks for row in joined) < 600
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     rows = spark.range(32_000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 7)) AS key")
     lookup = spark.range(1000).selectExpr("id AS key", "-id AS found").hint("merge")
