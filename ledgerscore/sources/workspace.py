@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
 
@@ -15,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from ``spark.checkpoint.dir``.
@@ -39,8 +44,22 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused shared path for intermediate data that lasts until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused shared path for intermediate data that lasts until its ``scratch_scope`` or the application ends."""
+    return f"{_scope_folder.get() or _scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate data that this thread stores within the block. Results must be written before it ends."""
+    folder = scratch_path(spark)
+    storage = Storage(spark, folder)
+    storage.make_folder(folder)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        storage.remove_folder(folder)
 
 
 @lru_cache(maxsize=16)

@@ -8,9 +8,10 @@ import pytest
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.quality import latest_deliveries, merge_deliveries
 from ledgerscore.plans import features, ingest
+from ledgerscore.sources.filesystem import Storage
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import DELTA, FULL, REMOVED, KeyedTable, Table
-from ledgerscore.sources.workspace import materialize, shared_folder
+from ledgerscore.sources.workspace import materialize, scratch_scope, shared_folder
 from ledgerscore.stores.feature_store import FeatureStore
 from tests.helpers import (
     Outage,
@@ -157,6 +158,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scratch_scope_frees_its_own_tables_and_no_others(spark):
+    def stored_file():
+        return materialize(spark.range(3)).inputFiles()[0]
+
+    exists, before = Storage(spark, shared_folder(spark)).exists, stored_file()
+    with scratch_scope(spark):
+        outer = stored_file()
+        with pytest.raises(Outage), scratch_scope(spark):
+            inner = stored_file()
+            raise Outage
+        assert exists(outer) and not exists(inner)
+
+    assert exists(before) and exists(stored_file()) and not exists(outer)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
