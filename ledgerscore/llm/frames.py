@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.llm.words import SLICE_BYTES, slices
-from ledgerscore.operators.joins import is_small, join_stored
+from ledgerscore.operators.joins import is_small, join_stored, sparse_left_join
 from ledgerscore.session import PERFORMANCE_DEFAULTS, set_defaults
 from ledgerscore.sources.workspace import materialize
 
@@ -44,6 +44,11 @@ def join_lookup(
     return join_stored(rows, materialize(lookup), keys, how)
 
 
+def annotate_texts(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join whole texts with findings about some of them. Texts without a finding are seldom shuffled."""
+    return sparse_left_join(rows, materialize(findings), keys)
+
+
 def prefix_scan(
     rows: DataFrame, key: str, lane: str, order: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
 ) -> DataFrame:

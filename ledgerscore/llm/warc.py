@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from ledgerscore.errors import InputError
 from ledgerscore.llm.binary_files import create_file, list_files, open_file
-from ledgerscore.llm.frames import join_lookup
+from ledgerscore.llm.frames import annotate_texts, join_lookup
 from ledgerscore.sources.filesystem import Storage
 from ledgerscore.sources.workspace import materialize
 
@@ -54,7 +54,7 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revis
     ).withColumn("digest", F.sha2("payload", 256))
     groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
     groups = groups.agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
-    rows = join_lookup(rows, groups.where("original < last").drop("last"), ["digest"], "left")
+    rows = annotate_texts(rows, groups.where("original < last").drop("last"), ["digest"])
 
     def record_id(page_id: str) -> str:
         digits = f"md5(concat_ws(' ', {page_id}, digest))"

@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from ledgerscore.llm import warc
+from ledgerscore.operators import joins
 from ledgerscore.sources.tables import local_frame
 from tests.llm.corpus import sorted_rows
 
@@ -38,7 +39,9 @@ def normalized(spark, folder, archives):
     return {Path(row.source).name: row for row in reports.collect()}
 
 
-def test_pages_come_back_with_revisits_from_100_bytes_on(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_pages_come_back_with_revisits_from_100_bytes_on(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     large, small, long = "é" * 50, "x" * 99, "WARC/1.1\r\n\r\n\x00" * 300_000
     rows = [(7, "u", large), (3, "a\r\nPage-ID: 0", large), (3, "u", large), (9, None, large), (None, "u", large)]
     rows += [(1, "u", small), (2, "u", small), (4, "u", None), (5, "u", ""), (6, "u", long)]
