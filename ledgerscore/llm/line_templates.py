@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.frames import id_and_text, join_lookup, map_texts
+from ledgerscore.llm.frames import annotate_texts, id_and_text, join_lookup, map_texts
 from ledgerscore.llm.words import Words, bounds_of, list_column, mix, places_in, spaced_words, sum_runs
 from ledgerscore.operators.joins import join_stored
 from ledgerscore.sources.workspace import materialize
@@ -56,8 +56,9 @@ def drop_recurring_lines(
     recurring = recurring_lines(docs, rules)
     unwanted = recurring.where("doc_id <> first_doc_id") if keep_first else recurring
     drops = unwanted.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("dropped"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct("*").alias("document"))
-    rows = join_lookup(rows.withColumn("text_hash", F.xxhash64("text")), drops, _DOCUMENT, "left")
+    text = F.col("document.text").cast("string")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
+    rows = annotate_texts(rows.withColumn("text_hash", F.xxhash64(text)), drops, _DOCUMENT).withColumn("text", text)
     kept = "transform(array_except(sequence(0, size(every) - 1), dropped), line_no -> every[line_no])"
     remaining = _evaluated_once("lines", "every", kept)
     return rows.withColumn("lines", F.split("text", "\n")).selectExpr(
