@@ -15,9 +15,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents`` in ``sf_dir`` and return each remaining document's part in the mix.
 
     Every stage leaves its result as Parquet in ``output_dir``, or else in a new folder under ``spark.checkpoint.dir``.
+    With ``resume``, an interrupted run goes on after the last stage that it finished.
     """
-    return stages.run_stages(spark, STAGES, sf_dir, output_dir)
+    return stages.run_stages(spark, STAGES, sf_dir, output_dir, resume)

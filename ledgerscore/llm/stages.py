@@ -7,18 +7,20 @@ are judged by ``doc_id``: rows without one go, and rows with the same one share
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.llm.decontamination import find_leaks
-from ledgerscore.llm.frames import join_lookup
+from ledgerscore.llm.frames import annotate_texts, join_lookup
 from ledgerscore.llm.jobs import standard_mix, training_labels
 from ledgerscore.llm.line_templates import drop_recurring_lines
 from ledgerscore.llm.near_duplicates import near_duplicate_components
 from ledgerscore.llm.quality import score_quality
+from ledgerscore.sources.filesystem import Storage
 from ledgerscore.sources.tables import read_table
-from ledgerscore.sources.workspace import materialize, output_folder
+from ledgerscore.sources.workspace import materialize, output_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -64,14 +66,29 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
-    """Apply named stages to ``documents`` in turn. Each result is written as Parquet and read by the next."""
+    """Apply named stages to ``documents`` in turn. Each result is written as Parquet and read by the next.
+
+    A result gets its name only when it is complete, and the stage's intermediate tables are freed then. With
+    ``resume``, the leading results that an interrupted run over the same input left in ``output_dir`` are used
+    as they are. Any other result found there raises ``FileExistsError``.
+    """
     folder = output_folder(spark, output_dir, "corpus")
-    docs = read_table(spark, data_dir, "documents")
+    storage, docs = Storage(spark, folder), read_table(spark, data_dir, "documents")
     for number, (name, stage) in enumerate(stages, start=1):
         path = f"{folder}/{number}-{name}"
-        stage(spark, docs, data_dir).write.parquet(path)
+        if not storage.exists(path):
+            draft, resume = f"{folder}/_{uuid4().hex}", False
+            with scratch_scope(spark):
+                stage(spark, docs, data_dir).write.parquet(draft)
+            storage.rename(draft, path)
+        elif not resume:
+            raise FileExistsError(path)
         docs = spark.read.parquet(path)
     return docs
 
@@ -82,4 +99,4 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     marked = unwanted.select("doc_id", F.lit(True).alias("unwanted")).distinct()
-    return join_lookup(_wrapped(docs), marked, ["doc_id"], "left").where("unwanted IS NULL").select("document.*")
+    return annotate_texts(_wrapped(docs), marked, ["doc_id"]).where("unwanted IS NULL").select("document.*")

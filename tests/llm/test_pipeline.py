@@ -5,6 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from ledgerscore.llm.stages import run_stages
+from ledgerscore.sources.filesystem import Storage
+from ledgerscore.sources.workspace import materialize
 from tests.llm.corpus import split_words
 
 CLASHING = ("score", "document", "unwanted", "kept", "size", "count", "text_hash", "a.b")
@@ -74,3 +77,26 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, sample_dir, tmp_path):
     write_corpus(tmp_path, sample_dir, [])
 
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_an_interrupted_run_resumes_after_its_last_finished_stage(spark, sample_dir, tmp_path):
+    intermediate_files = []
+
+    def ids(spark, docs, data_dir):
+        stored = materialize(docs.select("doc_id"))
+        intermediate_files.append(stored.inputFiles()[0])
+        return stored
+
+    def stages(expression):
+        return [("ids", ids), ("marks", lambda spark, docs, data_dir: docs.selectExpr(f"{expression} AS mark"))]
+
+    with pytest.raises(Exception, match="made-up failure"):
+        run_stages(spark, stages("IF(doc_id IS NULL, 0, raise_error('made-up failure'))"), sample_dir, tmp_path)
+    with pytest.raises(FileExistsError):
+        run_stages(spark, stages("doc_id"), sample_dir, tmp_path)
+    result = run_stages(spark, stages("doc_id"), sample_dir, tmp_path, resume=True)
+
+    assert result.count() == pq.read_metadata(f"{sample_dir}/documents.parquet").num_rows
+    assert [Storage(spark, path).exists(path) for path in intermediate_files] == [False]
+    with pytest.raises(FileExistsError, match="2-marks"):
+        run_stages(spark, [("other", ids), stages("doc_id")[1]], sample_dir, tmp_path, resume=True)
