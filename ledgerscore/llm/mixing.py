@@ -101,13 +101,37 @@ def mix_sources(
     return Mix(block_tokens, documents, quotas.select("shard", "source", "quota"), pieces)
 
 
-def _document_sizes(docs: DataFrame) -> DataFrame:
+def shard_texts(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Carry out a mix that was planned for ``docs``: its ``pieces``, each with its ``text``, ready to be written.
+
+    A text runs from the first to the last token of its piece, with the white space between them as it was. The
+    rows of a shard lie together in one partition, block by block, and the blocks of its sources are interleaved.
+    """
+
+    def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words, pieces = spaced_words(rows["text"]), pa.RecordBatch.from_struct_array(rows["pieces"].flatten())
+        first_words = np.repeat(words.bounds[:-1], rows["pieces"].value_lengths().to_numpy())
+        starts = words.starts[first_words + pieces["start"].to_numpy()]
+        ends = words.ends[first_words + pieces["end"].to_numpy() - 1]
+        texts = [words.data[start:end].tobytes() for start, end in zip(starts, ends)]
+        return pieces.append_column("text", pa.array(texts, pa.string()))
+
+    wanted = mix.pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*mix.pieces.columns)).alias("pieces"))
+    rows = _document_sizes(docs, kept=("source", "text")).join(wanted, "doc_id").select("text", "pieces")
+    texts = map_texts(rows, cut, f"{mix.pieces.schema.toNullable().toDDL()}, text STRING").repartition("shard")
+    return texts.sortWithinPartitions("shard", F.xxhash64("source", "epoch", "block"), F.desc("start"), "doc_id")
+
+
+def _document_sizes(docs: DataFrame, kept: Sequence[str] = ("source",)) -> DataFrame:
+    """Each id's ``size``, and the ``kept`` columns of its longest row."""
+
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.drop_columns("text").append_column("size", pa.array(spaced_words(rows["text"]).counts))
+        return rows.select(["doc_id", *kept]).append_column("size", pa.array(spaced_words(rows["text"]).counts))
 
     rows = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(source AS STRING)", "CAST(text AS STRING)")
-    sizes = map_texts(rows.where("doc_id IS NOT NULL"), count, "doc_id BIGINT, source STRING, size BIGINT")
-    return sizes.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
+    schema = ", ".join(["doc_id BIGINT", *(f"{name} STRING" for name in kept), "size BIGINT"])
+    sizes = map_texts(rows.where("doc_id IS NOT NULL"), count, schema)
+    return sizes.groupBy("doc_id").agg(F.max(F.struct("size", *kept)).alias("row")).select("doc_id", "row.*")
 
 
 def _permutation(blocks: int, random: np.random.Generator) -> tuple[int, int]:

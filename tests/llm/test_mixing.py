@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,9 +13,9 @@ from hypothesis import strategies as st
 from ledgerscore.errors import InputError
 from ledgerscore.llm import jobs
 from ledgerscore.llm.apportionment import capped_shares, sainte_lague
-from ledgerscore.llm.mixing import mix_sources
+from ledgerscore.llm.mixing import mix_sources, shard_texts
 from ledgerscore.sources.tables import local_frame, read_table
-from tests.llm.corpus import sorted_rows, split_words
+from tests.llm.corpus import prose, sorted_rows, split_words
 
 
 def sourced(spark, rows):
@@ -75,6 +76,24 @@ def test_every_shard_has_its_quotas_and_no_token_repeats_within_an_epoch(spark):
     assert sorted(other.pieces.collect()) != sorted(pieces)
 
 
+def test_shard_texts_hold_exactly_the_planned_tokens(spark):
+    texts = {number: f" {prose(17 * number, number)}\n\t{prose(5, -number)} " for number in range(30)}
+    texts[30] = prose(120_000, "long")
+    rows = [(number, ["a", "b", None][number % 3], text) for number, text in texts.items()]
+    docs = sourced(spark, [*rows, rows[4], (5, "a", "shorter"), (31, "a", None), (32, "b", ""), (None, "a", "x")])
+    docs = docs.selectExpr("*", "1 AS pieces", "2 AS shard")
+    mix = mix_sources(docs, {"a": 3, "b": 1, None: 2}, budget=1.5, shard_blocks=500)
+
+    found = shard_texts(docs, mix).collect()
+
+    assert sorted((row[:-1] for row in found), key=repr) == sorted_rows(mix.pieces)
+    tokens = {number: split_words(text) for number, text in texts.items()}
+    assert all(split_words(row.text) == tokens[row.doc_id][row.start : row.end] for row in found)
+    assert all(row.text in texts[row.doc_id] for row in found)
+    assert sorted(shard for shard, _ in groupby(row.shard for row in found)) == sorted({row.shard for row in found})
+    assert shard_texts(docs.limit(0), mix_sources(docs.limit(0), {})).collect() == []
+
+
 def test_odd_rows(spark):
     rows = [(1, "é", "a b"), (1, "é", "a b"), (1, "é", "a"), (2, None, "w " * 300_000), (3, "Z", None), (4, "Z", "")]
     docs = sourced(spark, [*rows, (5, "a", "x"), (None, "a", "y")])
