@@ -18,9 +18,10 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License 2.0",),
 }
 
-# The conditions of Creative Commons licenses, and the combinations in use.
+# The conditions of Creative Commons licenses, and the combinations and versions in use.
 CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 CREATIVE_COMMONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _GNU_NOTICE = """free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License
     as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
@@ -66,7 +67,7 @@ def standard_templates() -> list[tuple[str, str]]:
     templates += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
     for code in CREATIVE_COMMONS:
         spelled = "-".join(CREATIVE_COMMONS_TERMS[term] for term in code.split("-"))
-        for version in ("3.0", "4.0"):
+        for version in CREATIVE_COMMONS_VERSIONS:
             wordings = (f"CC {code} {version}", f"Creative Commons {spelled} {version}")
             templates += [(f"CC-{code}-{version}", wording) for wording in wordings]
     return templates

@@ -40,6 +40,14 @@ def test_every_template_is_told_from_its_relatives_at_any_offset(spark):
     assert [[match[:2] for match in row.matches] for row in found] == [[(name, 1.0)] for name, _ in cases]
 
 
+def test_older_creative_commons_versions_are_named(spark):
+    texts = ["Photo: (CC BY-SA 2.0)", "under a Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License"]
+
+    found = scan_licenses(docs_frame(spark, texts)).sort("doc_id").collect()
+
+    assert [row.licenses for row in found] == [["CC-BY-SA-2.0"], ["CC-BY-NC-SA-2.5"]]
+
+
 def test_edited_templates_match_as_in_a_search_of_every_position(spark):
     templates = [(f"made-up-{length}", prose(length, f"terms {length}")) for length in (12, 40, 150)]
     copies = [with_replaced(text, len(text.split()) * n // 50, n) for _, text in templates for n in range(12)]
