@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +35,10 @@ class LeakRules:
     A passage with ``min_seeds`` of them is aligned. It is a copy if it scores ``min_similarity`` of the item's
     full score, or as much as ``ample_words`` words in a row. A copy must also score as much as ``least_words``
     words in a row, so shorter items count only when they appear whole.
+
+    A seed that the benchmark has more than ``stock_uses`` times is part of a stock phrase, such as "which of the
+    following", and would pair every document that has it with all those items. An item sets such seeds aside, but
+    only as long as their words together are too few to make a copy. Every verbatim copy is found regardless.
     """
 
     seed_words: int = 3
@@ -42,6 +48,11 @@ class LeakRules:
     min_similarity: float = 0.5
     least_words: int = 8
     ample_words: int = 13
+    stock_uses: int = 16
+
+    def words_needed(self, length: int) -> float:
+        """As how many words in a row the copy of an item of ``length`` words must score."""
+        return min(max(self.min_similarity * length, self.least_words), self.ample_words, length)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -81,6 +92,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return _align(join_lookup(texts, tasks, _DOCUMENT), rules)
 
 
+def choose_seeds(
+    seeds: Sequence[int], in_corpus: Sequence[int], in_benchmark: Sequence[int], rules: LeakRules
+) -> dict[int, int]:
+    """Of one item's seeds in text order, with their counts, those it keeps, and how many a passage with each needs.
+
+    Where a run of words that is a copy by itself is left with too few seeds, its rarest one suffices alone.
+    """
+    places, needed = range(len(seeds)), math.ceil(rules.words_needed(len(seeds) + rules.seed_words - 1))
+    stock, stock_words = set(), set()
+    for place in sorted(places, key=lambda place: -in_corpus[place] * in_benchmark[place]):
+        covered = stock_words.union(range(place, place + rules.seed_words))
+        if in_benchmark[place] > rules.stock_uses and len(covered) < needed:
+            stock, stock_words = stock | {place}, covered
+
+    def rarity(place: int) -> tuple[bool, int]:
+        return place in stock, in_corpus[place]
+
+    needs = {}
+    for start in places[:: rules.stretch]:
+        rarest = sorted(places[start : start + rules.stretch], key=rarity)[: rules.rare_seeds]
+        needs |= {seeds[place]: rules.min_seeds for place in rarest if place not in stock}
+    width = max(needed - rules.seed_words + 1, 1)
+    for start in range(len(seeds) - width + 1):
+        kept = [needs[seed] for seed in set(seeds[start : start + width]) if seed in needs]
+        if len(kept) < min(kept, default=1):
+            needs[seeds[min(places[start : start + width], key=rarity)]] = 1
+    return needs
+
+
 def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
     def split(rows: pa.RecordBatch) -> pa.RecordBatch:
         words = plain_words(rows["text"])
@@ -126,14 +166,25 @@ def _seed_hits(texts: DataFrame, bit_filter: np.ndarray, seed_words: int) -> Dat
 
 
 def _rare_seeds(seeds: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:
-    """The seeds that each item keeps, and how many of them a passage ``needs``."""
-    counted = join_lookup(seeds, hits.groupBy("seed").count(), ["seed"], "left", bound=hits)
-    stretch = Window.partitionBy("item_key", F.expr(f"place DIV {rules.stretch}"))
-    ranked = counted.withColumn("rank", F.row_number().over(stretch.orderBy(F.asc_nulls_first("count"), "place")))
-    items = ranked.where(F.col("rank") <= rules.rare_seeds).groupBy("item_key", "length")
-    return items.agg(F.collect_set("seed").alias("seeds")).selectExpr(
-        "explode(seeds) AS seed", "item_key", "length", f"least(size(seeds), {rules.min_seeds}) AS needs"
-    )
+    """The seeds that each item keeps and the corpus has, and how many of them a passage ``needs``."""
+    uses = hits.selectExpr("seed", "true AS is_hit").union(seeds.selectExpr("seed", "false")).groupBy("seed")
+    counts = uses.agg(F.expr("count_if(is_hit) AS in_corpus"), F.expr("count_if(NOT is_hit) AS in_benchmark"))
+    counted = join_lookup(seeds, counts.where("in_corpus > 0"), ["seed"], "left", bound=hits).fillna(0)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seed", "in_corpus", "in_benchmark")))
+    items = counted.groupBy("item_key", "length").agg(in_order.alias("seeds"))
+    schema = StructType.fromDDL("seed BIGINT, item_key BIGINT, length INT, needs INT")
+    row_type = to_arrow_type(schema)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for item_key, length, own, in_corpus, in_benchmark in zip(*batch.to_pydict().values()):
+                chosen, occurs = choose_seeds(own, in_corpus, in_benchmark, rules), dict(zip(own, in_corpus))
+                rows += [(seed, item_key, length, needs) for seed, needs in chosen.items() if occurs[seed]]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    items = items.select("item_key", "length", "seeds.seed", "seeds.in_corpus", "seeds.in_benchmark")
+    return items.mapInArrow(choose, schema)
 
 
 def _passages(hits: DataFrame) -> DataFrame:
@@ -142,8 +193,10 @@ def _passages(hits: DataFrame) -> DataFrame:
     Zones are four item lengths wide and overlap by half, so a copy of up to twice the length lies within one.
     """
     zoned = hits.withColumn("zone", F.expr("explode(array(position DIV (2 * length), position DIV (2 * length) + 1))"))
-    zones = zoned.groupBy(*_DOCUMENT, "item_key", "needs", "zone").agg(
-        F.size(F.collect_set("seed")).alias("found"), F.array(F.min("position"), F.max("position")).alias("span")
+    zones = zoned.groupBy(*_DOCUMENT, "item_key", "zone").agg(
+        F.size(F.collect_set("seed")).alias("found"),
+        F.min("needs").alias("needs"),
+        F.array(F.min("position"), F.max("position")).alias("span"),
     )
     return zones.where("found >= needs").groupBy(*_DOCUMENT, "item_key").agg(F.collect_set("span").alias("spans"))
 
@@ -167,8 +220,7 @@ def _align(tasks: DataFrame, rules: LeakRules) -> DataFrame:
             for candidate in candidates:
                 item = candidate["words"].values.to_numpy()
                 score, first, end = best_alignment(item, texts[row], candidate["spans"].as_py())
-                needed = min(max(rules.min_similarity * len(item), rules.least_words), rules.ample_words, len(item))
-                if score >= MATCH * needed:
+                if score >= MATCH * rules.words_needed(len(item)):
                     found = (doc_id, candidate["item_id"].as_py(), score, score / (MATCH * len(item)))
                     leaks.append((*found, *words.char_span(row, first, end)))
         return pa.RecordBatch.from_struct_array(pa.array(leaks, row_type))

@@ -1,5 +1,6 @@
 """Benchmark leaks against a full alignment matrix and a plain text search. The items are made up."""
 
+import math
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from ledgerscore.llm import decontamination, jobs
 from ledgerscore.llm.alignment import local_alignment
-from ledgerscore.llm.decontamination import find_leaks, flag_contamination
+from ledgerscore.llm.decontamination import LeakRules, choose_seeds, find_leaks, flag_contamination
 from ledgerscore.operators import joins
 from tests.llm.corpus import docs_frame, prose, sorted_rows, with_replaced, words
 
@@ -80,6 +81,45 @@ def test_thirteen_words_of_a_long_item_are_a_leak_however_common_they_are(spark)
     assert sorted(row.doc_id for row in found.collect()) == list(range(1, 40, 2))
 
 
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 5), st.sampled_from([1, 99])), min_size=1, max_size=50))
+@settings(deadline=None, max_examples=500)
+def test_every_run_that_is_a_copy_by_itself_keeps_enough_seeds(counted):
+    seeds, in_corpus, in_benchmark = zip(*counted)
+
+    needs = choose_seeds(seeds, in_corpus, in_benchmark, LeakRules())
+
+    width = math.ceil(LeakRules().words_needed(len(seeds) + 2)) - 2
+    for start in range(len(seeds) - width + 1):
+        kept = needs.keys() & seeds[start : start + width]
+        assert len(kept) >= min(needs[seed] for seed in kept)
+
+
+def test_a_stock_phrase_pairs_no_document_with_the_items_that_share_it(spark, monkeypatch):
+    aligned, align = [], decontamination._align
+
+    def counting(tasks, rules):
+        aligned.append(tasks.selectExpr("sum(size(candidates))").first()[0])
+        return align(tasks, rules)
+
+    monkeypatch.setattr(decontamination, "_align", counting)
+    opening = prose(12, "stock")
+    items = [f"{opening} own{number} {prose(30, f'item {number}')}" for number in range(60)]
+    texts = [items[0], with_replaced(items[1], 6, 1), f"{opening} own2"]
+    texts += [f"{opening} {prose(20, number)}" for number in range(60)]
+
+    found = find_leaks(docs_frame(spark, texts), docs_frame(spark, items, key="item_id"))
+
+    assert sorted_rows(found.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 2)] and aligned == [3]
+
+
+def test_items_made_from_one_pattern_are_found_with_other_numbers(spark):
+    items = [f" {number} ".join(prose(6, part) for part in range(5)) for number in range(41)]
+
+    found = find_leaks(docs_frame(spark, items[-1:]), docs_frame(spark, items[:-1], key="item_id"))
+
+    assert sorted(row.item_id for row in found.collect()) == list(range(40))
+
+
 def test_odd_rows(spark):
     item = prose(20, "item")
     items = [(4, item), (3, item), (3, item), (5, None), (6, ""), (None, "a b c")]
