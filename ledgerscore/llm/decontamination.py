@@ -1,4 +1,4 @@
-"""Finding benchmark items in training text: rare word n-grams seed a match, and local alignment scores it."""
+"""Finding benchmark items in training text: shared word n-grams seed a match, and local alignment scores it."""
 
 from __future__ import annotations
 
@@ -30,8 +30,8 @@ _DOCUMENT = ["doc_id", "text_hash"]
 class LeakRules:
     """How copies of an item are found, and how close one must be.
 
-    Seeds are runs of ``seed_words`` words. Of every ``stretch`` seeds in a row, an item keeps the ``rare_seeds``
-    that are rarest in the corpus. As that is relative, any part of an item is found however often it has leaked.
+    Seeds are runs of ``seed_words`` words. They count however often the corpus has them, since the few that an
+    edited copy leaves intact are just those of the item that occur most, and more so the more often it has leaked.
     A passage with ``min_seeds`` of them is aligned. It is a copy if it scores ``min_similarity`` of the item's
     full score, or as much as ``ample_words`` words in a row. A copy must also score as much as ``least_words``
     words in a row, so shorter items count only when they appear whole.
@@ -42,8 +42,6 @@ class LeakRules:
     """
 
     seed_words: int = 3
-    stretch: int = 4
-    rare_seeds: int = 3
     min_seeds: int = 2
     min_similarity: float = 0.5
     least_words: int = 8
@@ -109,10 +107,7 @@ def choose_seeds(
     def rarity(place: int) -> tuple[bool, int]:
         return place in stock, in_corpus[place]
 
-    needs = {}
-    for start in places[:: rules.stretch]:
-        rarest = sorted(places[start : start + rules.stretch], key=rarity)[: rules.rare_seeds]
-        needs |= {seeds[place]: rules.min_seeds for place in rarest if place not in stock}
+    needs = {seeds[place]: rules.min_seeds for place in places if place not in stock}
     width = max(needed - rules.seed_words + 1, 1)
     for start in range(len(seeds) - width + 1):
         kept = [needs[seed] for seed in set(seeds[start : start + width]) if seed in needs]

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,6 +28,17 @@ def matrix_score(item, text):
     return best
 
 
+def leaks_among_all_pairs(texts, items):
+    pairs = product(enumerate(map(str.split, texts)), enumerate(map(str.split, items)))
+    scores = ((doc_id, item_id, matrix_score(item, text), len(item)) for (doc_id, text), (item_id, item) in pairs)
+    return {row[:3] for row in scores if row[2] >= 2 * LeakRules().words_needed(row[3])}
+
+
+def replaced_at(text, places):
+    """A copy that is corrupted on purpose, made up for the test."""
+    return " ".join("changed" if place in places else word for place, word in enumerate(text.split()))
+
+
 @given(SEQUENCES, SEQUENCES)
 @settings(deadline=None)
 def test_alignment_equals_the_full_matrix(item, text):
@@ -62,6 +74,18 @@ def test_edited_copies_score_as_in_an_alignment_of_all_pairs(spark, monkeypatch)
     assert set(expected) < rows <= {row for row in scores if row[2] >= 26} and 12 < len(expected) < 22
 
 
+@pytest.mark.parametrize("repeats", [1, 25])
+def test_copies_with_every_fourth_word_replaced_are_all_found(spark, repeats):
+    items = [prose(40, f"item {number}") for number in range(8)]
+    copies = [replaced_at(item, range(number % 4, 40, 4)) for number, item in enumerate(items)] * repeats
+    texts = [f"{prose(number % 9, number)} {copy} {prose(5, -number - 1)}" for number, copy in enumerate(copies)]
+
+    found = find_leaks(docs_frame(spark, texts), docs_frame(spark, items, key="item_id"))
+
+    rows = set(found.select("doc_id", "item_id", "score").collect())
+    assert len(rows) == len(texts) and rows == leaks_among_all_pairs(texts, items)
+
+
 def test_an_item_that_most_documents_hold_is_found_and_placed_in_each(spark):
     item = prose(30, "popular")
     shown = item.upper().replace(" ", ",\n")
