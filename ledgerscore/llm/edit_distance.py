@@ -4,19 +4,35 @@ from __future__ import annotations
 
 import numpy as np
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+# Runs of this many characters are counted to rule out distant texts early.
+_COUNTED_WIDTH = 4
+
 
 def code_points(text: str) -> np.ndarray:
     """A text as an array of its code points."""
     return np.frombuffer(text.encode("utf-32-le"), "<i4")
 
 
+def gram_hashes(characters: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` code points from each one on, padded at the end. An edit spoils at most ``width``."""
+    padded = np.zeros(len(characters) + width, np.uint64)
+    padded[: len(characters)] = characters
+    hashes = np.zeros(len(characters), np.uint64)
+    for shift in range(width):
+        hashes += padded[shift : shift - width]
+        hashes *= _ODD
+    return hashes
+
+
 def within_edits(one: str, other: str, limit: int) -> bool:
     """True if at most ``limit`` inserted, deleted or replaced code points turn one text into the other.
 
     Ukkonen's method: for each number of edits, keep how far every diagonal of the distance matrix gets.
     """
     goal = len(other) - len(one)
-    if abs(goal) > limit:
+    if abs(goal) > limit or _fewest_edits(one, other) > limit:
         return False
     # Different end marks stop every slide at the end of either text.
     rows, columns = np.append(code_points(one), -1), np.append(code_points(other), -2)
@@ -31,6 +47,14 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return False
 
 
+def _fewest_edits(one: str, other: str) -> float:
+    """A lower bound of the distance, from how much the counts of short runs of characters differ."""
+    bits = max(len(one), len(other), 1).bit_length()
+    slots = (gram_hashes(code_points(text), _COUNTED_WIDTH) >> np.uint64(64 - bits) for text in (one, other))
+    first, second = (np.bincount(each.view(np.int64), minlength=1 << bits) for each in slots)
+    return np.abs(first - second).sum() / (2 * _COUNTED_WIDTH)
+
+
 def _slide(rows: np.ndarray, columns: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
     """Follow each diagonal for as long as the texts agree, in strides that grow."""
     moving, stride = np.arange(len(reach)), 2

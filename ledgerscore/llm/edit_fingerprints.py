@@ -4,6 +4,9 @@ A walk over a text writes down the character it stands on, and a coin that depen
 character says whether it moves on. All texts share the coins, so two walks that an insertion has put out of
 step drift until they meet again, and agree from there on. A fingerprint samples eight bits at each of
 ``SAMPLES`` steps, which are spread evenly over the whole walk, however long it is.
+
+Many scattered insertions and deletions keep two walks out of step for good. The search for copies therefore also
+bands a MinHash of short runs of characters, *grams*, most of which a copy keeps wherever its edits lie.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerscore.llm.edit_distance import code_points, within_edits
+from ledgerscore.llm.edit_distance import code_points, gram_hashes, within_edits
 from ledgerscore.llm.frames import id_and_text, map_texts
 from ledgerscore.llm.linking import SKETCH_SCHEMA, RowTest, copy_classes, signature_matrix
-from ledgerscore.llm.minhash import band_keys
+from ledgerscore.llm.minhash import band_keys, hash_family, least_agreement, rows_per_band
 from ledgerscore.llm.words import mix
 from ledgerscore.operators.batches import point_column
 
@@ -33,6 +36,9 @@ _PERIOD = 256
 _CHARACTERS_AT_ONCE = 1 << 22
 _STRETCH = 128
 
+_GRAM_HASHES = 256
+_GRAMS_AT_ONCE = 1 << 10
+
 
 class Walk:
     """One random walk with its sampled steps, the same wherever it is made from the same seed."""
@@ -77,12 +83,25 @@ class EditRules:
     """Copies are at most ``edit_share`` edits per character of the longer apart.
 
     A fingerprint joins the samples of ``walks`` independent walks, and a band is ``8 * band_bytes`` of its bits.
+    Two copies of any length fail to be compared with a chance of ``miss`` at most.
     """
 
     edit_share: float = 0.01
     walks: int = 4
     band_bytes: int = 8
     seed: int = 0
+    miss: float = 1e-6
+
+    @property
+    def gram_width(self) -> int:
+        """Up to ten characters, but so few that the allowed edits spoil only about a tenth of the grams."""
+        return max(round(0.1 / max(self.edit_share, 0.01)), 1)
+
+    @property
+    def gram_similarity(self) -> float:
+        """The least Jaccard similarity that the grams of two copies can have."""
+        spoiled = self.gram_width * self.edit_share
+        return (1 - spoiled) / (1 + spoiled)
 
     def make_walks(self) -> list[Walk]:
         return [Walk(self.seed * self.walks + number) for number in range(self.walks)]
@@ -102,6 +121,21 @@ def fingerprints(texts: pa.Array, walks: Sequence[Walk]) -> np.ndarray:
     return samples
 
 
+def gram_minima(texts: pa.Array, rules: EditRules) -> np.ndarray:
+    """A MinHash of all grams of each text. Repeats of a gram count apart, so repetitive copies are as similar."""
+    factors, offsets = (values[:, None] for values in hash_family(_GRAM_HASHES, rules.seed))
+    minima = np.full((len(texts), _GRAM_HASHES), np.iinfo(np.uint32).max, np.uint32)
+    for least, text in zip(minima, texts.to_pylist()):
+        grams = np.sort(mix(gram_hashes(code_points(text or ""), rules.gram_width)))
+        earlier = np.arange(len(grams)) - np.searchsorted(grams, grams)
+        numbered = mix(grams + earlier.view(np.uint64)).astype(np.uint32)
+        for start in range(0, len(numbered), _GRAMS_AT_ONCE):
+            hashed = factors * numbered[start : start + _GRAMS_AT_ONCE]
+            hashed += offsets
+            np.minimum(least, hashed.min(axis=1), out=least)
+    return minima
+
+
 def fingerprint_texts(
     rows: DataFrame,
     others: Sequence[str] = (),
@@ -112,7 +146,7 @@ def fingerprint_texts(
 
     For each of those text columns there is ``<name>_fingerprint``; ``near_<name>``, the share of equal samples,
     which estimates one less the Hamming distance of the two walks over the length of the longer; and
-    ``<name>_is_copy``, true if the two share a band and are then found within the edits that ``rules`` allow.
+    ``<name>_is_copy``, true exactly if the two are within the edits that ``rules`` allow.
 
     A null text counts as empty, and equal texts have equal fingerprints. Rows are independent of each other, so
     null and repeated ids pass through and nothing is shuffled. Other columns are ignored.
@@ -122,11 +156,9 @@ def fingerprint_texts(
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = pa.chunked_array(batch.select(["text", *others]).columns).fill_null("")
         own, *rest = np.split(fingerprints(texts.combine_chunks(), walks), 1 + len(others))
-        own_keys, columns = band_keys(own, rules.band_bytes), {"fingerprint": _as_hex(own)}
+        own_texts, columns = batch["text"].fill_null("").to_pylist(), {"fingerprint": _as_hex(own)}
         for name, other in zip(others, rest):
-            is_copy = (band_keys(other, rules.band_bytes) == own_keys).any(axis=1)
-            for row in np.flatnonzero(is_copy):
-                is_copy[row] = rules.allow(texts[row].as_py(), batch[name][row].as_py() or "")
+            is_copy = list(map(rules.allow, own_texts, batch[name].fill_null("").to_pylist()))
             columns |= {f"{name}_fingerprint": _as_hex(other), f"near_{name}": (own == other).mean(axis=1)}
             columns |= {f"{name}_is_copy": is_copy}
         return pa.record_batch({**{name: batch[name] for name in keep}, **columns})
@@ -139,28 +171,34 @@ def fingerprint_texts(
 def edit_copy_groups(docs: DataFrame, rules: EditRules = EditRules()) -> DataFrame:
     """Group documents that are linked, directly or not, by as few edits as ``rules`` allow.
 
-    Documents that agree in a band of sampled bits are candidates, and the edit distance of their whole texts
-    decides. So no link is false. A link is missed if every walk stays out of step for most of the text, which
-    gets likely as the square of the number of inserted and deleted characters nears its length.
+    Documents that agree in a band of sampled bits or of gram minima are candidates, and the edit distance of their
+    whole texts decides. So no link is false. A link is missed with a chance of ``rules.miss`` at most, however
+    long the texts are and wherever the edits lie.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable.
     Null and empty texts link with nothing, and a row without an id has no component. Repeated rows share
     their result. Other columns are ignored, and an empty table gives an empty result.
     """
-    walks = rules.make_walks()
+    walks, sampled = rules.make_walks(), rules.walks * SAMPLES
+    band_rows = rows_per_band(rules.gram_similarity, _GRAM_HASHES, rules.miss / 2)
+    enough = least_agreement(rules.gram_similarity, _GRAM_HASHES, rules.miss / 2)
 
     def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        samples = fingerprints(rows["text"], walks)
-        signed = rows.drop_columns("text").append_column("signature", pa.array([row.tobytes() for row in samples]))
-        return signed.append_column("buckets", point_column(band_keys(samples, rules.band_bytes).view(np.int64)))
+        samples, minima = fingerprints(rows["text"], walks), gram_minima(rows["text"], rules)
+        signatures = np.hstack([samples, minima.astype(np.uint8)])
+        buckets = np.hstack([band_keys(samples, rules.band_bytes), band_keys(minima, band_rows)])
+        signed = rows.drop_columns("text").append_column("signature", pa.array([row.tobytes() for row in signatures]))
+        return signed.append_column("buckets", point_column(buckets.view(np.int64)))
 
     def prepare(rows: pa.Table) -> RowTest:
-        keys, texts = band_keys(signature_matrix(rows), rules.band_bytes), rows["text"].to_pylist()
+        samples, minima = np.hsplit(signature_matrix(rows), [sampled])
+        keys, texts = band_keys(samples, rules.band_bytes), rows["text"].to_pylist()
         counts = np.array([np.bincount(code_points(text) & 255, minlength=256) for text in texts])
         allowed = rules.edit_share * counts.sum(axis=1)
 
         def matches(row: int, others: np.ndarray) -> np.ndarray:
-            others = others[(keys[others] == keys[row]).any(axis=1)]
+            is_similar = (minima[others] == minima[row]).sum(axis=1) >= enough
+            others = others[is_similar | (keys[others] == keys[row]).any(axis=1)]
             # An edit changes the counts of at most two characters, by one each.
             changed = np.abs(counts[others] - counts[row]).sum(axis=1)
             others = others[changed <= 2 * np.maximum(allowed[others], allowed[row])]
@@ -171,7 +209,7 @@ def edit_copy_groups(docs: DataFrame, rules: EditRules = EditRules()) -> DataFra
     texts = id_and_text(docs)
     hashed = texts.selectExpr("*", "xxhash64(text) AS text_hash", "IF(text <> '', unhex(md5(text)), NULL) AS digest")
     classes = copy_classes(map_texts(hashed, sketch, SKETCH_SCHEMA, _CHARACTERS_AT_ONCE), texts, prepare)
-    return classes.selectExpr("doc_id", "lower(hex(signature)) AS fingerprint", "component_id")
+    return classes.selectExpr("doc_id", f"lower(hex(substring(signature, 1, {sampled}))) AS fingerprint", "component_id")
 
 
 def _as_hex(samples: np.ndarray) -> list[str]:

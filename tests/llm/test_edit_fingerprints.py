@@ -80,5 +80,28 @@ def test_groups_equal_those_of_all_pairs_and_odd_rows_stand_alone(spark):
     assert sorted_rows(found.drop("fingerprint")) == sorted(expected, key=repr) and len(links) == 32
 
 
+def long_pairs():
+    """Made-up texts, corrupted on purpose: of each length, four copies at the edit limit and one far beyond it."""
+    sizes = [(length, share) for length in (5_000, 20_000, 50_000, 120_000) for share in (0.01,) * 4 + (0.013,)]
+    texts = [(prose(length // 5, seed)[:length], int(length * share)) for seed, (length, share) in enumerate(sizes)]
+    return [(text, edited(text, edits, seed)) for seed, (text, edits) in enumerate(texts)]
+
+
+def test_long_copies_with_scattered_edits_are_grouped(spark):
+    found = edit_copy_groups(docs_frame(spark, [text for pair in long_pairs() for text in pair])).collect()
+
+    linked = sorted((row.component_id, row.doc_id) for row in found if row.component_id != row.doc_id)
+    assert len(linked) == 16 and linked == [(2 * pair, 2 * pair + 1) for pair in range(20) if pair % 5 < 4]
+    assert {len(row.fingerprint) for row in found} == {1024}
+
+
+def test_long_copies_with_scattered_edits_are_recognised_in_pairs(spark):
+    frame = local_frame(spark, long_pairs(), "text STRING, other STRING").selectExpr("*", "1L AS doc_id")
+
+    found = [row.other_is_copy for row in fingerprint_texts(frame, ["other"]).collect()]
+
+    assert sum(found) == 16 and found == [True, True, True, True, False] * 4
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert edit_copy_groups(docs_frame(spark, [])).collect() == []
