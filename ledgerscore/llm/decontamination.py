@@ -8,12 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerscore.llm.alignment import MATCH, local_alignment
+from ledgerscore.llm.alignment import EDIT, MATCH, local_alignment
 from ledgerscore.llm.frames import id_and_text, join_lookup, map_texts
 from ledgerscore.llm.words import list_column, plain_words
 from ledgerscore.operators.joins import join_stored
@@ -38,7 +38,8 @@ class LeakRules:
 
     A seed that the benchmark has more than ``stock_uses`` times is part of a stock phrase, such as "which of the
     following", and would pair every document that has it with all those items. An item sets such seeds aside, but
-    only as long as their words together are too few to make a copy. Every verbatim copy is found regardless.
+    only as long as their words together are too few to make a copy. A passage with such a seed is aligned with
+    just those of the items of which it has enough other words, so setting seeds aside loses no copy.
     """
 
     seed_words: int = 3
@@ -84,12 +85,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     hits = materialize(_seed_hits(texts, _bit_filter(seeds), rules.seed_words))
 
-    passages = _passages(join_lookup(hits, _rare_seeds(seeds, hits, rules), ["seed"]))
+    chosen = materialize(_chosen_seeds(seeds, hits, rules))
+    kept = chosen.selectExpr("item_key", "length", "inline(kept)")
+    spans = _seeded_spans(join_lookup(hits, kept, ["seed"]))
+    templated = chosen.where("size(stock) > 0").select("item_key", "stock", "bar")
+    if not templated.isEmpty():
+        spans = spans.unionByName(_stock_spans(texts, hits, items.join(templated, "item_key"), rules))
+
+    passages = spans.groupBy(*_DOCUMENT, "item_key").agg(F.collect_set("span").alias("spans"))
     tasks = join_stored(passages, items.drop("seeds"), ["item_key"]).groupBy(*_DOCUMENT)
     tasks = tasks.agg(F.collect_list(F.struct("item_id", "words", "spans")).alias("candidates"))
     return _align(join_lookup(texts, tasks, _DOCUMENT), rules)
 
 
+def stock_places(in_corpus: Sequence[int], in_benchmark: Sequence[int], rules: LeakRules) -> set[int]:
+    """The places of the seeds that an item sets aside, given the counts of all its seeds in text order."""
+    needed = rules.words_needed(len(in_corpus) + rules.seed_words - 1)
+    stock, stock_words = set(), set()
+    for place in sorted(range(len(in_corpus)), key=lambda place: -in_corpus[place] * in_benchmark[place]):
+        covered = stock_words.union(range(place, place + rules.seed_words))
+        if in_benchmark[place] > rules.stock_uses and len(covered) < needed:
+            stock, stock_words = stock | {place}, covered
+    return stock
+
+
 def choose_seeds(
     seeds: Sequence[int], in_corpus: Sequence[int], in_benchmark: Sequence[int], rules: LeakRules
 ) -> dict[int, int]:
@@ -98,11 +117,7 @@ def choose_seeds(
     Where a run of words that is a copy by itself is left with too few seeds, its rarest one suffices alone.
     """
     places, needed = range(len(seeds)), math.ceil(rules.words_needed(len(seeds) + rules.seed_words - 1))
-    stock, stock_words = set(), set()
-    for place in sorted(places, key=lambda place: -in_corpus[place] * in_benchmark[place]):
-        covered = stock_words.union(range(place, place + rules.seed_words))
-        if in_benchmark[place] > rules.stock_uses and len(covered) < needed:
-            stock, stock_words = stock | {place}, covered
+    stock = stock_places(in_corpus, in_benchmark, rules)
 
     def rarity(place: int) -> tuple[bool, int]:
         return place in stock, in_corpus[place]
@@ -160,14 +175,19 @@ def _seed_hits(texts: DataFrame, bit_filter: np.ndarray, seed_words: int) -> Dat
     return map_texts(texts, scan, "doc_id BIGINT, text_hash BIGINT, position BIGINT, seed BIGINT")
 
 
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:
-    """The seeds that each item keeps and the corpus has, and how many of them a passage ``needs``."""
+def _chosen_seeds(seeds: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:
+    """For each item, the seeds ``kept`` that the corpus has, each with how many of them a passage ``needs``.
+
+    ``stock`` has the places of the seeds set aside, and ``bar`` is the score that a copy must reach.
+    """
     uses = hits.selectExpr("seed", "true AS is_hit").union(seeds.selectExpr("seed", "false")).groupBy("seed")
     counts = uses.agg(F.expr("count_if(is_hit) AS in_corpus"), F.expr("count_if(NOT is_hit) AS in_benchmark"))
     counted = join_lookup(seeds, counts.where("in_corpus > 0"), ["seed"], "left", bound=hits).fillna(0)
     in_order = F.sort_array(F.collect_list(F.struct("place", "seed", "in_corpus", "in_benchmark")))
     items = counted.groupBy("item_key", "length").agg(in_order.alias("seeds"))
-    schema = StructType.fromDDL("seed BIGINT, item_key BIGINT, length INT, needs INT")
+    schema = StructType.fromDDL(
+        "item_key BIGINT, length INT, kept ARRAY<STRUCT<seed: BIGINT, needs: INT>>, stock ARRAY<INT>, bar DOUBLE"
+    )
     row_type = to_arrow_type(schema)
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,15 +195,17 @@ def _rare_seeds(seeds: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFram
             rows = []
             for item_key, length, own, in_corpus, in_benchmark in zip(*batch.to_pydict().values()):
                 chosen, occurs = choose_seeds(own, in_corpus, in_benchmark, rules), dict(zip(own, in_corpus))
-                rows += [(seed, item_key, length, needs) for seed, needs in chosen.items() if occurs[seed]]
+                kept = [(seed, needs) for seed, needs in chosen.items() if occurs[seed]]
+                stock = sorted(stock_places(in_corpus, in_benchmark, rules))
+                rows.append((item_key, length, kept, stock, MATCH * rules.words_needed(length)))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     items = items.select("item_key", "length", "seeds.seed", "seeds.in_corpus", "seeds.in_benchmark")
     return items.mapInArrow(choose, schema)
 
 
-def _passages(hits: DataFrame) -> DataFrame:
-    """For each document and item, the ``spans`` of words in which enough seeds lie close together.
+def _seeded_spans(hits: DataFrame) -> DataFrame:
+    """For each document and item, every ``span`` of words in which enough seeds lie close together.
 
     Zones are four item lengths wide and overlap by half, so a copy of up to twice the length lies within one.
     """
@@ -193,7 +215,69 @@ def _passages(hits: DataFrame) -> DataFrame:
         F.min("needs").alias("needs"),
         F.array(F.min("position"), F.max("position")).alias("span"),
     )
-    return zones.where("found >= needs").groupBy(*_DOCUMENT, "item_key").agg(F.collect_set("span").alias("spans"))
+    return zones.where("found >= needs").select(*_DOCUMENT, "item_key", "span")
+
+
+def _stock_spans(texts: DataFrame, hits: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """For each document and item, every ``span`` with a seed set aside around which the item could reach its bar.
+
+    Items that set the same seeds aside share a ``phrase``, and only that is joined with the hits. A phrase is too
+    short to be a copy, so the words around it pick the items.
+    """
+    covered = f"array_distinct(flatten(transform(stock, place -> sequence(place, place + {rules.seed_words - 1}))))"
+    own = "array_sort(array_distinct(transform(stock, place -> seeds[place])))"
+    items = items.selectExpr("item_key", "words", "bar", f"{covered} AS covered", f"{own} AS seeds")
+    items = materialize(items.withColumn("phrase", F.xxhash64("seeds")))
+    phrases = items.groupBy("phrase", "seeds").agg(
+        F.expr("first(transform(covered, place -> words[place])) AS phrase_words"),
+        F.expr("2 * max(size(words)) AS reach"),
+    )
+    sites = join_lookup(hits, phrases.select("phrase", F.explode("seeds").alias("seed")), ["seed"])
+    sites = sites.groupBy(*_DOCUMENT, "phrase").agg(F.collect_set("position").alias("starts"))
+    sites = join_lookup(sites, phrases.drop("seeds"), ["phrase"]).groupBy(*_DOCUMENT)
+    sites = sites.agg(F.collect_list(F.struct("phrase", "starts", "phrase_words", "reach")).alias("sites"))
+    around = materialize(_surroundings(join_lookup(texts, sites, _DOCUMENT)))
+
+    others = items.select("phrase", "item_key", "covered", F.posexplode("words").alias("place", "word"))
+    others = others.where("NOT array_contains(covered, place)").drop("covered")
+    pairs = join_lookup(around.selectExpr(*_DOCUMENT, "phrase", "inline(nearby)"), others, ["phrase", "word"])
+    pairs = pairs.groupBy(*_DOCUMENT, "phrase", "item_key")
+    pairs = pairs.agg(F.collect_set("place").alias("places"), F.collect_set("position").alias("positions"))
+    pairs = join_stored(pairs, items.select("item_key", "covered", "bar"), ["item_key"])
+    pairs = pairs.where(_score_bound("array_union(places, covered)") >= F.col("bar"))
+    pairs = pairs.join(around.drop("nearby"), [*_DOCUMENT, "phrase"])
+    pairs = pairs.where(_score_bound("array_union(positions, in_phrase)") >= F.col("bar"))
+    return pairs.selectExpr(*_DOCUMENT, "item_key", "explode(transform(starts, start -> array(start, start))) AS span")
+
+
+def _surroundings(texts: DataFrame) -> DataFrame:
+    """For each of a text's ``sites``, the words ``nearby``, and the positions of those that its phrase has too."""
+
+    def read(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words, found = plain_words(rows["text"]), []
+        hashes = np.split(words.hashes().view(np.int64), words.bounds[1:-1])
+        for text, row in zip(hashes, rows.drop_columns("text").to_pylist()):
+            for site in row["sites"]:
+                is_near = np.zeros(len(text), bool)
+                for start in site["starts"]:
+                    is_near[max(start - site["reach"], 0) : start + site["reach"]] = True
+                at = np.flatnonzero(is_near)
+                nearby = list(zip(at.tolist(), text[at].tolist()))
+                found.append(row | site | {"nearby": nearby, "in_phrase": at[np.isin(text[at], site["phrase_words"])]})
+        return pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+
+    schema = """doc_id BIGINT, text_hash BIGINT, phrase BIGINT, starts ARRAY<BIGINT>, in_phrase ARRAY<BIGINT>,
+        nearby ARRAY<STRUCT<position: BIGINT, word: BIGINT>>"""
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+    return map_texts(texts, read, schema)
+
+
+def _score_bound(matchable: str) -> Column:
+    """The most that an alignment can score if, on one of its sides, only the words at these places can match."""
+    run = f"greatest(state.run - {EDIT} * (place - state.previous - 1), 0) + {MATCH}"
+    step = f"named_struct('previous', bigint(place), 'run', {run}, 'best', greatest(state.best, {run}))"
+    start = "named_struct('previous', -1L, 'run', 0L, 'best', 0L)"
+    return F.expr(f"aggregate(array_sort({matchable}), {start}, (state, place) -> {step}).best")
 
 
 def _align(tasks: DataFrame, rules: LeakRules) -> DataFrame:

@@ -136,6 +136,21 @@ def test_a_stock_phrase_pairs_no_document_with_the_items_that_share_it(spark, mo
     assert sorted_rows(found.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 2)] and aligned == [3]
 
 
+@pytest.mark.parametrize("sharing", [16, 17, 60])
+def test_copies_whose_only_intact_seeds_are_in_a_stock_phrase_are_found(spark, sharing):
+    phrase, items, texts = prose(10, "stock"), [], []
+    for number in range(sharing):
+        before, after = prose(number % 3 * 6, f"before {number}"), prose(18, f"after {number}")
+        items.append(f"{before} {phrase} {after}")
+        copy = f"{replaced_at(before, range(2, 12, 3))} {phrase} {replaced_at(after, range(0, 18, 3))}"
+        texts += [f"{prose(number, number)} {copy}", f"{phrase} {prose(20, -number - 1)}"]
+
+    found = find_leaks(docs_frame(spark, texts), docs_frame(spark, items, key="item_id"))
+
+    rows = set(found.select("doc_id", "item_id", "score").collect())
+    assert len(rows) == sharing and rows == leaks_among_all_pairs(texts, items)
+
+
 def test_items_made_from_one_pattern_are_found_with_other_numbers(spark):
     items = [f" {number} ".join(prose(6, part) for part in range(5)) for number in range(41)]
 
