@@ -2,9 +2,9 @@
 
 The reduced space is cut into boxes, *cells*, that hold about the same number of wallets, and Spark
 shuffles the wallets by cell. A wallet is first searched for in its own cell, which bounds how far away its
-neighbours can be. It then visits the other cells whose wallets' bounding box comes within that bound; if that is
-limited to a fixed number of the nearest, the shuffle grows only as the wallets do. Inside a task, the same two
-steps run over smaller boxes, without a limit.
+neighbours can be. It then visits the other cells whose wallets' bounding box comes within that bound. It may
+visit a fixed number of the nearest first, which tightens the bound and so spares it many of the rest. Inside a task,
+the same two steps run over smaller boxes.
 """
 
 from __future__ import annotations
@@ -117,8 +117,8 @@ def nearest_wallets(
     """The ``count`` nearest other wallets of each wallet in ``wanted``, with distance and score.
 
     ``points`` has the wallet, its ``credit_score`` and its ``point`` of ``width`` coordinates. The neighbour
-    of each rank is at most 1 + ``slack`` times as far away as the true one, unless that lies beyond the
-    ``max_visits`` cells nearest to the wallet's own.
+    of each rank is at most 1 + ``slack`` times as far away as the true one. A wallet first visits the
+    ``max_visits`` other cells nearest to it, and then all that are still within the reach which those leave it.
     """
     tie_break = f"shiftrightunsigned(xxhash64({WALLET}), 11) * {_TIE_BREAK / 2**53}D"
     stored = materialize(
@@ -129,7 +129,8 @@ def nearest_wallets(
     cells = _plan_cells(stored, width + 1, cell_size)
     candidates = _sent_to_cells(stored.select(WALLET, "credit_score", "point"), cells, width + 1).groupBy("cell")
     corners = array(array(f"{end}(point[{axis}])" for axis in range(width + 1)) for end in ("min", "max"))
-    cells = cells.with_corners({cell: np.array(box) for cell, box in candidates.agg(*named(box=corners)).collect()})
+    boxes = {cell: np.array(box) for cell, box in candidates.agg(*named(box=corners)).collect()}
+    cells = cells.with_corners(boxes)
 
     def search(seekers: DataFrame) -> DataFrame:
         schema = f"""{WALLET} STRING, point ARRAY<DOUBLE>, reach DOUBLE,
@@ -144,7 +145,14 @@ def nearest_wallets(
     seekers = stored.where("is_wanted").selectExpr(WALLET, "point", "double('inf') AS reach")
     at_home = materialize(search(_sent_to_cells(seekers, cells, width + 1)))
     abroad = search(_sent_to_cells(at_home.select(WALLET, "point", "reach"), cells, width + 1, max_visits))
-    found = at_home.unionByName(abroad).selectExpr(WALLET, "inline(found)")
+    searched = at_home.unionByName(abroad)
+    if len(boxes) - 1 > max_visits:
+        searched = at_home.unionByName(materialize(abroad))
+        farthest = f"get(array_sort(flatten(collect_list(found.distance))), {count})"
+        reach = f"least(min(reach), {farthest} / {1 + slack}D - {_TIE_BREAK}D)"
+        tightened = searched.groupBy(WALLET).agg(*named(point="first(point)", reach=reach))
+        searched = searched.unionByName(search(_sent_to_cells(tightened, cells, width + 1, math.inf, max_visits)))
+    found = searched.selectExpr(WALLET, "inline(found)")
     others = found.where(f"neighbour_wallet <> {WALLET} AND distance < double('inf')")
     return top_per_group(others, [WALLET], "distance, neighbour_wallet", count, "neighbour_rank").selectExpr(
         WALLET, "neighbour_rank", "neighbour_wallet", "distance", "neighbour_score"
@@ -161,18 +169,24 @@ def _plan_cells(stored: DataFrame, width: int, cell_size: int) -> Box:
     return Box.around(point_matrix(sample, width), max(1, round(size * fraction)))
 
 
-def nearest_cells(cells: Box, points: np.ndarray, reach: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of points and the cells they visit: for each, the ``limit`` nearest others within its reach."""
+def nearest_cells(
+    cells: Box, points: np.ndarray, reach: np.ndarray, limit: float, skip: float = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of points and the cells they visit: for each, the ``limit`` nearest others within its reach.
+
+    The first ``skip`` of them are left out. A shorter reach only shortens a point's list, and keeps its order.
+    """
     leaves = cells.visits(points, reach)
     routes = [(rows, np.full(len(rows), leaf.cell), leaf.gaps(points[rows])) for leaf, rows in leaves]
     rows, visited, gaps = map(np.concatenate, zip(*routes)) if routes else np.zeros((3, 0), int)
-    order = np.lexsort((gaps, rows))
-    chosen = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < limit]
+    order = np.lexsort((visited, gaps, rows))
+    ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    chosen = order[(skip <= ranks) & (ranks < limit)]
     return rows[chosen], visited[chosen]
 
 
-def _sent_to_cells(rows: DataFrame, cells: Box, width: int, visits: float | None = None) -> DataFrame:
-    """Add each row's own ``cell``; or repeat it for up to ``visits`` other cells within its ``reach``."""
+def _sent_to_cells(rows: DataFrame, cells: Box, width: int, visits: float | None = None, skip: float = 0) -> DataFrame:
+    """Add each row's own ``cell``; or repeat it for up to ``visits`` others in ``reach``, less the first ``skip``."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +196,7 @@ def _sent_to_cells(rows: DataFrame, cells: Box, width: int, visits: float | None
                 for leaf, members in cells.homes(block):
                     ids[members] = leaf.cell
             else:
-                sent, ids = nearest_cells(cells, block, batch["reach"].to_numpy(), visits)
+                sent, ids = nearest_cells(cells, block, batch["reach"].to_numpy(), visits, skip)
             yield batch.take(sent).append_column("cell", pa.array(ids))
 
     return rows.mapInArrow(send, f"{rows.schema.toDDL()}, cell BIGINT")

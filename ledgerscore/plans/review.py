@@ -76,10 +76,10 @@ def sample_wallets_per_score(
 def approx_similar_wallets(
     spark: SparkSession, data_dir: str, model: str = CURRENT_MODEL, wallets: int = 5, max_visits: int = 16
 ) -> DataFrame:
-    """For every wallet under review, the wallets that behave most like it, nearly always within a tenth in distance.
+    """For every wallet under review, the wallets that behave most like it, to within a tenth in distance.
 
     Returns one row per wallet and neighbour, with their distance in the model's reduced space. A wallet is
-    looked for in its own cell of that space and in at most ``max_visits`` others.
+    looked for in its own cell of that space, then in the ``max_visits`` nearest, then in any still within reach.
     """
     inputs = Inputs(spark, data_dir, model)
     inputs.model.require_clusters()

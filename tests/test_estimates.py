@@ -185,3 +185,17 @@ def test_neighbours_stay_accurate_when_few_of_many_cells_are_visited(spark):
     exact = np.sort(pairwise_distances(points, points[:300]), axis=0)
     close = [row.distance <= 1.1 * exact[row.neighbour_rank, int(row.walletaddress)] for row in found]
     assert len(close) == 1500 and np.mean(close) >= 0.9
+
+
+@pytest.mark.parametrize(("max_visits", "slack"), [(16, 0), (16, 0.1), (1, 0.1)])
+def test_neighbours_beyond_the_cells_visited_first_are_found(spark, max_visits, slack):
+    points = np.random.default_rng(0).normal(size=(8000, 11))
+    rows = [(str(number), 500, point) for number, point in enumerate(points.tolist())]
+    frame = local_frame(spark, rows, "walletaddress STRING, credit_score INT, point ARRAY<DOUBLE>")
+    wanted = frame.where("int(walletaddress) < 300")
+
+    found = nearest_wallets(frame, 11, wanted, slack=slack, cell_size=64, max_visits=max_visits).collect()
+
+    bounds = (1 + slack) * np.sort(pairwise_distances(points, points[:300]), axis=0) + 1e-6
+    close = sum(row.distance <= bounds[row.neighbour_rank, int(row.walletaddress)] for row in found)
+    assert close == len({(row.walletaddress, row.neighbour_wallet) for row in found}) == 1500
