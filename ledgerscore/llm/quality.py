@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,7 +78,8 @@ def score_quality(
     Without examples of both labels all texts tie and are accepted. Other columns are ignored.
     """
     features = materialize(text_features(docs))
-    ranker = fit_ranker(*_examples(features, labels, examples_per_label, seed), seed=seed)
+    examples, totals = _examples(features, labels, examples_per_label, seed)
+    ranker = fit_ranker(*examples, seed=seed, totals=totals)
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,15 +119,21 @@ def fit_preferences(winners: np.ndarray, losers: np.ndarray, penalty: float = 1.
     return _fit_logistic(ramps(winners) - ramps(losers), penalty)
 
 
-def fit_ranker(good: np.ndarray, poor: np.ndarray, pairs: int = 40_000, seed: int = 0) -> Ranker:
-    """Fit on ``pairs`` seeded preferences of a good over a poor example, in which each example takes part alike."""
+def fit_ranker(
+    good: np.ndarray, poor: np.ndarray, pairs: int = 40_000, seed: int = 0, totals: Sequence[int] | None = None
+) -> Ranker:
+    """Fit on ``pairs`` seeded preferences of a good over a poor example, in which each example takes part alike.
+
+    If the examples were drawn from ``totals`` good and poor documents, the odds are calibrated to that mix.
+    """
     if not len(good) or not len(poor):
         return Ranker(np.zeros(ramps(good).shape[1]), 0.0, math.inf)
     random = np.random.default_rng(seed)
     weights = fit_preferences(*(side[random.permutation(pairs) % len(side)] for side in (good, poor)))
-    signs = np.repeat([1.0, -1.0], [len(good), len(poor)])
+    sizes = [len(good), len(poor)]
+    signs, stands_for = np.repeat([1.0, -1.0], sizes), np.repeat(np.divide(totals or sizes, sizes), sizes)
     strengths = ramps(np.concatenate([good, poor])) @ weights
-    slope, intercept = _fit_logistic(np.stack([strengths * signs, signs], axis=1), penalty=0.01)
+    slope, intercept = _fit_logistic(np.stack([strengths * signs, signs], axis=1), penalty=0.01, counts=stands_for)
     return Ranker(weights, slope, intercept)
 
 
@@ -165,31 +172,34 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.counts, np.column_stack([shares, *columns]).clip(0, 1).astype(np.float32)
 
 
-def _examples(features: DataFrame, labels: DataFrame, limit: int, seed: int) -> list[np.ndarray]:
-    """The features of at most ``limit`` good and ``limit`` poor documents."""
+def _examples(features: DataFrame, labels: DataFrame, limit: int, seed: int) -> tuple[list[np.ndarray], list[int]]:
+    """The features of at most ``limit`` good and ``limit`` poor documents, and how many of each there are in all."""
     marks = labels.select("doc_id", F.col("quality").cast("int")).groupBy("doc_id")
     marks = marks.agg(F.expr("IF(min(quality) = max(quality), min(quality), NULL)").alias("quality"))
     known = features.where("n_words > 0").join(marks, "doc_id")
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "point"]
-    samples = (known.where(F.col("quality") == mark).orderBy(*order).limit(limit) for mark in (1, 0))
-    return [point_matrix(sample.toArrow().sort_by("doc_id"), len(FEATURES)) for sample in samples]
+    sides = [known.where(F.col("quality") == mark) for mark in (1, 0)]
+    samples = [side.orderBy(*order).limit(limit).toArrow().sort_by("doc_id") for side in sides]
+    totals = [len(sample) if len(sample) < limit else side.count() for side, sample in zip(sides, samples)]
+    return [point_matrix(sample, len(FEATURES)) for sample in samples], totals
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit_logistic(rows: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise ``sum(log(1 + exp(-row @ w))) + penalty * w @ w / 2`` by damped Newton steps."""
+def _fit_logistic(rows: np.ndarray, penalty: float, counts: np.ndarray | float = 1.0) -> np.ndarray:
+    """Minimise ``sum(counts * log(1 + exp(-row @ w))) + penalty * w @ w / 2`` by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -rows @ weights).sum() + penalty * weights @ weights / 2
+        return (counts * np.logaddexp(0, -rows @ weights)).sum() + penalty * weights @ weights / 2
 
     weights = np.zeros(rows.shape[1])
     while True:
         wrong = _sigmoid(-rows @ weights)
-        descent = rows.T @ wrong - penalty * weights
-        step = np.linalg.solve((rows.T * (wrong * (1 - wrong))) @ rows + penalty * np.eye(len(weights)), descent)
+        descent = rows.T @ (counts * wrong) - penalty * weights
+        curvature = (rows.T * (counts * wrong * (1 - wrong))) @ rows
+        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), descent)
         if step @ descent < 1e-6:
             return weights
         while loss(weights + step) > loss(weights):

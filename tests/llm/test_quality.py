@@ -66,6 +66,19 @@ def test_a_given_share_is_rejected_from_a_bounded_sample(spark, sample_dir):
     assert found.strength[found.predicted == 0].max() < found.strength[found.predicted == 1].min()
 
 
+def test_the_rejected_share_does_not_depend_on_whether_the_sample_is_bounded(spark):
+    # Made-up texts whose labels overlap: a tenth are poor, and those only tend to be shorter.
+    marks = [int(number % 10 > 0) for number in range(4000)]
+    lengths = np.random.default_rng(0).lognormal(3 + 0.6 * np.array(marks), 0.5).astype(int) + 1
+    docs = docs_frame(spark, [prose(length, number) for number, length in enumerate(lengths)])
+    labels = labels_frame(spark, list(enumerate(marks)))
+
+    scored = (quality.score_quality(docs, labels, examples_per_label=limit) for limit in (4000, 400))
+    whole, bounded = (scores.where("predicted = 0").count() for scores in scored)
+
+    assert (whole, bounded) == pytest.approx((400, 400), abs=60)
+
+
 def test_odd_rows_and_whole_texts(spark):
     taught = [make(20 + 10 * number, number) for number in range(20) for make in (junk, prose)]
     good, late_junk = prose(90, "good"), f"{prose(3000, 'start')} {junk(100_000, 'rest')}"
