@@ -93,9 +93,8 @@ class Storage:
         opening: str,
         separator: str,
         closing_text: str,
-        skip: int = 0,
     ) -> None:
-        """Stream pieces, each a file on ``origin`` and its number of bytes after the first ``skip``, into one file.
+        """Stream pieces, each a file on ``origin`` and its number of leading bytes, into one file.
 
         The file is put together under another name. Where renaming cannot replace a file, it is then copied.
         """
@@ -104,7 +103,7 @@ class Storage:
             for number, (piece, size) in enumerate(pieces):
                 writer.write((separator if number else opening).encode())
                 with closing(origin._fs.open(self._path(piece))) as reader:
-                    copy(reader, writer, skip, size)
+                    copy(reader, writer, 0, size)
             writer.write(closing_text.encode())
         if self.is_folder(target) or not self._fs.rename(self._path(draft), self._path(target)):
             self.copy_file(self, draft, target)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -32,6 +31,7 @@ ENTRY_SCHEMA = f"object_name STRING, {SCORE_SCHEMA}, key_position BIGINT"
 
 _OPENING, _SEPARATOR, _CLOSING = "{\n", ",\n", "\n}"
 _ENTRY = f"concat('    ', btrim(to_json(array({WALLET})), '[]'), ': ', string(credit_score))"
+_COPY_BYTES = 1 << 20
 
 
 def write_score_object(scores: DataFrame, path: str) -> bool:
@@ -84,9 +84,10 @@ class ScoreExport(VersionedFolder):
         pieces = defaultdict(list)
         written = lines.mapInArrow(lambda rows: _write_files(rows, folder), "name STRING, draft STRING, size BIGINT")
         for name, draft, size in written.collect():
-            pieces[f"{version.path}/{name}.json"].append((f"{drafts}/{draft}", size))
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(self._join, pieces, pieces.values()))
+            pieces[name].append((draft, size))
+        objects = list(pieces.items())
+        tasks = self.spark.range(len(objects))
+        tasks.mapInArrow(lambda numbers: _join_files(numbers, objects, folder), tasks.schema).collect()
         self.storage.remove_folder(drafts)
         self.commit(version, has_scores=True)
         return version.path
@@ -107,9 +108,6 @@ class ScoreExport(VersionedFolder):
             "place + shift AS key_position",
         )
 
-    def _join(self, path: str, pieces: Sequence[tuple[str, int]]) -> None:
-        self.storage.join_files(path, self.storage, pieces, _OPENING, _SEPARATOR, _CLOSING, skip=len(_OPENING))
-
 
 def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write each object of a sorted partition as a draft, and give it its name once another follows.
@@ -133,6 +131,28 @@ def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.
         yield pa.record_batch(list(zip(*borders)), ["name", "draft", "size"])
 
 
+def _join_files(
+    batches: Iterable[pa.RecordBatch], objects: Sequence[tuple[str, Sequence[tuple[str, int]]]], folder: str
+) -> Iterator[pa.RecordBatch]:
+    """Stream the drafts of the ``objects`` with the given numbers into one file each.
+
+    The drafts stay as they are, so a task can be tried again.
+    """
+    store, root = arrow_location(folder)
+    for batch in batches:
+        for name, pieces in (objects[number] for number in batch["id"].to_pylist()):
+            whole = f"{root}/_drafts/{uuid4().hex}"
+            with store.open_output_stream(whole) as stream:
+                for place, (draft, size) in enumerate(pieces):
+                    stream.write((_SEPARATOR if place else _OPENING).encode())
+                    with store.open_input_file(f"{root}/_drafts/{draft}") as piece:
+                        for start in range(0, size, _COPY_BYTES):
+                            stream.write(piece.read_at(min(size - start, _COPY_BYTES), len(_OPENING) + start))
+                stream.write(_CLOSING.encode())
+            store.move(whole, f"{root}/{name}.json")
+        yield batch
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """The name and the bytes of each run of lines that belong to one object."""
     for batch in batches:

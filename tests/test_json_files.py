@@ -255,6 +255,27 @@ def test_a_shard_that_several_tasks_write_and_read_is_one_object(spark, tmp_path
         assert sorted(export.read().collect()) == expected
 
 
+def test_shards_are_assembled_by_tasks_that_can_be_tried_again(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(score_json.Storage, "join_files")
+    objects = {f"{name}.json": {f"{name}{number:040d}": number for number in range(30_000)} for name in "ab"}
+    scores = score_frame(spark, objects["a.json"] | objects["b.json"])
+    folders = [ScoreExport(spark, tmp_path).write(scores, "left(walletaddress, 1)")]
+    join_files = score_json._join_files
+
+    def lost_on_first_attempt(*arguments):
+        done = list(join_files(*arguments))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+        return iter(done)
+
+    monkeypatch.setattr(score_json, "_join_files", lost_on_first_attempt)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        folders.append(ScoreExport(spark, tmp_path).write(scores, "left(walletaddress, 1)"))
+
+    expected = {name: json.dumps(entries, indent=4) for name, entries in objects.items()}
+    assert all(written_objects(folder) == expected for folder in folders)
+
+
 def test_ingesting_again_completes_a_stopped_run_and_adds_no_rows(spark, awkward_dir, tmp_path):
     with outage_at_commit(2), pytest.raises(Outage):
         ingest.ingest_transaction_files(spark, awkward_dir, tmp_path)
