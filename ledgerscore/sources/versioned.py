@@ -17,7 +17,7 @@ from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,6 +106,10 @@ class Table(VersionedFolder):
         """The table, or only the given partitions, in which case no other is opened."""
         return self._only(self._scan(*self._written_versions()), partitions)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows of the latest write alone. No earlier one is opened."""
+        return self._scan(self._written_versions()[-1])
+
     def _only(self, rows: DataFrame, partitions: Collection[object] | None) -> DataFrame:
         return rows if partitions is None else rows.where(self._is_among(partitions))
 
@@ -139,9 +143,17 @@ class Table(VersionedFolder):
 class PartitionedTable(Table):
     """A partitioned table whose partitions can be replaced one by one."""
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence[object], batch: str | None = None) -> None:
-        """Replace the partitions with the given values by their share of ``rows``, and keep the others."""
-        self._write(self._only(rows, values), DELTA, batch, replaced=[str(value) for value in values])
+    def replace_partitions(
+        self, rows: DataFrame, values: Sequence[object], batch: str | None = None, observed: Observation | None = None
+    ) -> None:
+        """Replace the partitions with the given values by their share of ``rows``, and keep the others.
+
+        What was ``observed`` on the rows while they were written is recorded with the commit.
+        """
+        self._write(self._only(rows, values), DELTA, batch, replaced=list(map(str, values)), observed=observed)
+
+    def commit(self, version: Version, observed: Observation | None = None, **details: object) -> None:
+        super().commit(version, **details, **(observed.get if observed else {}))
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         by_outdated, replaced_later = defaultdict(list), frozenset()

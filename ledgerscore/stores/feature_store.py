@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerscore.functions.literals import string
+from ledgerscore.functions.literals import named, string
 from ledgerscore.operators.features import derive_features
 from ledgerscore.operators.summaries import event_facts, merge_facts, summarize_facts
 from ledgerscore.sources.versioned import PartitionedTable
@@ -16,7 +17,8 @@ from ledgerscore.vocabulary import FEATURES, WALLET
 class FeatureStore:
     """The wallet facts of each batch of events. Merged, they give the features of all events, in any batching.
 
-    Rows without a wallet are stored too, since they can hold the latest time.
+    Rows without a wallet are stored too, since they can hold the latest time. Each batch's latest time is recorded
+    with its commit, so that the features take a single scan of the facts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -25,13 +27,24 @@ class FeatureStore:
     def put(self, events: DataFrame, batch: str, label: str) -> None:
         """Make these events the content of a batch, unless content with that label was stored already."""
         if label not in self.facts.finished_batches():
-            facts = event_facts(events).selectExpr("*", f"{string(batch)} AS batch")
-            self.facts.replace_partitions(facts, [batch], label)
+            latest = Observation()
+            facts = event_facts(events).observe(latest, *named(last_ms="max(last_ms)"))
+            self.facts.replace_partitions(facts.selectExpr("*", f"{string(batch)} AS batch"), [batch], label, latest)
 
     def features(self, columns: Sequence[str] = FEATURES, batches: Collection[str] | None = None) -> DataFrame:
         """Each wallet's features over all batches or the given ones, and the ``last_batch`` by name that it is in."""
         facts = self.facts.read(batches)
         merged = merge_facts(facts.where(f"{WALLET} IS NOT NULL"), last_batch="max(batch)")
         summaries = summarize_facts(merged, last_batch="max(last_batch)")
-        as_of_ms = facts.selectExpr("max(last_ms)").scalar()
+        as_of_ms = self._latest_ms(batches)
         return derive_features(summaries.withColumn("as_of_ms", as_of_ms), [WALLET, "last_batch"], columns)
+
+    def _latest_ms(self, batches: Collection[str] | None) -> Column:
+        """The latest time that the batches now hold. They are scanned only if one was committed without its own."""
+        commits = map(self.facts.details, self.facts.live_versions())
+        newest = {batch: commit for commit in commits for batch in commit["replaced"]}
+        wanted = [commit for batch, commit in newest.items() if batches is None or batch in batches]
+        if any("last_ms" not in commit for commit in wanted):
+            return self.facts.read(batches).selectExpr("max(last_ms)").scalar()
+        times = [commit["last_ms"] for commit in wanted if commit["last_ms"] is not None]
+        return F.lit(max(times, default=None)).cast("bigint")

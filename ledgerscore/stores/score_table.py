@@ -85,5 +85,5 @@ class ScoreHistory:
         return completed.selectExpr(WALLET, "from_run", until, "credit_score", "previous_score")
 
     def _publish_logged_run(self) -> None:
-        if (run := len(self.log.versions)) > len(self.scores.versions):
-            self.scores.upsert(self.log.read().where(f"from_run = {run}").drop("previous_score"))
+        if len(self.log.versions) > len(self.scores.versions):
+            self.scores.upsert(self.log.read_last_write().drop("previous_score"))

@@ -7,12 +7,14 @@ import pytest
 
 from ledgerscore.operators.features import wallet_features
 from ledgerscore.operators.quality import latest_deliveries, merge_deliveries
+from ledgerscore.operators.summaries import event_facts
 from ledgerscore.plans import features, ingest
 from ledgerscore.sources.filesystem import Storage
 from ledgerscore.sources.tables import local_frame
 from ledgerscore.sources.versioned import DELTA, FULL, REMOVED, KeyedTable, Table
 from ledgerscore.sources.workspace import materialize, scratch_scope, shared_folder
 from ledgerscore.stores.feature_store import FeatureStore
+from ledgerscore.stores.score_table import ScoreHistory
 from tests.helpers import (
     Outage,
     assert_same_rows,
@@ -26,6 +28,7 @@ from tests.helpers import (
     records,
     write_tables,
 )
+from tests.test_plans import operators, plan_of
 
 
 def pairs(spark, **values):
@@ -124,6 +127,58 @@ def test_feature_store_of_several_batches_equals_one_batch(spark, tmp_path):
     assert_same_rows(store.features().drop("last_batch"), wallet_features(events_frame(spark, sum(batches, []))))
 
 
+def test_stored_facts_are_scanned_once_for_the_features(spark, tmp_path):
+    store = FeatureStore(spark, tmp_path)
+    for day in (1, 2):
+        store.put(events_frame(spark, [log_row("a", at(days=day))]), str(day), str(day))
+
+    assert operators(plan_of(store.features())).count("Scan") == 1
+
+
+def test_recency_runs_to_the_latest_time_that_the_chosen_batches_now_hold(spark, tmp_path):
+    batches = {
+        "empty": [],
+        "untimed": [log_row("a", None)],
+        "replaced": [log_row("a", at(days=2))] * 2,
+        "unowned": [log_row(None, at(days=9))],
+    }
+    store = FeatureStore(spark, tmp_path)
+    store.put(events_frame(spark, [log_row("a", at(days=99))]), "replaced", "outdated")
+    for batch, rows in batches.items():
+        store.put(events_frame(spark, rows), batch, batch)
+
+    for count in range(1, len(batches) + 1):
+        chosen = list(batches)[:count]
+        expected = wallet_features(events_frame(spark, [row for batch in chosen for row in batches[batch]]))
+        assert_same_rows(FeatureStore(spark, tmp_path).features(batches=chosen).drop("last_batch"), expected)
+
+
+def test_facts_committed_without_their_latest_time_still_set_recency(spark, tmp_path):
+    earlier, later = [log_row(None, at(days=9))], [log_row("a", at())]
+    store = FeatureStore(spark, tmp_path)
+    store.facts.replace_partitions(event_facts(events_frame(spark, earlier)).selectExpr("*", "'1' AS batch"), ["1"])
+
+    store.put(events_frame(spark, later), "2", "2")
+
+    assert store.features().first().last_transaction_recency_days == 9
+
+
+def test_a_run_is_published_without_opening_the_history_of_earlier_runs(spark, tmp_path):
+    def scores(**values):
+        return pairs(spark, **values).toDF("walletaddress", "credit_score")
+
+    table = ScoreHistory(spark, tmp_path)
+    table.refresh(scores(a=100, b=100), {"log": 1})
+    # The damage is made up for the test, so that any read of these files fails.
+    for path in tmp_path.glob("history/*/*.parquet"):
+        path.write_bytes(b"spoiled")
+
+    table.refresh(scores(a=900, b=100), {"log": 2})
+    table.refresh(scores(a=900, b=100), {"log": 3})
+
+    assert sorted(table.scores.read().collect()) == [("a", 2, 900), ("b", 1, 100)]
+
+
 @pytest.mark.parametrize("job", [features.incremental_wallet_features, ingest.merge_transaction_deliveries])
 def test_monthly_jobs_resume_after_a_stop_and_after_a_month_has_grown(spark, sample_dir, tmp_path, job):
     log = [log_row("wallet", at(days=days), amount=str(days)) for days in (0, 1, 31, 62)]
