stream_liquidation_alerts: count only events near an affected liquidation

Symptom: Every micro-batch read itself back from the event table and ran all its wallets' events through the running counts, though only those in the week before a liquidation can change an alert.
Evidence: On the large input each batch found the affected liquidations three times and aggregated the activity twice, since shuffles above a cache are not reused: 124 stages, 420 MB shuffled, 2,596,600 rows read.
Fix: Stored events are looked up before the append. The affected liquidations, and the borrows and repays they look back on, are each worked out once into a scratch table under spark.checkpoint.dir that is freed with the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 597 -> 429 s, shuffle 4.22 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 1.92 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 228 -> 173 MB; at 6 GB of input CPU 1811 -> 1024 s, shuffle 26.19 -> 11.31 GB, spill 0.00 -> 0.00 GB, read 25.71 -> 11.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 807 -> 588 s, shuffle 3.72 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.70 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 241 -> 157 MB.

@@ -13,6 +13,7 @@ from ledgerscore.functions.times import HOUR_MS, period_number
 from ledgerscore.operators.cleaning import timed_wallet_events
 from ledgerscore.operators.timeline import state_as_of
 from ledgerscore.sources.versioned import KeyedTable, Table
+from ledgerscore.sources.workspace import materialize, scratch_scope
 from ledgerscore.streaming.base import StreamJob, cached, for_each_batch
 from ledgerscore.vocabulary import WALLET
 
@@ -24,7 +25,8 @@ class LiquidationAlerts(StreamJob):
 
     Borrows, repays and liquidations are appended to a table by their *period*, which is as long as the look-back.
     A new event can change only its own wallet's alerts in its period and the next, so only those are redone,
-    and a batch opens only the periods around its own.
+    and a batch opens only the periods around its own. Of their events, it counts only those that share a wallet
+    with such an alert and lie in its period or the one before.
     """
 
     def __init__(self, spark: SparkSession, folder: str, look_back_hours: int = 168) -> None:
@@ -42,23 +44,40 @@ class LiquidationAlerts(StreamJob):
         return self.alerts.read()
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        with cached(events.distinct()) as arrived:
+        # The stored events are looked up before the append, so that the batch is not read back from the table.
+        with cached(events.distinct()) as arrived, cached(self.stored_near(arrived)) as earlier:
             self.events.append(arrived.hint("rebalance", "period"), batch)
-            with cached(self.stored_near(arrived)) as nearby:
-                affected = nearby.where(is_action(["liquidationcall"]))
-                affected = affected.join(_periods_of(arrived, first=0), [WALLET, "period"], "left_semi")
-                self.alerts.upsert(borrowing_before(affected, nearby, self.look_back_ms), batch)
+            self._update_alerts(arrived.selectExpr("*", "true AS is_affected").unionByName(earlier), batch)
 
     def stored_near(self, events: DataFrame) -> DataFrame:
-        """The distinct stored events of these events' wallets, in their periods and in the two beside each."""
-        wanted = _periods_of(events, first=-1)
+        """The stored events of these events' wallets, in their periods and in the two beside each. Some may repeat.
+
+        ``is_affected`` marks the periods whose alerts these events can change: their own and the next.
+        """
+        if not self.events.exists():
+            return events.limit(0).selectExpr("*", "false AS is_affected")
+        wanted = _periods_of(events, ahead=1).selectExpr(WALLET, "period", "step >= 0 AS is_affected")
         periods = [period for (period,) in wanted.select("period").distinct().collect()]
-        return self.events.read(periods).join(wanted, [WALLET, "period"], "left_semi").distinct()
+        return self.events.read(periods).join(wanted, [WALLET, "period"])
+
+    def _update_alerts(self, nearby: DataFrame, batch: str) -> None:
+        """Redo the affected alerts, from the distinct borrows and repays of the periods that they look back on."""
+        # The counting uses both sets several times. Spark reuses its shuffles over a table, but not over a cache.
+        with scratch_scope(self.spark):
+            affected = materialize(nearby.where(f"is_affected AND {is_action(['liquidationcall'])}").distinct())
+            looked_back_on = _periods_of(affected, ahead=0).drop("step")
+            loans = nearby.where(is_action(["borrow", "repay"])).drop("is_affected")
+            counted = materialize(loans.join(looked_back_on, [WALLET, "period"]).distinct())
+            self.alerts.upsert(borrowing_before(affected, counted, self.look_back_ms), batch)
 
 
-def _periods_of(events: DataFrame, first: int) -> DataFrame:
-    """The wallets of some events, each with the periods from ``first`` to one after its event's."""
-    return events.selectExpr(WALLET, f"explode(sequence(period + {first}, period + 1)) AS period").distinct()
+def _periods_of(events: DataFrame, ahead: int) -> DataFrame:
+    """The wallets of some events, each with the periods from one before its event's to ``ahead`` after it.
+
+    A wallet has each period once, with the largest ``step`` that leads there from one of its events.
+    """
+    steps = events.selectExpr(WALLET, "period", f"explode(sequence(-1, {ahead})) AS step")
+    return steps.groupBy(WALLET, *named(period="period + step")).agg(*named(step="max(step)"))
 
 
 def borrowing_before(liquidations: DataFrame, events: DataFrame, look_back_ms: int) -> DataFrame:

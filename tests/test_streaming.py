@@ -1,6 +1,7 @@
 """Streaming jobs on a folder that grows: late rows, stops in mid-batch and restarts."""
 
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from ledgerscore.plans import scoring
 from ledgerscore.plans.inputs import Inputs
 from ledgerscore.sources import versioned
 from ledgerscore.sources.model_store import ModelFolder
-from ledgerscore.streaming import jobs
+from ledgerscore.streaming import alerts, jobs
 from ledgerscore.streaming.feeds import table_feed
 from ledgerscore.streaming.intake import FileIntake
 from ledgerscore.streaming.scores import AdaptiveScores, LiveScores
@@ -216,6 +217,63 @@ def test_a_late_borrow_updates_its_alert(spark, sample_dir, tmp_path):
     assert records(feed.run(spark, jobs.stream_liquidation_alerts)) == [updated]
 
 
+def test_alerts_count_only_events_near_an_affected_liquidation(spark, sample_dir, tmp_path, monkeypatch):
+    borrowing_before, counted = alerts.borrowing_before, []
+
+    def recording(liquidations, events, look_back_ms):
+        counted.append({row.tx_id for row in events.collect() + liquidations.collect()})
+        return borrowing_before(liquidations, events, look_back_ms)
+
+    monkeypatch.setattr(alerts, "borrowing_before", recording)
+    near = [log_row("a", at(days=-1), "borrow"), log_row("a", at(), "liquidationcall")]
+    feed = Feed(tmp_path, sample_dir)
+    feed.deliver([*near, log_row("a", at(days=-30), "borrow"), log_row("b", at(), "borrow")])
+    feed.run(spark, jobs.stream_liquidation_alerts)
+    feed.deliver([log_row("a", at(days=7), "repay"), log_row("b", at(), "repay")])
+    feed.run(spark, jobs.stream_liquidation_alerts)
+
+    assert counted == [{row["tx_id"] for row in near}, set()]
+
+
+def test_alerts_do_not_read_a_batch_back_from_the_table(spark, sample_dir, tmp_path, monkeypatch):
+    feed, append = Feed(tmp_path, sample_dir), versioned.Table.append
+    feed.deliver([log_row("a", at(), "borrow")])
+    feed.run(spark, jobs.stream_liquidation_alerts)
+    feed.deliver([log_row("a", at(hours=1), "liquidationcall")])
+
+    with ExitStack() as spoiled:
+
+        def append_and_spoil(table, *arguments):
+            append(table, *arguments)
+            spoiled.enter_context(unreadable(Path(table.versions[-1].path).rglob("*.parquet")))
+
+        monkeypatch.setattr(versioned.Table, "append", append_and_spoil)
+        [alert] = records(feed.run(spark, jobs.stream_liquidation_alerts))
+
+    assert alert["borrows_before"] == 1
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_alerts_hold_for_odd_and_repeated_rows_in_either_batch_order(spark, sample_dir, tmp_path, direction):
+    liquidations = [log_row("a", at(days=days), "liquidationcall") for days in (-7, 0, 7, 14)]
+    loans = [log_row("a", at(days=days), ("borrow", "repay")[days % 2]) for days in range(-15, 16)]
+    odd = [
+        *(log_row(wallet, time, "liquidationcall") for wallet, time in [(None, at()), ("a", None), ("", at())]),
+        *(log_row("a", at(), action, tx_id=None) for action in ("borrow", "liquidationcall", None)),
+        liquidations[1] | {"action_name": "borrow"},
+        liquidations[1] | {"user_wallet": "b"},
+    ]
+    batches = [[], liquidations + loans[::3], loans, odd * 2 + [liquidations[1]]]
+    feed = Feed(tmp_path, sample_dir)
+
+    for rows in batches[::direction]:
+        feed.deliver(rows)
+        result = feed.run(spark, jobs.stream_liquidation_alerts)
+
+    whole = write_tables(tmp_path / "whole", sample_dir, wallet_transactions=sum(batches, []))
+    assert_same_rows(result, defined(whole, "stream_liquidation_alerts"))
+
+
 def test_late_rows_reach_the_side_table_once_when_a_single_file_is_streamed_twice(spark, awkward_dir, tmp_path):
     jobs.stream_hourly_action_volume(spark, awkward_dir, tmp_path)
     hours = records(jobs.stream_hourly_action_volume(spark, awkward_dir, tmp_path))
