@@ -62,7 +62,7 @@ def merge_transaction_deliveries(spark: SparkSession, data_dir: str, output_dir:
     A rerun skips the months that ``output_dir`` holds unchanged, and merges a month that has grown again in full.
     """
     folder = output_folder(spark, output_dir, "merge_transaction_deliveries")
-    table = KeyedTable(spark, folder, ["tx_id"], merge=quality.merge_deliveries)
+    table = KeyedTable(spark, folder, ["tx_id"], merge=quality.merge_deliveries, is_backfill=True)
     for delivery in Inputs(spark, data_dir).monthly_deliveries():
         table.upsert(quality.latest_deliveries(delivery.rows), delivery.label)
     return table.read()

@@ -172,6 +172,9 @@ class KeyedTable(Table):
     merged and rewritten on every upsert. A large one stores each batch as a delta that is merged on reading,
     and is rewritten only once deltas pile up, so that most upserts cost only as much as their batch.
 
+    A handle that ``is_backfill`` reads the table only after its last upsert, so rewrites in between would merge
+    rows that this read merges anyway. Short of ``max_deltas``, only its first upsert may rewrite the table.
+
     So that a long stream does not fill the disk, a handle removes the subfolders that it wrote itself once
     ``kept_rewrites`` newer rewrites exist. Readers that started before a rewrite have until then to finish.
     """
@@ -186,6 +189,7 @@ class KeyedTable(Table):
         max_deltas: int = 1000,
         kept_rewrites: int = 10,
         partition_by: str | None = None,
+        is_backfill: bool = False,
     ) -> None:
         super().__init__(spark, path, partition_by)
         self.keys = list(keys)
@@ -193,6 +197,7 @@ class KeyedTable(Table):
         self.rewrite_below_bytes = rewrite_below_bytes
         self.max_deltas = max_deltas
         self.kept_rewrites = kept_rewrites
+        self.is_backfill = is_backfill
         self._oldest_own = len(self.versions)
 
     def upsert(self, rows: DataFrame, batch: str | None = None, **details: object) -> None:
@@ -231,6 +236,9 @@ class KeyedTable(Table):
         return self._load(versions, schema).select(*schema.names, number.cast("int").alias("_layer"))
 
     def _is_due_for_rewrite(self, versions: Sequence[Version]) -> bool:
+        has_written = len(self.versions) > self._oldest_own
+        if self.is_backfill and has_written:
+            return len(versions) > self.max_deltas
         base, *deltas = (self.storage.size(version.path) for version in versions)
         return base < self.rewrite_below_bytes or len(deltas) >= self.max_deltas or sum(deltas) > 2 * base
 

@@ -112,6 +112,31 @@ def test_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
     assert_same_rows(table.read(), [row | {"first_ingested_at": at()} for row in records(latest)])
 
 
+def test_a_backlog_of_odd_deliveries_is_merged_without_a_rewrite_until_the_next_run(spark, sample_dir, tmp_path):
+    log = [
+        *(log_row(wallet, at(days=days), tx_id=-1) for days, wallet in [(0, "first"), (31, "second"), (62, None)]),
+        *(log_row("no id", at(days=days), tx_id=None) for days in (1, 32)),
+        *[log_row("", None, None, action_data=None)] * 2,
+    ]
+
+    for rows, kinds in [(log, [FULL, DELTA, DELTA]), ([*log, log_row("new", at(days=99))], [FULL])]:
+        folder = write_tables(tmp_path / "data", sample_dir, wallet_transactions=rows)
+        merged = ingest.merge_transaction_deliveries(spark, folder, tmp_path / "state")
+
+        assert_same_rows(merged, defined(folder, "merge_transaction_deliveries"))
+        assert [version.kind for version in Table(spark, tmp_path / "state").live_versions()] == kinds
+
+
+def test_a_backfill_still_bounds_its_number_of_deltas(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["name"], max_deltas=2, is_backfill=True)
+
+    for value in range(5):
+        table.upsert(pairs(spark, a=value))
+
+    assert [version.kind for version in table.versions] == [FULL, DELTA, DELTA, FULL, DELTA]
+    assert table.read().collect() == [("a", 4)]
+
+
 def test_feature_store_of_several_batches_equals_one_batch(spark, tmp_path):
     batches = [
         [log_row("a", at(), amount="1"), log_row("b", at(), amount="inf"), log_row("idle", at())],
